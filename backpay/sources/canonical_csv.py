@@ -1,0 +1,74 @@
+"""CSV files of canonical rows, written so that they read back unchanged."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from backpay.functions.numbers import number_text
+from backpay.operators.ordered import number_rows
+from backpay.schema import CANONICAL_COLUMNS, STATES
+from backpay.sources.tables import require_columns
+
+# Folders are named state=new_york, and the files in them keep their own state_name column.
+STATE_FOLDER = "state"
+
+# Files with quoted line breaks, or compressed ones, cannot be split, so each has to fit a task.
+_ROWS_PER_FILE = 1_000_000
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def state_slug(state: str) -> str:
+    """A state as it is written in folder names and on the command line: ``new_york``."""
+    return state.lower().replace(" ", "_")
+
+
+def state_folder() -> Column:
+    """The folder of a row's state. Names that are no state share ``other``, so folders stay few."""
+    folders = F.str_to_map(F.lit(",".join(f"{state}:{state_slug(state)}" for state in STATES)))
+    return F.coalesce(F.try_element_at(folders, "state_name"), F.lit("other"))
+
+
+def write_csv(df: DataFrame, path: str, by_state: bool = False, compress: bool = False) -> None:
+    """Write a table as CSV files with headers, in place of what an earlier run wrote."""
+    as_text = {name: number_text(F.col(name)) for name, kind in df.dtypes if kind == "double"}
+    as_text |= {n: F.col(n).cast("string") for n, kind in df.dtypes if kind == "timestamp_ntz"}
+    folders = {STATE_FOLDER: state_folder()} if by_state else {}
+    (
+        df.withColumns(as_text | folders)
+        .write.mode("overwrite")
+        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+        .partitionBy(*folders)
+        .csv(path, compression="gzip" if compress else "none")
+    )
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``write_csv`` wrote. A wrong header or an unreadable value is an error."""
+    reader = spark.read.schema(schema).options(**_DIALECT, recursiveFileLookup=True)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_state_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stack a folder of per-state canonical CSV files, as text, like the ``state_outputs`` table.
+
+    ``row_id`` follows the file names and then the lines. Every file must have the canonical
+    header: one that lacks a column fails the read.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True, "recursiveFileLookup": True}
+    require_columns(spark.read.csv(path, **options), CANONICAL_COLUMNS)
+    as_text = StructType([StructField(name, StringType()) for name in CANONICAL_COLUMNS])
+    lines = spark.read.csv(path, as_text, enforceSchema=False, **options).select(
+        F.monotonically_increasing_id().alias("_line"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        *CANONICAL_COLUMNS,
+    )
+    numbered = number_rows(lines, [], "_line", "row_id", block=F.col("file_name"))
+    return numbered.select("row_id", "file_name", "written_at", *CANONICAL_COLUMNS)
