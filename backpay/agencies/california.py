@@ -52,7 +52,7 @@ def flatten_reports(grid: DataFrame) -> DataFrame:
         .agg(
             F.min("row_id").alias("row_id"),
             F.count("*").alias("n_lines"),
-            *(exact_sum(F.col(name)).alias(name) for name in _AMOUNTS),
+            *(exact_sum(F.col(name), decimals=6).alias(name) for name in _AMOUNTS),
         )
         .select("row_id", *SHEET, _CASE, *_DETAILS, "n_lines", *_AMOUNTS)
     )

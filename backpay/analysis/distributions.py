@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backpay.analysis.cohorts import won
 from backpay.functions.dates import elapsed_days
-from backpay.functions.numbers import exact_sum
+from backpay.functions.numbers import total
 from backpay.operators.enrich import case_duration
 from backpay.operators.summaries import Bins, describe, histogram, summarize
 from backpay.schema import OWED
@@ -28,8 +28,8 @@ DURATION_BINS = Bins(
 
 def describe_amounts(amounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, total, mean, spread and exact quartiles of the money owed."""
-    figures = {"n_amounts": F.count(OWED), "total_amount": exact_sum(F.col(OWED))}
-    return summarize(amounts, by, figures | describe(OWED, "amount")).fillna(0, list(figures))
+    figures = {"n_amounts": F.count(OWED), "total_amount": total(F.col(OWED))}
+    return summarize(amounts.select(*by, OWED), by, figures | describe(OWED, "amount"))
 
 
 def bin_amounts(amounts: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def bin_amounts(amounts: DataFrame) -> DataFrame:
 
 def _describe_days(days: DataFrame, by: Sequence[str]) -> DataFrame:
     figures = {"n_cases": F.count("days"), **describe("days", "days")}
-    return summarize(days, by, figures).fillna({"n_cases": 0})
+    return summarize(days.select(*by, "days"), by, figures)
 
 
 def _days_to_close(cases: DataFrame) -> DataFrame:

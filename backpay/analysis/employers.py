@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backpay.analysis.cohorts import won
 from backpay.functions.numbers import total
-from backpay.functions.text import name_key
+from backpay.functions.text import SPACE, name_key
 from backpay.operators.components import connected_components
 from backpay.operators.joins import Lookup
 from backpay.schema import OWED
@@ -16,6 +16,7 @@ def repeat_losers(cases: DataFrame) -> DataFrame:
     """Employers that lost two or more cases, with what they owed and paid."""
     return (
         won(cases)
+        .where(F.col("employer_name").rlike(f"[^{SPACE}]"))
         .groupBy(name_key(F.col("employer_name")).alias("employer_key"))
         .agg(
             F.count("*").alias("won_cases"),
@@ -25,7 +26,7 @@ def repeat_losers(cases: DataFrame) -> DataFrame:
             F.min("date_opened").alias("first_opened"),
             F.max("date_opened").alias("last_opened"),
         )
-        .where(F.isnotnull("employer_key") & (F.col("won_cases") >= 2))
+        .where(F.col("won_cases") >= 2)
     )
 
 

@@ -31,7 +31,8 @@ def _wins_and_amounts(cases: DataFrame, by: list[str]) -> DataFrame:
         "total_amount": total(F.col("won_amount")),
         "median_amount": median("won_amount"),
     }
-    return summarize(cases.withColumn("won_amount", F.when(F.col(WON), F.col(OWED))), by, figures)
+    won_amount = F.when(F.col(WON), F.col(OWED)).alias("won_amount")
+    return summarize(cases.select(*by, WON, won_amount), by, figures)
 
 
 def wins_by_state(cases: DataFrame) -> DataFrame:
@@ -60,11 +61,12 @@ def wins_by_category(enriched: DataFrame) -> DataFrame:
 def compare_methods(cases: DataFrame) -> DataFrame:
     """Per state, wins and median durations under the standard and the documented method."""
     standard, documented = holds(F.col(WON)), F.col("documented_win")
-    both = cases.withColumns(
-        {
-            "documented_win": is_documented_win(),
-            "documented_days": case_duration(ends=("date_paid", "date_closed")),
-        }
+    both = cases.select(
+        "state_name",
+        WON,
+        DURATION,
+        is_documented_win().alias("documented_win"),
+        case_duration(ends=("date_paid", "date_closed")).alias("documented_days"),
     )
     figures = {
         "total_cases": F.count("*"),

@@ -1,4 +1,4 @@
-"""The figures of the state reports, for all states in one pass.
+"""The figures of the state reports, for all states at once.
 
 A state's *report cases* are its won cases, or all its cases if it has no win. Its *amount rows*
 are the same, except that Texas takes them from its ledger.
@@ -15,20 +15,23 @@ from backpay.analysis.distributions import DURATION_BINS, STATE_AMOUNT_BINS
 from backpay.functions.conditions import first_match, holds
 from backpay.functions.numbers import exact_sum, total
 from backpay.operators.summaries import Figures, median, summarize
-from backpay.schema import AMOUNT_COLUMNS, DURATION, OWED, WON
+from backpay.schema import AMOUNT_COLUMNS, DATE_COLUMNS, DURATION, OWED, WON
 
 
 class Section(NamedTuple):
-    """Figures to compute over the report cases and over the amount rows."""
+    """Figures to compute over the report cases and over the amount rows, and the columns that they
+    need besides the three amounts."""
 
     of_cases: Figures
     of_amounts: Figures
+    needs: tuple[str, ...] = ()
 
 
 def _availability() -> Section:
     return Section(
         {"has_duration": F.count(DURATION) > 0},
         {"has_claimed": F.count("amount_claimed") > 0, "has_paid": F.count("amount_paid") > 0},
+        needs=(DURATION,),
     )
 
 
@@ -37,6 +40,7 @@ def _totals() -> Section:
     return Section(
         {"first_date": first_date, "median_days": median(DURATION)},
         {"total_amount": total(F.col(OWED)), "median_amount": median(OWED)},
+        needs=(*DATE_COLUMNS, DURATION, OWED),
     )
 
 
@@ -59,6 +63,7 @@ def _histograms() -> Section:
     return Section(
         {"duration_counts": DURATION_BINS.count(DURATION)},
         {"amount_counts": STATE_AMOUNT_BINS.count(OWED)},
+        needs=(DURATION, OWED),
     )
 
 
@@ -73,18 +78,21 @@ def _compute(cases: DataFrame, ledger: DataFrame, *sections: Section) -> DataFra
         "amount_rows": F.count("*"),
         "amount_field": first_match((F.count(name) > 0, name) for name in AMOUNT_COLUMNS),
     }
+    columns = dict.fromkeys(AMOUNT_COLUMNS)
     for section in sections:
         of_cases |= section.of_cases
         of_amounts |= section.of_amounts
+        columns |= dict.fromkeys(section.needs)
 
-    rows = cases.withColumns({"in_ledger": F.lit(False), "is_won": holds(F.col(WON))}).unionByName(
-        ledger_awards(ledger).withColumns({"in_ledger": F.lit(True), "is_won": F.lit(True)}),
+    rows = cases.withColumns({"in_ledger": F.lit(False), WON: holds(F.col(WON))}).unionByName(
+        ledger_awards(ledger).withColumns({"in_ledger": F.lit(True), WON: F.lit(True)}),
         allowMissingColumns=True,
     )
-    in_ledger, is_won = F.col("in_ledger"), F.col("is_won")
+    part = ["state_name", "in_ledger", WON]
+    in_ledger, is_won = F.col("in_ledger"), F.col(WON)
     holds_amounts = in_ledger == (F.col("state_name") == texas.STATE)
     return (
-        summarize(rows, ["state_name", "in_ledger", "is_won"], of_cases | of_amounts)
+        summarize(rows.select(*part, *columns), part, of_cases | of_amounts)
         .groupBy("state_name")
         .agg(
             F.max_by(F.struct(*of_cases), F.when(~in_ledger, is_won)).alias("of_cases"),
@@ -125,7 +133,7 @@ def totals(cases: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def median_amounts(cases: DataFrame, ledger: DataFrame) -> DataFrame:
     """Only the median owed of each state with amounts."""
-    states = _compute(cases, ledger, Section({}, {"median_amount": median(OWED)}))
+    states = _compute(cases, ledger, Section({}, {"median_amount": median(OWED)}, needs=(OWED,)))
     return states.where("has_amounts").select("state_name", "median_amount")
 
 

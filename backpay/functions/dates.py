@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import first_match
-from backpay.functions.text import strip
+from backpay.functions.text import strip, whole_cell
 
 MONTHS = (
     "january", "february", "march", "april", "may", "june", "july", "august", "september",
@@ -16,33 +16,36 @@ MONTHS = (
 # The years 1678 to 2261, which fit the nanosecond timestamps of downstream tools.
 _YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
-# Each all-digit form, with its rewrite as year-month-day.
-_NUMERIC_FORMS = (
-    (rf"{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?", None),
-    (rf"(\d\d?)/(\d\d?)/{_YEAR}( \d\d?:\d\d)?", "$3-$1-$2$4"),
-    (r"(\d\d?)/(\d\d?)/(69|[7-9]\d)", "19$3-$1-$2"),
-    (r"(\d\d?)/(\d\d?)/(\d\d)", "20$3-$1-$2"),
-    (rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
-)
-_NAMED_MONTH_FORMS = rf"(?:\d\d?-[A-Za-z]{{3}}-|[A-Za-z]+ \d\d?, ){_YEAR}"
+# Each accepted form, with its rewrite as year-month-day.
+_NUMERIC_FORMS = {
+    whole_cell(rf"({_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)"): "$1",
+    whole_cell(rf"(\d\d?)/(\d\d?)/{_YEAR}( \d\d?:\d\d)?"): "$3-$1-$2$4",
+    whole_cell(r"(\d\d?)/(\d\d?)/(69|[7-9]\d)"): "19$3-$1-$2",
+    whole_cell(r"(\d\d?)/(\d\d?)/(\d\d)"): "20$3-$1-$2",
+    whole_cell(rf"{_YEAR}(\d\d)(\d\d)"): "$1-$2-$3",
+}
+_NAMED_MONTH_FORMS = {
+    whole_cell(rf"(\d\d?)-([A-Za-z]{{3}})-{_YEAR}"): "$3-$2-$1",
+    whole_cell(rf"([A-Za-z]++) (\d\d?), {_YEAR}"): "$3-$1-$2",
+}
 
 _SECONDS_PER_DAY = 86_400
 
 
-def _whole(pattern: str) -> str:
-    return rf"\A{pattern}\z"
+def _rewrite(text: Column, forms: dict[str, str], otherwise: Column | None = None) -> Column:
+    rules = ((text.rlike(form), F.regexp_replace(text, form, new)) for form, new in forms.items())
+    return first_match(rules, otherwise)
 
 
-def _month_number(name: Column) -> Column:
-    """The number, as text, of an English month name or its first three letters."""
-    numbers = {word: n for n, month in enumerate(MONTHS, 1) for word in (month, month[:3])}
-    lookup = F.str_to_map(F.lit(",".join(f"{word}:{n}" for word, n in numbers.items())))
-    return F.try_element_at(lookup, F.lower(name))
+def _number_the_month(date: Column) -> Column:
+    """In year-month-day text, replace a month's English name or its first three letters."""
+    entries = (f"{word}:{n}" for n, month in enumerate(MONTHS, 1) for word in {month, month[:3]})
+    numbers = F.str_to_map(F.lit(",".join(sorted(entries))))
 
+    def numbered(part: Column, place: Column) -> Column:
+        return F.coalesce(F.when(place == 1, F.try_element_at(numbers, F.lower(part))), part)
 
-def _year_month_day(year: Column, month: Column, day: Column) -> Column:
-    dash = F.lit("-")
-    return F.concat(year, dash, month, dash, day)
+    return F.array_join(F.transform(F.split(date, "-"), numbered), "-")
 
 
 def parse_date(text: Column) -> Column:
@@ -52,25 +55,14 @@ def parse_date(text: Column) -> Column:
     ``3/9/2021 14:05``, ``3/9/21`` (69 to 99 being 19xx), ``20210309``, ``9-Mar-2021``,
     ``Mar 9, 2021`` and ``March 9, 2021``.
     """
-    text = strip(text)
-    rewrites = [
-        (text.rlike(_whole(form)), F.regexp_replace(text, _whole(form), iso) if iso else text)
-        for form, iso in _NUMERIC_FORMS
-    ]
-    named = _year_month_day(
-        F.right(text, F.lit(4)),
-        _month_number(F.regexp_extract(text, "[A-Za-z]+", 0)),
-        F.regexp_extract(text, r"\d+", 0),
-    )
-    rewrites.append((text.rlike(_whole(_NAMED_MONTH_FORMS)), named))
-    return first_match(rewrites).try_cast("timestamp_ntz")
+    named = _number_the_month(_rewrite(text, _NAMED_MONTH_FORMS))
+    return _rewrite(text, _NUMERIC_FORMS, otherwise=named).try_cast("timestamp_ntz")
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """Midnight of a date held in three text cells; the month may be a number or a name."""
-    month = strip(month)
-    text = _year_month_day(strip(year), F.coalesce(_month_number(month), month), strip(day))
-    return F.regexp_extract(text, _whole(rf"{_YEAR}-\d\d?-\d\d?"), 0).try_cast("timestamp_ntz")
+    date = _number_the_month(F.concat(strip(year), F.lit("-"), strip(month), F.lit("-"), strip(day)))
+    return F.regexp_substr(date, F.lit(whole_cell(rf"{_YEAR}-\d\d?-\d\d?"))).try_cast("timestamp_ntz")
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

@@ -3,15 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from backpay.functions.text import SPACE, strip
+from backpay.functions.text import SPACE, whole_cell
 
-_PLAIN_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
+_DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = whole_cell(f"([+-]?{_DIGITS})")
 _AMOUNT_TOKEN = rf"(?<![^${SPACE}])[0-9,.]+[km]?"
-_SUFFIX_EXPONENTS = {"k": "e3", "m": "e6"}
-
-# A trillion values below the limit still add up within the decimal type.
-_DECIMAL = "decimal(36,12)"
-_DECIMAL_LIMIT = 1e14
+_TOKEN_REWRITES = {",": "", "k": "e3", "m": "e6"}
 
 
 def nan_to_null(number: Column) -> Column:
@@ -21,13 +18,12 @@ def nan_to_null(number: Column) -> Column:
 
 def plain_number(text: Column) -> Column:
     """Read an optional sign and digits with at most one dot; anything else gives null."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_PLAIN_NUMBER), stripped.try_cast("double"))
+    return F.when(text.rlike(_PLAIN_NUMBER), F.regexp_extract(text, _PLAIN_NUMBER, 1).cast("double"))
 
 
 def currency_number(text: Column) -> Column:
     """Read a plain number that may carry dollar signs and thousands commas."""
-    return plain_number(F.translate(text, "$,", ""))
+    return plain_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
 def parse_amount(text: Column) -> Column:
@@ -36,12 +32,15 @@ def parse_amount(text: Column) -> Column:
     ``$900 to $1,000`` gives 900 and ``1.1k`` gives 1100. Only a cell that is wholly a number can
     be negative. Text without a number, or with a malformed one such as ``1.2.3``, gives null.
     """
-    tokens = F.array_join(F.regexp_extract_all(text, F.lit(_AMOUNT_TOKEN), 0), " ")
-    for old, new in {",": "", **_SUFFIX_EXPONENTS}.items():
-        tokens = F.replace(tokens, F.lit(old), F.lit(new))
+
+    def number(token: Column) -> Column:
+        for old, new in _TOKEN_REWRITES.items():
+            token = F.replace(token, F.lit(old), F.lit(new))
+        return token.try_cast("double")
+
+    numbers = F.transform(F.regexp_extract_all(text, F.lit(_AMOUNT_TOKEN), 0), number)
     # A malformed token casts to null, which sorts first and so becomes the result.
-    smallest = F.get(F.sort_array(F.split(tokens, " ").try_cast("array<double>")), 0)
-    return F.coalesce(plain_number(text), smallest)
+    return F.coalesce(plain_number(text), F.get(F.sort_array(numbers), 0))
 
 
 def number_text(number: Column) -> Column:
@@ -53,19 +52,19 @@ def number_text(number: Column) -> Column:
 
 def exact_difference(left: Column, right: Column) -> Column:
     """Subtract as decimals, so that 0.3 - 0.1 is 0.2."""
-    exact = left.try_cast(_DECIMAL) - right.try_cast(_DECIMAL)
+    exact = left.try_cast("decimal(36,12)") - right.try_cast("decimal(36,12)")
     return F.coalesce(exact.cast("double"), left - right)
 
 
-def exact_sum(number: Column) -> Column:
-    """Aggregate: the sum as decimals, the same under any partitioning; null without values.
+def exact_sum(number: Column, decimals: int = 2) -> Column:
+    """Aggregate: the sum without the drift of binary fractions; null without values.
 
-    Values too large to have cents are added as doubles, so that they cannot overflow the sum.
+    Cents, or other units, are added as whole numbers. That is exact in any order up to 9e15 units
+    and several times faster than a decimal sum. Any finer digits are added separately.
     """
-    fits = F.abs(number) < _DECIMAL_LIMIT
-    exact = F.sum(F.when(fits, number.try_cast(_DECIMAL))).cast("double")
-    rest = F.sum(F.when(~fits, number))
-    return F.coalesce(exact + rest, exact, rest)
+    units = F.rint(number * 10**decimals)
+    finer = F.nanvl(number - units / 10**decimals, F.lit(0.0))
+    return F.sum(units) / 10**decimals + F.sum(finer)
 
 
 def total(number: Column) -> Column:

@@ -9,11 +9,6 @@ from pyspark.sql.types import StringType
 # What spreadsheets and database dumps write for "no value". A lone space is not among them.
 BLANK_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 
-# The characters with the Unicode White_Space property, and the same as a regex class.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 SPACE = r"\p{IsWhite_Space}"
 
 # Spellings of yes and no, in lower case.
@@ -33,9 +28,14 @@ def blank_to_null(text: Column) -> Column:
     return F.when(~text.isin(*BLANK_TOKENS), text)
 
 
+def whole_cell(pattern: str) -> str:
+    """A regex for text that consists of the pattern, with any white space around it."""
+    return rf"\A{SPACE}*+(?:{pattern}){SPACE}*+\z"
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; plain ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s)[^{SPACE}](?:.*[^{SPACE}])?", 0)
 
 
 def clean_key(text: Column) -> Column:
@@ -55,8 +55,8 @@ def snake_case(name: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """Read a yes/no cell. Empty text is no; null and unknown words give null."""
-    word = F.lower(strip(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    yes, no = (whole_cell("(?i)" + "|".join(words)) for words in (TRUE_WORDS, FALSE_WORDS))
+    return F.when(text.rlike(yes), True).when(text.rlike(no), False)
 
 
 def collapse_contains(text: Column, needle: str, value: str) -> Column:
@@ -77,12 +77,8 @@ def split_amount_text(text: Column) -> tuple[Column, Column]:
 
 def split_city_state(text: Column) -> tuple[Column, Column]:
     """Split ``Paris KY`` or ``ParisKY`` into city and state code; without a code it is all city."""
-    spaces = F.lit(WHITE_SPACE)
-    trimmed = F.rtrim(text, spaces)
-    code = F.right(trimmed, F.lit(2))
-    has_code = code.rlike("[A-Z]{2}")
-    city = F.rtrim(F.left(trimmed, F.length(trimmed) - 2), spaces)
-    return F.when(has_code, city).otherwise(text), F.when(has_code, code)
+    ending = rf"(?<!{SPACE}){SPACE}*+([A-Z]{{2}}){SPACE}*+\z"
+    return F.regexp_replace(text, ending, ""), F.nullif(F.regexp_extract(text, ending, 1), F.lit(""))
 
 
 def city_before_comma(text: Column) -> Column:

@@ -16,8 +16,6 @@ FOLDS = 5
 
 # A feature's win rate is pulled toward the overall one as if by this many average cases.
 _SMOOTHING = 40
-# Features overlap, so their evidence is counted at a discount.
-_DISCOUNT = 0.8
 # Evidence is summed in whole millionths, which is exact in any order.
 _UNITS = 1e6
 
@@ -72,13 +70,18 @@ def predict(cases: DataFrame) -> DataFrame:
     weights = (
         priors.attach_to(_counts_of_other_folds(mentions, ["feature"]))
         .where(n > 1)
-        .select("feature", "fold", F.floor(evidence * _DISCOUNT * _UNITS).alias("weight"))
+        .select("feature", "fold", F.floor(evidence * _UNITS).alias("weight"))
     )
+    # The words of one name tell much the same, so only the strongest for and against count.
+    is_fact, weight, nothing = F.col("feature").contains("="), F.col("weight"), F.lit(0)
+    of_facts = F.coalesce(F.sum(F.when(is_fact, weight)), nothing)
+    of_words = F.when(~is_fact, weight)
+    shift = of_facts + F.greatest(F.max(of_words), nothing) + F.least(F.min(of_words), nothing)
     scores = (
         Lookup(weights, ["feature", "fold"])
         .attach_to(mentions)
         .groupBy("case_uuid", "state_name", "won", "fold")
-        .agg((F.coalesce(F.sum("weight"), F.lit(0)) / _UNITS).alias("shift"))
+        .agg((shift / _UNITS).alias("shift"))
     )
     probability = 1 / (1 + F.exp(-_log_odds(prior) - F.col("shift")))
     return priors.attach_to(scores).select(

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from backpay.errors import SettingsError
 from backpay.functions.conditions import any_of, first_match
@@ -146,10 +146,12 @@ class Normalizer:
 
     def _conform(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         require_columns(records, {"state_name", *self.key, *self._inputs})
+        text = {name for name, kind in records.dtypes if kind == "string"}
 
         def conformed(name: str) -> Column:
             return self._per_state(
-                lambda spec: spec.columns.get(name), lambda source: _read(records, source, name)
+                lambda spec: spec.columns.get(name),
+                lambda source: _read(source, name, source in text),
             )
 
         return records.withColumns({name: conformed(name) for name in columns})
@@ -190,13 +192,16 @@ def _paid_amount(full_payment: tuple[str, str] | None) -> Column:
     return paid_from_flag(_input(flag).cast("string"), F.col(amount))
 
 
-def _read(records: DataFrame, source: str | None, target: str) -> Column:
-    """An input column as the canonical one. Text is parsed; typed values pass through."""
+@cache
+def _read(source: str | None, target: str, is_text: bool) -> Column:
+    """An input column as the canonical one. Text is parsed; typed values pass through.
+
+    The parsers take hundreds of calls into the JVM to build, and all agencies share them.
+    """
     target_type = CANONICAL_SCHEMA[target].dataType
     if source is None:
         return F.lit(None).cast(target_type)
     value = _input(source)
-    is_text = isinstance(records.schema[source].dataType, StringType)
     if target in DATE_COLUMNS:
         return parse_date(value) if is_text else value.cast(target_type)
     if target in AMOUNT_COLUMNS:

@@ -1,4 +1,4 @@
-"""Grouped figures: ordinary aggregates, exact quantiles and histograms, in one pass."""
+"""Grouped figures: ordinary aggregates, exact quantiles and histograms."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import any_of
+from backpay.operators.joins import Lookup
+from backpay.sources.storage import materialize
 
-# A band holds values within about 0.1% of each other. Amounts from a cent to a billion dollars
-# take 21,000 bands, and all doubles together fewer than 1.5 million.
-_BANDS_PER_LOG_UNIT = 1024
+# Bands per unit of the logarithm. A coarse band spans 0.1%, so amounts up to a billion dollars take
+# 21,000 of them, and each splits into 262,144 fine ones.
+_BAND_RESOLUTIONS = (2**10, 2**28)
+BAND_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,81 +50,76 @@ def describe(column: str, suffix: str) -> Figures:
 def summarize(df: DataFrame, by: Sequence[str], figures: Figures) -> DataFrame:
     """Like ``groupBy(by).agg(figures)``, where a figure may also be an exact ``Quantile``.
 
-    Spark's own ``percentile`` gathers all values of a group in one task's memory. Here each row is
-    counted under its group, under the narrow band its value lies in, and under the value itself.
-    Running totals over a group's bands and over a band's distinct values then give every value its
-    rank. The input is read once, only counts are shuffled, and no task sees more than one of those
-    two short lists at a time.
-
-    With quantiles, no ``by`` and no rows, the single result row is null throughout.
+    Quantiles take more than one pass, for which ``df`` is stored: give it only the columns needed.
     """
     quantiles = {name: q for name, q in figures.items() if isinstance(q, Quantile)}
     aggregates = [figure.alias(name) for name, figure in figures.items() if name not in quantiles]
     if not quantiles:
         return df.groupBy(*by).agg(*aggregates)
 
-    measures = list(dict.fromkeys(q.column for q in quantiles.values()))
-    ranked = _rank_values(_count_values(df, by, measures, aggregates), by)
-    value, rank, copies = F.col("_value"), F.col("_rank"), F.col("_copies")
-    wanted = [F.isnull("_measure")]
-    results = {name: F.first("_aggregates", ignorenulls=True)[name] for name in figures}
-    for name, q in quantiles.items():
-        is_value = (F.col("_measure") == measures.index(q.column)) & value.isNotNull()
-        position = F.when(is_value, (F.col("_count") - 1) * q.p)
-        below, above = F.floor(position), F.ceil(position)
-        wanted.append((rank <= above) & (rank + copies > below))
-        low, high = F.max(F.when(rank <= below, value)), F.max(F.when(rank <= above, value))
-        weight = F.max(position - below)
-        results[name] = F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
-    picked = ranked.where(any_of(wanted))
-    return picked.groupBy(*by).agg(*(result.alias(name) for name, result in results.items()))
-
-
-def _count_values(
-    df: DataFrame, by: Sequence[str], measures: list[str], aggregates: list[Column]
-) -> DataFrame:
-    """One row per group (``_measure`` null), per band (``_value`` null) and per distinct value."""
-    nothing = F.lit(None)
-    levels = [(nothing, nothing, nothing)]
-    for number, column in enumerate(measures):
-        value = F.col(column).cast("double")
-        band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-        levels += [(F.lit(number), band, nothing), (F.lit(number), band, value)]
-    names = ("_measure", "_band", "_value")
-    stacked = F.stack(F.lit(len(levels)), *(part for level in levels for part in level))
-    is_group = F.isnull("_measure")
+    stored = materialize(df, "values")
+    rows = _values_at(stored, by, list(quantiles.values()))
+    if aggregates:
+        rows = rows.unionByName(stored.groupBy(*by).agg(*aggregates), allowMissingColumns=True)
+    results = (
+        (_interpolate(quantiles[name]) if name in quantiles else F.first(name, True)).alias(name)
+        for name in figures
+    )
+    return rows.groupBy(*by).agg(*results)
+
+
+def _values_at(df: DataFrame, by: Sequence[str], quantiles: list[Quantile]) -> DataFrame:
+    """The one or two values of each group that lie at each quantile, with their ranks.
+
+    Spark's own ``percentile`` gathers all values of a group in one task's memory. Here values are
+    only counted, in narrow bands, which shows the few bands that hold a wanted rank. A crowded one
+    is split again. Then the distinct values in those bands alone are counted and ranked.
+    """
+    measures = dict.fromkeys(q.column for q in quantiles)
+    numbers = df.withColumns({name: F.col(name).cast("double") for name in measures})
+    values = numbers.unpivot(list(by), list(measures), "_measure", "_value").dropna(subset="_value")
+    # As fields of a struct, null keys still match in a join.
+    values = values.select(F.struct(*by, "_measure").alias("_group"), "_value")
+    value = F.col("_value")
+
+    candidates = values.withColumns({"_rank": F.lit(0), "_count": F.lit(None).cast("bigint")})
+    for resolution in _BAND_RESOLUTIONS:
+        band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * resolution)
+        wanted = Lookup(_wanted_bands(candidates, band, quantiles), ["_group", "_band"])
+        candidates = wanted.attach_to(values.withColumn("_band", band)).dropna(subset="_rank")
+        if wanted.table.where(F.col("_size") > BAND_ROWS).isEmpty():
+            break
+    return _wanted_bands(candidates, value, quantiles).select("*", "_group.*")
+
+
+def _wanted_bands(candidates: DataFrame, band: Column, quantiles: list[Quantile]) -> DataFrame:
+    """Split runs of values, which start at ``_rank``, into bands; keep those with a wanted rank."""
+    rank, size = F.col("_rank"), F.col("_size")
+    run = Window.partitionBy("_group", "_rank").orderBy("_band")
+    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        df.select("*", stacked.alias(*names))
-        .where(is_group | F.isnotnull("_band"))
-        .groupBy(*by, *names)
-        .agg(
-            F.count("*").alias("_copies"),
-            F.when(is_group, F.struct(*aggregates)).alias("_aggregates"),
+        candidates.groupBy("_group", "_rank", "_count", band.alias("_band"))
+        .agg(F.count("*").alias("_size"))
+        .withColumns(
+            {
+                "_rank": rank + F.sum(size).over(run) - size,
+                "_count": F.coalesce("_count", F.sum(size).over(whole_run)),
+            }
         )
+        .where(any_of((rank - 1 < at) & (at < rank + size) for at in map(_position, quantiles)))
     )
 
 
-def _rank_values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each value row the rank of its first copy and the ``_count`` of its whole group."""
-    parent_band = F.when(F.isnotnull("_value"), F.col("_band"))
-    siblings = Window.partitionBy(*by, "_measure", "_parent").orderBy("_band", "_value")
-    up_to_here = siblings.rowsBetween(Window.unboundedPreceding, 0)
-    everything = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = counts.withColumn("_parent", parent_band).withColumns(
-        {
-            "_before": F.sum("_copies").over(up_to_here) - F.col("_copies"),
-            "_count": F.sum("_copies").over(everything),
-        }
-    )
-    # The row of a band has a null value, so it sorts ahead of the band's values.
-    band = Window.partitionBy(*by, "_measure", "_band").orderBy("_value")
-    band = band.rowsBetween(Window.unboundedPreceding, 0)
-    return running.withColumns(
-        {
-            "_rank": F.first("_before").over(band) + F.col("_before"),
-            "_count": F.first("_count").over(band),
-        }
-    )
+def _position(quantile: Quantile) -> Column:
+    """Where a quantile lies among the sorted values; null on the rows of other columns."""
+    return F.when(F.col("_group._measure") == quantile.column, (F.col("_count") - 1) * quantile.p)
+
+
+def _interpolate(quantile: Quantile) -> Column:
+    position, rank, value = _position(quantile), F.col("_rank"), F.col("_band")
+    low, high = F.max(F.when(rank <= position, value)), F.max(F.when(rank - 1 < position, value))
+    weight = F.max(position % 1)
+    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Checks of rows against the canonical schema."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from backpay.schema import (
     REQUIRED_COLUMNS,
     VOCABULARIES,
 )
+from backpay.sources.storage import materialize
 from backpay.sources.tables import require_columns
 
 # Null on a valid row; otherwise the failed checks, such as "domain: case_status".
@@ -34,19 +36,24 @@ def _original(column: str) -> str:
     return f"{column}_text"
 
 
+@cache
+def _value_checks() -> tuple[_Check, ...]:
+    open_but_paid = (F.col("case_status") == "open") & (F.col("amount_paid") != 0)
+    return (
+        *(_Check("not_null", name, F.isnull(name)) for name in REQUIRED_COLUMNS),
+        *(_Check("domain", name, ~F.col(name).isin(*ok)) for name, ok in VOCABULARIES.items()),
+        _Check("open_paid", "amount_paid", open_but_paid),
+    )
+
+
 def _checks(rows: DataFrame) -> list[_Check]:
     """What can be wrong with a single typed row. Types are checked where the text is at hand."""
-    checks = [_Check("not_null", name, F.isnull(name)) for name in REQUIRED_COLUMNS]
-    checks += [
+    unreadable = (
         _Check("type", name, F.isnull(name) & F.isnotnull(_original(name)))
         for name in _PARSERS
         if _original(name) in rows.columns
-    ]
-    checks += [
-        _Check("domain", name, ~F.col(name).isin(*allowed)) for name, allowed in VOCABULARIES.items()
-    ]
-    open_but_paid = (F.col("case_status") == "open") & (F.col("amount_paid") != 0)
-    return [*checks, _Check("open_paid", "amount_paid", open_but_paid)]
+    )
+    return [*unreadable, *_value_checks()]
 
 
 def apply_types(text_rows: DataFrame) -> DataFrame:
@@ -75,7 +82,8 @@ def mark_invalid(rows: DataFrame) -> DataFrame:
 def mark_repeated_ids(marked: DataFrame, order: str = "row_id") -> DataFrame:
     """Among valid rows that share a ``violation_uuid``, reject all but the first.
 
-    Only the ids are shuffled to find the repeats, which are then looked up.
+    Only the ids are shuffled to find the repeats, which are then looked up. That reads ``marked``
+    twice, so it should be a stored table.
     """
     repeats = (
         accepted(marked)
@@ -84,8 +92,10 @@ def mark_repeated_ids(marked: DataFrame, order: str = "row_id") -> DataFrame:
         .dropna(subset="_first")
     )
     is_repeat = F.when(F.col(order) > F.col("_first"), "unique: violation_uuid")
-    found = Lookup(repeats, ["violation_uuid"]).attach_to(marked)
-    return found.withColumn(REJECTED_FOR, F.coalesce(REJECTED_FOR, is_repeat)).select(marked.columns)
+    lookup = Lookup(repeats, ["violation_uuid"])
+    found = lookup.attach_to(marked).withColumn(REJECTED_FOR, F.coalesce(REJECTED_FOR, is_repeat))
+    found = found.select(marked.columns)
+    return found if lookup.is_small else materialize(found, "repeats-marked")
 
 
 def accepted(marked: DataFrame) -> DataFrame:

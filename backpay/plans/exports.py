@@ -22,14 +22,19 @@ from backpay.sources.files import (
     read_folder,
 )
 from backpay.sources.outputs import Outputs
+from backpay.sources.pdf_tables import read_pdf_tables
 from backpay.sources.tables import read_table
 
 
+def _files(spark: SparkSession, data_dir: str, files_dir: str | None, *formats: str) -> DataFrame:
+    if files_dir:
+        return read_folder(spark, files_dir).where(F.col("file_format").isin(*formats))
+    return read_table(spark, data_dir, "export_files").where(F.col("file_format").isin(*formats))
+
+
 def _decode(out: Outputs, data_dir: str, files_dir: str | None, how: Decoding) -> DataFrame:
-    spark = out.spark
-    files = read_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "export_files")
-    wanted = files.where(F.col("file_format").isin(*how.formats))
-    decoded = out.table("decoded", decode_files(wanted, how))
+    files = _files(out.spark, data_dir, files_dir, *how.formats)
+    decoded = out.table("decoded", decode_files(files, how))
     out.report("files", file_problems(decoded))
     return decoded_rows(decoded)
 
@@ -78,6 +83,18 @@ def extract_html_tables(
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
+def extract_pdf_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Find the table on each page of PDF exports and turn it into ordered rows of cells."""
+    out = Outputs(spark, "extract_pdf_tables", out_dir, strict)
+    return read_pdf_tables(out, _files(spark, data_dir, files_dir, "pdf"))
+
+
 def _grid(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     return rows_of(read_table(spark, data_dir, "export_rows"), [recipe])
 

@@ -23,29 +23,31 @@ def write_analysis(out: Outputs, data_dir: str, cases: DataFrame) -> DataFrame:
     recovery = payments.recovery_by_state(cases, coded_claims)
     felonies = _count_felonies(out.spark, data_dir, cases)
     headline = headline_figures(cases, ledger)
+    # Building a table with quantiles already runs jobs, so that too is left to run side by side.
     tables = {
-        "coverage_by_state": coverage.by_state(cases).orderBy("cohort", "state_name"),
-        "coverage_overall": coverage.overall(cases),
-        "outcome_counts": outcomes.count_reasons(cases),
-        "amount_summary": distributions.describe_amounts(amounts),
-        "amount_summary_by_state": (
-            distributions.describe_amounts(amounts, ["state_name"]).orderBy("state_name")
-        ),
-        "amount_histogram": distributions.bin_amounts(amounts),
-        "duration_summary": distributions.describe_durations(cases),
-        "duration_summary_by_state": (
-            distributions.describe_durations_by_state(cases).orderBy("state_name")
-        ),
-        "duration_histogram": distributions.bin_durations(cases),
-        "paid_split": payments.paid_split(recovery),
-        "recovery_by_state": recovery.orderBy("state_name"),
-        "felony_share": felony.national_share(felonies),
-        "felony_by_state": felony.crosstab(felonies),
+        "coverage_by_state": partial(coverage.by_state, cases),
+        "coverage_overall": partial(coverage.overall, cases),
+        "outcome_counts": partial(outcomes.count_reasons, cases),
+        "amount_summary": partial(distributions.describe_amounts, amounts),
+        "amount_summary_by_state": partial(distributions.describe_amounts, amounts, ["state_name"]),
+        "duration_summary": partial(distributions.describe_durations, cases),
+        "duration_summary_by_state": partial(distributions.describe_durations_by_state, cases),
+        "amount_histogram": partial(distributions.bin_amounts, amounts),
+        "duration_histogram": partial(distributions.bin_durations, cases),
+        "paid_split": partial(payments.paid_split, recovery),
+        "recovery_by_state": lambda: recovery,
+        "felony_share": partial(felony.national_share, felonies),
     }
+
+    def write(name: str) -> None:
+        table = tables[name]()
+        out.csv(name, table.orderBy("state_name") if "state_name" in table.columns else table)
+
     out.publish(
         _felony_problems(felonies),
+        *(partial(write, name) for name in tables),
+        partial(out.csv, "felony_by_state", felony.crosstab(felonies)),
         partial(out.table, "headline", headline),
-        *(partial(out.csv, name, table) for name, table in tables.items()),
     )
     return out.read("headline", headline.schema)
 

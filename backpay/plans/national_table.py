@@ -43,7 +43,7 @@ def _typed_state_rows(spark: SparkSession, data_dir: str, files_dir: str | None)
 
 def _check_state_rows(out: Outputs, data_dir: str, files_dir: str | None) -> DataFrame:
     marked = mark_invalid(_typed_state_rows(out.spark, data_dir, files_dir))
-    return out.table("checked", mark_repeated_ids(marked))
+    return mark_repeated_ids(out.table("typed", marked))
 
 
 def _rejects(checked: DataFrame) -> dict[str, DataFrame]:

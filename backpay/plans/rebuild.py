@@ -82,11 +82,12 @@ def _store_cases(out: Outputs, violations: DataFrame) -> None:
 
 def _summary(enriched: DataFrame, cases: DataFrame, ledger: DataFrame, figures: DataFrame) -> DataFrame:
     state = ["state_name"]
+    amounts = won_amounts(cases, ledger).select(*state, OWED)
     money = {"total_amount": total(F.col(OWED)), "median_amount": median(OWED)}
     return (
         summarize(enriched, state, {"violation_rows": F.count("*")})
         .join(summarize(cases, state, {"cases": F.count("*"), "won_cases": F.count_if(WON)}), state)
-        .join(summarize(won_amounts(cases, ledger), state, money), state, "left")
+        .join(summarize(amounts, state, money), state, "left")
         .join(figures.select(*state, "has_report"), state)
         .fillna({"total_amount": 0.0})
     )

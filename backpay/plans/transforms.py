@@ -25,6 +25,8 @@ from backpay.sources.files import read_folder
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import read_table
 
+OPTIONS = ("out_dir", "strict", "cutoff", "files_dir")
+
 _PIECE = ("row_id", "piece")
 _LINE = ("file_id", "row_no")
 

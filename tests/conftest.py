@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from backpay.operators import components, joins, ordered, summaries
 from backpay.session import start_session
 
 
@@ -19,6 +20,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="class")
+def tiny_limits():
+    """Make a few rows count as too many, so that the steps meant for large data run."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "BLOCK_ROWS", 4)
+        patch.setattr(joins, "HOT_ROWS", 3)
+        patch.setattr(joins, "BROADCAST_ROWS", 2)
+        patch.setattr(summaries, "BAND_ROWS", 1)
+        patch.setattr(components, "LINKS_PER_TASK", 60)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -8,7 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from backpay.sources.tables import SCHEMAS
 
@@ -23,6 +25,13 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, values: list[tuple], columns: str) -> DataFrame:
+    """A small DataFrame, built without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """An input table from partial rows: missing values are null and a missing first id counts up."""
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
@@ -32,6 +41,11 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
+def read_tables(data_dir: str) -> dict[str, list[dict]]:
+    """All input tables of a folder, as ``write_tables`` takes them."""
+    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write the given input tables, and all others empty. Returns the data folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -57,9 +71,8 @@ def violations(*rows: dict) -> list[dict]:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each input table."""
     db = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return db
 
 
@@ -90,11 +103,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """Compare a result's column names and rows with those of a DuckDB query."""
+    result = result.toArrow() if isinstance(result, DataFrame) else result
     expected = database(data_dir).execute(sql)
-    assert df.columns == [column[0] for column in expected.description]
-    assert_same_rows(rows(df), expected.fetchall())
+    assert result.column_names == [column[0] for column in expected.description]
+    assert_same_rows([tuple(row.values()) for row in result.to_pylist()], expected.fetchall())
 
 
 def csv_records(folder: Path) -> list[dict]:

@@ -1,14 +1,94 @@
 """Every job whose result SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from backpay.jobs import JOBS
 from backpay.statements import has_statement, statement
-from tests.support import assert_matches_sql
+from tests.mangling import mangle
+from tests.support import assert_matches_sql, read_tables, write_tables
 
 STATED = [name for name in JOBS if has_statement(name)]
 
+# Jobs with a step that works differently on long sheets, hot keys or large lookups.
+SPLITTING = [
+    "flatten_claim_reports", "profile_report_columns", "transform_kansas", "transform_ohio",
+    "transform_south_carolina", "transform_utah", "transform_wisconsin", "merge_state_outputs",
+    "decide_outcomes", "amount_summary_by_state", "link_employer_aliases", "distinct_raw_labels",
+]
+
+# Jobs that return fixed rows, or read back what they wrote, even when there is no input.
+ROWS_FROM_NOTHING = [
+    "amount_summary", "amount_histogram", "coverage_overall", "duration_summary", "felony_share",
+    "felony_by_state", "paid_split", "recovery_by_state", "texas_payment_check", "report_totals",
+    "national_analysis", "export_violations_csv", "refresh_changed_states", "link_employer_aliases",
+    "stream_first_claims", "stream_intake_monitor", "transform_california",
+]
+
+
+class Comparison:
+    """Runs the selected jobs of a test class a few at a time, as each leaves most cores idle."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def check(cls, request, spark, tables):
+        def run(job):
+            return JOBS[job](spark, tables).toArrow()
+
+        jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(4) as pool:
+            results = {job: pool.submit(run, job) for job in jobs}
+            yield lambda job: assert_matches_sql(results[job].result(), tables, statement(job))
+            pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def mangled_dir(small_data_dir, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("mangled"), **mangle(read_tables(small_data_dir)))
+
+
+class TestSuppliedTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, data_dir):
+        return data_dir
+
+    @pytest.mark.parametrize("job", STATED)
+    def test_job(self, check, job):
+        check(job)
+
+
+class TestOddTablesInAnotherTimeZone(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, spark, mangled_dir):
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        yield mangled_dir
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    @pytest.mark.parametrize("job", STATED)
+    def test_job(self, check, job):
+        check(job)
+
+
+class TestOddTablesTreatedAsLarge(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, mangled_dir, tiny_limits):
+        return mangled_dir
+
+    @pytest.mark.parametrize("job", SPLITTING)
+    def test_job(self, check, job):
+        check(job)
+
+
+class TestEmptyTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("job", STATED)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, statement(job))
+    @pytest.mark.parametrize("job", ROWS_FROM_NOTHING)
+    def test_job(self, check, job):
+        check(job)
