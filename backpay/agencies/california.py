@@ -15,7 +15,7 @@ from backpay.operators.layout import (
     promote_header,
     sheets_without_header,
 )
-from backpay.operators.ordered import fill_down
+from backpay.operators.ordered import fill_down, spans_blocks
 
 HEADER_KEYWORD = "DIR Case Name"
 
@@ -42,10 +42,13 @@ def flatten_reports(grid: DataFrame) -> DataFrame:
 
     An omitted amount is taken to repeat the one above, like any other omitted value of a case.
     """
-    lines = promote_header(grid, HEADER_KEYWORD, [_CASE, *_DETAILS, *_AMOUNTS])
+    fields = [_CASE, *_DETAILS, *_AMOUNTS]
+    lines = promote_header(grid, HEADER_KEYWORD, fields)
     lines = drop_summary_rows(lines, _CASE, "Subtotal|Total", spacer=2).where(has_values())
-    lines = fill_down(lines, [_CASE], SHEET)
-    lines = fill_down(lines, [*_DETAILS, *_AMOUNTS], [*SHEET, _CASE])
+    lines = lines.select("row_id", *SHEET, "row_no", *fields)
+    in_blocks = spans_blocks(grid)
+    lines = fill_down(lines, [_CASE], SHEET, in_blocks=in_blocks)
+    lines = fill_down(lines, [*_DETAILS, *_AMOUNTS], [*SHEET, _CASE], in_blocks=in_blocks)
     return (
         lines.withColumns({name: parse_amount(F.col(name)) for name in _AMOUNTS})
         .groupBy(*SHEET, _CASE, *_DETAILS)

@@ -20,7 +20,7 @@ from backpay.errors import SettingsError
 from backpay.operators.labels import ValueMaps
 from backpay.operators.normalize import CUTOFF, Normalizer, NormalizerSettings, SourceSpec
 from backpay.schema import LABEL_COLUMNS, REPORTED_COLUMNS
-from backpay.sources.canonical_csv import state_slug
+from backpay.sources.csv_tables import state_slug
 
 RECIPES = (
     *spreadsheets.RECIPES,

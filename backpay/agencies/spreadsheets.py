@@ -14,7 +14,7 @@ from backpay.functions.dates import date_from_parts
 from backpay.functions.numbers import number_text, parse_amount
 from backpay.functions.text import city_before_comma, collapse_contains, default_blank, parse_flag
 from backpay.operators.layout import FILE, SHEET, has_values
-from backpay.operators.ordered import fill_down
+from backpay.operators.ordered import fill_down, spans_blocks
 from backpay.operators.repair import assessed_from_finding, clear_status_if_paid, paid_from_balance
 
 SHEETS = Reader("export_rows", lambda grid, recipes: Extract(read_sheets(grid, recipes)))
@@ -355,7 +355,8 @@ _MERGED_FIELDS = ("employer_name", "violation_category", "case_status", "date_op
 
 def _read_merged_cells(grid: DataFrame, recipes: Sequence[Recipe]) -> Extract:
     """A cell merged downward holds its value in its top row only."""
-    return Extract(fill_down(read_sheets(grid, recipes), _MERGED_FIELDS, SHEET))
+    records = read_sheets(grid, recipes).drop("cells")
+    return Extract(fill_down(records, _MERGED_FIELDS, SHEET, in_blocks=spans_blocks(grid)))
 
 
 WISCONSIN = Recipe(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from backpay.agencies import texas
 from backpay.operators.enrich import add_amount_owed
+from backpay.operators.joins import Lookup
 from backpay.schema import AMOUNT_COLUMNS, OWED, WON
 
 
@@ -37,3 +38,12 @@ def substitute_ledger(cases: DataFrame, ledger: DataFrame) -> DataFrame:
 def won_amounts(cases: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows behind all money figures: won cases, and the ledger for Texas."""
     return substitute_ledger(won(cases), ledger)
+
+
+def report_cases(cases: DataFrame) -> DataFrame:
+    """The cases that the state reports describe: the won ones, or all of a state that has no win.
+
+    This reads ``cases`` twice, so it should be a stored table.
+    """
+    states = cases.groupBy("state_name").agg((F.count_if(WON) == 0).alias("no_wins"))
+    return Lookup(states, ["state_name"]).attach_to(cases).where(F.col(WON) | F.col("no_wins"))

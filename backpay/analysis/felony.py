@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backpay.analysis.cohorts import substitute_ledger
+from backpay.functions.conditions import holds
 from backpay.functions.numbers import plain_number
 from backpay.operators.joins import Lookup
 from backpay.operators.summaries import split_in_two
@@ -12,22 +13,23 @@ from backpay.schema import OWED
 THRESHOLD = "felony_theft_threshold"
 
 
-def count_by_state(cases: DataFrame, ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per state, all cases, won or not, and those at or above its threshold.
+def flag_felonies(cases: DataFrame, ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """All cases, won or not, with their state's threshold and whether they reach it.
 
     A state's first line in ``thresholds`` counts. A missing amount or threshold counts as below.
     """
     first_listed = thresholds.groupBy("state_name").agg(
         plain_number(F.min_by(THRESHOLD, "line_no")).alias(THRESHOLD)
     )
-    return (
-        Lookup(first_listed, ["state_name"])
-        .attach_to(substitute_ledger(cases, ledger))
-        .groupBy("state_name", THRESHOLD)
-        .agg(
-            F.count_if(F.col(OWED) >= F.col(THRESHOLD)).alias("n_reaching"),
-            F.count("*").alias("total_cases"),
-        )
+    reaches = holds(F.col(OWED) >= F.col(THRESHOLD)).alias("reaches_threshold")
+    amounts = Lookup(first_listed, ["state_name"]).attach_to(substitute_ledger(cases, ledger))
+    return amounts.select("case_uuid", "state_name", OWED, THRESHOLD, reaches)
+
+
+def count_by_state(flagged: DataFrame) -> DataFrame:
+    """Per state, the cases and those at or above its threshold."""
+    return flagged.groupBy("state_name", THRESHOLD).agg(
+        F.count_if("reaches_threshold").alias("n_reaching"), F.count("*").alias("total_cases")
     )
 
 

@@ -17,6 +17,11 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 
 
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has no more than so many rows. This stops reading once it finds one more."""
+    return df.offset(rows).isEmpty()
+
+
 def _if_small(df: DataFrame) -> DataFrame | None:
     """The rows of ``df`` as a local table if they are few enough to broadcast, else None."""
     rows = df.limit(BROADCAST_ROWS + 1).toArrow()

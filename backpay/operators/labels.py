@@ -43,7 +43,7 @@ class ValueMaps:
 def count_labels(uses: DataFrame, value_maps: ValueMaps) -> DataFrame:
     """Each distinct label with its number of uses, whether it is mapped, and its place in order."""
     counts = uses.groupBy(*MAP_KEY).agg(F.count("*").alias("n_uses"))
-    numbered = number_sorted(counts, ["state_name", "column_name"], "raw_label", "sort_no")
+    numbered = number_sorted(counts, ["state_name", "column_name"], ["raw_label"], "sort_no")
     sort_no = (F.col("sort_no") + 1).alias("sort_no")
     return value_maps.look_up(numbered).select(*MAP_KEY, "n_uses", "is_mapped", sort_no)
 

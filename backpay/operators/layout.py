@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from backpay.functions.conditions import holds
 from backpay.functions.text import BLANK_TOKENS, blank_to_null, is_blank, snake_case
+from backpay.operators import joins
 from backpay.operators.ordered import BLOCK, block_of
 
 SHEET = ("state_name", "file_id", "sheet_no")
@@ -46,7 +47,8 @@ def attach_header(
     """Evaluate ``facts`` on the first header row of each sheet or file and add it to all its rows.
 
     The new column is ``HEADER``, null where there is no header. A header is copied once per block
-    of rows and joined by block, so that a very long sheet is not a hot key.
+    of rows and joined by block, so that a very long sheet is not a hot key. The copies are broadcast
+    if they are few, which is counted without reading any cells.
     """
     block = block_of("row_no")
     if "sheet_no" not in scope:
@@ -64,13 +66,15 @@ def attach_header(
         .agg(F.min_by(HEADER, "row_no").alias(HEADER), F.collect_set(BLOCK).alias(BLOCK))
         .withColumn(BLOCK, F.explode(BLOCK))
     )
-    return blocked.join(headers, [*scope, BLOCK], "left")
+    if joins.has_at_most(blocked.select(*scope, BLOCK).distinct(), joins.BROADCAST_ROWS):
+        headers = F.broadcast(headers)
+    return blocked.join(headers, [*scope, BLOCK], "left").drop(BLOCK)
 
 
 def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column) -> DataFrame:
     """Add one text column per field, from the cell at the matching entry of ``positions``."""
     picked = {name: cell(F.get("_positions", index)) for index, name in enumerate(fields)}
-    return grid.withColumn("_positions", positions).withColumns(picked).drop("_positions")
+    return grid.withColumn("_positions", positions).withColumns(picked).drop("_positions", HEADER)
 
 
 def holds_keyword(keyword: str, position: int = 1) -> Column:

@@ -24,7 +24,7 @@ from backpay.schema import (
     LABEL_COLUMNS,
     REPORTED_COLUMNS,
 )
-from backpay.sources.tables import require_columns
+from backpay.sources.tables import named, require_columns
 
 # The end of the collection period. A later date is a typing error.
 CUTOFF = datetime(2023, 1, 1)
@@ -180,16 +180,11 @@ class Normalizer:
         return first_match(rules, expression(usual))
 
 
-def _input(name: str) -> Column:
-    """An input column by its exact name, which may hold dots as in ``Amt. Paid``."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _paid_amount(full_payment: tuple[str, str] | None) -> Column:
     if full_payment is None:
         return F.col("amount_paid")
     flag, amount = full_payment
-    return paid_from_flag(_input(flag).cast("string"), F.col(amount))
+    return paid_from_flag(named(flag).cast("string"), F.col(amount))
 
 
 @cache
@@ -201,7 +196,7 @@ def _read(source: str | None, target: str, is_text: bool) -> Column:
     target_type = CANONICAL_SCHEMA[target].dataType
     if source is None:
         return F.lit(None).cast(target_type)
-    value = _input(source)
+    value = named(source)
     if target in DATE_COLUMNS:
         return parse_date(value) if is_text else value.cast(target_type)
     if target in AMOUNT_COLUMNS:

@@ -6,10 +6,11 @@ the shuffle, or cut each group into blocks and pass one summary row per block be
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of
+from backpay.operators.joins import Lookup
 from backpay.sources.storage import materialize
 
 BLOCK = "_block"
@@ -21,6 +22,15 @@ def block_of(position: str) -> Column:
     return F.call_function("div", F.col(position), F.lit(BLOCK_ROWS))
 
 
+def spans_blocks(df: DataFrame, position: str = "row_no") -> bool:
+    """Whether any position lies beyond the first block. Parquet statistics mostly answer this."""
+    return not df.where(F.col(position) >= BLOCK_ROWS).isEmpty()
+
+
+def _above(partition: Sequence[str], order: str, last: int = Window.currentRow) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
     """The row with the lowest ``order`` of each key; null keys are equal to each other.
 
@@ -41,35 +51,37 @@ def concat_distinct(
 
 
 def fill_down(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], order: str = "row_no"
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    order: str = "row_no",
+    in_blocks: bool = True,
 ) -> DataFrame:
     """Fill each null with the nearest earlier value of its group; leading nulls stay.
 
     ``order`` is an integer position from 0 that does not repeat within a group. Rows are filled
-    inside their block. If there is more than one block, what is still null then takes the last
-    value of the blocks before it.
+    inside their block and stored. What is still null then takes the last value of the blocks before
+    it. ``in_blocks=False`` saves that work, and is safe where ``spans_blocks`` is false.
     """
 
-    def nearest(window: Window) -> dict[str, Column]:
+    def nearest(window: WindowSpec) -> dict[str, Column]:
         return {name: F.last(name, ignorenulls=True).over(window) for name in columns}
 
-    def rows_above(*partition: str) -> Window:
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-    if df.where(F.col(order) >= BLOCK_ROWS).isEmpty():
-        return df.withColumns(nearest(rows_above(*by)))
+    if not in_blocks:
+        return df.withColumns(nearest(_above(by, order)))
 
     keys = [*by, BLOCK]
     blocked = df.withColumn(BLOCK, block_of(order))
-    last_values = blocked.groupBy(*keys).agg(
-        *(F.max_by(c, F.when(F.isnotnull(c), F.col(order))).alias(c) for c in columns)
+    filled = materialize(blocked.withColumns(nearest(_above(keys, order))), "filled-blocks")
+    last_values = filled.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_last"))
+    carried = (
+        last_values.select(*keys, "_last.*")
+        .withColumns(nearest(_above(by, BLOCK, last=-1)))
+        .dropna(how="all", subset=list(columns))
+        .toDF(*(f"_carried_{name}" for name in (*keys, *columns)))
     )
-    blocks_above = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_values.withColumns(nearest(blocks_above)).dropna(how="all", subset=list(columns))
-    carried = carried.toDF(*(f"_carried_{name}" for name in carried.columns))
     return (
-        blocked.withColumns(nearest(rows_above(*keys)))
-        .join(carried, all_of(F.equal_null(key, f"_carried_{key}") for key in keys), "left")
+        filled.join(carried, all_of(F.equal_null(key, f"_carried_{key}") for key in keys), "left")
         .withColumns({name: F.coalesce(name, f"_carried_{name}") for name in columns})
         .select(*df.columns)
     )
@@ -83,26 +95,31 @@ def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, block:
     """
     keys = [*by, BLOCK]
     blocked = df.withColumn(BLOCK, block)
-    blocks_above = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocked.groupBy(*keys)
         .count()
-        .select(*keys, F.sum("count").over(blocks_above).alias("_offset"))
+        .select(*keys, F.sum("count").over(_above(by, BLOCK, last=-1)).alias("_offset"))
         .dropna(subset="_offset")
     )
     return (
         blocked.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
         .join(offsets, keys, "left")
-        .select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col(name) - 1).alias(name))
+        .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name) - 1)
+        .drop(BLOCK, "_offset")
     )
 
 
-def number_sorted(df: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
-    """Number the rows of each group from 0 by a column of any type, such as text.
+def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0 by columns of any type, such as text.
 
-    The blocks are range partitions. Their bounds come from a sample, so the rows are stored with
-    their block before anything is counted.
+    One range sort puts the rows in order, and each task numbers its own. The ranges come from a
+    sample, so the rows are stored with their numbers before the tasks' offsets are worked out.
     """
-    ranged = df.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-    stored = materialize(ranged, "ranges")
-    return number_rows(stored, by, order, name, F.col("_range")).drop("_range")
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(places), "sorted")
+    runs = stored.groupBy(*by, BLOCK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    rows_before = F.sum("_rows").over(_above(by, BLOCK)) - F.col("_rows")
+    offsets = runs.select(*by, BLOCK, (rows_before - F.col("_first")).alias("_offset"))
+    numbered = Lookup(offsets, [*by, BLOCK]).attach_to(stored)
+    return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))

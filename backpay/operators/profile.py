@@ -9,6 +9,7 @@ from backpay.functions.conditions import first_match
 from backpay.functions.dates import parse_date
 from backpay.functions.numbers import currency_number
 from backpay.functions.text import blank_to_null, is_blank, parse_flag
+from backpay.sources.tables import named
 
 # In order of preference: a column of ones and zeros is boolean, and one like 20210309 a number.
 _PARSERS = {"boolean": parse_flag, "number": currency_number, "date": parse_date}
@@ -22,7 +23,7 @@ def infer_types(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     value = F.col("_value")
     filled = ~is_blank(value)
     counts = (
-        df.unpivot(list(by), list(columns), "column_name", "_value")
+        df.unpivot(list(by), list(map(named, columns)), "column_name", "_value")
         .groupBy(*by, "column_name")
         .agg(
             F.count_if(filled).alias("n_filled"),
@@ -34,9 +35,15 @@ def infer_types(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return counts.withColumn("inferred_type", first_match(fits, "text"))
 
 
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns in which every value is null."""
+    filled = df.agg(*(F.count(named(name)) for name in df.columns)).first()
+    return df.drop(*(name for name, n in zip(df.columns, filled) if n == 0))
+
+
 def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each text column the type that fits all its values; blanks become null."""
     types = dict(infer_types(df, columns).select("column_name", "inferred_type").collect())
-    values = {name: blank_to_null(F.col(name)) for name in columns}
+    values = {name: blank_to_null(named(name)) for name in columns}
     typed = {name: _PARSERS[kind](values[name]) for name, kind in types.items() if kind in _PARSERS}
     return df.withColumns(values | typed)

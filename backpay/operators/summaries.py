@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import any_of
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import Lookup, has_at_most
 from backpay.sources.storage import materialize
 
 # Bands per unit of the logarithm. A coarse band spans 0.1%, so amounts up to a billion dollars take
 # 21,000 of them, and each splits into 262,144 fine ones.
 _BAND_RESOLUTIONS = (2**10, 2**28)
-BAND_ROWS = 1_000_000
+
+# The most values that are ranked without first being narrowed down to a band.
+BAND_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,14 @@ def _values_at(df: DataFrame, by: Sequence[str], quantiles: list[Quantile]) -> D
     value = F.col("_value")
 
     candidates = values.withColumns({"_rank": F.lit(0), "_count": F.lit(None).cast("bigint")})
+    is_narrow = has_at_most(df, BAND_ROWS)
     for resolution in _BAND_RESOLUTIONS:
+        if is_narrow:
+            break
         band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * resolution)
         wanted = Lookup(_wanted_bands(candidates, band, quantiles), ["_group", "_band"])
         candidates = wanted.attach_to(values.withColumn("_band", band)).dropna(subset="_rank")
-        if wanted.table.where(F.col("_size") > BAND_ROWS).isEmpty():
-            break
+        is_narrow = wanted.table.where(F.col("_size") > BAND_ROWS).isEmpty()
     return _wanted_bands(candidates, value, quantiles).select("*", "_group.*")
 
 
@@ -124,16 +128,23 @@ def _interpolate(quantile: Quantile) -> Column:
 
 @dataclass(frozen=True)
 class Bins:
-    """Ranges that exclude their lower edge and include their upper one, with label patterns."""
+    """Ranges that exclude their lower edge and include their upper one, with label patterns.
+
+    ``include_lowest`` puts the very first edge, such as an amount of zero, in the first bin.
+    """
 
     edges: tuple[int, ...]
     label: str
     last_label: str
+    include_lowest: bool = False
 
     def count(self, column: str) -> Column:
         """Aggregate: an array with the number of values in each bin."""
         value = F.col(column)
-        return F.array(*(F.count_if((value > lo) & (value <= hi)) for lo, hi in pairwise(self.edges)))
+        inside = [(value > lo) & (value <= hi) for lo, hi in pairwise(self.edges)]
+        if self.include_lowest:
+            inside[0] |= value == self.edges[0]
+        return F.array(*map(F.count_if, inside))
 
     def histogram(self, counts: Column) -> Column:
         """Turn counts into an array of labeled bins. Shares leave out values outside every bin."""

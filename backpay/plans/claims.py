@@ -1,5 +1,7 @@
 """Jobs on ``claim_rows``: agency records whose layout is repaired but whose values are still raw."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from backpay.agencies.claim_rows import CLAIM_COLUMNS, CLAIM_SETTINGS, PAID_FLAG
 from backpay.functions.dates import parse_date
 from backpay.functions.numbers import parse_amount
 from backpay.functions.text import parse_flag
-from backpay.operators.labels import count_labels
-from backpay.operators.normalize import Normalizer, NormalizerSettings
+from backpay.operators.labels import ValueMaps, count_labels
+from backpay.operators.normalize import CUTOFF, Normalizer, NormalizerSettings, SourceSpec
 from backpay.operators.profile import infer_types
+from backpay.operators.validate import rejected
 from backpay.plans.inputs import load_value_maps
 from backpay.plans.publishing import publish_by_state
 from backpay.schema import AMOUNT_COLUMNS, DATE_COLUMNS
+from backpay.sources.csv_tables import read_numbered, state_slug
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import read_table
 
@@ -59,6 +63,12 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalizer.audit(read_table(spark, data_dir, "claim_rows"))
 
 
+def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that the normalizer rejects, each with the checks that it fails."""
+    normalizer = Normalizer(CLAIM_SETTINGS, load_value_maps(spark, data_dir))
+    return rejected(normalizer.normalize(read_table(spark, data_dir, "claim_rows")))
+
+
 def normalize_claims(
     spark: SparkSession,
     data_dir: str,
@@ -71,3 +81,23 @@ def normalize_claims(
     normalizer.refuse_stray_maps()
     out = Outputs(spark, "normalize_claims", out_dir, strict)
     return publish_by_state(out, normalizer.normalize(read_table(spark, data_dir, "claim_rows")))
+
+
+def normalize_csv(
+    spark: SparkSession,
+    path: str,
+    state: str,
+    spec: SourceSpec,
+    value_maps: DataFrame | None = None,
+    out_dir: str | None = None,
+    strict: bool = False,
+    cutoff: datetime = CUTOFF,
+    multiline: bool = True,
+) -> DataFrame:
+    """Like ``normalize_claims``, for the CSV files of one agency that needs no recipe."""
+    maps = value_maps and ValueMaps(value_maps.where(F.col("state_name") == state))
+    normalizer = Normalizer(NormalizerSettings(default=spec, cutoff=cutoff), maps, origin="csv")
+    normalizer.refuse_stray_maps()
+    records = read_numbered(spark, path, multiline=multiline).withColumn("state_name", F.lit(state))
+    out = Outputs(spark, f"normalize_{state_slug(state)}", out_dir, strict)
+    return publish_by_state(out, normalizer.normalize(records))

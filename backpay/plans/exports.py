@@ -19,21 +19,21 @@ from backpay.sources.files import (
     decode_files,
     decoded_rows,
     file_problems,
+    in_reading_order,
     read_folder,
 )
 from backpay.sources.outputs import Outputs
 from backpay.sources.pdf_tables import read_pdf_tables
+from backpay.sources.storage import materialize
 from backpay.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str, files_dir: str | None, *formats: str) -> DataFrame:
-    if files_dir:
-        return read_folder(spark, files_dir).where(F.col("file_format").isin(*formats))
-    return read_table(spark, data_dir, "export_files").where(F.col("file_format").isin(*formats))
+    files = read_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "export_files")
+    return files.where(F.col("file_format").isin(*formats)) if formats else files
 
 
-def _decode(out: Outputs, data_dir: str, files_dir: str | None, how: Decoding) -> DataFrame:
-    files = _files(out.spark, data_dir, files_dir, *how.formats)
+def _decode(out: Outputs, files: DataFrame, how: Decoding) -> DataFrame:
     decoded = out.table("decoded", decode_files(files, how))
     out.report("files", file_problems(decoded))
     return decoded_rows(decoded)
@@ -48,7 +48,7 @@ def read_csv_exports(
 ) -> DataFrame:
     """Read plain and gzip CSV exports, each with its own header, into ordered rows of cells."""
     out = Outputs(spark, "read_csv_exports", out_dir, strict)
-    rows = _decode(out, data_dir, files_dir, Decoding(CSV_FORMATS))
+    rows = _decode(out, _files(spark, data_dir, files_dir, *CSV_FORMATS), Decoding(CSV_FORMATS))
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
@@ -65,7 +65,8 @@ def read_workbooks(
     ``sheets`` picks tabs by name or position, so ``[0]`` is the first one. The default is all.
     """
     out = Outputs(spark, "read_workbooks", out_dir, strict)
-    rows = _decode(out, data_dir, files_dir, Decoding(("xlsx",), tuple(sheets) if sheets else None))
+    how = Decoding(("xlsx",), tuple(sheets) if sheets else None)
+    rows = _decode(out, _files(spark, data_dir, files_dir, "xlsx"), how)
     return rows.select("file_id", "sheet_no", "row_no", "state_name", "sheet_name", "cells")
 
 
@@ -79,7 +80,8 @@ def extract_html_tables(
 ) -> DataFrame:
     """Extract one table, by default the first, of every web page as ordered rows of cells."""
     out = Outputs(spark, "extract_html_tables", out_dir, strict)
-    rows = _decode(out, data_dir, files_dir, Decoding(("html",), table_no=table_no))
+    how = Decoding(("html",), table_no=table_no)
+    rows = _decode(out, _files(spark, data_dir, files_dir, "html"), how)
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
@@ -95,6 +97,27 @@ def extract_pdf_tables(
     return read_pdf_tables(out, _files(spark, data_dir, files_dir, "pdf"))
 
 
+def stack_export_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Decode files of every format into one table in reading order, to serve as ``export_rows``.
+
+    A file's kind is ``claims`` unless its name starts with another kind, as in ``dates-2021.pdf``.
+    """
+    out = Outputs(spark, "stack_export_files", out_dir, strict)
+    files = _files(spark, data_dir, files_dir)
+    is_pdf = F.col("file_format") == "pdf"
+    grid = _decode(out, files.where(~is_pdf), Decoding((*CSV_FORMATS, "xlsx", "html")))
+    if not files.where(is_pdf).isEmpty():
+        pages = materialize(read_pdf_tables(out, files.where(is_pdf)), "pages")
+        grid = grid.unionByName(pages, allowMissingColumns=True)
+    return out.table("export_rows.parquet", in_reading_order(grid, files))
+
+
 def _grid(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     return rows_of(read_table(spark, data_dir, "export_rows"), [recipe])
 

@@ -18,7 +18,7 @@ from backpay.plans.inputs import load_value_maps
 from backpay.plans.publishing import write_national_file, write_state_files
 from backpay.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from backpay.session import run_together
-from backpay.sources.canonical_csv import STATE_FOLDER, state_folder, state_slug
+from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker, exists, fingerprint
 from backpay.sources.tables import read_table, tables_fingerprint

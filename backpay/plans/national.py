@@ -138,16 +138,24 @@ def texas_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_code.unionByName(payments.paid_by_amount(load_ledger(spark, data_dir)))
 
 
-def _count_felonies(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFrame:
+def _flag_felonies(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFrame:
     thresholds = read_table(spark, data_dir, "felony_thresholds")
-    counts = felony.count_by_state(cases, load_ledger(spark, data_dir), thresholds)
-    return materialize(counts, "felony-counts")
+    return felony.flag_felonies(cases, load_ledger(spark, data_dir), thresholds)
+
+
+def _count_felonies(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFrame:
+    return materialize(felony.count_by_state(_flag_felonies(spark, data_dir, cases)), "felony-counts")
 
 
 def _felony_problems(counts: DataFrame) -> dict[str, DataFrame]:
     return {"states_without_threshold": felony.states_without_threshold(counts)}
 
 
+def felony_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every case with its state's felony threshold and whether its amount reaches it."""
+    return _flag_felonies(spark, data_dir, load_cases(spark, data_dir))
+
+
 def felony_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from backpay.operators.validate import (
 from backpay.plans.publishing import write_national_file
 from backpay.schema import CANONICAL_COLUMNS, ID_COLUMNS, TEXT_COLUMNS
 from backpay.session import run_together
-from backpay.sources.canonical_csv import STATE_FOLDER, read_csv, read_state_files, state_folder
+from backpay.sources.csv_tables import STATE_FOLDER, read_csv, read_numbered, state_folder
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker
 from backpay.sources.tables import read_table, table_path, tables_fingerprint
@@ -36,7 +36,7 @@ LAST_BUILD = datetime(2022, 12, 1)
 
 def _typed_state_rows(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir:
-        return apply_types(read_state_files(spark, files_dir))
+        return apply_types(read_numbered(spark, files_dir, CANONICAL_COLUMNS))
     # A declared schema would fill a missing column with nulls, and it has to be an error.
     return apply_types(spark.read.parquet(table_path(data_dir, "state_outputs")))
 

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backpay.analysis import state_figures
+from backpay.analysis import cohorts, state_figures
 from backpay.analysis.characteristics import EQUIVALENTS, NAME_FIELDS, add_living_costs
 from backpay.analysis.report_text import Wording, render_reports
 from backpay.errors import SettingsError
 from backpay.functions.text import snake_case
 from backpay.plans.inputs import load_cases, load_characteristics, load_ledger
+from backpay.schema import DURATION, OWED, WON
 from backpay.session import run_together
-from backpay.sources.canonical_csv import STATE_FOLDER, state_slug
+from backpay.sources.csv_tables import STATE_FOLDER, state_slug
 from backpay.sources.outputs import Outputs
+from backpay.sources.storage import materialize
 
 # These agencies send no amounts, so they never get a report.
 UNREPORTED_STATES = ("Colorado", "West Virginia")
@@ -85,6 +87,13 @@ def store_characteristics(out: Outputs, data_dir: str) -> DataFrame:
     return table
 
 
+def report_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cases that each state's report covers, so that its figures can be checked."""
+    shown = ("case_uuid", "state_name", OWED, DURATION)
+    cases = materialize(load_cases(spark, data_dir).select(*shown, WON), "cases")
+    return cohorts.report_cases(cases).select(*shown, "no_wins")
+
+
 def report_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which cases each state's report covers and which figures its data supports."""
     return state_figures.availability(load_cases(spark, data_dir), load_ledger(spark, data_dir))

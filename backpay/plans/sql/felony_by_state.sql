@@ -1,18 +1,7 @@
-WITH amounts AS (
-    SELECT state_name, overall_case_amount FROM {{cases}} WHERE state_name <> 'Texas'
-    UNION ALL
-    SELECT state_name, overall_case_amount FROM ({{ledger_awards}})
-), thresholds AS (
-    SELECT state_name, {{plain_number felony_theft_threshold}} AS threshold
-    FROM felony_thresholds
-    QUALIFY line_no = min(line_no) OVER (PARTITION BY state_name)
-), counts AS (
-    SELECT state_name, threshold, count(*) FILTER (overall_case_amount >= threshold) AS n_reaching,
-        count(*) AS total_cases
-    FROM amounts LEFT JOIN thresholds USING (state_name)
-    GROUP BY GROUPING SETS ((state_name, threshold), ())
-)
-SELECT coalesce(state_name, 'total') AS state_name, threshold AS felony_theft_threshold,
-    total_cases - n_reaching AS n_below, n_reaching, total_cases,
+SELECT coalesce(state_name, 'total') AS state_name, felony_theft_threshold,
+    count(*) FILTER (NOT reaches_threshold) AS n_below,
+    count(*) FILTER (reaches_threshold) AS n_reaching,
+    count(*) AS total_cases,
     n_reaching / nullif(total_cases, 0) AS share
-FROM counts
+FROM ({{felony_cases}})
+GROUP BY GROUPING SETS ((state_name, felony_theft_threshold), ())

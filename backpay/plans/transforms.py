@@ -20,7 +20,7 @@ from backpay.operators.normalize import CUTOFF
 from backpay.plans.inputs import load_value_maps
 from backpay.plans.publishing import publish_by_state
 from backpay.schema import CANONICAL_COLUMNS
-from backpay.sources.canonical_csv import state_slug
+from backpay.sources.csv_tables import state_slug
 from backpay.sources.files import read_folder
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import read_table

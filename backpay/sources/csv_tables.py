@@ -1,13 +1,15 @@
-"""CSV files of canonical rows, written so that they read back unchanged."""
+"""CSV tables through Spark's own reader and writer, for files of any size with a shared header."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from backpay.functions.numbers import number_text
-from backpay.operators.ordered import number_rows
-from backpay.schema import CANONICAL_COLUMNS, STATES
-from backpay.sources.tables import require_columns
+from backpay.operators.ordered import block_of, number_rows
+from backpay.schema import STATES
+from backpay.sources.storage import materialize
 
 # Folders are named state=new_york, and the files in them keep their own state_name column.
 STATE_FOLDER = "state"
@@ -55,20 +57,25 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_state_files(spark: SparkSession, path: str) -> DataFrame:
-    """Stack a folder of per-state canonical CSV files, as text, like the ``state_outputs`` table.
+def read_numbered(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multiline: bool = True
+) -> DataFrame:
+    """Read plain or gzip CSV files as text, adding ``row_id``, ``file_name`` and ``written_at``.
 
-    ``row_id`` follows the file names and then the lines. Every file must have the canonical
-    header: one that lacks a column fails the read.
+    ``row_id`` counts from 0 by file name and then by line. Every file must have the same header,
+    which is ``columns`` if given. Files known to have no line breaks inside quotes can be read with
+    ``multiline=False``, which lets Spark split a large one over many tasks.
     """
-    options = {"header": True, "escape": '"', "multiLine": True, "recursiveFileLookup": True}
-    require_columns(spark.read.csv(path, **options), CANONICAL_COLUMNS)
-    as_text = StructType([StructField(name, StringType()) for name in CANONICAL_COLUMNS])
-    lines = spark.read.csv(path, as_text, enforceSchema=False, **options).select(
-        F.monotonically_increasing_id().alias("_line"),
+    schema = columns and StructType([StructField(name, StringType()) for name in columns])
+    reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True)
+    lines = reader.csv(path, schema, multiLine=multiline, enforceSchema=False).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
-        *CANONICAL_COLUMNS,
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+        "*",
     )
-    numbered = number_rows(lines, [], "_line", "row_id", block=F.col("file_name"))
-    return numbered.select("row_id", "file_name", "written_at", *CANONICAL_COLUMNS)
+    # Storing the lines parses them once, checks every header in full, and pins the line numbers.
+    lines = materialize(lines, "csv-lines")
+    block = F.struct("file_name", "_start", block_of("_line"))
+    return number_rows(lines, [], "_line", "row_id", block).drop("_start", "_line")

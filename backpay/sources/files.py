@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backpay.functions.text import BLANK_TOKENS
+from backpay.operators.joins import Lookup
+from backpay.operators.ordered import number_sorted
 from backpay.sources.formats import delimited, web_page, workbook
 from backpay.sources.formats.delimited import csv_rows
 from backpay.sources.formats.web_page import html_rows
@@ -22,6 +24,9 @@ for _module in (delimited, web_page, workbook):
 
 CSV_FORMATS = ("csv", "csv.gz")
 
+# The kinds of file that Ohio and Utah send besides the usual "claims".
+_OTHER_KINDS = "folders|amounts|dates|employers"
+
 _GRID = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
 _ROWS_PER_BATCH = 10_000
 
@@ -139,3 +144,14 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
 def file_problems(decoded: DataFrame) -> DataFrame:
     """The files that were unreadable or lacked a table or sheet, with the reason."""
     return decoded.where(F.isnotnull("problem")).select("state_name", "file_id", "problem")
+
+
+def in_reading_order(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Decoded rows as the ``export_rows`` table, numbered by state, file name, sheet and row."""
+    kind = F.regexp_substr(F.lower("file_name"), F.lit(f"^(?:{_OTHER_KINDS})"))
+    names = files.select("file_id", "file_name", F.coalesce(kind, F.lit("claims")).alias("file_kind"))
+    named = Lookup(names, ["file_id"]).attach_to(grid)
+    order = ["state_name", "file_name", "file_id", "sheet_no", "row_no"]
+    return number_sorted(named, [], order, "row_id").select(
+        "row_id", "file_id", "state_name", "file_kind", "sheet_no", "sheet_name", "row_no", "cells"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from backpay.errors import DataQualityError
 from backpay.session import run_together
-from backpay.sources.canonical_csv import STATE_FOLDER, read_csv, write_csv
+from backpay.sources.csv_tables import STATE_FOLDER, read_csv, write_csv
 from backpay.sources.storage import name_files_after_partitions, new_folder, read_if_written
 
 log = logging.getLogger(__name__)

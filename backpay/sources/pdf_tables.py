@@ -22,11 +22,15 @@ _FRAGMENTS = "sheet_no int, x0 double, x1 double, y double, size double, text st
 _WORD_GAP, _PHRASE_GAP, _LINE_GAP, _BLOCK_GAP = 0.15, 0.9, 0.4, 2.2
 
 
+def extract_text(files: DataFrame) -> DataFrame:
+    """One row per piece of text, with its page as ``sheet_no``, and one per file with a problem."""
+    return map_files(files, lambda _, __, data: list(pdf_fragments(data)) or ["no text"], _FRAGMENTS)
+
+
 def read_pdf_tables(out: Outputs, files: DataFrame) -> DataFrame:
-    """The rows of each page's table, with the page as ``sheet_no``. Reports unreadable files."""
-    text = map_files(files, lambda _, __, data: list(pdf_fragments(data)) or ["no text"], _FRAGMENTS)
-    text = out.table("fragments", text)
-    out.report("files", file_problems(text))
+    """The rows of each page's table. Unreadable files are reported."""
+    text = out.table("fragments", extract_text(files))
+    out.report("pdf_files", file_problems(text))
     return find_tables(decoded_rows(text))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
@@ -79,6 +79,11 @@ def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     return fingerprint(*files.agg(F.count("*"), digest).first())
 
 
+def named(name: str) -> Column:
+    """A column by its exact name, which may hold dots as in ``Amt. Paid``."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     """Raise if the table lacks any of the columns."""
     missing = sorted(set(names) - set(df.columns))

@@ -20,7 +20,14 @@ from backpay.plans.inputs import load_value_maps
 from backpay.schema import CANONICAL_SCHEMA
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import stream_table
-from backpay.streaming.sinks import append_once, cached, replace_by, run_streams, upsert
+from backpay.streaming.sinks import (
+    append_once,
+    cached,
+    replace_by,
+    run_streams,
+    session_for_small_state,
+    upsert,
+)
 
 # Claims are stored in runs of neighboring ids, so a batch of recent claims touches few folders.
 _CLAIMS_PER_RUN = 250_000
@@ -82,6 +89,7 @@ def stream_intake_monitor(
 
     There is no watermark: the state is one row per agency and day, so no record is ever too late.
     """
+    spark = session_for_small_state(spark)
     out = Outputs(spark, "stream_intake_monitor", out_dir)
     claims = stream_table(spark, data_dir, "claim_rows", files_per_batch)
     days = daily_intake(claims, load_value_maps(spark, data_dir))
@@ -137,6 +145,7 @@ def stream_coverage_by_state(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each state's column coverage, on which outcomes depend, current as violations arrive."""
+    spark = session_for_small_state(spark)
     out = Outputs(spark, "stream_coverage_by_state", out_dir)
     states = coverage.of_violations(stream_table(spark, data_dir, "violations", files_per_batch))
     merge = replace_by("state_name")

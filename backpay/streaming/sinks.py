@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,20 @@ from backpay.sources.storage import Marker
 BatchWriter = Callable[[DataFrame, int], object]
 
 _PART = "part"
+_SMALL_STATE_PARTITIONS = 4
+
+
+def session_for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream that aggregates to few rows.
+
+    A stream commits files for every shuffle partition in every batch, and a cluster has thousands.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
+    return session
 
 
 def run_streams(

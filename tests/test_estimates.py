@@ -81,7 +81,8 @@ def test_a_win_chance_ignores_the_outcome_and_state_of_its_case(spark, small_dat
 
     def chance(**facts):
         case = violations({"row_id": 0, "amount_claimed": 300.0, "employer_name": "Lone Inc", **facts})
-        estimates = leads.predict_undetermined_outcomes(spark, write_tables(tmp_path, violations=others + case))
+        tables = write_tables(tmp_path, violations=others + case)
+        estimates = leads.predict_undetermined_outcomes(spark, tables)
         return estimates.where("case_uuid = 'c0'").first().win_probability
 
     assert chance(case_status="paid") == chance(case_status="dismissed", state_name="Utah")

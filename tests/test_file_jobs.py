@@ -52,7 +52,8 @@ def tables(tmp_path):
 
 
 def problem_files(folder) -> dict[int, str]:
-    records = csv_records(folder / "problems/files")
+    records = csv_records(folder / "problems")
+    records = [record for record in records if "problem" in record]
     return {int(record["file_id"]): record["problem"].split(":")[0] for record in records}
 
 
@@ -133,10 +134,33 @@ def test_kentucky(spark, tmp_path):
     assert canonical[0] == (2, "Springfield", "overtime", DAY, 1000.5)
 
 
-def test_pdf_tables_are_found_from_text_positions(spark, tmp_path):
-    def page(*placed):
-        return b"BT /F1 10 Tf " + b" ".join(b"1 0 0 1 %g %g Tm (%s) Tj" % at for at in placed) + b" ET"
+def page(*placed: tuple[float, float, bytes]) -> bytes:
+    return b"BT /F1 10 Tf " + b" ".join(b"1 0 0 1 %g %g Tm (%s) Tj" % at for at in placed) + b" ET"
+
+
+def test_raw_files_can_be_stacked_and_then_transformed(spark, tmp_path):
+    folders = [["banner"]] * 5 + [["InDate", "FolderName"], ["5/1/20", "Buckeye Co"]]
+    files = {
+        "ohio/Folders 2020.xlsx": workbook({"S": text_rows(folders)}),
+        "ohio/old.xls": b"",
+        "utah/amounts.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"$9"))),
+        "utah/dates-1.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"5/1/20"))),
+        "utah/dates-2.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"6/1/20"))),
+    }
+    for name, data in files.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(data)
+    stacked = exports.stack_export_files(spark, "unused", str(tmp_path), files_dir=str(tmp_path / "raw"))
+    kinds = ["folders"] * 7 + ["amounts", "dates", "dates"]
+    assert rows(stacked, "row_id", "file_kind") == list(enumerate(kinds))
+    assert list(problem_files(tmp_path / "stack_export_files").values()) == ["unexpected format"]
 
+    tables = write_tables(tmp_path / "in", export_rows=stacked.toArrow().to_pylist())
+    assert rows(transforms.transform_utah(spark, tables), "date_opened", "amount_claimed") == [(DAY, 9)]
+    assert rows(transforms.transform_ohio(spark, tables), "employer_name") == [("Buckeye Co",)]
+
+
+def test_pdf_tables_are_found_from_text_positions(spark, tmp_path):
     listing = page(
         (40, 760, b"A title that runs across all of the columns"),
         (40, 700, b"Case"), (120, 700, b"Name"), (264, 700, b"Amount"),

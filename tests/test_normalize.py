@@ -6,9 +6,9 @@ import pytest
 
 from backpay.errors import DataQualityError, SettingsError
 from backpay.operators.normalize import Normalizer, NormalizerSettings, SourceSpec
-from backpay.plans.claims import normalize_claims
+from backpay.plans.claims import normalize_claims, normalize_csv
 from backpay.schema import CANONICAL_COLUMNS
-from tests.support import csv_records, frame, rows, write_tables
+from tests.support import arrow_table, csv_records, frame, rows, write_tables
 
 
 def status_map(*entries: tuple[str, str | None]) -> list[dict]:
@@ -85,3 +85,18 @@ def test_each_source_has_its_own_mapping_and_options(spark):
         ("Utah/record/2#0", "tips", 7, None),
     ]
     assert set(rows(result, "row_id", "date_opened")) == {(1, datetime(2015, 1, 1)), (2, None)}
+
+
+def test_an_agency_without_a_recipe_can_be_read_from_csv(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [f"Firm {n},{'AB'[n % 2]},${n}" for n in range(3000)]
+    (tmp_path / "in/1.csv").write_text("\n".join(["Firm,Stage,Amt. Due", *lines[:2990]]))
+    (tmp_path / "in/2.csv").write_text("\r\n".join(["Firm,Stage,Amt. Due", *lines[2990:]]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    spec = SourceSpec({"employer_name": "Firm", "case_status": "Stage", "amount_claimed": "Amt. Due"})
+    maps = session.createDataFrame(arrow_table("value_maps", status_map(("A", "open"), ("B", "drop"))))
+    result = normalize_csv(session, str(tmp_path / "in"), "Ohio", spec, maps, multiline=False)
+    assert rows(result, "row_id", "employer_name", "case_status", "amount_claimed") == [
+        (n, f"Firm {n}", "open", n) for n in range(0, 3000, 2)
+    ]

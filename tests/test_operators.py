@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from backpay.operators.ordered import (
     number_rows,
     number_sorted,
 )
-from backpay.operators.profile import cast_inferred
+from backpay.operators.profile import cast_inferred, drop_empty_columns
 from backpay.operators.summaries import Bins, Quantile, histogram, summarize
 from tests.support import assert_same_rows, frame, rows
 
@@ -41,8 +42,9 @@ class TestAtUsualLimits:
         for key, row_no, value in in_order(random_lines(1)):
             last[key] = last.get(key) if value is None else value
             expected.append((key, row_no, last[key]))
-        filled = fill_down(frame(spark, random_lines(1), LINES), ["value"], ["key"])
-        assert_same_rows(rows(filled), expected)
+        lines = frame(spark, random_lines(1), LINES)
+        for in_blocks in (True, False):
+            assert_same_rows(rows(fill_down(lines, ["value"], ["key"], in_blocks=in_blocks)), expected)
 
     def test_numbering(self, spark):
         lines = [line for line in random_lines(2) if line[0]]
@@ -52,7 +54,7 @@ class TestAtUsualLimits:
             seen[line[0]] += 1
         df = frame(spark, lines, LINES)
         assert_same_rows(rows(number_rows(df, ["key"], "row_no", "n", block_of("row_no"))), expected)
-        assert_same_rows(rows(number_sorted(df, ["key"], "row_no", "n")), expected)
+        assert_same_rows(rows(number_sorted(df, ["key"], ["row_no"], "n")), expected)
 
     def test_join_with_repeated_keys_on_both_sides(self, spark):
         left, right = random_lines(3, 40), random_lines(4, 40)
@@ -132,6 +134,8 @@ def test_histogram_bins_are_open_below_and_closed_above(spark):
         (2, 100, 1000, "100-1000", 1, 0.5),
         (3, 1000, 9999, "1,000+", 0, 0.0),
     ]
+    with_zero = histogram(values, "x", replace(bins, include_lowest=True))
+    assert rows(with_zero, "bin_no", "total_cases") == [(1, 2), (2, 1), (3, 0)]
 
 
 def test_columns_get_the_type_that_fits_all_their_values(spark):
@@ -140,3 +144,4 @@ def test_columns_get_the_type_that_fits_all_their_values(spark):
     typed = cast_inferred(df, df.columns)
     assert [kind for _, kind in typed.dtypes] == ["boolean", "double", "timestamp_ntz", "string", "string"]
     assert rows(typed, "a", "b", "e") == [(False, None, None), (True, 1200.0, None)]
+    assert drop_empty_columns(typed).columns == ["a", "b", "c", "d"]
