@@ -46,6 +46,7 @@ def write_csv(df: DataFrame, path: str, by_state: bool = False, compress: bool =
         df.withColumns(as_text | folders)
         .write.mode("overwrite")
         .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+        .option("zlib.compress.level", "BEST_SPEED")
         .partitionBy(*folders)
         .csv(path, compression="gzip" if compress else "none")
     )

@@ -50,6 +50,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read files that lie in one subfolder per state, like ``new_york``, as ``export_files``.
 
     A file's id is a hash of its state and name, so it does not change as other files come and go.
+    Spark passes over files of zero bytes, so these are neither read nor reported.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     parts = F.split("path", "/")

@@ -142,7 +142,7 @@ def test_raw_files_can_be_stacked_and_then_transformed(spark, tmp_path):
     folders = [["banner"]] * 5 + [["InDate", "FolderName"], ["5/1/20", "Buckeye Co"]]
     files = {
         "ohio/Folders 2020.xlsx": workbook({"S": text_rows(folders)}),
-        "ohio/old.xls": b"",
+        "ohio/old.xls": b"\xd0\xcf\x11\xe0",
         "utah/amounts.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"$9"))),
         "utah/dates-1.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"5/1/20"))),
         "utah/dates-2.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"6/1/20"))),
