@@ -7,7 +7,7 @@ from backpay.analysis.cohorts import won
 from backpay.functions.numbers import total
 from backpay.functions.text import SPACE, name_key
 from backpay.operators.components import connected_components
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import join_stored
 from backpay.schema import OWED
 from backpay.sources.storage import materialize
 
@@ -34,10 +34,10 @@ def alias_groups(violations: DataFrame) -> DataFrame:
     """One row per legal or trade name, with the group of all names that rows link it to."""
     legal, trade = name_key(F.col("employer_name")), name_key(F.col("employer_dba_name"))
     mentions = materialize(violations.select("case_uuid", legal.alias("a"), trade.alias("b")), "names")
-    components = Lookup(connected_components(mentions).toDF("name", "component"), ["name"])
+    components = connected_components(mentions).toDF("name", "component")
 
     def with_component(named: DataFrame) -> DataFrame:
-        found = components.attach_to(named.dropna(subset="name"))
+        found = join_stored(named.dropna(subset="name"), components, ["name"])
         return found.withColumn("component", F.coalesce("component", "name"))
 
     names = mentions.select(F.explode(F.array("a", "b")).alias("name")).distinct()
@@ -51,5 +51,5 @@ def alias_groups(violations: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("case_uuid").alias("group_cases"))
     )
-    groups = Lookup(materialize(sizes.join(cases, "component"), "groups"), ["component"])
-    return groups.attach_to(members).drop("component")
+    groups = materialize(sizes.join(cases, "component"), "groups")
+    return join_stored(members, groups, ["component"]).drop("component")

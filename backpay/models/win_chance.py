@@ -8,7 +8,7 @@ scored with the counts of the other folds only.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import Lookup, join_stored
 from backpay.schema import REASON, WON
 from backpay.sources.storage import materialize
 
@@ -78,8 +78,7 @@ def predict(cases: DataFrame) -> DataFrame:
     of_words = F.when(~is_fact, weight)
     shift = of_facts + F.greatest(F.max(of_words), nothing) + F.least(F.min(of_words), nothing)
     scores = (
-        Lookup(weights, ["feature", "fold"])
-        .attach_to(mentions)
+        join_stored(mentions, materialize(weights, "weights"), ["feature", "fold"])
         .groupBy("case_uuid", "state_name", "won", "fold")
         .agg((shift / _UNITS).alias("shift"))
     )

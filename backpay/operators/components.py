@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.operators.joins import salted_join
+from backpay.operators.joins import join_stored
 from backpay.sources.storage import materialize
 
-LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
@@ -35,11 +35,11 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
         return merged
 
     for end in ("a", "b"):
-        found = salted_join(links, merged.withColumnRenamed("node", end), [end])
+        found = join_stored(links, merged.withColumnRenamed("node", end), [end])
         links = found.drop(end).withColumnRenamed("component", end)
     coarser = connected_components(links, seed + 1).toDF("component", "root")
     return materialize(
-        salted_join(merged, coarser, ["component"]).select(
+        join_stored(merged, coarser, ["component"]).select(
             "node", F.coalesce("root", "component").alias("component")
         ),
         "components",

@@ -22,24 +22,17 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.offset(rows).isEmpty()
 
 
-def _if_small(df: DataFrame) -> DataFrame | None:
-    """The rows of ``df`` as a local table if they are few enough to broadcast, else None."""
-    rows = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > BROADCAST_ROWS or rows.nbytes > BROADCAST_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 class Lookup:
-    """A table with at most one row per key, measured once and then joined any number of times.
+    """A table with at most one row per key that should be tiny, such as one row per state.
 
-    It is broadcast if it proves small. Beyond that size the join is a salted shuffle.
+    It is computed once and measured. If it does prove small, every join broadcasts that snapshot;
+    otherwise the joins are salted shuffles.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        small = _if_small(table)
-        self.is_small = small is not None
-        self.table = small if self.is_small else table
+        snapshot = table.limit(BROADCAST_ROWS + 1).toArrow()
+        self.is_small = _fits_broadcast(snapshot.num_rows, snapshot.nbytes)
+        self.table = table.sparkSession.createDataFrame(snapshot, table.schema) if self.is_small else table
         self.keys = list(keys)
 
     def attach_to(self, facts: DataFrame) -> DataFrame:
@@ -49,6 +42,22 @@ class Lookup:
         return salted_join(facts, self.table, self.keys)
 
 
+def join_stored(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a stored table that has at most one row per key and grows with the data.
+
+    It is broadcast while it measures small, and joined by a salted shuffle beyond that.
+    """
+    widths = stored.select(F.octet_length(F.concat_ws("", *stored.columns)).alias("bytes"))
+    rows, size = widths.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
+    if _fits_broadcast(rows, size or 0):
+        return facts.join(F.broadcast(stored), list(keys), "left")
+    return salted_join(facts, stored, keys)
+
+
+def _fits_broadcast(rows: int, size: int) -> bool:
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], right_is_unique: bool = True
 ) -> DataFrame:
@@ -57,10 +66,11 @@ def salted_join(
     One pre-aggregated pass finds the hot keys. Each side of a hot key is dealt out over its own
     salts and copied to the salts of the other side, so every pair of rows meets exactly once.
     Adaptive execution alone is not enough, as it cannot split a join whose side is an aggregate.
+    A stream cannot be counted ahead, so it is joined as it is.
     """
     keys = list(keys)
     right = right.dropna(subset=keys)
-    hot = _hot_keys(left, None if right_is_unique else right, keys)
+    hot = None if left.isStreaming else _hot_keys(left, None if right_is_unique else right, keys)
     if hot is None:
         return left.join(right, keys, "left")
     salted_left = _salted(left, hot, keys, own="left", other="right")

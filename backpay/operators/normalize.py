@@ -91,7 +91,8 @@ class Normalizer:
     ):
         self.settings, self.value_maps, self.key, self.origin = settings, value_maps, key, origin
         specs = [settings.default, *settings.sources.values()]
-        self._inputs = {name for s in specs for name in (*s.columns.values(), s.paid_flag) if name}
+        self._flags = sorted({spec.paid_flag for spec in specs if spec.paid_flag})
+        self._inputs = {name for spec in specs for name in spec.columns.values()}
         self._labels = [name for name in LABEL_COLUMNS if any(name in s.columns for s in specs)]
 
     def refuse_stray_maps(self) -> None:
@@ -145,16 +146,16 @@ class Normalizer:
         return mark_invalid(pieces.withColumn("violation_uuid", violation_id))
 
     def _conform(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
-        require_columns(records, {"state_name", *self.key, *self._inputs})
+        require_columns(records, {"state_name", *self.key, *self._flags, *self._inputs})
         text = {name for name, kind in records.dtypes if kind == "string"}
 
         def conformed(name: str) -> Column:
             return self._per_state(
                 lambda spec: spec.columns.get(name),
                 lambda source: _read(source, name, source in text),
-            )
+            ).alias(name)
 
-        return records.withColumns({name: conformed(name) for name in columns})
+        return records.select(*self.key, "state_name", *map(named, self._flags), *map(conformed, columns))
 
     def _split(self, cases: DataFrame) -> DataFrame:
         items = self._per_state(

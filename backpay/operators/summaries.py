@@ -11,9 +11,9 @@ from backpay.functions.conditions import any_of
 from backpay.operators.joins import Lookup, has_at_most
 from backpay.sources.storage import materialize
 
-# Bands per unit of the logarithm. A coarse band spans 0.1%, so amounts up to a billion dollars take
-# 21,000 of them, and each splits into 262,144 fine ones.
-_BAND_RESOLUTIONS = (2**10, 2**28)
+# Bands per unit of the logarithm. A coarse band spans 1.6%, so amounts up to a billion dollars take
+# 1,300 of them, and each further level splits a band into 16,384.
+_BAND_RESOLUTIONS = (2**6, 2**20, 2**34)
 
 # The most values that are ranked without first being narrowed down to a band.
 BAND_ROWS = 200_000
@@ -92,7 +92,7 @@ def _values_at(df: DataFrame, by: Sequence[str], quantiles: list[Quantile]) -> D
         band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * resolution)
         wanted = Lookup(_wanted_bands(candidates, band, quantiles), ["_group", "_band"])
         candidates = wanted.attach_to(values.withColumn("_band", band)).dropna(subset="_rank")
-        is_narrow = wanted.table.where(F.col("_size") > BAND_ROWS).isEmpty()
+        is_narrow = wanted.table.where(F.col("_varies") & (F.col("_size") > BAND_ROWS)).isEmpty()
     return _wanted_bands(candidates, value, quantiles).select("*", "_group.*")
 
 
@@ -103,7 +103,7 @@ def _wanted_bands(candidates: DataFrame, band: Column, quantiles: list[Quantile]
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         candidates.groupBy("_group", "_rank", "_count", band.alias("_band"))
-        .agg(F.count("*").alias("_size"))
+        .agg(F.count("*").alias("_size"), (F.min("_value") < F.max("_value")).alias("_varies"))
         .withColumns(
             {
                 "_rank": rank + F.sum(size).over(run) - size,

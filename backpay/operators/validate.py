@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from backpay.functions.dates import parse_date
 from backpay.functions.numbers import plain_number
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import join_stored
 from backpay.operators.layout import null_blanks
 from backpay.schema import (
     AMOUNT_COLUMNS,
@@ -92,10 +92,8 @@ def mark_repeated_ids(marked: DataFrame, order: str = "row_id") -> DataFrame:
         .dropna(subset="_first")
     )
     is_repeat = F.when(F.col(order) > F.col("_first"), "unique: violation_uuid")
-    lookup = Lookup(repeats, ["violation_uuid"])
-    found = lookup.attach_to(marked).withColumn(REJECTED_FOR, F.coalesce(REJECTED_FOR, is_repeat))
-    found = found.select(marked.columns)
-    return found if lookup.is_small else materialize(found, "repeats-marked")
+    found = join_stored(marked, materialize(repeats, "repeated-ids"), ["violation_uuid"])
+    return found.withColumn(REJECTED_FOR, F.coalesce(REJECTED_FOR, is_repeat)).select(marked.columns)
 
 
 def accepted(marked: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ class StateStore:
         return self._stamp_of_table(recipe.reader.table)
 
     def _marker_path(self, recipe: Recipe) -> str:
-        return self.out.path(f"_finished/{state_slug(recipe.state)}")
+        return self.out.path(f"checked/{STATE_FOLDER}={state_slug(recipe.state)}/_finished")
 
     def _marker(self, recipe: Recipe) -> Marker:
         return Marker(self.out.spark, self._marker_path(recipe), self._stamp(recipe))

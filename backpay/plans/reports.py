@@ -30,20 +30,17 @@ def write_reports(
     wording: Wording | None = None,
 ) -> DataFrame:
     """Write one document per state, list the states skipped, and return the reports as a table."""
-    slug = snake_case(F.col("state_name")).alias(STATE_FOLDER)
-    figures = state_figures.all_figures(cases, ledger)
-    gets_report = F.col("has_amounts") & ~F.col("state_name").isin(*UNREPORTED_STATES)
-    figures = add_living_costs(figures, characteristics).select("*", slug, gets_report.alias("has_report"))
+    slug = snake_case(F.col("state_name"))
+    wanted = set(map(state_slug, states or ()))
+    figures = state_figures.all_figures(cases.where(slug.isin(*wanted)) if wanted else cases, ledger)
+    has_report = F.col("has_amounts") & ~F.col("state_name").isin(*UNREPORTED_STATES)
+    figures = add_living_costs(figures, characteristics).withColumn("has_report", has_report)
     figures = out.table("figures", figures)
-    if states:
-        wanted = set(map(state_slug, states))
-        figures = figures.where(F.col(STATE_FOLDER).isin(*wanted))
-        unknown = wanted - {row[0] for row in figures.select(STATE_FOLDER).distinct().collect()}
-        if unknown:
-            raise SettingsError(f"no cases from {', '.join(sorted(unknown))}")
+    if wanted and (unknown := wanted - set(figures.agg(F.collect_set(slug)).first()[0])):
+        raise SettingsError(f"no cases from {', '.join(sorted(unknown))}")
 
     reports = render_reports(figures.where("has_report"), wording or Wording())
-    documents = reports.select(slug, F.col("report").alias("text"))
+    documents = reports.select(slug.alias(STATE_FOLDER), F.col("report").alias("text"))
     skipped = figures.where(~F.col("has_report")).select("state_name", "report_cases", "has_amounts")
     run_together(
         out.spark,

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backpay.functions.text import BLANK_TOKENS
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import join_stored
 from backpay.operators.ordered import number_sorted
 from backpay.sources.formats import delimited, web_page, workbook
 from backpay.sources.formats.delimited import csv_rows
@@ -151,7 +151,7 @@ def in_reading_order(grid: DataFrame, files: DataFrame) -> DataFrame:
     """Decoded rows as the ``export_rows`` table, numbered by state, file name, sheet and row."""
     kind = F.regexp_substr(F.lower("file_name"), F.lit(f"^(?:{_OTHER_KINDS})"))
     names = files.select("file_id", "file_name", F.coalesce(kind, F.lit("claims")).alias("file_kind"))
-    named = Lookup(names, ["file_id"]).attach_to(grid)
+    named = join_stored(grid, names, ["file_id"])
     order = ["state_name", "file_name", "file_id", "sheet_no", "row_no"]
     return number_sorted(named, [], order, "row_id").select(
         "row_id", "file_id", "state_name", "file_kind", "sheet_no", "sheet_name", "row_no", "cells"

@@ -68,6 +68,12 @@ class _Document:
     def __init__(self, data: bytes):
         self.objects = {int(n): (body, stream) for n, body, stream in _OBJECT.findall(data)}
         self.root = int(re.findall(rb"/Root\s+(\d+)", data)[-1])
+        for holder in [n for n, (body, _) in self.objects.items() if b"/ObjStm" in body]:
+            packed, first = self.stream(holder), int(self.get(holder, "/First"))
+            index = [int(word) for word in packed[:first].split()]
+            starts = [first + offset for offset in index[1::2]]
+            for number, start, end in zip(index[::2], starts, [*starts[1:], None]):
+                self.objects.setdefault(number, (packed[start:end], b""))
 
     def get(self, value, *keys):
         """Follow links and dictionary keys; None where a key is missing."""

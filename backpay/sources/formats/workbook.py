@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
 
 # The built-in number formats that show a date or a time.
@@ -37,14 +38,15 @@ class Workbook:
 
     def rows(self, sheet_no: int) -> Iterator[tuple[int, list[str | None]]]:
         """The row number from 0 and the cells of each row of a sheet that holds a value."""
-        row_no = -1
+        row_no, column_no = -1, cache(_column_no)
         for _, row in ElementTree.iterparse(self._open(self._sheet_paths[sheet_no])):
             if row.tag != f"{self._ns}row":
                 continue
             row_no = int(row.get("r", row_no + 2)) - 1
             values, column = {}, -1
             for cell in row.iter(f"{self._ns}c"):
-                column = _column_no(cell.get("r")) if cell.get("r") else column + 1
+                letters = cell.get("r", "").rstrip("0123456789")
+                column = column_no(letters) if letters else column + 1
                 if value := self._value(cell):
                     values[column] = value
             row.clear()
@@ -61,9 +63,10 @@ class Workbook:
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text or formatted runs, leaving out phonetic hints."""
-        runs = [item, *item.findall(f"{self._ns}r")]
-        text = "".join(run.findtext(f"{self._ns}t", "") for run in runs)
-        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+        text = item.findtext(f"{self._ns}t", "")
+        for run in item.findall(f"{self._ns}r"):
+            text += run.findtext(f"{self._ns}t", "")
+        return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind, stored = cell.get("t", "n"), cell.findtext(f"{self._ns}v")
@@ -91,12 +94,12 @@ class Workbook:
             return stored
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _LAST_COLUMN:
-        raise ValueError(f"bad cell address {address}")
+        raise ValueError(f"bad column {letters}")
     return number - 1
 
 

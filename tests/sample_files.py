@@ -48,16 +48,19 @@ def workbook(sheets: dict[str, str], strings: str = "", date1904: bool = False)
 
 
 def pdf(*contents: bytes) -> bytes:
-    """A PDF in Courier with one page per content stream. Objects are stored last to first."""
+    """A PDF in Courier with one page per content stream.
+
+    Objects are stored last to first, and the font is packed in an object stream.
+    """
     kids = b" ".join(b"%d 0 R" % (4 + 2 * n) for n in range(len(contents)))
     objects = [
         b"<</Type/Catalog/Pages 2 0 R>>",
         b"<</Type/Pages/Kids[%s]>>" % kids,
-        b"<</Type/Font/Subtype/Type1/BaseFont/Courier/Encoding/WinAnsiEncoding>>",
+        b"<</Type/ObjStm/N 1/First 5>>stream\n99 0 <</Type/Font/BaseFont/Courier>>\nendstream",
     ]
     for content in contents:
         objects += [
-            b"<</Type/Page/Resources<</Font<</F1 3 0 R>>>>/Contents[%d 0 R]>>" % (len(objects) + 2),
+            b"<</Type/Page/Resources<</Font<</F1 99 0 R>>>>/Contents[%d 0 R]>>" % (len(objects) + 2),
             b"<</Filter/FlateDecode>>stream\r\n%s\nendstream" % zlib.compress(content),
         ]
     body = b"".join(reversed([b"%d 0 obj %s endobj\n" % item for item in enumerate(objects, 1)]))

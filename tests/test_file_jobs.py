@@ -4,14 +4,18 @@ The employers and the damaged files are made up for the tests.
 """
 
 import gzip
+import re
+import unicodedata
 from datetime import datetime
 
 import pytest
 
 from backpay.errors import DataQualityError
+from backpay.functions.text import BLANK_TOKENS
 from backpay.plans import exports, transforms
+from tests.mangling import mangle
 from tests.sample_files import pdf, text_rows, workbook
-from tests.support import csv_records, rows, sheet, write_tables
+from tests.support import csv_records, read_tables, rows, sheet, write_tables
 
 DAY = datetime(2020, 5, 1)
 MARYLAND = gzip.compress(b"Monies Collected,CompanyName\n$5,Crab Co\n")
@@ -134,6 +138,30 @@ def test_kentucky(spark, tmp_path):
     assert canonical[0] == (2, "Springfield", "overtime", DAY, 1000.5)
 
 
+def test_kentucky_pages_agree_with_a_line_by_line_repair(spark, data_dir, tmp_path):
+    grid = [line for line in mangle(read_tables(data_dir))["export_rows"] if line["state_name"] == "Kentucky"]
+    headers = {line["file_id"]: line["cells"] for line in grid if line["sheet_no"] == line["row_no"] == 0}
+
+    def repair(line: dict) -> tuple:
+        columns = [["", ""]]
+        for name, text in zip(headers.get(line["file_id"], ()), line["cells"]):
+            if name and name not in BLANK_TOKENS:
+                columns.append([name, ""])
+            columns[-1][1] += text or ""
+        found = dict(reversed(columns))
+        place, fused = found.get("City State", ""), found.get("Amountaction_taken", "")
+        code = place.rstrip()[-2:]
+        city = [place.rstrip()[:-2].rstrip(), code] if re.fullmatch("[A-Z]{2}", code) else [place, ""]
+        parts = re.split(r"(\$?[0-9.,]+)", fused)
+        texts = [found.get("Employer", ""), *city, found.get("Violation", ""), found.get("DateClosed", "")]
+        texts += ["".join(parts[1:2]), "".join(parts[::2])]
+        normal = (unicodedata.normalize("NFKC", text) for text in texts)
+        return line["row_id"], *(None if text in BLANK_TOKENS else text for text in normal)
+
+    repaired = exports.repair_pdf_pages(spark, write_tables(tmp_path, export_rows=grid))
+    assert rows(repaired) == sorted(repair(line) for line in grid if line["row_no"] > 0)
+
+
 def page(*placed: tuple[float, float, bytes]) -> bytes:
     return b"BT /F1 10 Tf " + b" ".join(b"1 0 0 1 %g %g Tm (%s) Tj" % at for at in placed) + b" ET"
 
