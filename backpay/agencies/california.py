@@ -63,8 +63,12 @@ def flatten_reports(grid: DataFrame) -> DataFrame:
 
 def headerless_sheets(grid: DataFrame) -> DataFrame:
     """The sheets that give no rows for lack of a header, as a list of file problems."""
-    problem = F.format_string("no header in sheet %d", "sheet_no").alias("problem")
-    return sheets_without_header(grid, HEADER_KEYWORD).select("state_name", "file_id", problem)
+    return sheets_without_header(grid, HEADER_KEYWORD).select(
+        "state_name",
+        "file_id",
+        F.lit(None).cast("string").alias("file_name"),
+        F.format_string("no header in sheet %d", "sheet_no").alias("problem"),
+    )
 
 
 def _extract(grid: DataFrame, _: Sequence[Recipe]) -> Extract:

@@ -26,11 +26,12 @@ def currency_number(text: Column) -> Column:
     return plain_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
-def parse_amount(text: Column) -> Column:
+def parse_amount(text: Column, lexical: bool = False) -> Column:
     """Read dollars from free text, taking the low end of a range.
 
     ``$900 to $1,000`` gives 900 and ``1.1k`` gives 1100. Only a cell that is wholly a number can
     be negative. Text without a number, or with a malformed one such as ``1.2.3``, gives null.
+    ``lexical`` takes the number that sorts first as text, here 1000, as some older tools do.
     """
 
     def number(token: Column) -> Column:
@@ -38,9 +39,13 @@ def parse_amount(text: Column) -> Column:
             token = F.replace(token, F.lit(old), F.lit(new))
         return token.try_cast("double")
 
-    numbers = F.transform(F.regexp_extract_all(text, F.lit(_AMOUNT_TOKEN), 0), number)
+    tokens = F.regexp_extract_all(text, F.lit(_AMOUNT_TOKEN), 0)
     # A malformed token casts to null, which sorts first and so becomes the result.
-    return F.coalesce(plain_number(text), F.get(F.sort_array(numbers), 0))
+    chosen = F.get(F.sort_array(F.transform(tokens, number)), 0)
+    if lexical:
+        first = F.array_min(F.transform(tokens, lambda token: F.replace(token, F.lit(","))))
+        chosen = F.when(chosen.isNotNull(), number(first))
+    return F.coalesce(plain_number(text), chosen)
 
 
 def number_text(number: Column) -> Column:

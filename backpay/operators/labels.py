@@ -36,8 +36,8 @@ class ValueMaps:
         """Replace exact matches. Unmapped labels pass through, for validation to catch."""
         keyed = rows.withColumns({"column_name": F.lit(column), "raw_label": F.col(column)})
         label = F.when(F.col("is_mapped"), F.col("canonical")).otherwise(F.col(column))
-        added = ("column_name", "raw_label", "canonical", "is_mapped")
-        return self.look_up(keyed).withColumn(column, label).drop(*added)
+        others = (name for name in rows.columns if name != column)
+        return self._lookup.attach_to(keyed).select(*others, label.alias(column))
 
 
 def count_labels(uses: DataFrame, value_maps: ValueMaps) -> DataFrame:
@@ -58,9 +58,6 @@ def explode_items(rows: DataFrame, column: str, items: Column) -> DataFrame:
 
     Where ``items`` is null, the row is a single piece and keeps its value untouched.
     """
-    return (
-        rows.select("*", F.posexplode_outer(items).alias("piece", "_item"))
-        .withColumn(column, F.coalesce(strip(F.col("_item")), column))
-        .fillna({"piece": 0})
-        .drop("_item")
-    )
+    pieces = rows.select("*", F.posexplode_outer(items).alias("piece", "_item"))
+    values = {column: F.coalesce(strip(F.col("_item")), column), "piece": F.coalesce("piece", F.lit(0))}
+    return pieces.withColumns(values).drop("_item")

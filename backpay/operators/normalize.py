@@ -93,6 +93,7 @@ class Normalizer:
         specs = [settings.default, *settings.sources.values()]
         self._flags = sorted({spec.paid_flag for spec in specs if spec.paid_flag})
         self._inputs = {name for spec in specs for name in spec.columns.values()}
+        self._splits = any(spec.split_categories for spec in specs)
         self._labels = [name for name in LABEL_COLUMNS if any(name in s.columns for s in specs)]
 
     def refuse_stray_maps(self) -> None:
@@ -140,7 +141,7 @@ class Normalizer:
         paid = self._per_state(lambda spec: spec.full_payment, _paid_amount)
         case_id = F.concat_ws("/", "state_name", F.lit(self.origin), *self.key)
         cases = self._conform(records, REPORTED_COLUMNS)
-        cases = cases.withColumns({"amount_paid": paid, "case_uuid": case_id})
+        cases = cases.withColumns({"amount_paid": paid, "case_uuid": case_id}).drop(*self._flags)
         pieces = self._label(repair_values(cases, self.settings.cutoff))
         violation_id = F.concat_ws("#", "case_uuid", "piece")
         return mark_invalid(pieces.withColumn("violation_uuid", violation_id))
@@ -158,6 +159,8 @@ class Normalizer:
         return records.select(*self.key, "state_name", *map(named, self._flags), *map(conformed, columns))
 
     def _split(self, cases: DataFrame) -> DataFrame:
+        if not self._splits:
+            return cases.withColumn("piece", F.lit(0))
         items = self._per_state(
             lambda spec: spec.delimiter if spec.split_categories else None,
             lambda delimiter: split_list(F.col("violation_category"), delimiter),

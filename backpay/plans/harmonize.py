@@ -19,15 +19,14 @@ from backpay.plans.publishing import write_national_file, write_state_files
 from backpay.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
+from backpay.sources.files import FILE_PROBLEMS
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker, exists, fingerprint
 from backpay.sources.tables import read_table, tables_fingerprint
 
 _STORED = {
     "checked": StructType(list(CANONICAL_SCHEMA)).add("piece", "integer").add(REJECTED_FOR, "string"),
-    "unusable_files": (
-        StructType().add("state_name", "string").add("file_id", "long").add("problem", "string")
-    ),
+    "unusable_files": FILE_PROBLEMS,
 }
 
 

@@ -1,8 +1,9 @@
 """Decoding whole export files into a grid of cells, in parallel across files."""
 
 import gzip
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,11 +25,20 @@ for _module in (delimited, web_page, workbook):
 
 CSV_FORMATS = ("csv", "csv.gz")
 
+FILE_PROBLEMS = (
+    StructType()
+    .add("state_name", "string")
+    .add("file_id", "long")
+    .add("file_name", "string")
+    .add("problem", "string")
+)
+
 # The kinds of file that Ohio and Utah send besides the usual "claims".
 _OTHER_KINDS = "folders|amounts|dates|employers"
 
 _GRID = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
 _ROWS_PER_BATCH = 10_000
+BUFFERED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -64,42 +74,42 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def map_files(files: DataFrame, read, columns: str) -> DataFrame:
+def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], columns: str) -> DataFrame:
     """Turn each file into rows with ``read(state_name, file_format, file_bytes)``.
 
     ``read`` yields a tuple of ``columns`` for each row, or a text that describes a problem. The
-    result has ``file_id``, ``state_name``, the columns and ``problem``. A file on which ``read``
-    fails gives one problem row and nothing else, and does not stop the job.
+    result has ``file_id``, ``state_name`` and the columns or else ``file_name`` and ``problem``. A
+    file on which ``read`` fails gives one problem row and nothing else, and does not stop the job.
     """
-    schema = StructType.fromDDL(f"file_id bigint, state_name string, {columns}, problem string")
-    arrow_schema = to_arrow_schema(schema)
-    no_values = (None,) * (len(schema) - 3)
-
-    def as_batch(rows):
-        return pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+    schema = f"file_id bigint, state_name string, {columns}, file_name string, problem string"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    no_values = (None,) * (len(arrow_schema) - 4)
+
+    def read_wholly(*file):
+        """Nothing may leave before the end is known to be good, so a very long file is read twice."""
+        try:
+            items = iter(read(*file))
+            buffered = list(islice(items, BUFFERED_ROWS))
+            return read(*file) if sum(1 for _ in items) else buffered or ["no table"]
+        except MemoryError:
+            raise
+        except Exception as error:
+            return [f"unreadable: {type(error).__name__}: {error}"[:200]]
+
+    def rows_of(batch):
+        for file in zip(*batch.columns):
+            file_id, name, state, file_format, data = (value.as_py() for value in file)
+            for item in read_wholly(state, file_format, data):
+                values = (*no_values, name, item) if isinstance(item, str) else (*item, None, None)
+                yield file_id, state, *values
 
     def read_all(batches):
-        rows = []
-        for batch in batches:
-            for file in zip(*batch.columns):
-                file_id, state, file_format, data = (value.as_py() for value in file)
-                try:
-                    found = list(read(state, file_format, data))
-                except MemoryError:
-                    raise
-                except Exception as error:
-                    found = [f"unreadable: {error!a}"[:200]]
-                for item in found:
-                    values = (*no_values, item) if isinstance(item, str) else (*item, None)
-                    rows.append((file_id, state, *values))
-                    if len(rows) == _ROWS_PER_BATCH:
-                        yield as_batch(rows)
-                        rows = []
-        if rows:
-            yield as_batch(rows)
+        rows = (row for batch in batches for row in rows_of(batch))
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
     # Decoding costs far more than moving the bytes, and the files of one state tend to lie together.
-    files = files.select("file_id", "state_name", "file_format", "file_bytes")
+    files = files.select("file_id", "file_name", "state_name", "file_format", "file_bytes")
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
     return files.repartition(tasks, "file_id").mapInArrow(read_all, schema)
 
@@ -132,19 +142,19 @@ def decode_files(files: DataFrame, how: Decoding | Mapping[str, Decoding]) -> Da
             table = html_rows(data, decoding["table_no"])
         else:
             table = csv_rows(gzip.decompress(data) if file_format == "csv.gz" else data, blanks)
-        return [(0, None, *row) for row in enumerate(table)] or ["no table"]
+        return ((0, None, *row) for row in enumerate(table))
 
     return map_files(files, read, _GRID)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
     """The rows that were read."""
-    return decoded.where(F.isnull("problem")).drop("problem")
+    return decoded.where(F.isnull("problem")).drop("file_name", "problem")
 
 
 def file_problems(decoded: DataFrame) -> DataFrame:
     """The files that were unreadable or lacked a table or sheet, with the reason."""
-    return decoded.where(F.isnotnull("problem")).select("state_name", "file_id", "problem")
+    return decoded.where(F.isnotnull("problem")).select(*FILE_PROBLEMS.names)
 
 
 def in_reading_order(grid: DataFrame, files: DataFrame) -> DataFrame:

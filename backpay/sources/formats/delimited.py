@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections.abc import Container
+from collections.abc import Container, Iterator
 
 # Only LF and CRLF end a record, but the csv module also stops at a lone CR. So those are hidden
 # behind a character that valid UTF-8 cannot hold.
@@ -11,16 +11,14 @@ _LONE_CR = re.compile("\r(?!\n)")
 _HIDDEN_CR = "\ud800"
 
 
-def csv_rows(data: bytes, blanks: Container[str]) -> list[list[str | None]]:
+def csv_rows(data: bytes, blanks: Container[str]) -> Iterator[list[str | None]]:
     """The records of a UTF-8 file, each as wide as the header, without the empty lines."""
     text, n_hidden = _LONE_CR.subn(_HIDDEN_CR, data.decode("utf-8-sig"))
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-    if n_hidden:
-        records = [[field.replace(_HIDDEN_CR, "\r") for field in record] for record in records]
-    width = len(records[0]) if records else 0
-    return [
-        [None if field in blanks else field for field in record[:width]]
-        + [None] * (width - len(record))
-        for record in records
-    ]
+    width = None
+    for record in filter(None, csv.reader(io.StringIO(text, newline=""))):
+        width = width or len(record)
+        if n_hidden:
+            record = [field.replace(_HIDDEN_CR, "\r") for field in record]
+        cells = [None if field in blanks else field for field in record[:width]]
+        yield cells + [None] * (width - len(cells))

@@ -24,7 +24,7 @@ _WORD_GAP, _PHRASE_GAP, _LINE_GAP, _BLOCK_GAP = 0.15, 0.9, 0.4, 2.2
 
 def extract_text(files: DataFrame) -> DataFrame:
     """One row per piece of text, with its page as ``sheet_no``, and one per file with a problem."""
-    return map_files(files, lambda _, __, data: list(pdf_fragments(data)) or ["no text"], _FRAGMENTS)
+    return map_files(files, lambda _, __, data: pdf_fragments(data), _FRAGMENTS)
 
 
 def read_pdf_tables(out: Outputs, files: DataFrame) -> DataFrame:

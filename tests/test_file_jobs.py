@@ -61,12 +61,29 @@ def problem_files(folder) -> dict[int, str]:
     return {int(record["file_id"]): record["problem"].split(":")[0] for record in records}
 
 
-def test_damaged_csv_files_give_no_rows_and_are_reported(spark, tables, tmp_path):
+@pytest.mark.parametrize("buffered", [1, 1000])
+def test_damaged_csv_files_give_no_rows_and_are_reported(spark, tables, tmp_path, monkeypatch, buffered):
+    monkeypatch.setattr("backpay.sources.files.BUFFERED_ROWS", buffered)
     result = exports.read_csv_exports(spark, tables, str(tmp_path))
     assert rows(result.groupBy("file_id").count()) == [(1, 3), (3, 2), (4, 2), (8, 2)]
     assert problem_files(tmp_path / "read_csv_exports") == {2: "unreadable", 5: "unreadable"}
 
 
+def test_a_long_workbook_that_ends_badly_gives_no_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("backpay.sources.files.BUFFERED_ROWS", 2)
+    data = workbook({"Good": text_rows([["a"]] * 5), "Bad": "<row>"})
+    file = {"state_name": "Michigan", "file_name": "q1.xlsx", "file_format": "xlsx", "file_bytes": data}
+    assert exports.read_workbooks(spark, write_tables(tmp_path, export_files=[file]), str(tmp_path)).isEmpty()
+    (problem,) = csv_records(tmp_path / "read_workbooks/problems")
+    assert problem["file_name"] == "q1.xlsx"
+
+
+def test_a_strict_run_stops_on_a_report_without_a_header(spark, tmp_path):
+    tables = write_tables(tmp_path, export_rows=sheet("California", [["Banner"], ["DIR Case Name"]]))
+    with pytest.raises(DataQualityError, match="no header in sheet 0"):
+        transforms.transform_california(spark, tables, strict=True)
+
+
 def test_a_strict_run_stops_on_a_page_without_a_table(spark, tables):
     with pytest.raises(DataQualityError, match="no table"):
         exports.extract_html_tables(spark, tables, strict=True)

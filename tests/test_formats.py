@@ -22,17 +22,17 @@ def tables(cells):
 def test_csv_reads_back_what_was_written(table):
     written = io.StringIO()
     csv.writer(written).writerows(table)
-    assert csv_rows(written.getvalue().encode(), blanks=()) == table
+    assert list(csv_rows(written.getvalue().encode(), blanks=())) == table
 
 
 def test_csv_records_are_fitted_to_the_header():
     data = '\ufeffa,b\r\n\n1\n"N/A", x ,extra\n""\nlone\rreturn,\\\n'.encode()
     expected = [["a", "b"], ["1", None], [None, " x "], [None, None], ["lone\rreturn", "\\"]]
-    assert csv_rows(data, blanks={"", "N/A"}) == expected
+    assert list(csv_rows(data, blanks={"", "N/A"})) == expected
 
 
 def test_csv_fields_can_be_of_any_length():
-    assert csv_rows(b"a\n" + b"x" * 200_000, blanks=())[1] == ["x" * 200_000]
+    assert list(csv_rows(b"a\n" + b"x" * 200_000, blanks=()))[1] == ["x" * 200_000]
 
 
 @given(tables(st.text("a<>&é\"", min_size=1)))

@@ -34,6 +34,11 @@ def test_amounts(check):
     check(numbers.parse_amount, readable | dict.fromkeys(unreadable))
 
 
+def test_amounts_can_be_compared_as_text(check):
+    expected = {"$900 to $1,000": 1000, "$1,500 or 1200": 1200, "5 or 6.7.8": None}
+    check(lambda cell: numbers.parse_amount(cell, lexical=True), expected)
+
+
 def test_amounts_agree_with_a_word_by_word_reading(check):
     def read(cell: str) -> float | None:
         if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", cell.strip()):
