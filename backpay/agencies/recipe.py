@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of, first_match
-from backpay.operators.layout import (
-    HEADER,
-    SHEET,
-    attach_header,
-    null_blanks,
-    pick_cells,
-    positions_of,
-)
+from backpay.operators.layout import HEADER, SHEET, attach_header, pick_cells, positions_of
 from backpay.sources.files import Decoding
 
 
@@ -80,15 +73,12 @@ class Recipe:
 
 
 def read_sheets(
-    grid: DataFrame,
-    recipes: Sequence[Recipe],
-    scope: Sequence[str] = SHEET,
-    keep_blank: Sequence[str] = (),
+    grid: DataFrame, recipes: Sequence[Recipe], scope: Sequence[str] = SHEET, raw: bool = False
 ) -> DataFrame:
     """The rows below the headers, with a text column for every field of any of the layouts.
 
-    Blank cells become null, except in the ``keep_blank`` fields. With a file as ``scope``, the
-    header of its first sheet serves all its sheets.
+    Blank cells become null unless ``raw`` is set. With a file as ``scope``, the header of its first
+    sheet serves all its sheets.
     """
     layouts = [
         (all_of(F.col(k) == v for k, v in {"state_name": r.state, **layout.where}.items()), layout)
@@ -111,8 +101,7 @@ def read_sheets(
         positions = positions_of(first_match(named), F.col("cells"))
         grid = attach_header(grid, row_no == header_row, positions, scope)
     positions = first_match(fixed, F.col(HEADER) if named else None)
-    records = pick_cells(grid.where(row_no > header_row), fields, positions)
-    return null_blanks(records, [name for name in fields if name not in keep_blank])
+    return pick_cells(grid.where(row_no > header_row), fields, positions, raw)
 
 
 def apply_rules(records: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:

@@ -13,7 +13,7 @@ from backpay.functions.conditions import first_match
 from backpay.functions.dates import date_from_parts
 from backpay.functions.numbers import number_text, parse_amount
 from backpay.functions.text import city_before_comma, collapse_contains, default_blank, parse_flag
-from backpay.operators.layout import FILE, SHEET, has_values
+from backpay.operators.layout import FILE, SHEET, has_values, null_blanks
 from backpay.operators.ordered import fill_down, spans_blocks
 from backpay.operators.repair import assessed_from_finding, clear_status_if_paid, paid_from_balance
 
@@ -135,7 +135,10 @@ MASSACHUSETTS = Recipe(
 
 def clean_citations(grid: DataFrame) -> DataFrame:
     """Massachusetts citations that stand, with the two flags that the canonical table leaves out."""
-    citations = read_sheets(grid, [MASSACHUSETTS], keep_blank=["specific_intent"])
+    # Here alone "N/A" means something else than an empty cell.
+    intent = default_blank(F.col("specific_intent"), "No", unknown="N/A")
+    citations = read_sheets(grid, [MASSACHUSETTS], raw=True).withColumn("specific_intent", intent)
+    citations = null_blanks(citations, MASSACHUSETTS.layouts[0].columns)
     return apply_rules(citations, [MASSACHUSETTS]).select(
         "row_id",
         F.col("employer_name").alias("employer"),
@@ -146,7 +149,7 @@ def clean_citations(grid: DataFrame) -> DataFrame:
         F.col("amount_assessed").alias("total_assessed"),
         "paid_in_full",
         collapse_contains(F.col("appeal"), "yes", "Yes").alias("appeal_filed"),
-        default_blank(F.col("specific_intent"), "No").alias("specific_intent"),
+        "specific_intent",
     )
 
 

@@ -18,14 +18,19 @@ FALSE_WORDS = ("n", "no", "f", "false", "off", "0", "")
 _MONEY_TOKEN = r"\$?[0-9.,]+"
 
 
+def _is_blank_token(text: Column) -> Column:
+    # This runs on many columns at once, and ``isin`` would generate several times as much code.
+    return F.array_contains(F.split(F.lit(",".join(BLANK_TOKENS)), ","), text)
+
+
 def is_blank(text: Column) -> Column:
     """Whether a cell is null or one of the tokens that stand for no value."""
-    return F.coalesce(text, F.lit("")).isin(*BLANK_TOKENS)
+    return F.coalesce(_is_blank_token(text), F.lit(True))
 
 
 def blank_to_null(text: Column) -> Column:
     """The text unchanged, or null if it is blank."""
-    return F.when(~text.isin(*BLANK_TOKENS), text)
+    return F.when(~_is_blank_token(text), text)
 
 
 def whole_cell(pattern: str) -> str:

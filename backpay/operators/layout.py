@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import holds
-from backpay.functions.text import BLANK_TOKENS, blank_to_null, is_blank, snake_case
+from backpay.functions.text import blank_to_null, is_blank, snake_case
 from backpay.operators import joins
 from backpay.operators.ordered import BLOCK, block_of
 
@@ -38,7 +38,7 @@ def has_values() -> Column:
 
 def null_blanks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn blank tokens into null in the given text columns."""
-    return df.replace(list(BLANK_TOKENS), None, list(columns))
+    return df.withColumns({name: blank_to_null(F.col(name)) for name in columns})
 
 
 def attach_header(
@@ -71,10 +71,16 @@ def attach_header(
     return blocked.join(headers, [*scope, BLOCK], "left").drop(BLOCK)
 
 
-def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column) -> DataFrame:
-    """Add one text column per field, from the cell at the matching entry of ``positions``."""
-    picked = {name: cell(F.get("_positions", index)) for index, name in enumerate(fields)}
-    return grid.withColumn("_positions", positions).withColumns(picked).drop("_positions", HEADER)
+def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column, raw: bool = False) -> DataFrame:
+    """Add one text column per field, from the cell at the matching entry of ``positions``.
+
+    Blank cells become null unless ``raw`` is set.
+    """
+    # A loop over the array, unlike a test per field, keeps the generated code small enough to compile.
+    texts = F.transform(positions, cell)
+    picked = grid.withColumn("_picked", texts if raw else F.transform(texts, blank_to_null))
+    values = (F.get("_picked", index).alias(name) for index, name in enumerate(fields))
+    return picked.select(*(name for name in grid.columns if name != HEADER), *values)
 
 
 def holds_keyword(keyword: str, position: int = 1) -> Column:
@@ -93,7 +99,7 @@ def promote_header(grid: DataFrame, keyword: str, fields: Sequence[str]) -> Data
     facts = F.struct("row_no", positions.alias("positions"))
     header = F.col(HEADER)
     below = attach_header(grid, holds_keyword(keyword), facts).where(F.col("row_no") > header.row_no)
-    return null_blanks(pick_cells(below, fields, header.positions), fields)
+    return pick_cells(below, fields, header.positions)
 
 
 def sheets_without_header(grid: DataFrame, keyword: str) -> DataFrame:

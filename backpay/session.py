@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The agencies share most of their generated code, which the default of 100 entries would evict.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, and interpreting them is several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
 }
