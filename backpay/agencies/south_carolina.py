@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from backpay.agencies.recipe import Extract, Layout, Reader, Recipe, read_sheets
 from backpay.functions.text import blank_to_null, clean_key
-from backpay.operators.joins import salted_join
 from backpay.operators.layout import cell
-from backpay.operators.ordered import block_of, number_rows
+from backpay.operators.ordered import join_numbered
 from backpay.sources.storage import materialize
 
 # The tab names and headings in the agency's export.
@@ -37,11 +36,8 @@ def _match_sheets(grid: DataFrame, recipes: Sequence[Recipe]) -> Extract:
     )
     sheet = F.col("sheet_name")
     cases = lines.where(sheet == _CASE_SHEET).select(*key, "row_id", "state_name", *_CASE_COLUMNS)
-    amounts = lines.where(sheet == _AMOUNT_SHEET).dropna(subset=key)
-    amounts = number_rows(amounts, key, "row_id", "match_no", block_of("row_id"))
-    amounts = amounts.select(*key, F.col("match_no").cast("int"), *_AMOUNT_COLUMNS)
-    matched = salted_join(cases, amounts, key, right_is_unique=False)
-    return Extract(matched.fillna({"match_no": 0}))
+    amounts = lines.where(sheet == _AMOUNT_SHEET).select(*key, "row_id", *_AMOUNT_COLUMNS)
+    return Extract(join_numbered(cases, amounts, key, "row_id", "match_no"))
 
 
 RECIPE = Recipe(

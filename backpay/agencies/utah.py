@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from backpay.agencies.recipe import Extract, Reader, Recipe
 from backpay.agencies.spreadsheets import status_unless_paid
-from backpay.operators.joins import salted_join
+from backpay.operators.joins import HotKeys
 from backpay.operators.layout import cell, drop_page_furniture, null_blanks
 from backpay.operators.ordered import concat_distinct, keep_first
 
@@ -33,9 +33,10 @@ def _assemble(grid: DataFrame, _: Sequence[Recipe]) -> Extract:
     """Each line of amounts, with its case's first date and all its employers' names."""
     key = ["case_no"]
     dates, employers = (_listing(grid, kind).dropna(subset=key) for kind in ("dates", "employers"))
-    first_dates = keep_first(dates, key).select(*key, "date_opened")
-    details = first_dates.join(concat_distinct(employers, key, "employer_name"), key, "full")
-    return Extract(salted_join(_listing(grid, "amounts"), details, key))
+    amounts = _listing(grid, "amounts")
+    hot = HotKeys(key, amounts)
+    dated = hot.join(amounts, keep_first(dates, key).select(*key, "date_opened"))
+    return Extract(hot.join(dated, concat_distinct(employers, key, "employer_name")))
 
 
 RECIPE = Recipe("Utah", Reader("export_rows", _assemble), derive=status_unless_paid)

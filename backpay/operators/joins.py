@@ -39,7 +39,7 @@ class Lookup:
         """Add the lookup's columns to ``facts``; they are null where no key matches."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, "left")
-        return salted_join(facts, self.table, self.keys)
+        return HotKeys(self.keys, facts).join(facts, self.table)
 
 
 def join_stored(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,71 +51,78 @@ def join_stored(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     rows, size = widths.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
     if _fits_broadcast(rows, size or 0):
         return facts.join(F.broadcast(stored), list(keys), "left")
-    return salted_join(facts, stored, keys)
+    return HotKeys(keys, facts).join(facts, stored)
 
 
 def _fits_broadcast(rows: int, size: int) -> bool:
     return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_is_unique: bool = True
-) -> DataFrame:
-    """Left-join on ``keys``, spreading every hot key over many tasks. Null keys match nothing.
+class HotKeys:
+    """The keys that would overload a task in a join, found by one pre-aggregated pass.
 
-    One pre-aggregated pass finds the hot keys. Each side of a hot key is dealt out over its own
-    salts and copied to the salts of the other side, so every pair of rows meets exactly once.
     Adaptive execution alone is not enough, as it cannot split a join whose side is an aggregate.
-    A stream cannot be counted ahead, so it is joined as it is.
+    Give ``right`` too if its keys can repeat. A stream cannot be counted ahead and has no hot keys.
     """
-    keys = list(keys)
-    right = right.dropna(subset=keys)
-    hot = None if left.isStreaming else _hot_keys(left, None if right_is_unique else right, keys)
-    if hot is None:
-        return left.join(right, keys, "left")
-    salted_left = _salted(left, hot, keys, own="left", other="right")
-    salted_right = _salted(right, hot, keys, own="right", other="left").drop("_copied")
-    salts = ["_left_salt", "_right_salt"]
-    return (
-        salted_left.join(salted_right.withColumn("_matched", F.lit(True)), keys + salts, "left")
-        .where(F.col("_matched") | ~F.col("_copied"))
-        .drop("_matched", "_copied", *salts)
-    )
-
-
-def _hot_keys(left: DataFrame, right: DataFrame | None, keys: list[str]) -> DataFrame | None:
-    """The heaviest keys with the number of salts for each side, or None if no key is hot."""
-    sides = left.select(*keys, F.lit(True).alias("_is_left"))
-    if right is not None:
-        sides = sides.union(right.select(*keys, F.lit(False)))
-    n_left = F.count_if("_is_left").cast("double")
-    n_right = F.greatest(F.count_if(~F.col("_is_left")), F.lit(1))
-
-    def salts(rows: Column) -> Column:
-        return F.least(F.ceil(rows / HOT_ROWS), F.lit(_MAX_SALTS))
-
-    heaviest = (
-        sides.groupBy(*keys)
-        .agg(
-            (n_left * n_right).alias("_yield"),
-            salts(n_left * F.least(n_right, F.lit(HOT_ROWS))).alias("_left_salts"),
-            salts(n_right).alias("_right_salts"),
+
+    def __init__(self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None):
+        self.keys = list(keys)
+        self._salts = None
+        if not left.isStreaming:
+            heaviest = self._heaviest(left, right)
+            if (rows := heaviest.toArrow()).num_rows:
+                self._salts = left.sparkSession.createDataFrame(rows, heaviest.schema)
+
+    def __bool__(self) -> bool:
+        return self._salts is not None
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Left-join on the keys, spreading every hot one over many tasks. Null keys match nothing.
+
+        Each side of a hot key is dealt out over its own salts and copied to the salts of the other
+        side, so every pair of rows meets exactly once.
+        """
+        if not self:
+            return left.join(right, self.keys, "left")
+        salts = ["_left_salt", "_right_salt"]
+        left = self._salted(left, own="left", other="right")
+        right = self._salted(right.dropna(subset=self.keys), own="right", other="left")
+        return (
+            left.join(right.drop("_copied").withColumn("_matched", F.lit(True)), self.keys + salts, "left")
+            .where(F.col("_matched") | ~F.col("_copied"))
+            .drop("_matched", "_copied", *salts)
+        )
+
+    def _heaviest(self, left: DataFrame, right: DataFrame | None) -> DataFrame:
+        """The hot keys, with the number of salts for each side."""
+        sides = left.select(*self.keys, F.lit(True).alias("_is_left"))
+        if right is not None:
+            sides = sides.union(right.dropna(subset=self.keys).select(*self.keys, F.lit(False)))
+        n_left = F.greatest(F.count_if("_is_left"), F.lit(1.0))
+        n_right = F.greatest(F.count_if(~F.col("_is_left")), F.lit(1))
+
+        def salts(rows: Column) -> Column:
+            return F.least(F.ceil(rows / HOT_ROWS), F.lit(_MAX_SALTS))
+
+        return (
+            sides.groupBy(*self.keys)
+            .agg(
+                (n_left * n_right).alias("_yield"),
+                salts(n_left * F.least(n_right, F.lit(HOT_ROWS))).alias("_left_salts"),
+                salts(n_right).alias("_right_salts"),
+            )
+            .where(F.col("_yield") > HOT_ROWS)
+            .orderBy(F.desc("_yield"))
+            .limit(_MAX_HOT_KEYS)
+        )
+
+    def _salted(self, df: DataFrame, own: str, other: str) -> DataFrame:
+        own_salts = F.coalesce(f"_{own}_salts", F.lit(1))
+        other_salts = F.coalesce(f"_{other}_salts", F.lit(1))
+        hot = F.broadcast(self._salts.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
+        return df.join(hot, all_of(F.equal_null(key, f"_hot_{key}") for key in self.keys), "left").select(
+            *df.columns,
+            F.pmod(F.xxhash64(*df.columns), own_salts).alias(f"_{own}_salt"),
+            F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(f"_{other}_salt"),
+            (other_salts > 1).alias("_copied"),
         )
-        .where(F.col("_yield") > HOT_ROWS)
-        .orderBy(F.desc("_yield"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    rows = heaviest.toArrow()
-    return left.sparkSession.createDataFrame(rows, heaviest.schema) if rows.num_rows else None
-
-
-def _salted(df: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    own_salts = F.coalesce(f"_{own}_salts", F.lit(1))
-    other_salts = F.coalesce(f"_{other}_salts", F.lit(1))
-    same_key = all_of(df[key].eqNullSafe(hot[key]) for key in keys)
-    return df.join(F.broadcast(hot), same_key, "left").select(
-        df["*"],
-        F.pmod(F.xxhash64(df["*"]), own_salts).alias(f"_{own}_salt"),
-        F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(f"_{other}_salt"),
-        (other_salts > 1).alias("_copied"),
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of
-from backpay.operators.joins import Lookup
+from backpay.operators.joins import HotKeys, Lookup
 from backpay.sources.storage import materialize
 
 BLOCK = "_block"
@@ -109,6 +109,20 @@ def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, block:
     )
 
 
+def join_numbered(left: DataFrame, right: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Left-join where keys repeat on both sides, numbering each left row's partners from 0.
+
+    ``order`` is an integer position in ``right``. A row without a partner gets the number 0.
+    """
+    right = right.dropna(subset=keys)
+    hot = HotKeys(keys, left, right)
+    if hot:
+        numbered = number_rows(right, keys, order, name, block_of(order))
+    else:
+        numbered = right.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1)
+    return hot.join(left, numbered.drop(order)).withColumn(name, F.coalesce(name, F.lit(0)).cast("int"))
+
+
 def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 by columns of any type, such as text.
 

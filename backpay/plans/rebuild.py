@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.agencies.catalog import RECIPES
-from backpay.analysis.cohorts import won_amounts
-from backpay.functions.numbers import total
 from backpay.operators.enrich import first_of_each_case
 from backpay.operators.normalize import CUTOFF
-from backpay.operators.summaries import median, summarize
 from backpay.operators.validate import accepted
 from backpay.plans.enrichment import store_enriched
 from backpay.plans.harmonize import StateStore, merge_states
 from backpay.plans.inputs import load_ledger
 from backpay.plans.national import write_analysis
 from backpay.plans.reports import store_characteristics, write_reports
-from backpay.schema import EMPLOYER_COLUMNS, OWED, WON
+from backpay.schema import EMPLOYER_COLUMNS, WON
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker, fingerprint
 from backpay.sources.tables import tables_fingerprint
@@ -72,7 +69,7 @@ def full_rebuild(
         after=["enrichment"],
         tables=["amount_ledger", "coded_claims", "felony_thresholds"],
     )
-    return _summary(enrichment.read("enriched"), cases, ledger, reports.read("figures"))
+    return _summary(enrichment.read("enriched"), cases, reports.read("figures"))
 
 
 def _store_cases(out: Outputs, violations: DataFrame) -> None:
@@ -80,14 +77,15 @@ def _store_cases(out: Outputs, violations: DataFrame) -> None:
     out.table("cases", first_of_each_case(enriched.drop(*EMPLOYER_COLUMNS), order="piece"))
 
 
-def _summary(enriched: DataFrame, cases: DataFrame, ledger: DataFrame, figures: DataFrame) -> DataFrame:
-    state = ["state_name"]
-    amounts = won_amounts(cases, ledger).select(*state, OWED)
-    money = {"total_amount": total(F.col(OWED)), "median_amount": median(OWED)}
-    return (
-        summarize(enriched, state, {"violation_rows": F.count("*")})
-        .join(summarize(cases, state, {"cases": F.count("*"), "won_cases": F.count_if(WON)}), state)
-        .join(summarize(amounts, state, money), state, "left")
-        .join(figures.select(*state, "has_report"), state)
-        .fillna({"total_amount": 0.0})
+def _summary(enriched: DataFrame, cases: DataFrame, figures: DataFrame) -> DataFrame:
+    rows = enriched.groupBy("state_name").agg(F.count("*").alias("violation_rows"))
+    wins = cases.groupBy("state_name").agg(F.count("*").alias("cases"), F.count_if(WON).alias("won_cases"))
+    # A report's money figures are those of the won cases, unless the state has none.
+    has_wins = ~F.col("no_wins")
+    money = figures.select(
+        "state_name",
+        F.coalesce(F.when(has_wins, F.col("total_amount")), F.lit(0.0)).alias("total_amount"),
+        F.when(has_wins, F.col("median_amount")).alias("median_amount"),
+        "has_report",
     )
+    return rows.join(wins, "state_name").join(money, "state_name")

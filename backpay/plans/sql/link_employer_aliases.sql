@@ -3,12 +3,14 @@ WITH RECURSIVE mentions AS (
     FROM violations
 ), links AS (
     SELECT a, b FROM mentions UNION SELECT b, a FROM mentions
-), reached(name, origin) AS (
-    SELECT a, a FROM links WHERE a IS NOT NULL GROUP BY a HAVING coalesce(min(b) >= a, true)
-    UNION
-    SELECT b, origin FROM reached JOIN links ON a = name WHERE b > origin
-), members AS (
-    SELECT name, min(origin) AS group_name FROM reached GROUP BY name
+), members(name, group_name) USING KEY (name) AS (
+    SELECT DISTINCT a, a FROM links WHERE a IS NOT NULL
+    UNION ALL
+    SELECT b, min(changed.group_name)
+    FROM members changed
+    JOIN links ON a = changed.name
+    JOIN recurring.members known ON known.name = b AND changed.group_name < known.group_name
+    GROUP BY b
 ), totals AS (
     SELECT group_name, count(DISTINCT name) AS group_size, count(DISTINCT case_uuid) AS group_cases
     FROM members JOIN (SELECT case_uuid, unnest([a, b]) AS name FROM mentions) USING (name)

@@ -36,11 +36,14 @@ def _transform(
     data_dir: str,
     states: Sequence[str],
     key: Sequence[str] = ("row_id",),
+    name: str | None = None,
+    *,
     out_dir: str | None = None,
     strict: bool = False,
     cutoff: datetime = CUTOFF,
     files_dir: str | None = None,
 ) -> DataFrame:
+    out = Outputs(spark, f"transform_{name or state_slug(' '.join(states))}", out_dir, strict)
     recipes = recipes_for(states)
     table = recipes[0].reader.table
     if files_dir and table != "export_files":
@@ -48,7 +51,6 @@ def _transform(
     exports = read_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, table)
     records, problem_files = extract(exports, recipes)
     marked = to_canonical(records, recipes, lambda: load_value_maps(spark, data_dir), cutoff)
-    out = Outputs(spark, "_".join(["transform", *map(state_slug, states)]), out_dir, strict)
     return publish_by_state(out, marked, problem_files).select(*key, *CANONICAL_COLUMNS)
 
 
@@ -134,7 +136,8 @@ def transform_ohio(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def transform_banner_sheets(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Read the three states whose headers lie under banners."""
-    return _transform(spark, data_dir, ["Rhode Island", "Washington", "Wyoming"], **options)
+    states = ["Rhode Island", "Washington", "Wyoming"]
+    return _transform(spark, data_dir, states, name="banner_sheets", **options)
 
 
 def transform_south_carolina(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -7,26 +7,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from backpay.errors import DataQualityError
+from backpay.errors import DataQualityError, SettingsError
 from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDER, read_csv, write_csv
-from backpay.sources.storage import name_files_after_partitions, new_folder, read_if_written
+from backpay.sources.storage import (
+    exists,
+    name_files_after_partitions,
+    new_folder,
+    read_if_written,
+    write_text,
+)
 
 log = logging.getLogger(__name__)
 
 _EXAMPLES = 3
+_OWNER_MARK = "_written_by_backpay"
 
 
 class Outputs:
     """The folder ``<out_dir>/<job>``, or a new one under ``spark.checkpoint.dir`` without one.
 
-    A rerun writes the job's own tables anew and leaves everything else in ``out_dir`` alone.
+    A rerun writes the job's own tables anew and leaves everything else in ``out_dir`` alone. A folder
+    of the job's name that something else made is refused, so nobody else's files are ever replaced.
     """
 
     def __init__(self, spark: SparkSession, job: str, out_dir: str | None, strict: bool = False):
         self.spark = spark
         self.strict = strict
         self.folder = f"{out_dir}/{job}" if out_dir else new_folder(spark, job)
+        if out_dir and not exists(spark, self.path(_OWNER_MARK)):
+            if exists(spark, self.folder):
+                raise SettingsError(f"{self.folder} exists and was not written by this job")
+            write_text(spark, self.path(_OWNER_MARK), "")
         log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:

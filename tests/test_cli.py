@@ -30,6 +30,14 @@ def test_a_job_takes_only_its_own_settings():
         main(["parse_dates", "--data", "unused", "--strict"])
 
 
+def test_a_folder_that_someone_else_made_is_not_written_to(spark, tmp_path):
+    theirs = tmp_path / "enrich_ledger/ledger/notes.txt"
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("keep")
+    assert main(["enrich_ledger", "--data", write_tables(tmp_path / "in"), "--out", str(tmp_path)]) == 1
+    assert theirs.read_text() == "keep"
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from backpay.operators.components import connected_components
-from backpay.operators.joins import Lookup, salted_join
+from backpay.operators.joins import HotKeys, Lookup, join_stored
 from backpay.operators.ordered import (
     block_of,
     concat_distinct,
     fill_down,
+    join_numbered,
     keep_first,
     number_rows,
     number_sorted,
@@ -58,20 +59,20 @@ class TestAtUsualLimits:
 
     def test_join_with_repeated_keys_on_both_sides(self, spark):
         left, right = random_lines(3, 40), random_lines(4, 40)
-        expected = [
-            (*line, partner)
-            for line in left
-            for partner in [other[1] for other in right if line[0] and other[0] == line[0]] or [None]
-        ]
-        partners = frame(spark, right, LINES).select("key", F.col("row_no").alias("partner"))
-        joined = salted_join(frame(spark, left, LINES), partners, ["key"], right_is_unique=False)
+        expected = []
+        for line in left:
+            found = [other[1] for other in in_order(right) if line[0] and other[0] == line[0]]
+            expected += [(*line, partner, n) for n, partner in enumerate(found or [None])]
+        partners = frame(spark, right, LINES).select("key", "row_no", F.col("row_no").alias("partner"))
+        joined = join_numbered(frame(spark, left, LINES), partners, ["key"], "row_no", "n")
         assert_same_rows(rows(joined), expected)
 
     def test_lookup(self, spark):
         entries = {"hot": 1, "a": 2, "unused": 3}
-        lookup = Lookup(frame(spark, [*entries.items(), (None, 4)], "key string, n int"), ["key"])
-        found = lookup.attach_to(frame(spark, random_lines(5), LINES))
-        assert_same_rows(rows(found), [(*line, entries.get(line[0])) for line in random_lines(5)])
+        table = frame(spark, [*entries.items(), (None, 4)], "key string, n int")
+        lines = frame(spark, random_lines(5), LINES)
+        for found in (Lookup(table, ["key"]).attach_to(lines), join_stored(lines, table, ["key"])):
+            assert_same_rows(rows(found), [(*line, entries.get(line[0])) for line in random_lines(5)])
 
     def test_quantiles(self, spark):
         rng = random.Random(6)
@@ -110,7 +111,7 @@ class TestWhenSplitting(TestAtUsualLimits):
         session.conf.set("spark.sql.adaptive.enabled", "false")
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         facts = session.range(800).withColumn("key", F.lit(0))
-        joined = salted_join(facts, session.range(5).toDF("key"), ["key"])
+        joined = HotKeys(["key"], facts).join(facts, session.range(5).toDF("key"))
         per_task = joined.groupBy(F.spark_partition_id()).count()
         assert max(rows(per_task, "count")) < (200,)
 
