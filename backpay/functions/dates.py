@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import first_match
-from backpay.functions.text import strip, whole_cell
+from backpay.functions.text import ascii_lower, look_up, strip, whole_cell
 
 MONTHS = (
     "january", "february", "march", "april", "may", "june", "july", "august", "september",
@@ -39,11 +39,10 @@ def _rewrite(text: Column, forms: dict[str, str], otherwise: Column | None = Non
 
 def _number_the_month(date: Column) -> Column:
     """In year-month-day text, replace a month's English name or its first three letters."""
-    entries = (f"{word}:{n}" for n, month in enumerate(MONTHS, 1) for word in {month, month[:3]})
-    numbers = F.str_to_map(F.lit(",".join(sorted(entries))))
+    numbers = {word: str(n) for n, month in enumerate(MONTHS, 1) for word in (month, month[:3])}
 
     def numbered(part: Column, place: Column) -> Column:
-        return F.coalesce(F.when(place == 1, F.try_element_at(numbers, F.lower(part))), part)
+        return F.coalesce(F.when(place == 1, look_up(ascii_lower(part), numbers)), part)
 
     return F.array_join(F.transform(F.split(date, "-"), numbered), "-")
 

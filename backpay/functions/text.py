@@ -1,6 +1,8 @@
 """Cleaning of text cells."""
 
 import unicodedata
+from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,9 +20,24 @@ FALSE_WORDS = ("n", "no", "f", "false", "off", "0", "")
 _MONEY_TOKEN = r"\$?[0-9.,]+"
 
 
+def _words(words: Iterable[str]) -> Column:
+    """A constant array from a single literal; ``lit`` would call into the JVM for each entry."""
+    return F.split(F.lit(",".join(words)), ",")
+
+
+def look_up(word: Column, table: Mapping[str, str]) -> Column:
+    """A word's entry in a short, fixed table without commas; null if it has none."""
+    return F.try_element_at(F.map_from_arrays(_words(table), _words(table.values())), word)
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z only. The first use of ``lower`` costs each JVM seconds to set up."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def _is_blank_token(text: Column) -> Column:
     # This runs on many columns at once, and ``isin`` would generate several times as much code.
-    return F.array_contains(F.split(F.lit(",".join(BLANK_TOKENS)), ","), text)
+    return F.array_contains(_words(BLANK_TOKENS), text)
 
 
 def is_blank(text: Column) -> Column:
@@ -55,7 +72,7 @@ def name_key(name: Column) -> Column:
 
 def snake_case(name: Column) -> Column:
     """A heading or state as an identifier: ``EE(s) Amt`` gives ``ee_s_amt``."""
-    return F.lower(F.btrim(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), F.lit("_")))
+    return ascii_lower(F.btrim(F.regexp_replace(name, "[^A-Za-z0-9]+", "_"), F.lit("_")))
 
 
 def parse_flag(text: Column) -> Column:
@@ -66,7 +83,7 @@ def parse_flag(text: Column) -> Column:
 
 def collapse_contains(text: Column, needle: str, value: str) -> Column:
     """Replace any text that contains ``needle``, in any case, with ``value``."""
-    return F.when(F.lower(text).contains(needle.lower()), value).otherwise(text)
+    return F.when(text.rlike(rf"(?i)\Q{needle}\E"), value).otherwise(text)
 
 
 def default_blank(text: Column, default: str, unknown: str = "N/A") -> Column:

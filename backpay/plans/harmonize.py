@@ -96,6 +96,20 @@ def merge_states(out: Outputs, checked: DataFrame, unusable_files: DataFrame) ->
         {"rejected_rows": rejected(checked), "files": unusable_files},
         partial(write_state_files, out, valid),
         partial(write_national_file, out, valid),
+        partial(out.csv, "sources", _count_by_source(checked, unusable_files)),
+    )
+
+
+def _count_by_source(checked: DataFrame, unusable_files: DataFrame) -> DataFrame:
+    return (
+        checked.select("state_name", REJECTED_FOR)
+        .unionByName(unusable_files, allowMissingColumns=True)
+        .groupBy("state_name")
+        .agg(
+            F.count_if(F.isnull(F.coalesce(REJECTED_FOR, "problem"))).alias("kept_rows"),
+            F.count(REJECTED_FOR).alias("rejected_rows"),
+            F.count("problem").alias("file_problems"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from backpay.functions.numbers import number_text
+from backpay.functions.text import look_up
 from backpay.operators.ordered import block_of, number_rows
 from backpay.schema import STATES
 from backpay.sources.storage import materialize
@@ -33,8 +34,8 @@ def state_slug(state: str) -> str:
 
 def state_folder() -> Column:
     """The folder of a row's state. Names that are no state share ``other``, so folders stay few."""
-    folders = F.str_to_map(F.lit(",".join(f"{state}:{state_slug(state)}" for state in STATES)))
-    return F.coalesce(F.try_element_at(folders, "state_name"), F.lit("other"))
+    folders = {state: state_slug(state) for state in STATES}
+    return F.coalesce(look_up(F.col("state_name"), folders), F.lit("other"))
 
 
 def write_csv(df: DataFrame, path: str, by_state: bool = False, compress: bool = False) -> None:

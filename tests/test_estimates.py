@@ -27,12 +27,8 @@ def test_quartiles_are_within_a_thousandth_in_rank(spark, data_root):
 
 def test_distinct_counts_are_within_five_percent(spark, data_root):
     tables = f"{data_root}/sf0.1"
-    exact = database(tables).execute(
-        f"""SELECT coalesce(state_name, 'total'), count(*), count(DISTINCT case_uuid),
-            count(DISTINCT {statement("name_key", "employer_name")})
-        FROM violations GROUP BY ROLLUP (state_name) ORDER BY 1"""
-    )
-    expected = [(*row[:2], *(pytest.approx(n, 0.05, 3) for n in row[2:])) for row in exact.fetchall()]
+    exact = sorted(database(tables).sql(statement("exact_distinct_counts")).fetchall())
+    expected = [(*row[:2], *(pytest.approx(n, rel=0.05, abs=3) for n in row[2:])) for row in exact]
     assert rows(national.approx_distinct_counts(spark, tables)) == expected
 
 

@@ -56,13 +56,16 @@ class TestFullRebuild:
         tables, expected = str(folder / "in"), []
         for name in (name for name in JOBS if name.startswith("transform_")):
             if has_statement(name):
-                sql = f"SELECT {', '.join(CANONICAL_COLUMNS)} FROM ({statement(name)})"
-                expected += database(tables).execute(sql).fetchall()
+                expected += database(tables).sql(statement(name)).select(*CANONICAL_COLUMNS).fetchall()
             else:
                 expected += rows(JOBS[name](spark, tables), *CANONICAL_COLUMNS)
         enriched = spark.read.parquet(str(folder / "full_rebuild/enrichment/enriched"))
         assert_same_rows(rows(enriched, *CANONICAL_COLUMNS), expected)
         assert len(csv_records(folder / "full_rebuild/merge/national")) == len(expected)
+        sources = csv_records(folder / "full_rebuild/merge/sources")
+        rejects = csv_records(folder / "full_rebuild/merge/problems/rejected_rows")
+        assert sum(int(source["kept_rows"]) for source in sources) == len(expected)
+        assert sum(int(source["rejected_rows"]) for source in sources) == len(rejects) > 0
         assert len(list((folder / "full_rebuild/merge/states").glob("state=*"))) == 26
 
     def test_only_unfinished_and_outdated_stages_are_redone(self, spark, folder):

@@ -68,7 +68,8 @@ def test_the_intake_monitor_counts_late_rows_and_sets_undated_ones_aside(spark,
     days = deliver(jobs.stream_intake_monitor, "claim_rows")
     assert_matches_sql(days, str(tmp_path), statement("stream_intake_monitor"))
     undated = spark.read.parquet(str(tmp_path / "stream_intake_monitor/problems/no_receipt_time"))
-    assert_matches_sql(undated.drop("batch"), str(tmp_path), "FROM claim_rows WHERE received_at IS NULL")
+    claims = pq.read_table(tmp_path / "claim_rows.parquet").to_pylist()
+    assert rows(undated, "row_id") == sorted((c["row_id"],) for c in claims if not c["received_at"]) != []
 
 
 def test_each_delivered_file_counts_once(spark, deliver, tmp_path):
