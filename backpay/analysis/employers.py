@@ -35,20 +35,18 @@ def alias_groups(violations: DataFrame) -> DataFrame:
     legal, trade = name_key(F.col("employer_name")), name_key(F.col("employer_dba_name"))
     mentions = materialize(violations.select("case_uuid", legal.alias("a"), trade.alias("b")), "names")
     components = connected_components(mentions).toDF("name", "component")
-
-    def with_component(named: DataFrame) -> DataFrame:
-        found = join_stored(named.dropna(subset="name"), components, ["name"])
-        return found.withColumn("component", F.coalesce("component", "name"))
-
-    names = mentions.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    members = materialize(with_component(names), "members")
+    names = mentions.select(F.explode(F.array("a", "b")).alias("name")).dropna().distinct()
+    # A name without links is its own component.
+    component = F.coalesce("component", "name").alias("component")
+    members = materialize(names.join(components, "name", "left").select("name", component), "members")
     sizes = members.groupBy("component").agg(
         F.min("name").alias("group_name"), F.count("*").alias("group_size")
     )
     # Both names of a row are in one group, so either one places the row.
+    placed = mentions.select(F.coalesce("a", "b").alias("name"), "case_uuid").dropna(subset="name")
     cases = (
-        with_component(mentions.select(F.coalesce("a", "b").alias("name"), "case_uuid"))
-        .groupBy("component")
+        join_stored(placed, components, ["name"])
+        .groupBy(component)
         .agg(F.count_distinct("case_uuid").alias("group_cases"))
     )
     groups = materialize(sizes.join(cases, "component"), "groups")

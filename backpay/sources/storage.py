@@ -14,7 +14,7 @@ from backpay.errors import SettingsError
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it wants it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -5,6 +5,8 @@ Run it again with the same ``out_dir`` to catch up. ``files_per_batch`` bounds a
 ``every``, such as ``1 minute``, keeps the job running.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,14 +22,7 @@ from backpay.plans.inputs import load_value_maps
 from backpay.schema import CANONICAL_SCHEMA
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import stream_table
-from backpay.streaming.sinks import (
-    append_once,
-    cached,
-    replace_by,
-    run_streams,
-    session_for_small_state,
-    upsert,
-)
+from backpay.streaming.sinks import Stream, append_once, cached, replace_by, run_streams, upsert
 
 # Claims are stored in runs of neighboring ids, so a batch of recent claims touches few folders.
 _CLAIMS_PER_RUN = 250_000
@@ -51,7 +46,7 @@ def stream_normalize_claims(
     out = Outputs(spark, "stream_normalize_claims", out_dir)
     normalizer = Normalizer(CLAIM_SETTINGS, load_value_maps(spark, data_dir))
     marked = normalizer.normalize(stream_table(spark, data_dir, "claim_rows", files_per_batch))
-    run_streams(out, {"claims": (marked, lambda *batch: _append_checked(out, *batch))}, every)
+    run_streams(out, {"claims": Stream(marked, partial(_append_checked, out))}, every)
     return out.read("canonical", accepted(marked).schema)
 
 
@@ -73,7 +68,7 @@ def stream_export_files(
             _append_checked(out, to_canonical(records, recipes, lambda: value_maps), batch_id)
 
     deliveries = rows_of(stream_table(spark, data_dir, "export_files", files_per_batch), recipes)
-    run_streams(out, {"files": (deliveries, write)}, every)
+    run_streams(out, {"files": Stream(deliveries, write)}, every)
     key = StructType.fromDDL("file_id bigint, sheet_no int, row_no bigint")
     return out.read("canonical", StructType([*key, *CANONICAL_SCHEMA]))
 
@@ -89,17 +84,15 @@ def stream_intake_monitor(
 
     There is no watermark: the state is one row per agency and day, so no record is ever too late.
     """
-    spark = session_for_small_state(spark)
     out = Outputs(spark, "stream_intake_monitor", out_dir)
     claims = stream_table(spark, data_dir, "claim_rows", files_per_batch)
     days = daily_intake(claims, load_value_maps(spark, data_dir))
     month, merge = F.trunc("received_day", "month"), replace_by("state_name", "received_day")
+    update_days = partial(upsert, out, "daily_counts", partition=month, merge=merge)
+    set_aside = partial(append_once, out, "problems/no_receipt_time")
     streams = {
-        "days": (days, lambda *batch: upsert(out, "daily_counts", *batch, month, merge)),
-        "undated": (
-            claims.where(F.isnull("received_at")),
-            lambda *batch: append_once(out, "problems/no_receipt_time", *batch),
-        ),
+        "days": Stream(days, update_days, has_state=True),
+        "undated": Stream(claims.where(F.isnull("received_at")), set_aside),
     }
     run_streams(out, streams, every)
     return out.read("daily_counts", days.schema)
@@ -132,8 +125,8 @@ def stream_first_claims(
         return merged.select("wage_claim_id", "first.*", "n_rows")
 
     folder = F.pmod(F.floor(F.col("wage_claim_id") / _CLAIMS_PER_RUN), F.lit(_CLAIM_FOLDERS))
-    streams = {"claims": (rows, lambda *batch: upsert(out, "claims", *batch, folder, merge))}
-    run_streams(out, streams, every)
+    update = partial(upsert, out, "claims", partition=folder, merge=merge)
+    run_streams(out, {"claims": Stream(rows, update)}, every)
     return out.read("claims", rows.schema)
 
 
@@ -145,10 +138,8 @@ def stream_coverage_by_state(
     every: str | None = None,
 ) -> DataFrame:
     """Keep each state's column coverage, on which outcomes depend, current as violations arrive."""
-    spark = session_for_small_state(spark)
     out = Outputs(spark, "stream_coverage_by_state", out_dir)
     states = coverage.of_violations(stream_table(spark, data_dir, "violations", files_per_batch))
-    merge = replace_by("state_name")
-    streams = {"states": (states, lambda *batch: upsert(out, "coverage", *batch, F.lit(0), merge))}
-    run_streams(out, streams, every)
+    update = partial(upsert, out, "coverage", partition=F.lit(0), merge=replace_by("state_name"))
+    run_streams(out, {"states": Stream(states, update, has_state=True)}, every)
     return out.read("coverage", states.schema)

@@ -1,55 +1,64 @@
 """Writing micro-batches to plain Parquet so that replaying one after a stop changes nothing."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker
 
-BatchWriter = Callable[[DataFrame, int], object]
-
 _PART = "part"
-_SMALL_STATE_PARTITIONS = 4
 
+# Streams here keep at most a row per state and day, and commit files for every partition of it.
+_STATE_PARTITIONS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
-def session_for_small_state(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream that aggregates to few rows.
 
-    A stream commits files for every shuffle partition in every batch, and a cluster has thousands.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
-    return session
+class Stream(NamedTuple):
+    """A streaming result, what writes each batch of it, and whether it is a running aggregate."""
 
+    rows: DataFrame
+    write: Callable[[DataFrame, int], object]
+    has_state: bool = False
 
-def run_streams(
-    out: Outputs, streams: dict[str, tuple[DataFrame, BatchWriter]], every: str | None
-) -> None:
+
+def run_streams(out: Outputs, streams: Mapping[str, Stream], every: str | None) -> None:
     """Feed each named stream to its writer, resuming from where the last run got.
 
     This returns once the files that have arrived are done. With ``every``, such as ``1 minute``, it
-    instead keeps looking for new files at that interval.
+    instead keeps looking for new files at that interval, until the streams are stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries: list[StreamingQuery] = []
+    running: list[StreamingQuery] = []
     try:
-        for name, (stream, write) in streams.items():
-            writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-            queries.append(writer.start(checkpointLocation=out.path(f"_checkpoints/{name}")))
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        for name, stream in streams.items():
+            running.append(_start(stream, out.path(f"_checkpoints/{name}"), every))
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
+def _start(stream: Stream, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.rows.writeStream.outputMode("update").foreachBatch(stream.write).trigger(**trigger)
+    # A stream copies the session's settings as it starts, so the change need not last any longer.
+    conf = stream.rows.sparkSession.conf
+    with _starting:
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS if stream.has_state else usual)
+        try:
+            return writer.start(checkpointLocation=checkpoint)
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch for the time that it is being written to several places."""

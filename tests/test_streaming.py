@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, and survive a replayed batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,7 @@ from backpay.schema import CANONICAL_COLUMNS
 from backpay.statements import statement
 from backpay.streaming import jobs
 from tests.mangling import mangle
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, read_tables, rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, read_tables, rows, violations
 
 
 @pytest.fixture
@@ -31,7 +33,8 @@ def deliver(spark, small_data_dir, tmp_path, monkeypatch):
         return write_and_stop
 
     def run_and_stop(out, streams, every):
-        run_streams(out, {name: (df, stopping_after(w)) for name, (df, w) in streams.items()}, every)
+        stopping = {name: s._replace(write=stopping_after(s.write)) for name, s in streams.items()}
+        run_streams(out, stopping, every)
 
     def feed(job, table: str):
         folder = tmp_path / f"{table}.parquet"
@@ -84,3 +87,24 @@ def test_each_delivered_file_counts_once(spark, deliver, tmp_path):
     expected = [row for job in batch_jobs for row in rows(job(spark, str(tmp_path)), *columns)]
     assert expected
     assert_same_rows(rows(streamed, *columns), expected)
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    folder = tmp_path / "violations.parquet"
+    folder.mkdir()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_coverage_by_state, spark, str(tmp_path), every="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for n in range(2):
+                pq.write_table(arrow_table("violations", violations({})), tmp_path / "arriving")
+                (tmp_path / "arriving").rename(folder / f"{n}.parquet")
+                while query.isActive and sum(p.numInputRows for p in query.recentProgress) <= n:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result(), "state_name", "total_rows") == [("Ohio", 2)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
