@@ -59,14 +59,14 @@ class Decoding:
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read files that lie in one subfolder per state, like ``new_york``, as ``export_files``.
 
-    A file's id is a hash of its state and name, so it does not change as other files come and go.
+    A file's id is a hash of its path, so it does not change as other files come and go.
     Spark passes over files of zero bytes, so these are neither read nor reported.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     parts = F.split("path", "/")
     folder, name = F.element_at(parts, -2), F.element_at(parts, -1)
     return files.select(
-        F.shiftrightunsigned(F.xxhash64(folder, name), 1).alias("file_id"),
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         F.initcap(F.translate(folder, "_", " ")).alias("state_name"),
         name.alias("file_name"),
         F.regexp_extract(F.lower(name), r"\.((?:csv\.)?[^.]*)$", 1).alias("file_format"),

@@ -3,7 +3,6 @@
 This covers what report writers produce: upright text in unencrypted, plain or deflated streams.
 """
 
-import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -16,10 +15,18 @@ _TOKEN = re.compile(
     rb"|(?P<word><<|>>|[\[\]]|/?[^\s()<>\[\]/%]+)",
     re.S,
 )
+_ESCAPES = bytes.maketrans(b"nrtbf", b"\n\r\t\b\f")
+
+
+def _unescape(escape: re.Match) -> bytes:
+    octal, letter = escape.groups(b"")
+    return bytes([int(octal, 8) % 256]) if octal else letter.translate(_ESCAPES)
+
+
 _OPERANDS = {
     "link": int,
     "number": float,
-    "text": lambda raw: codecs.escape_decode(re.sub(rb"\\(?:\r?\n|([()]))|(\\.)", rb"\1\2", raw))[0],
+    "text": lambda raw: re.sub(rb"\\(?:([0-7]{1,3})|\r?\n|(.))", _unescape, raw),
     "hex": lambda raw: bytes.fromhex(raw.decode()),
     "word": lambda raw: raw.decode("latin-1"),
 }

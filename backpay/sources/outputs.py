@@ -12,6 +12,7 @@ from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDER, read_csv, write_csv
 from backpay.sources.storage import (
     exists,
+    is_vacant,
     name_files_after_partitions,
     new_folder,
     read_if_written,
@@ -36,8 +37,8 @@ class Outputs:
         self.strict = strict
         self.folder = f"{out_dir}/{job}" if out_dir else new_folder(spark, job)
         if out_dir and not exists(spark, self.path(_OWNER_MARK)):
-            if exists(spark, self.folder):
-                raise SettingsError(f"{self.folder} exists and was not written by this job")
+            if not is_vacant(spark, self.folder):
+                raise SettingsError(f"{self.folder} holds files that this job did not write")
             write_text(spark, self.path(_OWNER_MARK), "")
         log.info("%s writes to %s", job, self.folder)
 

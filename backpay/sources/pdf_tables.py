@@ -39,25 +39,17 @@ def find_tables(fragments: DataFrame) -> DataFrame:
 
     A column is a run of overlapping phrases from lines that have several. Empty cells are null.
     """
-    phrases = _within_table(_phrases(fragments.repartition("file_id", "sheet_no")))
-    page = Window.partitionBy(*_PAGE)
-    rightward = page.orderBy("x0", F.desc("is_tabular"), "line")
-    reach = F.max(F.when(F.col("is_tabular"), F.col("x1")))
-    reach = reach.over(rightward.rowsBetween(Window.unboundedPreceding, -1))
-    cells = (
-        phrases.withColumn("column", _runs(F.col("is_tabular") & (F.col("x0") > reach), rightward))
-        .groupBy(*_PAGE, "line", "column")
-        .agg(_left_to_right(F.col("text"), " ").alias("text"))
-    )
-    lines = cells.groupBy(*_PAGE, "line").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "text"))).alias("cells"),
-        F.max("column").alias("last_column"),
+    by_page = fragments.repartition("file_id", "sheet_no")
+    placed = _in_columns(_within_table(_in_lines(by_page)))
+    piece = F.struct("x0", "column", "text", (F.col("gap") >= _WORD_GAP).alias("after_space"))
+    lines = placed.groupBy(*_PAGE, "line").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.max("column").alias("last_column")
     )
-    columns = F.sequence(F.lit(0), F.max("last_column").over(page))
+    page = Window.partitionBy(*_PAGE)
     return lines.select(
         *_PAGE,
         (F.row_number().over(page.orderBy("line")) - 1).cast("bigint").alias("row_no"),
-        F.transform(columns, lambda column: F.try_element_at("cells", column)).alias("cells"),
+        F.transform(F.sequence(F.lit(0), F.max("last_column").over(page)), _cell_text).alias("cells"),
     )
 
 
@@ -66,40 +58,50 @@ def _runs(starts_run: Column, order: WindowSpec) -> Column:
     return F.count_if(starts_run).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _left_to_right(text: Column, separator: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct("x0", text.alias("text"))))
-    return F.array_join(pieces.text, separator)
-
-
-def _phrases(fragments: DataFrame) -> DataFrame:
-    """Join fragments that stand close together on one line."""
-    size = F.col("size")
+def _in_lines(fragments: DataFrame) -> DataFrame:
+    """Add each fragment's line and block, the gap to its left, and whether its line has several
+    phrases."""
     downward = Window.partitionBy(*_PAGE).orderBy(F.desc("y"), "x0")
-    drop = F.lag("y").over(downward) - F.col("y")
-    in_lines = fragments.withColumns(
-        {
-            "line": _runs(drop > size * _LINE_GAP, downward),
-            "block": _runs(drop > size * _BLOCK_GAP, downward),
-        }
-    )
-    along = Window.partitionBy(*_PAGE, "line").orderBy("x0", "x1")
-    gap = F.col("gap")
-    spaced = F.concat_ws("", F.when(gap.between(size * _WORD_GAP, size * _PHRASE_GAP), " "), "text")
+    drop = F.try_divide(F.lag("y").over(downward) - F.col("y"), "size")
+    line = Window.partitionBy(*_PAGE, "line")
     return (
-        in_lines.withColumn("gap", F.col("x0") - F.lag("x1").over(along))
-        .withColumn("phrase", _runs(gap > size * _PHRASE_GAP, along))
-        .groupBy(*_PAGE, "block", "line", "phrase")
-        .agg(F.min("x0").alias("x0"), F.max("x1").alias("x1"), _left_to_right(spaced, "").alias("text"))
+        fragments.withColumns(
+            {"line": _runs(drop > _LINE_GAP, downward), "block": _runs(drop > _BLOCK_GAP, downward)}
+        )
+        .withColumn("previous_end", F.lag("x1").over(line.orderBy("x0", "x1")))
+        .withColumn("gap", F.try_divide(F.col("x0") - F.col("previous_end"), "size"))
+        .withColumns(
+            {
+                "is_tabular": F.count_if(F.col("gap") > _PHRASE_GAP).over(line) > 0,
+                "line_start": F.min("x0").over(line),
+            }
+        )
     )
 
 
-def _within_table(phrases: DataFrame) -> DataFrame:
+def _within_table(fragments: DataFrame) -> DataFrame:
     """Keep the blocks from the first to the last that has a line of several phrases."""
     page = Window.partitionBy(*_PAGE)
     table_block = F.when(F.col("is_tabular"), F.col("block"))
     inside = F.col("block").between(F.min(table_block).over(page), F.max(table_block).over(page))
-    return (
-        phrases.withColumn("is_tabular", F.count("*").over(Window.partitionBy(*_PAGE, "line")) > 1)
-        .withColumn("inside", inside)
-        .where("inside")
+    return fragments.withColumn("inside", inside).where("inside")
+
+
+def _in_columns(fragments: DataFrame) -> DataFrame:
+    """Sweep each page from the left, starting a column wherever no phrase covers the ground."""
+    is_tabular = F.col("is_tabular")
+    start = (
+        F.when(~is_tabular, F.col("line_start"))
+        .when(F.col("gap") <= _PHRASE_GAP, F.col("previous_end"))
+        .otherwise(F.col("x0"))
     )
+    rightward = Window.partitionBy(*_PAGE).orderBy("start", is_tabular.desc(), "line", "x0")
+    reach = F.max(F.when(is_tabular, F.col("x1"))).over(rightward.rowsBetween(Window.unboundedPreceding, -1))
+    column = _runs(is_tabular & (F.col("start") > reach), rightward)
+    return fragments.withColumn("start", start).withColumn("column", column)
+
+
+def _cell_text(column: Column) -> Column:
+    pieces = F.filter("pieces", lambda piece: piece.column == column)
+    texts = F.transform(pieces, lambda p, n: F.concat_ws("", F.when(p.after_space & (n > 0), " "), p.text))
+    return F.when(F.array_contains("pieces.column", column), F.array_join(texts, ""))

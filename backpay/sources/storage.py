@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or only an empty folder."""
+    fs, location = _locate(spark, path)
+    return not fs.exists(location) or len(fs.listStatus(location)) == 0
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     fs, location = _locate(spark, path)
