@@ -12,7 +12,7 @@ BROADCAST_BYTES = 16 << 20
 
 # A key is hot if it yields more rows than this. Only the heaviest keys need splitting: any key
 # outside the top thousand yields less than a thousandth of the result.
-HOT_ROWS = 50_000
+HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from backpay.functions.conditions import holds
 from backpay.functions.text import blank_to_null, is_blank, snake_case
 from backpay.operators import joins
-from backpay.operators.ordered import BLOCK, block_of
+from backpay.operators.ordered import block_of
 
 SHEET = ("state_name", "file_id", "sheet_no")
 FILE = ("state_name", "file_id")
 HEADER = "_header"
 
-_BLOCKS_PER_FILE = 4096
+_COPY = "_header_copy"
+_MAX_HEADER_COPIES = 16_384
 
 
 def cell(position: Column | int) -> Column:
@@ -46,29 +47,27 @@ def attach_header(
 ) -> DataFrame:
     """Evaluate ``facts`` on the first header row of each sheet or file and add it to all its rows.
 
-    The new column is ``HEADER``, null where there is no header. A header is copied once per block
-    of rows and joined by block, so that a very long sheet is not a hot key. The copies are broadcast
-    if they are few, which is counted without reading any cells.
+    The new column is ``HEADER``, null where there is no header. Each block of rows joins its own copy
+    of the header, so that a very long sheet is not a hot key. The copies are broadcast if they are
+    few, which is counted without reading any cells.
     """
-    block = block_of("row_no")
-    if "sheet_no" not in scope:
-        block = F.pmod(block + F.col("sheet_no"), F.lit(_BLOCKS_PER_FILE))
-    blocked = grid.withColumn(BLOCK, block)
+    block = block_of("row_no") if "sheet_no" in scope else block_of("row_no") + F.col("sheet_no")
+    blocked = grid.withColumn(_COPY, F.pmod(block, F.lit(_MAX_HEADER_COPIES)))
     headers = (
-        blocked.where(is_header | (F.col(BLOCK) != 0))
+        blocked.where(is_header | (block != 0))
         .select(
             *scope,
-            BLOCK,
+            _COPY,
             F.when(is_header, facts).alias(HEADER),
             F.when(is_header, F.col("row_no")).alias("row_no"),
         )
         .groupBy(*scope)
-        .agg(F.min_by(HEADER, "row_no").alias(HEADER), F.collect_set(BLOCK).alias(BLOCK))
-        .withColumn(BLOCK, F.explode(BLOCK))
+        .agg(F.min_by(HEADER, "row_no").alias(HEADER), F.collect_set(_COPY).alias(_COPY))
+        .withColumn(_COPY, F.explode(_COPY))
     )
-    if joins.has_at_most(blocked.select(*scope, BLOCK).distinct(), joins.BROADCAST_ROWS):
+    if joins.has_at_most(blocked.select(*scope, _COPY).distinct(), joins.BROADCAST_ROWS):
         headers = F.broadcast(headers)
-    return blocked.join(headers, [*scope, BLOCK], "left").drop(BLOCK)
+    return blocked.join(headers, [*scope, _COPY], "left").drop(_COPY)
 
 
 def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column, raw: bool = False) -> DataFrame:

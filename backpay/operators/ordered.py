@@ -13,8 +13,8 @@ from backpay.functions.conditions import all_of
 from backpay.operators.joins import HotKeys, Lookup
 from backpay.sources.storage import materialize
 
-BLOCK = "_block"
-BLOCK_ROWS = 50_000
+_BLOCK = "_block"
+BLOCK_ROWS = 10_000
 
 
 def block_of(position: str) -> Column:
@@ -70,13 +70,13 @@ def fill_down(
     if not in_blocks:
         return df.withColumns(nearest(_above(by, order)))
 
-    keys = [*by, BLOCK]
-    blocked = df.withColumn(BLOCK, block_of(order))
+    keys = [*by, _BLOCK]
+    blocked = df.withColumn(_BLOCK, block_of(order))
     filled = materialize(blocked.withColumns(nearest(_above(keys, order))), "filled-blocks")
     last_values = filled.groupBy(*keys).agg(F.max_by(F.struct(*columns), order).alias("_last"))
     carried = (
         last_values.select(*keys, "_last.*")
-        .withColumns(nearest(_above(by, BLOCK, last=-1)))
+        .withColumns(nearest(_above(by, _BLOCK, last=-1)))
         .dropna(how="all", subset=list(columns))
         .toDF(*(f"_carried_{name}" for name in (*keys, *columns)))
     )
@@ -93,19 +93,19 @@ def number_rows(df: DataFrame, by: Sequence[str], order: str, name: str, block:
     ``block`` cuts a group into consecutive runs that each fit a task. The ``by`` columns must not
     be null.
     """
-    keys = [*by, BLOCK]
-    blocked = df.withColumn(BLOCK, block)
+    keys = [*by, _BLOCK]
+    blocked = df.withColumn(_BLOCK, block)
     offsets = (
         blocked.groupBy(*keys)
         .count()
-        .select(*keys, F.sum("count").over(_above(by, BLOCK, last=-1)).alias("_offset"))
+        .select(*keys, F.sum("count").over(_above(by, _BLOCK, last=-1)).alias("_offset"))
         .dropna(subset="_offset")
     )
     return (
         blocked.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
         .join(offsets, keys, "left")
         .withColumn(name, F.coalesce("_offset", F.lit(0)) + F.col(name) - 1)
-        .drop(BLOCK, "_offset")
+        .drop(_BLOCK, "_offset")
     )
 
 
@@ -130,10 +130,10 @@ def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], name:
     sample, so the rows are stored with their numbers before the tasks' offsets are worked out.
     """
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    places = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    places = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     stored = materialize(ordered.withColumns(places), "sorted")
-    runs = stored.groupBy(*by, BLOCK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    rows_before = F.sum("_rows").over(_above(by, BLOCK)) - F.col("_rows")
-    offsets = runs.select(*by, BLOCK, (rows_before - F.col("_first")).alias("_offset"))
-    numbered = Lookup(offsets, [*by, BLOCK]).attach_to(stored)
+    runs = stored.groupBy(*by, _BLOCK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    rows_before = F.sum("_rows").over(_above(by, _BLOCK)) - F.col("_rows")
+    offsets = runs.select(*by, _BLOCK, (rows_before - F.col("_first")).alias("_offset"))
+    numbered = Lookup(offsets, [*by, _BLOCK]).attach_to(stored)
     return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))

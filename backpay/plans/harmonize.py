@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 import backpay
 from backpay.agencies.catalog import RECIPES, by_reader, extract, recipes_for, to_canonical
 from backpay.agencies.recipe import Recipe
+from backpay.functions.text import look_up
 from backpay.operators.labels import ValueMaps
 from backpay.operators.normalize import CUTOFF
 from backpay.operators.validate import REJECTED_FOR, accepted, count_failures, rejected
@@ -21,7 +22,7 @@ from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
 from backpay.sources.files import FILE_PROBLEMS
 from backpay.sources.outputs import Outputs
-from backpay.sources.storage import Marker, exists, fingerprint
+from backpay.sources.storage import Marker, fingerprint, read_text
 from backpay.sources.tables import read_table, tables_fingerprint
 
 _STORED = {
@@ -49,14 +50,15 @@ class StateStore:
             run_together(self.out.spark, (partial(self._run, group, value_maps) for group in pending))
 
     def finished(self) -> dict[str, str]:
-        """The folder and stamp of every state whose stored rows are whole and up to date."""
-        started = [recipe for recipe in RECIPES if exists(self.out.spark, self._marker_path(recipe))]
-        return {state_slug(r.state): self._stamp(r) for r in started if self._marker(r).is_done()}
+        """The folder and stamp of every state whose stored rows are whole."""
+        stamps = {state_slug(r.state): read_text(self.out.spark, self._marker_path(r)) for r in RECIPES}
+        return {folder: stamp for folder, stamp in stamps.items() if stamp}
 
     def read(self, name: str, finished: dict[str, str]) -> DataFrame:
         """The ``checked`` rows or the ``unusable_files`` of the finished states."""
         schema = StructType(list(_STORED[name])).add("stamp", "string").add(STATE_FOLDER, "string")
-        is_current = F.col(STATE_FOLDER).isin(*finished) & F.col("stamp").isin(*{*finished.values()})
+        folder = F.col(STATE_FOLDER)
+        is_current = folder.isin(*finished) & (F.col("stamp") == look_up(folder, finished))
         return self.out.read(name, schema).where(is_current).select(*_STORED[name].names)
 
     def _run(self, recipes: Sequence[Recipe], value_maps: ValueMaps) -> None:
@@ -123,8 +125,8 @@ def harmonize_sources(
 ) -> DataFrame:
     """Turn the exports of all agencies, or of the named states, into one validated national table.
 
-    A rerun with the same ``out_dir`` redoes only the states that are unfinished or out of date, and
-    stacks them with those that earlier runs finished there.
+    A rerun with the same ``out_dir`` redoes only the states that are unfinished or out of date.
+    States that are not named stay in the table as an earlier run finished them there.
     """
     out = Outputs(spark, "harmonize_sources", out_dir, strict)
     store = StateStore(out, data_dir, cutoff)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from backpay.operators.components import connected_components
 from backpay.operators.joins import HotKeys, Lookup, join_stored
+from backpay.operators.layout import promote_header
 from backpay.operators.ordered import (
     block_of,
     concat_distinct,
@@ -21,7 +22,7 @@ from backpay.operators.ordered import (
 )
 from backpay.operators.profile import cast_inferred, drop_empty_columns
 from backpay.operators.summaries import Bins, Quantile, histogram, summarize
-from tests.support import assert_same_rows, frame, rows
+from tests.support import arrow_table, assert_same_rows, frame, rows, sheet
 
 LINES = "key string, row_no bigint, value string"
 
@@ -106,6 +107,13 @@ class TestWhenSplitting(TestAtUsualLimits):
     def test_a_large_lookup_is_not_broadcast(self, spark):
         assert not Lookup(spark.range(3), ["id"]).is_small
 
+    def test_a_late_header_reaches_every_block_below_it(self, spark, monkeypatch):
+        monkeypatch.setattr("backpay.operators.layout._MAX_HEADER_COPIES", 3)
+        lines = [["banner"]] * 5 + [["Amount Due", "Key"]] + [[str(n)] for n in range(30)]
+        grid = spark.createDataFrame(arrow_table("export_rows", sheet("Ohio", lines)))
+        found = promote_header(grid, "Key", ["amount_due"])
+        assert rows(found, "row_no", "amount_due") == [(6 + n, str(n)) for n in range(30)]
+
     def test_a_hot_key_is_spread_over_the_tasks(self, spark):
         session = spark.newSession()
         session.conf.set("spark.sql.adaptive.enabled", "false")

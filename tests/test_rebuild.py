@@ -114,7 +114,8 @@ def test_harmonizing_redoes_only_unfinished_or_changed_states(spark, tmp_path, m
     assert before and file_times(stored) == before
 
     write_tables(tmp_path / "in", coded_claims=texas)
-    assert run("illinois", "Texas") == [("Star Co",)]
+    assert run("Texas") == [("Prairie Co",), ("Star Co",)]
+    assert run("illinois") == [("Star Co",)]
 
 
 def test_an_unknown_source_is_refused(spark):
