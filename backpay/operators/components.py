@@ -21,7 +21,7 @@ LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
-    """Label the ends of the text columns ``a`` and ``b`` so that linked nodes share a label.
+    """Label the nodes in ``a`` and ``b``, which are text or numbers, so that linked ones agree.
 
     Returns ``node`` and ``component``, which is some node of the same component. Nodes that are
     linked to nothing but themselves or null are left out.
@@ -52,7 +52,8 @@ def _merge_neighbors(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         if not batches:
             return
         a, b, a_priority, b_priority = pa.Table.from_batches(batches).columns
-        names = pa.chunked_array(a.chunks + b.chunks).cast(pa.large_string())
+        names = pa.chunked_array(a.chunks + b.chunks)
+        names = names.cast(pa.large_string()) if pa.types.is_string(a.type) else names
         encoded = names.combine_chunks().dictionary_encode()
         ends = encoded.indices.to_numpy()
         priority = np.empty(len(encoded.dictionary), np.int64)
@@ -70,10 +71,11 @@ def _merge_neighbors(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         columns = [nodes, nodes.take(root), priority[by_priority][root]]
         yield pa.record_batch(columns, ["node", "candidate", "priority"])
 
+    node_type = links.schema["a"].dataType.simpleString()
     return (
         links.repartition(tasks, "a", "b")
         .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
-        .mapInArrow(elect, "node string, candidate string, priority bigint")
+        .mapInArrow(elect, f"node {node_type}, candidate {node_type}, priority bigint")
         .groupBy("node")
         .agg(F.min_by("candidate", "priority").alias("component"))
     )

@@ -1,11 +1,13 @@
 """Left joins that stay balanced when one key holds a large part of the rows."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of
+from backpay.sources.tables import literal_table
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 << 20
@@ -15,6 +17,7 @@ BROADCAST_BYTES = 16 << 20
 HOT_ROWS = 10_000
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 4_096
+_STREAM_SALTS = 32
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -25,21 +28,25 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
 class Lookup:
     """A table with at most one row per key that should be tiny, such as one row per state.
 
-    It is computed once and measured. If it does prove small, every join broadcasts that snapshot;
-    otherwise the joins are salted shuffles.
+    It is computed once, and measured on an executor before any value is fetched. If it does prove
+    small, every join broadcasts that snapshot; otherwise the joins are salted shuffles.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        snapshot = table.limit(BROADCAST_ROWS + 1).toArrow()
-        self.is_small = _fits_broadcast(snapshot.num_rows, snapshot.nbytes)
-        self.table = table.sparkSession.createDataFrame(snapshot, table.schema) if self.is_small else table
-        self.keys = list(keys)
+        head = Window.partitionBy()
+        fits = _fits_broadcast(F.count("*").over(head), F.sum(_row_bytes()).over(head))
+        snapshot = table.limit(BROADCAST_ROWS + 1).select(F.when(fits, F.struct("*")).alias("row")).toArrow()
+        self.is_small = snapshot["row"].null_count == 0
+        self.table, self.keys = table, list(keys)
+        if self.is_small:
+            rows = snapshot.flatten().rename_columns(table.columns)
+            self.table = table.sparkSession.createDataFrame(rows, table.schema)
 
     def attach_to(self, facts: DataFrame) -> DataFrame:
         """Add the lookup's columns to ``facts``; they are null where no key matches."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.keys, "left")
-        return HotKeys(self.keys, facts).join(facts, self.table)
+        return _join_salted(facts, self.table, self.keys)
 
 
 def join_stored(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,31 +54,48 @@ def join_stored(facts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 
     It is broadcast while it measures small, and joined by a salted shuffle beyond that.
     """
-    widths = stored.select(F.octet_length(F.concat_ws("", *stored.columns)).alias("bytes"))
+    widths = stored.select(_row_bytes().alias("bytes"))
     rows, size = widths.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
     if _fits_broadcast(rows, size or 0):
         return facts.join(F.broadcast(stored), list(keys), "left")
-    return HotKeys(keys, facts).join(facts, stored)
+    return _join_salted(facts, stored, keys)
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.struct("*").cast("string"))
+
+
+def _fits_broadcast(rows: int | Column, size: int | Column) -> bool | Column:
+    return (rows <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)
+
+
+def _salt(df: DataFrame, salts: Column) -> Column:
+    """A salt that a retried task draws again, and that also parts wholly repeated rows."""
+    drawn = F.xxhash64(F.struct(*df.columns).cast("string"), F.spark_partition_id())
+    return F.when(salts > 1, F.pmod(drawn, salts)).otherwise(0)
 
 
-def _fits_broadcast(rows: int, size: int) -> bool:
-    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+def _join_salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Salt the hot keys. A stream cannot be counted ahead, so all of its keys are salted."""
+    if not facts.isStreaming:
+        return HotKeys(keys, facts).join(facts, table)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    dealt = facts.withColumn("_salt", _salt(facts, F.lit(_STREAM_SALTS)))
+    return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 class HotKeys:
     """The keys that would overload a task in a join, found by one pre-aggregated pass.
 
     Adaptive execution alone is not enough, as it cannot split a join whose side is an aggregate.
-    Give ``right`` too if its keys can repeat. A stream cannot be counted ahead and has no hot keys.
+    Give ``right`` too if its keys can repeat.
     """
 
     def __init__(self, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None):
         self.keys = list(keys)
-        self._salts = None
-        if not left.isStreaming:
-            heaviest = self._heaviest(left, right)
-            if (rows := heaviest.toArrow()).num_rows:
-                self._salts = left.sparkSession.createDataFrame(rows, heaviest.schema)
+        heaviest = self._heaviest(left, right)
+        rows = [json.loads(text) for (text,) in heaviest.select(F.to_json(F.struct("*"))).collect()]
+        self._salts = literal_table(left.sparkSession, rows, heaviest.schema.toDDL()) if rows else None
 
     def __bool__(self) -> bool:
         return self._salts is not None
@@ -122,7 +146,7 @@ class HotKeys:
         hot = F.broadcast(self._salts.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
         return df.join(hot, all_of(F.equal_null(key, f"_hot_{key}") for key in self.keys), "left").select(
             *df.columns,
-            F.pmod(F.xxhash64(*df.columns), own_salts).alias(f"_{own}_salt"),
+            _salt(df, own_salts).alias(f"_{own}_salt"),
             F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(f"_{other}_salt"),
             (other_salts > 1).alias("_copied"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of
-from backpay.operators.joins import HotKeys, Lookup
+from backpay.operators.joins import HotKeys, join_stored
 from backpay.sources.storage import materialize
 
 _BLOCK = "_block"
@@ -135,5 +135,5 @@ def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], name:
     runs = stored.groupBy(*by, _BLOCK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
     rows_before = F.sum("_rows").over(_above(by, _BLOCK)) - F.col("_rows")
     offsets = runs.select(*by, _BLOCK, (rows_before - F.col("_first")).alias("_offset"))
-    numbered = Lookup(offsets, [*by, _BLOCK]).attach_to(stored)
+    numbered = join_stored(stored, materialize(offsets, "offsets"), [*by, _BLOCK])
     return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))

@@ -4,6 +4,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ def is_vacant(spark: SparkSession, path: str) -> bool:
     return not fs.exists(location) or len(fs.listStatus(location)) == 0
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of the files that ``DataFrame.inputFiles`` lists."""
+    fs, location = _locate(spark, unquote(uri))
+    return fs.getFileStatus(location).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     fs, location = _locate(spark, path)

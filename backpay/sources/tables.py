@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
+    """A few records as a table that is part of the plan, so reading it starts no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A digest of the names, sizes and times of the tables' files. No content is read."""
     paths = [table_path(data_dir, name) for name in names]
