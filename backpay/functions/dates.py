@@ -58,6 +58,11 @@ def parse_date(text: Column) -> Column:
     return _rewrite(text, _NUMERIC_FORMS, otherwise=named).try_cast("timestamp_ntz")
 
 
+def parse_day_first(text: Column) -> Column:
+    """Read a date like ``9/3/2021`` as the ninth of March; any other form gives null."""
+    return _rewrite(text, {whole_cell(rf"(\d\d?)/(\d\d?)/{_YEAR}"): "$3-$2-$1"}).try_cast("timestamp_ntz")
+
+
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """Midnight of a date held in three text cells; the month may be a number or a name."""
     date = _number_the_month(F.concat(strip(year), F.lit("-"), strip(month), F.lit("-"), strip(day)))

@@ -1,5 +1,7 @@
 """Reading money from text, and arithmetic on it that does not depend on row order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,18 @@ def currency_number(text: Column) -> Column:
     return plain_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
+def whole_number(text: Column, kind: str) -> Column:
+    """Read a plain number like ``950.00`` as the integer type ``kind``; null unless it is whole and fits."""
+    whole = whole_cell(r"([+-]?)(?:([0-9]++)\.?+0*+|\.(0++))")
+    return F.when(text.rlike(whole), F.regexp_replace(text, whole, "$1$2$3").try_cast(kind))
+
+
+def parse_cents(text: Column) -> Column:
+    """Read optionally signed digits as cents, giving dollars; anything else gives null."""
+    cents = whole_cell("([+-]?[0-9]++)")
+    return F.when(text.rlike(cents), F.regexp_replace(text, cents, "$1e-2").cast("double"))
+
+
 def parse_amount(text: Column, lexical: bool = False) -> Column:
     """Read dollars from free text, taking the low end of a range.
 
@@ -61,15 +75,20 @@ def exact_difference(left: Column, right: Column) -> Column:
     return F.coalesce(exact.cast("double"), left - right)
 
 
-def exact_sum(number: Column, decimals: int = 2) -> Column:
-    """Aggregate: the sum without the drift of binary fractions; null without values.
+def exact_sum(number: Column) -> Column:
+    """Aggregate: the sum of the numbers as they are written, rounded once; null without values.
 
-    Cents, or other units, are added as whole numbers. That is exact in any order up to 9e15 units
-    and several times faster than a decimal sum. Any finer digits are added separately.
+    Ordinary amounts are added as whole cents, and only large or finer ones take the much slower way
+    through decimals. What even those cannot hold, beyond 1e18 or nine places, is added as doubles.
     """
-    units = F.rint(number * 10**decimals)
-    finer = F.nanvl(number - units / 10**decimals, F.lit(0.0))
-    return F.sum(units) / 10**decimals + F.sum(finer)
+    cents = F.rint(number * 100)
+    is_ordinary = (F.abs(cents) < 1e7) & (cents / 100 == number)
+    decimal = number.try_cast("decimal(27,9)")
+    in_cents = F.try_sum(F.when(is_ordinary, cents).when(~is_ordinary, 0).cast("bigint"))
+    in_decimals = F.try_sum(F.coalesce(F.when(~is_ordinary, decimal), F.lit(0)))
+    beyond = F.sum(F.when(is_ordinary, 0).otherwise(number - F.coalesce(decimal.cast("double"), F.lit(0))))
+    exact = in_cents * F.lit(Decimal("0.01")) + in_decimals
+    return F.coalesce(exact.cast("double") + beyond, F.sum(number))
 
 
 def total(number: Column) -> Column:

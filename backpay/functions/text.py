@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Iterable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -111,9 +112,14 @@ def city_before_comma(text: Column) -> Column:
 def normalize_unicode(text: Column) -> Column:
     """Put text in NFKC form, which undoes ligatures and no-break spaces from PDF files.
 
-    Spark has no built-in for this. ASCII text is already normal and is not sent to Python.
+    Spark has no built-in for this. ASCII text is already normal and is not sent to Python, which
+    normalizes each distinct other value of a batch once.
     """
-    to_nfkc = F.udf(
-        lambda value: value and unicodedata.normalize("NFKC", value), StringType(), useArrow=True
-    )
+
+    @F.arrow_udf(StringType())
+    def to_nfkc(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        normal = [unicodedata.normalize("NFKC", value) for value in encoded.dictionary.to_pylist()]
+        return pa.array(normal, values.type).take(encoded.indices)
+
     return F.coalesce(to_nfkc(F.when(F.octet_length(text) > F.length(text), text)), text)

@@ -20,6 +20,7 @@ from backpay.schema import (
     STATUSES,
     WON,
 )
+from backpay.sources.tables import named
 
 # States whose export holds only claims that were awarded.
 ALWAYS_WON = ("Texas",)
@@ -29,14 +30,14 @@ _Rule = tuple[Column, bool | None, str]
 
 def without_nans(rows: DataFrame, amounts: Sequence[str] = AMOUNT_COLUMNS) -> DataFrame:
     """Turn NaN amounts into null, as everything downstream expects."""
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name in amounts})
+    return rows.withColumns({name: nan_to_null(named(name)) for name in amounts})
 
 
 def amount_owed(claimed: str, assessed: str, paid: str) -> Column:
     """The best figure for what a case is worth: the assessment, even of zero; else a payment
     above zero; else the claim."""
-    candidates = [(F.col(assessed) >= 0, F.col(assessed)), (F.col(paid) > 0, F.col(paid))]
-    return first_match(candidates, F.col(claimed))
+    candidates = [(named(assessed) >= 0, named(assessed)), (named(paid) > 0, named(paid))]
+    return first_match(candidates, named(claimed))
 
 
 def case_duration(ends: Sequence[str] = ("date_closed", "date_paid")) -> Column:

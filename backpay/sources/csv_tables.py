@@ -11,6 +11,7 @@ from backpay.functions.text import look_up
 from backpay.operators.ordered import block_of, number_rows
 from backpay.schema import STATES
 from backpay.sources.storage import materialize
+from backpay.sources.tables import named
 
 # Folders are named state=new_york, and the files in them keep their own state_name column.
 STATE_FOLDER = "state"
@@ -40,8 +41,8 @@ def state_folder() -> Column:
 
 def write_csv(df: DataFrame, path: str, by_state: bool = False, compress: bool = False) -> None:
     """Write a table as CSV files with headers, in place of what an earlier run wrote."""
-    as_text = {name: number_text(F.col(name)) for name, kind in df.dtypes if kind == "double"}
-    as_text |= {n: F.col(n).cast("string") for n, kind in df.dtypes if kind == "timestamp_ntz"}
+    as_text = {name: number_text(named(name)) for name, kind in df.dtypes if kind == "double"}
+    as_text |= {n: named(n).cast("string") for n, kind in df.dtypes if kind == "timestamp_ntz"}
     folders = {STATE_FOLDER: state_folder()} if by_state else {}
     (
         df.withColumns(as_text | folders)

@@ -72,6 +72,24 @@ def test_sums_of_cents_are_exact_under_any_partitioning(spark, partitions):
     assert df.agg(numbers.exact_sum(F.col("x"))).first()[0] == sum(cents) / 100
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_huge_and_fine_amounts_add_up_as_decimals_do(spark, partitions):
+    rng = random.Random(3)
+    groups = [
+        [Decimal(rng.randrange(10**13)) / rng.choice([100, 10**9]) for _ in range(3)] for _ in range(300)
+    ]
+    values = [(key, float(amount)) for key, amounts in enumerate(groups) for amount in amounts]
+    df = frame(spark, values, "key int, x double").repartition(partitions)
+    sums = df.groupBy("key").agg(numbers.exact_sum(F.col("x"))).collect()
+    assert dict(sums) == {key: float(sum(amounts)) for key, amounts in enumerate(groups)}
+
+
+def test_sums_beyond_any_decimal_are_not_lost(spark):
+    df = frame(spark, [(1, 1e300), (1, 1e300), (2, float("inf")), (2, 1.0), (3, None)], "key int, x double")
+    sums = df.groupBy("key").agg(numbers.exact_sum(F.col("x"))).collect()
+    assert dict(sums) == {1: 2e300, 2: float("inf"), 3: None}
+
+
 def test_sums_keep_fractions_of_a_cent(spark):
     df = frame(spark, [(0.004,), (0.003,), (None,)], "x double")
     assert df.agg(numbers.exact_sum(F.col("x"))).first()[0] == pytest.approx(0.007)
