@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.functions.conditions import all_of
-from backpay.sources.tables import literal_table
+from backpay.sources.tables import literal_table, named
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 16 << 20
@@ -35,12 +35,13 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         head = Window.partitionBy()
         fits = _fits_broadcast(F.count("*").over(head), F.sum(_row_bytes()).over(head))
-        snapshot = table.limit(BROADCAST_ROWS + 1).select(F.when(fits, F.struct("*")).alias("row")).toArrow()
+        row = F.when(fits, F.struct("*")).cast(table.schema.toNullable())
+        snapshot = table.limit(BROADCAST_ROWS + 1).select(row.alias("row")).toArrow()
         self.is_small = snapshot["row"].null_count == 0
         self.table, self.keys = table, list(keys)
         if self.is_small:
             rows = snapshot.flatten().rename_columns(table.columns)
-            self.table = table.sparkSession.createDataFrame(rows, table.schema)
+            self.table = table.sparkSession.createDataFrame(rows, table.schema.toNullable())
 
     def attach_to(self, facts: DataFrame) -> DataFrame:
         """Add the lookup's columns to ``facts``; they are null where no key matches."""
@@ -71,7 +72,7 @@ def _fits_broadcast(rows: int | Column, size: int | Column) -> bool | Column:
 
 def _salt(df: DataFrame, salts: Column) -> Column:
     """A salt that a retried task draws again, and that also parts wholly repeated rows."""
-    drawn = F.xxhash64(F.struct(*df.columns).cast("string"), F.spark_partition_id())
+    drawn = F.xxhash64(F.struct(*map(named, df.columns)).cast("string"), F.spark_partition_id())
     return F.when(salts > 1, F.pmod(drawn, salts)).otherwise(0)
 
 
@@ -145,7 +146,7 @@ class HotKeys:
         other_salts = F.coalesce(f"_{other}_salts", F.lit(1))
         hot = F.broadcast(self._salts.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
         return df.join(hot, all_of(F.equal_null(key, f"_hot_{key}") for key in self.keys), "left").select(
-            *df.columns,
+            *map(named, df.columns),
             _salt(df, own_salts).alias(f"_{own}_salt"),
             F.explode(F.sequence(F.lit(0), other_salts - 1)).alias(f"_{other}_salt"),
             (other_salts > 1).alias("_copied"),

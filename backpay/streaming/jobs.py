@@ -22,11 +22,7 @@ from backpay.plans.inputs import load_value_maps
 from backpay.schema import CANONICAL_SCHEMA
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import stream_table
-from backpay.streaming.sinks import Stream, append_once, cached, replace_by, run_streams, upsert
-
-# Claims are stored in runs of neighboring ids, so a batch of recent claims touches few folders.
-_CLAIMS_PER_RUN = 250_000
-_CLAIM_FOLDERS = 4096
+from backpay.streaming.sinks import MergingTable, Stream, append_once, cached, replace_by, run_streams, upsert
 
 
 def _append_checked(out: Outputs, marked: DataFrame, batch_id: int) -> None:
@@ -107,27 +103,25 @@ def stream_first_claims(
 ) -> DataFrame:
     """Maintain a table with each awarded Texas claim once, as its earliest export row gives it.
 
-    The stored table is the only state, so executors' memory does not grow with the claims.
+    Rows without a claim id count as one claim. The stored table is the only state, so executors'
+    memory does not grow with the claims, and a late row adds one row to it.
     """
     out = Outputs(spark, "stream_first_claims", out_dir)
     details = ("row_id", "owner_corp_nm", texas.STATUS_CODE, "is_paid")
     rows = (
         texas.awarded_rows(stream_table(spark, data_dir, "coded_claims", files_per_batch))
-        .dropna(subset="wage_claim_id")
         .withColumn("is_paid", texas.is_paid())
         .select("wage_claim_id", *details, F.lit(1).cast("bigint").alias("n_rows"))
     )
 
-    def merge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        claims = stored.unionByName(arrived).groupBy("wage_claim_id")
+    def combine(claims: DataFrame) -> DataFrame:
         first = F.min_by(F.struct(*details), "row_id").alias("first")
-        merged = claims.agg(first, F.sum("n_rows").alias("n_rows"))
-        return merged.select("wage_claim_id", "first.*", "n_rows")
+        combined = claims.groupBy("wage_claim_id").agg(first, F.sum("n_rows").alias("n_rows"))
+        return combined.select("wage_claim_id", "first.*", "n_rows")
 
-    folder = F.pmod(F.floor(F.col("wage_claim_id") / _CLAIMS_PER_RUN), F.lit(_CLAIM_FOLDERS))
-    update = partial(upsert, out, "claims", partition=folder, merge=merge)
-    run_streams(out, {"claims": Stream(rows, update)}, every)
-    return out.read("claims", rows.schema)
+    table = MergingTable(out, "claims", rows.schema, combine)
+    run_streams(out, {"claims": Stream(rows, table.add)}, every)
+    return table.read()
 
 
 def stream_coverage_by_state(

@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from backpay.sources.outputs import Outputs
-from backpay.sources.storage import Marker
+from backpay.sources.storage import Marker, read_text, write_text
 
 _PART = "part"
 
+SEGMENTS_PER_MERGE = 8
+
 # Streams here keep at most a row per state and day, and commit files for every partition of it.
 _STATE_PARTITIONS = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -73,6 +76,52 @@ def append_once(out: Outputs, name: str, rows: DataFrame, batch_id: int) -> None
     out.table(f"{name}/batch={batch_id}", rows)
 
 
+class MergingTable:
+    """A keyed table to which a batch costs about as much as its own rows, whichever keys it has.
+
+    ``combine`` reduces rows to one per key, and gives the same when applied to its own results.
+    Each batch is stored as a segment, and reading combines the segments. Every eighth batch also
+    takes in the seven before it, every 64th the 63 before it, and so on: a reader opens few
+    segments, and a row is rewritten a logarithmic number of times.
+
+    No segment that is in use is ever changed, so a stop loses nothing and readers need not wait.
+    Segments that were taken in stay on disk until someone removes them.
+    """
+
+    def __init__(self, out: Outputs, name: str, schema: StructType, combine: Callable):
+        self._out, self._name, self._schema, self._combine = out, name, schema, combine
+        self._pointer = out.path(f"{name}/_last_batch")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless this is a replay of one that was stored."""
+        if batch_id > self._last_batch():
+            taken_in = self._segments(batch_id - 1, after=batch_id - self._span(batch_id))
+            self._out.table(f"{self._name}/batch={batch_id}", self._combine(taken_in.unionByName(rows)))
+            write_text(self._out.spark, self._pointer, str(batch_id))
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch that was stored whole."""
+        return self._combine(self._segments(self._last_batch(), after=-1))
+
+    def _last_batch(self) -> int:
+        return int(read_text(self._out.spark, self._pointer) or -1)
+
+    @staticmethod
+    def _span(batch_id: int) -> int:
+        """How many batches the segment of this one holds."""
+        span = 1
+        while (batch_id + 1) % (span * SEGMENTS_PER_MERGE) == 0:
+            span *= SEGMENTS_PER_MERGE
+        return span
+
+    def _segments(self, last: int, after: int) -> DataFrame:
+        paths = []
+        while last > after:
+            paths.append(self._out.path(f"{self._name}/batch={last}"))
+            last -= self._span(last)
+        return self._out.spark.read.schema(self._schema).parquet(*paths)
+
+
 def upsert(
     out: Outputs,
     name: str,

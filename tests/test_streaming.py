@@ -10,10 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from backpay.plans import transforms
 from backpay.schema import CANONICAL_COLUMNS
+from backpay.sources.outputs import Outputs
 from backpay.statements import statement
-from backpay.streaming import jobs
+from backpay.streaming import jobs, sinks
 from tests.mangling import mangle
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, read_tables, rows, violations
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    file_times,
+    frame,
+    read_tables,
+    rows,
+    violations,
+)
 
 
 @pytest.fixture
@@ -67,6 +77,52 @@ def test_stream_ends_with_the_stated_result(deliver, tmp_path, job, table):
     assert_matches_sql(deliver(job, table), str(tmp_path), statement(job.__name__))
 
 
+def test_late_claims_cost_only_their_own_rows(spark, tmp_path):
+    folder = tmp_path / "coded_claims.parquet"
+    folder.mkdir()
+
+    def arrive(name: str, ids: range, first_row: int):
+        claims = [{"row_id": first_row + n, "wage_claim_id": n, "awarded": "YES"} for n in ids]
+        pq.write_table(arrow_table("coded_claims", claims), folder / name)
+        return jobs.stream_first_claims(spark, str(tmp_path), str(tmp_path))
+
+    arrive("bulk.parquet", range(100_000), first_row=500_000)
+    before = file_times(tmp_path).items()
+    table = arrive("late.parquet", range(0, 100_000, 25_000), first_row=0)
+    assert sum(pq.read_metadata(path).num_rows for path, _ in file_times(tmp_path).items() - before) == 4
+    assert rows(table.where("n_rows = 2"), "row_id") == [(0,), (25_000,), (50_000,), (75_000,)]
+    assert table.count() == 100_000
+
+
+@pytest.mark.parametrize("stopped_batch", [2, 3])
+def test_a_stop_within_a_batch_or_a_merge_loses_and_doubles_nothing(
+    spark, tmp_path, monkeypatch, stopped_batch
+):
+    monkeypatch.setattr(sinks, "SEGMENTS_PER_MERGE", 2)
+    batch = frame(spark, [("a", 1)], "key string, n bigint")
+    table = sinks.MergingTable(
+        Outputs(
+            spark, "job", str(tmp_path)
+        ), "t", batch.schema, lambda df: df.groupBy("key").sum().toDF("key", "n")
+    )
+    for batch_id in range(6):
+        if batch_id == stopped_batch:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr(sinks, "write_text", lambda *_: 1 / 0)
+                table.add(batch, batch_id)
+            assert rows(table.read()) == [("a", batch_id)]
+            table.add(batch, batch_id)
+        table.add(batch, batch_id)
+    assert rows(table.read()) == [("a", 6)]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=5"}
+
+
+class TestValueMapsTooLargeToBroadcast:
+    @pytest.mark.parametrize("job", [jobs.stream_normalize_claims, jobs.stream_intake_monitor])
+    def test_the_salted_join_gives_the_stated_result(self, spark, small_data_dir, tiny_limits, job):
+        assert_matches_sql(job(spark, small_data_dir), small_data_dir, statement(job.__name__))
+
+
 def test_the_intake_monitor_counts_late_rows_and_sets_undated_ones_aside(spark, deliver, tmp_path):
     days = deliver(jobs.stream_intake_monitor, "claim_rows")
     assert_matches_sql(days, str(tmp_path), statement("stream_intake_monitor"))
