@@ -1,6 +1,7 @@
 """Translating the labels of agencies to the canonical vocabularies."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from backpay.functions.text import strip
 from backpay.operators.joins import Lookup
 from backpay.operators.ordered import number_sorted
+from backpay.sources.tables import named
 
 # The target by which a value map asks for a row to be removed.
 DROP = "drop"
@@ -32,6 +34,17 @@ class ValueMaps:
         """Add ``canonical`` and ``is_mapped`` to rows that have the ``MAP_KEY`` columns."""
         return self._lookup.attach_to(labels).fillna({"is_mapped": False})
 
+    def translated_columns(self, among: Iterable[str]) -> list[str]:
+        """Those of the given canonical columns for which some state has a map."""
+        listed = self.entries.where(F.col("column_name").isin(*among)).select("column_name")
+        return sorted(name for (name,) in listed.distinct().collect())
+
+    def add_entry(self, rows: DataFrame, column: str, text: Column, name: str) -> DataFrame:
+        """Add the struct ``name`` with ``is_mapped`` and ``canonical`` for a raw value of ``column``."""
+        keyed = rows.withColumns({"column_name": F.lit(column), "raw_label": text})
+        entry = F.struct("is_mapped", "canonical").alias(name)
+        return self._lookup.attach_to(keyed).select(*map(named, rows.columns), entry)
+
     def recode(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace exact matches. Unmapped labels pass through, for validation to catch."""
         keyed = rows.withColumns({"column_name": F.lit(column), "raw_label": F.col(column)})

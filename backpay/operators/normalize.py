@@ -29,6 +29,8 @@ from backpay.sources.tables import named, require_columns
 # The end of the collection period. A later date is a typing error.
 CUTOFF = datetime(2023, 1, 1)
 
+Cleaner = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class SourceSpec:
@@ -40,17 +42,22 @@ class SourceSpec:
         delimiter: what separates the items of that list.
         paid_flag: input column that says whether the case was paid in full. It replaces the paid
             amount with the assessed one, or the claimed one if the agency assesses none.
+        cleaners: for canonical columns that the agency writes in its own way, the function that reads
+            the text in place of the usual parser. It gets translated text, with null for blanks.
     """
 
     columns: Mapping[str, str]
     split_categories: bool = False
     delimiter: str | None = None
     paid_flag: str | None = None
+    cleaners: Mapping[str, Cleaner] = field(default_factory=dict)
 
     def __post_init__(self):
         unknown = sorted(set(self.columns) - set(REPORTED_COLUMNS))
         if unknown:
             raise SettingsError(f"not canonical columns: {', '.join(unknown)}")
+        if unmapped := sorted(set(self.cleaners) - set(self.columns)):
+            raise SettingsError(f"cleaners for unmapped columns: {', '.join(unmapped)}")
         if self.split_categories and not self.delimiter:
             raise SettingsError("splitting categories needs a delimiter")
         if self.split_categories and "violation_category" not in self.columns:
@@ -94,7 +101,10 @@ class Normalizer:
         self._flags = sorted({spec.paid_flag for spec in specs if spec.paid_flag})
         self._inputs = {name for spec in specs for name in spec.columns.values()}
         self._splits = any(spec.split_categories for spec in specs)
-        self._labels = [name for name in LABEL_COLUMNS if any(name in s.columns for s in specs)]
+        mapped = {name for spec in specs for name in spec.columns}
+        self._labels = [name for name in LABEL_COLUMNS if name in mapped]
+        self._cleaned_labels = [name for name in LABEL_COLUMNS if any(name in s.cleaners for s in specs)]
+        self._translated = value_maps.translated_columns(mapped - set(LABEL_COLUMNS)) if value_maps else []
 
     def refuse_stray_maps(self) -> None:
         """Raise if a state has a value map for a column that its spec does not map."""
@@ -147,14 +157,26 @@ class Normalizer:
         return mark_invalid(pieces.withColumn("violation_uuid", violation_id))
 
     def _conform(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Translate and read the columns. Labels are only picked here, as they are split first."""
         require_columns(records, {"state_name", *self.key, *self._flags, *self._inputs})
         text = {name for name, kind in records.dtypes if kind == "string"}
+        translated = [name for name in columns if name in self._translated]
+        for name in translated:
+            raw = self._per_state(lambda spec: spec.columns.get(name), _as_text)
+            records = self.value_maps.add_entry(records, name, raw, f"_entry_{name}")
 
         def conformed(name: str) -> Column:
-            return self._per_state(
-                lambda spec: spec.columns.get(name),
-                lambda source: _read(source, name, source in text),
-            ).alias(name)
+            def settings(spec: SourceSpec) -> tuple:
+                return spec.columns.get(name), None if name in LABEL_COLUMNS else spec.cleaners.get(name)
+
+            def read(source: str | None, cleaner: Cleaner | None) -> Column:
+                value = _read(source, name, source in text, cleaner)
+                if name not in translated or source is None:
+                    return value
+                entry = F.col(f"_entry_{name}")
+                return F.when(entry.is_mapped, _parse(entry.canonical, name, cleaner)).otherwise(value)
+
+            return self._per_state(settings, lambda chosen: read(*chosen)).alias(name)
 
         return records.select(*self.key, "state_name", *map(named, self._flags), *map(conformed, columns))
 
@@ -171,7 +193,14 @@ class Normalizer:
         pieces = self._split(cases)
         for column in self._labels if self.value_maps else ():
             pieces = self.value_maps.recode(pieces, column)
-        return pieces.withColumn("dropped", any_of(F.col(c).eqNullSafe(DROP) for c in self._labels))
+        pieces = pieces.withColumn("dropped", any_of(F.col(c).eqNullSafe(DROP) for c in self._labels))
+        for column in self._cleaned_labels:
+            label = self._per_state(
+                lambda spec: spec.cleaners.get(column),
+                lambda cleaner: _parse(F.col(column), column, cleaner) if cleaner else F.col(column),
+            )
+            pieces = pieces.withColumn(column, label)
+        return pieces
 
     def _per_state(self, setting: Callable, expression: Callable[..., Column]) -> Column:
         """Choose an expression by state, building it once for each distinct value of a setting."""
@@ -191,8 +220,20 @@ def _paid_amount(full_payment: tuple[str, str] | None) -> Column:
     return paid_from_flag(named(flag).cast("string"), F.col(amount))
 
 
+def _as_text(source: str | None) -> Column:
+    return blank_to_null((F.lit(None) if source is None else named(source)).cast("string"))
+
+
+def _parse(text: Column, target: str, cleaner: Cleaner | None) -> Column:
+    if cleaner:
+        return cleaner(blank_to_null(text)).try_cast(CANONICAL_SCHEMA[target].dataType)
+    if target in DATE_COLUMNS:
+        return parse_date(text)
+    return parse_amount(text) if target in AMOUNT_COLUMNS else blank_to_null(text)
+
+
 @cache
-def _read(source: str | None, target: str, is_text: bool) -> Column:
+def _read(source: str | None, target: str, is_text: bool, cleaner: Cleaner | None) -> Column:
     """An input column as the canonical one. Text is parsed; typed values pass through.
 
     The parsers take hundreds of calls into the JVM to build, and all agencies share them.
@@ -200,9 +241,7 @@ def _read(source: str | None, target: str, is_text: bool) -> Column:
     target_type = CANONICAL_SCHEMA[target].dataType
     if source is None:
         return F.lit(None).cast(target_type)
-    value = named(source)
-    if target in DATE_COLUMNS:
-        return parse_date(value) if is_text else value.cast(target_type)
-    if target in AMOUNT_COLUMNS:
-        return parse_amount(value) if is_text else nan_to_null(value.cast(target_type))
-    return blank_to_null(value if is_text else value.cast(target_type))
+    if is_text or cleaner or target not in (*DATE_COLUMNS, *AMOUNT_COLUMNS):
+        return _parse(named(source).cast("string"), target, cleaner)
+    value = named(source).cast(target_type)
+    return nan_to_null(value) if target in AMOUNT_COLUMNS else value

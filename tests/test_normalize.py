@@ -3,11 +3,15 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from backpay.errors import DataQualityError, SettingsError
+from backpay.functions.numbers import parse_cents
+from backpay.operators.labels import ValueMaps
 from backpay.operators.normalize import Normalizer, NormalizerSettings, SourceSpec
 from backpay.plans.claims import normalize_claims, normalize_csv
 from backpay.schema import CANONICAL_COLUMNS
+from backpay.sources.tables import SCHEMAS
 from tests.support import arrow_table, csv_records, frame, rows, write_tables
 
 
@@ -32,6 +36,37 @@ def test_valid_rows_are_written_and_the_rest_reported(spark, tables, tmp_path):
     assert (reject["row_id"], reject["case_status"]) == ("4", "A ")
 
 
+def test_any_column_is_translated_before_it_is_read_by_the_sources_own_cleaner(spark):
+    columns = {
+        "employer_name": "Firm", "amount_claimed": "Amt. Due", "amount_paid": "paid", "case_status": "status",
+    }
+    own = SourceSpec(columns, cleaners={"amount_claimed": parse_cents, "case_status": F.lower})
+    entries = [
+        (1, "Ohio", "employer_name", "Old Co", "drop"),
+        (2, "Ohio", "amount_claimed", "cap", "250"),
+        (3, "Ohio", "amount_paid", "99.0", None),
+        (4, "Ohio", "case_status", "C", "CLOSED"),
+    ]
+    maps = ValueMaps(frame(spark, entries, SCHEMAS["value_maps"]))
+    records = frame(
+        spark,
+        [
+            (1, "Ohio", "Old Co", "cap", 99.0, "C"),
+            (2, "Ohio", "B", "5", 2e10, None),
+            (3, "Iowa", "Old Co", "5"),
+        ],
+        "row_id bigint, state_name string, Firm string, `Amt. Due` string, paid double, status string",
+    )
+    result = Normalizer(NormalizerSettings({"Ohio": own}, SourceSpec(columns)), maps).normalize(records)
+    assert rows(result, "row_id", *columns) == [
+        (1, "drop", 2.5, None, "closed"),
+        (2, "B", 0.05, 2e10, None),
+        (3, "Old Co", 5, None, None),
+    ]
+    with pytest.raises(SettingsError, match="cleaners for unmapped columns: date_paid"):
+        SourceSpec(columns, cleaners={"date_paid": F.lower})
+
+
 def test_a_strict_run_publishes_nothing(spark, tables, tmp_path):
     with pytest.raises(DataQualityError, match="domain: case_status"):
         normalize_claims(spark, tables, str(tmp_path), strict=True)
