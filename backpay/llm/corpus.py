@@ -54,7 +54,5 @@ def pack_rows(docs: DataFrame) -> DataFrame:
 def unpack_rows(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     """The columns that ``pack_rows`` put aside, then the added ones, which replace their namesakes."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in added.items()),
-    )
+    # Named only afterwards, as a lambda would prefer an alias beside it to the working column.
+    return rows.select(*(F.col("row")[name] for name in kept), *added.values()).toDF(*kept, *added)
