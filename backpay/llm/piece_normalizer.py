@@ -12,7 +12,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Aligned(NamedTuple):
-    """Normalized texts, with the source position of each byte and of each text's end."""
+    """Normalized texts, with the source character that each byte came from and each text's source end."""
 
     text: Ragged
     origins: np.ndarray
@@ -39,7 +39,7 @@ class CharacterMap:
     def rewrite(self, source: Ragged) -> Aligned:
         """From left to right, replace the longest prefix that has a rule, or else copy one character."""
         data = source.values
-        starts = np.flatnonzero(data & 0xC0 != 0x80)
+        starts = np.flatnonzero(_starts_character(data))
         widths = np.diff(starts, append=len(data))
         matched, replacement = self._longest_rules(source, starts)
 
@@ -92,7 +92,8 @@ class Normalizer:
         if self.character_map:
             aligned = self.character_map.rewrite(source)
         else:
-            aligned = Aligned(source, np.arange(len(source.values)), source.offsets[1:])
+            own_starts = np.arange(len(source.values), dtype=np.int32) * _starts_character(source.values)
+            aligned = Aligned(source, np.maximum.accumulate(own_starts), source.offsets[1:])
         if self.remove_extra_whitespaces:
             aligned = _strip_ends(_marks_to_spaces(_collapse_spaces(aligned)))
             prefixed = aligned.text.sizes > 0
@@ -109,6 +110,10 @@ class Normalizer:
         return Aligned(text, np.insert(aligned.origins, places, prefix_origins), aligned.ends)
 
 
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
+
+
 def _space_runs(text: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of every run of spaces within a text."""
     is_space = text.values == SPACE
