@@ -27,6 +27,8 @@ def _extract(files: DataFrame, recipes: Sequence[Recipe]) -> Extract:
 
 
 FILES = Reader("export_files", _extract, key=("file_id", "sheet_no", "row_no"))
+# Takes the place of FILES where a rebuild has already decoded the files and stored their rows.
+DECODED = Reader("decoded_files", lambda rows, recipes: Extract(read_sheets(rows, recipes)), FILES.key)
 
 COLORADO = Recipe(
     "Colorado",

@@ -14,6 +14,7 @@ _FACT_FIELDS = (
     "statute_name", "grocery_millions", "grocery_total", "population", "grocery_per_capita",
     "grocery_weekly", "grocery_two_adults", "low_cost_plan_grocery_estimate",
 )
+FIELDS = (*_RENT_FIELDS, *_FACT_FIELDS)
 NAME_FIELDS = ("agency_name", "statute_name")
 
 # Each equivalent of the median amount, with the cost that it is measured in.
@@ -32,11 +33,13 @@ def combine_lookups(rents: DataFrame, facts: DataFrame) -> DataFrame:
         .pivot("field_name", list(_FACT_FIELDS))
         .agg(F.min_by("field_value", "line_no"))
     )
-    typed = (
-        (blank_to_null if name in NAME_FIELDS else currency_number)(F.col(name)).alias(name)
-        for name in (*_RENT_FIELDS, *_FACT_FIELDS)
-    )
-    return rents.join(wide, "state_name", "left").select("line_no", "state_name", *typed)
+    return typed(rents.join(wide, "state_name", "left"))
+
+
+def typed(texts: DataFrame) -> DataFrame:
+    """Read the ``FIELDS`` of a table of text: names stay text, and all others become numbers."""
+    readers = {name: blank_to_null if name in NAME_FIELDS else currency_number for name in FIELDS}
+    return texts.select("line_no", "state_name", *(read(F.col(n)).alias(n) for n, read in readers.items()))
 
 
 def add_living_costs(states: DataFrame, characteristics: DataFrame) -> DataFrame:

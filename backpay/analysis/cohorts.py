@@ -1,9 +1,10 @@
 """The sets of cases that the analyses describe."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backpay.agencies import texas
+from backpay.functions.conditions import holds
 from backpay.operators.enrich import add_amount_owed
 from backpay.operators.joins import Lookup
 from backpay.schema import AMOUNT_COLUMNS, OWED, WON
@@ -19,6 +20,16 @@ def outside_texas(cases: DataFrame) -> DataFrame:
     return cases.where(F.col("state_name") != texas.STATE)
 
 
+def carries_amounts() -> Column:
+    """Among cases and rows marked ``in_ledger``: all but the Texas cases, which the ledger replaces."""
+    return F.col("in_ledger") | (F.col("state_name") != texas.STATE)
+
+
+def counts_for_money() -> Column:
+    """Among cases and rows marked ``in_ledger``: those of ``won_amounts``."""
+    return carries_amounts() & (F.col("in_ledger") | holds(F.col(WON)))
+
+
 def ledger_awards(ledger: DataFrame) -> DataFrame:
     """The Texas ledger rows with an award, under the canonical names. They have no ids or dates."""
     return (

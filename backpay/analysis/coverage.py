@@ -9,32 +9,29 @@ from backpay.schema import AMOUNT_COLUMNS, WON
 KEY_COLUMNS = ("case_status", *AMOUNT_COLUMNS, "date_opened", "date_closed")
 
 
-def _filled_shares(prefix: str) -> list[Column]:
-    return [(F.count(name) / F.count("*")).alias(prefix + name) for name in KEY_COLUMNS]
-
-
-def by_state(cases: DataFrame) -> DataFrame:
+def by_state(tally: DataFrame) -> DataFrame:
     """Per state, the share of cases that fill each column: among all cases and among won ones."""
-    cohorts = F.when(F.col(WON), F.lit(["all", "won"])).otherwise(F.lit(["all"]))
+    cohorts = F.when(F.col(WON), F.lit(["all", "won"])).when(~F.col("in_ledger"), F.lit(["all"]))
+    shares = ((F.sum(f"n_{name}") / F.sum("n")).alias(f"cases_with_{name}") for name in KEY_COLUMNS)
     return (
-        cases.withColumn("cohort", F.explode(cohorts))
+        tally.withColumn("cohort", F.explode(cohorts))
         .groupBy("cohort", "state_name")
-        .agg(F.count("*").alias("total_cases"), *_filled_shares("cases_with_"))
+        .agg(F.sum("n").alias("total_cases"), *shares)
     )
 
 
-def overall(cases: DataFrame) -> DataFrame:
+def overall(tally: DataFrame) -> DataFrame:
     """The same shares nationwide, one row per cohort and column; null for an empty cohort."""
     shares = [
         F.struct(
             F.lit(cohort).alias("cohort"),
             F.lit(name).alias("column_name"),
-            F.avg(F.when(is_member, F.isnotnull(name).cast("int"))).alias("filled_share"),
+            F.try_divide(*(F.sum(F.when(is_in, F.col(n))) for n in (f"n_{name}", "n"))).alias("filled_share"),
         )
-        for cohort, is_member in {"all": F.lit(True), "won": F.col(WON)}.items()
+        for cohort, is_in in {"all": ~F.col("in_ledger"), "won": F.col(WON)}.items()
         for name in KEY_COLUMNS
     ]
-    return cases.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
+    return tally.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
 
 
 def of_violations(violations: DataFrame) -> DataFrame:
@@ -47,7 +44,7 @@ def of_violations(violations: DataFrame) -> DataFrame:
         .groupBy("state_name")
         .agg(
             F.count("*").alias("total_rows"),
-            *_filled_shares("share_"),
+            *((F.count(name) / F.count("*")).alias(f"share_{name}") for name in KEY_COLUMNS),
             F.bool_or(has_award()).alias("reports_awards"),
         )
     )

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backpay.analysis.cohorts import won
+from backpay.analysis.cohorts import counts_for_money, ledger_awards, won
 from backpay.functions.dates import elapsed_days
 from backpay.functions.numbers import total
 from backpay.operators.enrich import case_duration
-from backpay.operators.summaries import Bins, describe, histogram, summarize
+from backpay.operators.summaries import Bins, Figures, describe, histogram, summarize
 from backpay.schema import OWED
+from backpay.sources.storage import materialize
 
 # The published ranges, in dollars and in days.
 NATIONAL_AMOUNT_BINS = Bins(
@@ -26,37 +27,83 @@ DURATION_BINS = Bins(
 )
 
 
-def describe_amounts(amounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, total, mean, spread and exact quartiles of the money owed."""
-    figures = {"n_amounts": F.count(OWED), "total_amount": total(F.col(OWED))}
-    return summarize(amounts.select(*by, OWED), by, figures | describe(OWED, "amount"))
+def days_to_close() -> Column:
+    """Whole days from opening to closing."""
+    return case_duration(ends=("date_closed",))
 
 
-def bin_amounts(amounts: DataFrame) -> DataFrame:
-    """Cases per range of money owed."""
-    return histogram(amounts, OWED, NATIONAL_AMOUNT_BINS)
+def _exact_days() -> Column:
+    return elapsed_days(F.col("date_opened"), F.col("date_closed"))
+
+
+def _of_amounts() -> Figures:
+    return {"n_amounts": F.count(OWED), "total_amount": total(F.col(OWED)), **describe(OWED, "amount")}
+
+
+def _of_days() -> Figures:
+    return {"n_cases": F.count("days"), **describe("days", "days")}
 
 
-def _describe_days(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    figures = {"n_cases": F.count("days"), **describe("days", "days")}
-    return summarize(days.select(*by, "days"), by, figures)
+def _has_spread() -> Column:
+    return F.col("n_cases") >= 2
 
 
-def _days_to_close(cases: DataFrame) -> DataFrame:
-    return won(cases).withColumn("days", case_duration(ends=("date_closed",)))
+def describe_amounts(amounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count, total, mean, spread and exact quartiles of the money owed."""
+    return summarize(amounts.select(*by, OWED), by, _of_amounts())
 
 
 def describe_durations(cases: DataFrame) -> DataFrame:
     """How long won cases took from opening to closing, in days with their fractions."""
-    days = elapsed_days(F.col("date_opened"), F.col("date_closed"))
-    return _describe_days(won(cases).withColumn("days", days), ())
+    return summarize(won(cases).select(_exact_days().alias("days")), (), _of_days())
 
 
 def describe_durations_by_state(cases: DataFrame) -> DataFrame:
     """The same in whole days, for the states with enough durations to have a spread."""
-    return _describe_days(_days_to_close(cases), ["state_name"]).where(F.col("n_cases") >= 2)
+    days = won(cases).select("state_name", days_to_close().alias("days"))
+    return summarize(days, ["state_name"], _of_days()).where(_has_spread())
+
+
+def describe_all(cases: DataFrame, ledger: DataFrame) -> dict[str, DataFrame]:
+    """The summaries of amounts and durations, nationwide and by state, from one search for quantiles."""
+    awards = ledger_awards(ledger).withColumn("in_ledger", F.lit(True))
+    rows = won(cases).withColumn("in_ledger", F.lit(False)).unionByName(awards, allowMissingColumns=True)
+    nationwide = F.col("nationwide")
+    scoped = rows.withColumn("nationwide", F.explode(F.lit([False, True]))).select(
+        nationwide,
+        F.when(~nationwide, F.col("state_name")).alias("state_name"),
+        counts_for_money().alias("for_money"),
+        F.when(counts_for_money(), F.col(OWED)).alias(OWED),
+        F.when(nationwide, _exact_days()).otherwise(days_to_close()).alias("days"),
+    )
+    # A row without values gives the nation its summary even if no case was won.
+    nation = cases.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("nationwide"))
+    figures = {"has_amount_rows": F.bool_or("for_money"), **_of_amounts(), **_of_days()}
+    values = scoped.unionByName(nation, allowMissingColumns=True)
+    summaries = materialize(summarize(values, ["nationwide", "state_name"], figures), "summaries")
+    states = summaries.where(~nationwide)
+    return {
+        "amount_summary": summaries.where(nationwide).select(*_of_amounts()),
+        "amount_summary_by_state": states.where("has_amount_rows").select("state_name", *_of_amounts()),
+        "duration_summary": summaries.where(nationwide).select(*_of_days()),
+        "duration_summary_by_state": states.where(_has_spread()).select("state_name", *_of_days()),
+    }
+
+
+def bin_amounts(amounts: DataFrame) -> DataFrame:
+    """Cases per range of money owed."""
+    return histogram(amounts, OWED, NATIONAL_AMOUNT_BINS)
 
 
 def bin_durations(cases: DataFrame) -> DataFrame:
     """Won cases per range of whole days from opening to closing."""
-    return histogram(_days_to_close(cases), "days", DURATION_BINS)
+    return histogram(won(cases).withColumn("days", days_to_close()), "days", DURATION_BINS)
+
+
+def bin_all(tally: DataFrame) -> dict[str, DataFrame]:
+    """Both histograms, from the counts in a tally."""
+    amounts = tally.where(counts_for_money())
+    return {
+        "amount_histogram": histogram(amounts, "amount_counts", NATIONAL_AMOUNT_BINS, counted=True),
+        "duration_histogram": histogram(won(tally), "duration_counts", DURATION_BINS, counted=True),
+    }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.analysis.cohorts import substitute_ledger
+from backpay.analysis.cohorts import carries_amounts, substitute_ledger
 from backpay.functions.conditions import holds
 from backpay.functions.numbers import plain_number
 from backpay.operators.joins import Lookup
@@ -13,24 +13,28 @@ from backpay.schema import OWED
 THRESHOLD = "felony_theft_threshold"
 
 
-def flag_felonies(cases: DataFrame, ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """All cases, won or not, with their state's threshold and whether they reach it.
+def with_thresholds(amounts: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add each row's state threshold and whether the money owed reaches it.
 
     A state's first line in ``thresholds`` counts. A missing amount or threshold counts as below.
     """
     first_listed = thresholds.groupBy("state_name").agg(
         plain_number(F.min_by(THRESHOLD, "line_no")).alias(THRESHOLD)
     )
-    reaches = holds(F.col(OWED) >= F.col(THRESHOLD)).alias("reaches_threshold")
-    amounts = Lookup(first_listed, ["state_name"]).attach_to(substitute_ledger(cases, ledger))
-    return amounts.select("case_uuid", "state_name", OWED, THRESHOLD, reaches)
+    compared = Lookup(first_listed, ["state_name"]).attach_to(amounts)
+    return compared.withColumn("reaches_threshold", holds(F.col(OWED) >= F.col(THRESHOLD)))
+
 
+def flag_felonies(cases: DataFrame, ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """All cases, won or not, with their state's threshold and whether they reach it."""
+    flagged = with_thresholds(substitute_ledger(cases, ledger), thresholds)
+    return flagged.select("case_uuid", "state_name", OWED, THRESHOLD, "reaches_threshold")
 
-def count_by_state(flagged: DataFrame) -> DataFrame:
+
+def count_by_state(tally: DataFrame) -> DataFrame:
     """Per state, the cases and those at or above its threshold."""
-    return flagged.groupBy("state_name", THRESHOLD).agg(
-        F.count_if("reaches_threshold").alias("n_reaching"), F.count("*").alias("total_cases")
-    )
+    states = tally.where(carries_amounts()).groupBy("state_name", THRESHOLD)
+    return states.agg(F.sum("n_reaching").alias("n_reaching"), F.sum("n").alias("total_cases"))
 
 
 def states_without_threshold(counts: DataFrame) -> DataFrame:

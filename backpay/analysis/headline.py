@@ -3,34 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.agencies import texas
-from backpay.analysis.cohorts import ledger_awards
+from backpay.analysis.cohorts import counts_for_money
 from backpay.analysis.payments import reports_payments
-from backpay.functions.conditions import holds
 from backpay.functions.numbers import total
-from backpay.schema import AMOUNT_COLUMNS, OWED, WON
+from backpay.schema import WON
 
 
-def headline_figures(cases: DataFrame, ledger: DataFrame) -> DataFrame:
+def headline_figures(tally: DataFrame) -> DataFrame:
     """One row. Counts describe the cases; sums describe the won cases with the Texas ledger."""
-    counts_for_money = holds(F.col(WON)) & (F.col("state_name") != texas.STATE)
-    rows = cases.withColumn("counts_for_money", counts_for_money).unionByName(
-        ledger_awards(ledger).withColumn("counts_for_money", F.lit(True)), allowMissingColumns=True
-    )
-    for_money, has_amounts = F.col("counts_for_money"), F.isnotnull(F.coalesce(*AMOUNT_COLUMNS))
+    for_money, n, n_with_amounts = F.col("for_money"), F.col("n"), F.col("n_with_amounts")
     counts = {
-        "total_cases": F.count("case_uuid"),
-        "won_cases": F.count_if(WON),
-        "won_with_amounts": F.count_if(F.col(WON) & has_amounts),
-        "won_without_amounts": F.count_if(for_money & ~has_amounts),
-        "over_limit_cases": F.count_if(F.col("case_status") == "amount exceeds statutory limit"),
+        "total_cases": F.sum(F.when(~F.col("in_ledger"), n)),
+        "won_cases": F.sum(F.when(F.col(WON), n)),
+        "won_with_amounts": F.sum(F.when(F.col(WON), n_with_amounts)),
+        "won_without_amounts": F.sum(F.when(for_money, n - n_with_amounts)),
+        "over_limit_cases": F.sum("n_over_limit"),
     }
     sums = {
-        "total_amount": F.when(for_money, total(F.col(OWED))),
-        "total_paid": F.when(for_money & reports_payments(), total(F.col("amount_paid"))),
+        "total_amount": F.when(for_money, total(F.col("total_amount"))),
+        "total_paid": F.when(for_money & reports_payments(), total(F.col("total_paid"))),
     }
     return (
-        rows.groupBy("state_name", for_money)
+        tally.withColumn("for_money", counts_for_money())
+        .groupBy("state_name", for_money)
         .agg(*(figure.alias(name) for name, figure in (counts | sums).items()))
         .agg(
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),

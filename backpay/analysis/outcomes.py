@@ -10,9 +10,9 @@ from backpay.operators.summaries import median, summarize
 from backpay.schema import DURATION, OWED, REASON, WON
 
 
-def count_reasons(cases: DataFrame) -> DataFrame:
+def count_reasons(tally: DataFrame) -> DataFrame:
     """Decided cases per reason, numbered from the most frequent."""
-    counts = cases.dropna(subset=WON).groupBy(REASON, WON).count()
+    counts = tally.dropna(subset=WON).groupBy(REASON, WON).agg(F.sum("n").alias("count"))
     # There is at most one entry per rule, so the list stays short.
     entry = F.struct(F.negative("count").alias("order"), REASON, WON, "count")
     ranked = counts.agg(F.sort_array(F.collect_list(entry)).alias("entries"))

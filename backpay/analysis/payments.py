@@ -37,20 +37,19 @@ def paid_by_amount(ledger: DataFrame) -> DataFrame:
 
 
 def reports_payments() -> Column:
-    """Aggregate: whether a state's rows show some payment and some amount to set it against."""
-    owed = F.coalesce("amount_claimed", "amount_assessed")
-    return (F.count("amount_paid") > 0) & (F.count(owed) > 0)
+    """Aggregate of a tally: whether a state shows some payment and some amount to set it against."""
+    return (F.sum("n_amount_paid") > 0) & (F.sum("n_amount_claimed") + F.sum("n_amount_assessed") > 0)
 
 
-def recovery_by_state(cases: DataFrame, coded_claims: DataFrame) -> DataFrame:
+def recovery_by_state(tally: DataFrame, coded_claims: DataFrame) -> DataFrame:
     """Won cases, paid cases and money recovered in each state that reports payments."""
     by_amount = (
-        outside_texas(won(cases))
+        outside_texas(won(tally))
         .groupBy("state_name")
         .agg(
-            F.count("*").alias("total_cases"),
-            F.count_if(F.col("amount_paid") > 0).alias("paid_cases"),
-            total(F.col("amount_paid")).alias("total_paid"),
+            F.sum("n").alias("total_cases"),
+            F.sum("n_paid").alias("paid_cases"),
+            total(F.col("total_paid")).alias("total_paid"),
             reports_payments().alias("reports_payments"),
         )
         .where("reports_payments")

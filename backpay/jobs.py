@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from backpay.plans import (
     claims,
+    deliveries,
     enrichment,
     exports,
     harmonize,
@@ -20,8 +21,8 @@ from backpay.plans import (
 from backpay.streaming import jobs as streams
 
 _MODULES = (
-    rebuild, harmonize, exports, transforms, claims, national_table, enrichment, national, reports,
-    leads, streams,
+    rebuild, harmonize, deliveries, exports, transforms, claims, national_table, enrichment, national,
+    reports, leads, streams,
 )
 
 # A job is a public function of one of these modules that takes a session and a data folder.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from backpay.functions.conditions import holds
 from backpay.functions.text import blank_to_null, is_blank, snake_case
-from backpay.operators import joins
+from backpay.operators.joins import Lookup
 from backpay.operators.ordered import block_of
 
 SHEET = ("state_name", "file_id", "sheet_no")
@@ -48,8 +48,8 @@ def attach_header(
     """Evaluate ``facts`` on the first header row of each sheet or file and add it to all its rows.
 
     The new column is ``HEADER``, null where there is no header. Each block of rows joins its own copy
-    of the header, so that a very long sheet is not a hot key. The copies are broadcast if they are
-    few, which is counted without reading any cells.
+    of the header, so that a very long sheet is not a hot key. The copies are broadcast if they
+    measure small.
     """
     block = block_of("row_no") if "sheet_no" in scope else block_of("row_no") + F.col("sheet_no")
     blocked = grid.withColumn(_COPY, F.pmod(block, F.lit(_MAX_HEADER_COPIES)))
@@ -65,9 +65,9 @@ def attach_header(
         .agg(F.min_by(HEADER, "row_no").alias(HEADER), F.collect_set(_COPY).alias(_COPY))
         .withColumn(_COPY, F.explode(_COPY))
     )
-    if joins.has_at_most(blocked.select(*scope, _COPY).distinct(), joins.BROADCAST_ROWS):
-        headers = F.broadcast(headers)
-    return blocked.join(headers, [*scope, _COPY], "left").drop(_COPY)
+    lookup = Lookup(headers, [*scope, _COPY])
+    headed = lookup.attach_to(blocked) if lookup.is_small else blocked.join(headers, lookup.keys, "left")
+    return headed.drop(_COPY)
 
 
 def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column, raw: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from backpay.functions.text import blank_to_null, is_blank, parse_flag
 from backpay.sources.tables import named
 
 # In order of preference: a column of ones and zeros is boolean, and one like 20210309 a number.
-_PARSERS = {"boolean": parse_flag, "number": currency_number, "date": parse_date}
+PARSERS = {"boolean": parse_flag, "number": currency_number, "date": parse_date}
 
 
 def infer_types(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -27,11 +27,11 @@ def infer_types(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         .groupBy(*by, "column_name")
         .agg(
             F.count_if(filled).alias("n_filled"),
-            *(F.count(F.when(filled, read(value))).alias(f"n_{t}") for t, read in _PARSERS.items()),
+            *(F.count(F.when(filled, read(value))).alias(f"n_{t}") for t, read in PARSERS.items()),
         )
     )
     n_filled = F.col("n_filled")
-    fits = [(n_filled == 0, "empty"), *((F.col(f"n_{t}") == n_filled, t) for t in _PARSERS)]
+    fits = [(n_filled == 0, "empty"), *((F.col(f"n_{t}") == n_filled, t) for t in PARSERS)]
     return counts.withColumn("inferred_type", first_match(fits, "text"))
 
 
@@ -45,5 +45,5 @@ def cast_inferred(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each text column the type that fits all its values; blanks become null."""
     types = dict(infer_types(df, columns).select("column_name", "inferred_type").collect())
     values = {name: blank_to_null(named(name)) for name in columns}
-    typed = {name: _PARSERS[kind](values[name]) for name, kind in types.items() if kind in _PARSERS}
+    typed = {name: PARSERS[kind](values[name]) for name, kind in types.items() if kind in PARSERS}
     return df.withColumns(values | typed)

@@ -146,6 +146,11 @@ class Bins:
             inside[0] |= value == self.edges[0]
         return F.array(*map(F.count_if, inside))
 
+    def add(self, column: str) -> Column:
+        """Aggregate: the sum of arrays that ``count`` gave."""
+        sums = (F.sum(F.get(column, position)) for position in range(len(self.edges) - 1))
+        return F.array(*(F.coalesce(count, F.lit(0)) for count in sums))
+
     def histogram(self, counts: Column) -> Column:
         """Turn counts into an array of labeled bins. Shares leave out values outside every bin."""
         labels = [self.label.format(lo=lo, hi=hi) for lo, hi in pairwise(self.edges[:-1])]
@@ -165,9 +170,12 @@ class Bins:
         )
 
 
-def histogram(df: DataFrame, column: str, bins: Bins) -> DataFrame:
-    """One row per bin, empty ones included, with its count and share."""
-    counts = df.agg(bins.count(column).alias("counts"))
+def histogram(df: DataFrame, column: str, bins: Bins, counted: bool = False) -> DataFrame:
+    """One row per bin, empty ones included, with its count and share.
+
+    The column holds values or, if ``counted``, the arrays that ``Bins.count`` gave for groups of them.
+    """
+    counts = df.agg((bins.add(column) if counted else bins.count(column)).alias("counts"))
     return counts.select(F.inline(bins.histogram(F.col("counts"))))
 
 

@@ -1,7 +1,7 @@
 """Jobs that decode exports and repair their layout, stopping short of the canonical schema.
 
 The decoding jobs read the ``export_files`` table or, given ``files_dir``, a folder with one
-subfolder of files per state.
+subfolder of files per state, at any depth.
 """
 
 from collections.abc import Sequence
@@ -13,29 +13,20 @@ from backpay.agencies import california, kentucky, spreadsheets
 from backpay.agencies.catalog import rows_of
 from backpay.agencies.recipe import Recipe
 from backpay.operators.layout import profile_columns
-from backpay.sources.files import (
-    CSV_FORMATS,
-    Decoding,
-    decode_files,
-    decoded_rows,
-    file_problems,
-    in_reading_order,
-    read_folder,
-)
+from backpay.sources.files import CSV_FORMATS, Decoding, decode_files, decoded_rows, file_problems
 from backpay.sources.outputs import Outputs
-from backpay.sources.pdf_tables import read_pdf_tables
-from backpay.sources.storage import materialize
+from backpay.sources.raw_files import deliveries, misplaced_files, read_raw_files
 from backpay.sources.tables import read_table
 
 
-def _files(spark: SparkSession, data_dir: str, files_dir: str | None, *formats: str) -> DataFrame:
-    files = read_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "export_files")
-    return files.where(F.col("file_format").isin(*formats)) if formats else files
-
-
-def _decode(out: Outputs, files: DataFrame, how: Decoding) -> DataFrame:
-    decoded = out.table("decoded", decode_files(files, how))
-    out.report("files", file_problems(decoded))
+def _decode(out: Outputs, data_dir: str, files_dir: str | None, how: Decoding) -> DataFrame:
+    if files_dir:
+        files = deliveries(read_raw_files(out.spark, data_dir, files_dir))
+    else:
+        files = read_table(out.spark, data_dir, "export_files")
+    files = files.where(F.col("file_format").isin(*how.formats))
+    decoded = out.table("decoded", decode_files(files.dropna(subset="state_name"), how))
+    out.report("files", file_problems(decoded).union(misplaced_files(files)))
     return decoded_rows(decoded)
 
 
@@ -48,7 +39,7 @@ def read_csv_exports(
 ) -> DataFrame:
     """Read plain and gzip CSV exports, each with its own header, into ordered rows of cells."""
     out = Outputs(spark, "read_csv_exports", out_dir, strict)
-    rows = _decode(out, _files(spark, data_dir, files_dir, *CSV_FORMATS), Decoding(CSV_FORMATS))
+    rows = _decode(out, data_dir, files_dir, Decoding(CSV_FORMATS))
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
@@ -66,7 +57,7 @@ def read_workbooks(
     """
     out = Outputs(spark, "read_workbooks", out_dir, strict)
     how = Decoding(("xlsx",), tuple(sheets) if sheets else None)
-    rows = _decode(out, _files(spark, data_dir, files_dir, "xlsx"), how)
+    rows = _decode(out, data_dir, files_dir, how)
     return rows.select("file_id", "sheet_no", "row_no", "state_name", "sheet_name", "cells")
 
 
@@ -81,43 +72,10 @@ def extract_html_tables(
     """Extract one table, by default the first, of every web page as ordered rows of cells."""
     out = Outputs(spark, "extract_html_tables", out_dir, strict)
     how = Decoding(("html",), table_no=table_no)
-    rows = _decode(out, _files(spark, data_dir, files_dir, "html"), how)
+    rows = _decode(out, data_dir, files_dir, how)
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
-def extract_pdf_tables(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    strict: bool = False,
-    files_dir: str | None = None,
-) -> DataFrame:
-    """Find the table on each page of PDF exports and turn it into ordered rows of cells."""
-    out = Outputs(spark, "extract_pdf_tables", out_dir, strict)
-    return read_pdf_tables(out, _files(spark, data_dir, files_dir, "pdf"))
-
-
-def stack_export_files(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    strict: bool = False,
-    files_dir: str | None = None,
-) -> DataFrame:
-    """Decode files of every format into one table in reading order, to serve as ``export_rows``.
-
-    A file's kind is ``claims`` unless its name starts with another kind, as in ``dates-2021.pdf``.
-    """
-    out = Outputs(spark, "stack_export_files", out_dir, strict)
-    files = _files(spark, data_dir, files_dir)
-    is_pdf = F.col("file_format") == "pdf"
-    grid = _decode(out, files.where(~is_pdf), Decoding((*CSV_FORMATS, "xlsx", "html")))
-    if not files.where(is_pdf).isEmpty():
-        pages = materialize(read_pdf_tables(out, files.where(is_pdf)), "pages")
-        grid = grid.unionByName(pages, allowMissingColumns=True)
-    return out.table("export_rows.parquet", in_reading_order(grid, files))
-
-
 def _grid(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
     return rows_of(read_table(spark, data_dir, "export_rows"), [recipe])
 

@@ -1,29 +1,30 @@
 """From the exports of all agencies to one national table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cache, partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import backpay
-from backpay.agencies.catalog import RECIPES, by_reader, extract, recipes_for, to_canonical
+from backpay.agencies.catalog import by_reader, extract, recipes_for, to_canonical
 from backpay.agencies.recipe import Recipe
-from backpay.functions.text import look_up
-from backpay.operators.labels import ValueMaps
+from backpay.agencies.versions import recipe_version
 from backpay.operators.normalize import CUTOFF
 from backpay.operators.validate import REJECTED_FOR, accepted, count_failures, rejected
 from backpay.plans.inputs import load_value_maps
+from backpay.plans.origins import FileOrigin, Origin, TableOrigin
 from backpay.plans.publishing import write_national_file, write_state_files
 from backpay.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from backpay.session import run_together
-from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
+from backpay.sources.csv_tables import state_folder, state_slug
 from backpay.sources.files import FILE_PROBLEMS
 from backpay.sources.outputs import Outputs
-from backpay.sources.storage import Marker, fingerprint, read_text
-from backpay.sources.tables import read_table, tables_fingerprint
+from backpay.sources.raw_files import read_raw_files
+from backpay.sources.state_store import StateStore, content_digests
+from backpay.sources.storage import fingerprint
 
 _STORED = {
     "checked": StructType(list(CANONICAL_SCHEMA)).add("piece", "integer").add(REJECTED_FOR, "string"),
@@ -31,63 +32,38 @@ _STORED = {
 }
 
 
-class StateStore:
-    """The checked rows of each state, with a marker per state that says what they were made from.
+class Transformed(NamedTuple):
+    """The stored rows and file problems of all finished states, and a stamp of what they came from."""
 
-    Rows carry the same stamp as the marker. That hides the old rows of a state whose new input
-    yields none, and which therefore had no folder replaced.
-    """
+    checked: DataFrame
+    unusable_files: DataFrame
+    stamp: str
+
+
+def transform_states(out: Outputs, origin: Origin, data_dir: str, cutoff: datetime) -> Transformed:
+    """Run, side by side, the recipes whose state is unfinished or has a changed input, map or recipe."""
+    store, value_maps = StateStore(out, _STORED), load_value_maps(out.spark, data_dir)
+    inputs, maps = run_together(
+        out.spark, [origin.state_stamps, partial(content_digests, value_maps.entries, state_folder())]
+    )
+    stamps = {
+        r.state: fingerprint(inputs[r.state], maps.get(state_slug(r.state)), recipe_version(r), cutoff)
+        for r in origin.recipes
+    }
+
+    def check(recipes: Sequence[Recipe]) -> dict[str, DataFrame | None]:
+        records, problems = extract(origin.table(recipes[0].reader.table), recipes)
+        checked = to_canonical(records, recipes, lambda: value_maps, cutoff)
+        return {"checked": checked, "unusable_files": problems}
+
+    def run(recipes: Sequence[Recipe]) -> None:
+        store.replace({recipe.state: stamps[recipe.state] for recipe in recipes}, partial(check, recipes))
 
-    def __init__(self, out: Outputs, data_dir: str, cutoff: datetime = CUTOFF):
-        self.out, self.data_dir, self.cutoff = out, data_dir, cutoff
-        self._stamp_of_table = cache(self._compute_stamp)
-
-    def transform(self, recipes: Iterable[Recipe]) -> None:
-        """Run the recipes that are unfinished or whose input has changed, side by side."""
-        pending = by_reader(recipe for recipe in recipes if not self._marker(recipe).is_done())
-        if pending:
-            value_maps = load_value_maps(self.out.spark, self.data_dir)
-            run_together(self.out.spark, (partial(self._run, group, value_maps) for group in pending))
-
-    def finished(self) -> dict[str, str]:
-        """The folder and stamp of every state whose stored rows are whole."""
-        stamps = {state_slug(r.state): read_text(self.out.spark, self._marker_path(r)) for r in RECIPES}
-        return {folder: stamp for folder, stamp in stamps.items() if stamp}
-
-    def read(self, name: str, finished: dict[str, str]) -> DataFrame:
-        """The ``checked`` rows or the ``unusable_files`` of the finished states."""
-        schema = StructType(list(_STORED[name])).add("stamp", "string").add(STATE_FOLDER, "string")
-        folder = F.col(STATE_FOLDER)
-        is_current = folder.isin(*finished) & (F.col("stamp") == look_up(folder, finished))
-        return self.out.read(name, schema).where(is_current).select(*_STORED[name].names)
-
-    def _run(self, recipes: Sequence[Recipe], value_maps: ValueMaps) -> None:
-        markers = [self._marker(recipe) for recipe in recipes]
-        for marker in markers:
-            marker.begin()
-        exports = read_table(self.out.spark, self.data_dir, recipes[0].reader.table)
-        records, problems = extract(exports, recipes)
-        checked = to_canonical(records, recipes, lambda: value_maps, self.cutoff)
-        labels = {"stamp": F.lit(self._stamp(recipes[0])), STATE_FOLDER: state_folder()}
-        for name, rows in {"checked": checked, "unusable_files": problems}.items():
-            if rows is not None:
-                stamped = rows.select(*_STORED[name].names).withColumns(labels)
-                self.out.replace_partitions(name, stamped, STATE_FOLDER)
-        for marker in markers:
-            marker.finish()
-
-    def _compute_stamp(self, table: str) -> str:
-        inputs = tables_fingerprint(self.out.spark, self.data_dir, table, "value_maps")
-        return fingerprint(backpay.__version__, inputs, self.cutoff)
-
-    def _stamp(self, recipe: Recipe) -> str:
-        return self._stamp_of_table(recipe.reader.table)
-
-    def _marker_path(self, recipe: Recipe) -> str:
-        return self.out.path(f"checked/{STATE_FOLDER}={state_slug(recipe.state)}/_finished")
-
-    def _marker(self, recipe: Recipe) -> Marker:
-        return Marker(self.out.spark, self._marker_path(recipe), self._stamp(recipe))
+    pending = (r for r in origin.recipes if not store.is_current(r.state, stamps[r.state]))
+    run_together(out.spark, (partial(run, recipes) for recipes in by_reader(pending)))
+    finished, (unread, unread_stamp) = store.finished(), origin.unread()
+    problems = reduce(DataFrame.union, unread, store.read("unusable_files", finished))
+    return Transformed(store.read("checked", finished), problems, fingerprint(finished, unread_stamp))
 
 
 def merge_states(out: Outputs, checked: DataFrame, unusable_files: DataFrame) -> None:
@@ -122,16 +98,20 @@ def harmonize_sources(
     strict: bool = False,
     states: Sequence[str] | None = None,
     cutoff: datetime = CUTOFF,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Turn the exports of all agencies, or of the named states, into one validated national table.
 
     A rerun with the same ``out_dir`` redoes only the states that are unfinished or out of date.
-    States that are not named stay in the table as an earlier run finished them there.
+    States that are not named stay in the table as an earlier run finished them there. With
+    ``files_dir``, the exports are decoded from that folder of raw files.
     """
-    out = Outputs(spark, "harmonize_sources", out_dir, strict)
-    store = StateStore(out, data_dir, cutoff)
-    store.transform(recipes_for(states))
-    finished = store.finished()
-    checked = store.read("checked", finished)
-    merge_states(out, checked, store.read("unusable_files", finished))
+    recipes, out = recipes_for(states), Outputs(spark, "harmonize_sources", out_dir, strict)
+    if files_dir:
+        files = read_raw_files(spark, data_dir, files_dir)
+        origin = FileOrigin(Outputs(spark, "decode", out.folder), files, recipes)
+    else:
+        origin = TableOrigin(out, data_dir, recipes)
+    checked, unusable_files, _ = transform_states(out, origin, data_dir, cutoff)
+    merge_states(out, checked, unusable_files)
     return accepted(checked).select(*CANONICAL_COLUMNS)

@@ -5,43 +5,49 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from backpay.analysis import coverage, distributions, estimates, felony, outcomes, payments
-from backpay.analysis.cohorts import won_amounts
 from backpay.analysis.headline import headline_figures
+from backpay.analysis.tally import tally_cases
 from backpay.operators.enrich import mark_wins
 from backpay.plans.inputs import load_cases, load_explained_cases, load_ledger, load_won_amounts
 from backpay.schema import EMPLOYER_COLUMNS
+from backpay.session import run_together
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import materialize
 from backpay.sources.tables import read_table
 
+# What the analysis reads besides the cases.
+ANALYSIS_TABLES = ("amount_ledger", "coded_claims", "felony_thresholds")
 
-def write_analysis(out: Outputs, data_dir: str, cases: DataFrame) -> DataFrame:
-    """Write every national table as CSV from the same stored cases; return the headline figures."""
-    ledger = load_ledger(out.spark, data_dir)
-    coded_claims = read_table(out.spark, data_dir, "coded_claims")
-    amounts = won_amounts(cases, ledger)
-    recovery = payments.recovery_by_state(cases, coded_claims)
-    felonies = _count_felonies(out.spark, data_dir, cases)
-    headline = headline_figures(cases, ledger)
-    # Building a table with quantiles already runs jobs, so that too is left to run side by side.
+
+def write_analysis(
+    out: Outputs, cases: DataFrame, ledger: DataFrame, coded_claims: DataFrame, thresholds: DataFrame
+) -> DataFrame:
+    """Write every national table as CSV and return the headline figures.
+
+    The stored ``cases`` are read twice: once for a tally by state and outcome, and once for quantiles.
+    """
+
+    def count() -> tuple[DataFrame, DataFrame]:
+        tally = out.table("tally", tally_cases(cases, ledger, thresholds))
+        return tally, materialize(payments.recovery_by_state(tally, coded_claims), "recovery")
+
+    describe = partial(distributions.describe_all, cases, ledger)
+    (tally, recovery), summaries = run_together(out.spark, [count, describe])
+    felonies, headline = felony.count_by_state(tally), headline_figures(tally)
     tables = {
-        "coverage_by_state": partial(coverage.by_state, cases),
-        "coverage_overall": partial(coverage.overall, cases),
-        "outcome_counts": partial(outcomes.count_reasons, cases),
-        "amount_summary": partial(distributions.describe_amounts, amounts),
-        "amount_summary_by_state": partial(distributions.describe_amounts, amounts, ["state_name"]),
-        "duration_summary": partial(distributions.describe_durations, cases),
-        "duration_summary_by_state": partial(distributions.describe_durations_by_state, cases),
-        "amount_histogram": partial(distributions.bin_amounts, amounts),
-        "duration_histogram": partial(distributions.bin_durations, cases),
-        "paid_split": partial(payments.paid_split, recovery),
-        "recovery_by_state": lambda: recovery,
-        "felony_share": partial(felony.national_share, felonies),
+        **summaries,
+        **distributions.bin_all(tally),
+        "coverage_by_state": coverage.by_state(tally),
+        "coverage_overall": coverage.overall(tally),
+        "outcome_counts": outcomes.count_reasons(tally),
+        "paid_split": payments.paid_split(recovery),
+        "recovery_by_state": recovery,
+        "felony_share": felony.national_share(felonies),
     }
 
     def write(name: str) -> None:
-        table = tables[name]()
-        out.csv(name, table.orderBy("state_name") if "state_name" in table.columns else table)
+        table = tables[name].coalesce(1)
+        out.csv(name, table.sortWithinPartitions("state_name") if "state_name" in table.columns else table)
 
     out.publish(
         _felony_problems(felonies),
@@ -58,7 +64,8 @@ def national_analysis(
     """Run the whole national analysis, write its tables and return the headline figures."""
     unused = ("row_id", "violation_uuid", "violation_category", *EMPLOYER_COLUMNS)
     cases = materialize(load_explained_cases(spark, data_dir).drop(*unused), "cases")
-    return write_analysis(Outputs(spark, "national_analysis", out_dir, strict), data_dir, cases)
+    others = (read_table(spark, data_dir, name) for name in ANALYSIS_TABLES)
+    return write_analysis(Outputs(spark, "national_analysis", out_dir, strict), cases, *others)
 
 
 def won_amounts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the decided cases by the rule that decided them."""
-    return outcomes.count_reasons(load_explained_cases(spark, data_dir))
+    return outcomes.count_reasons(tally_cases(load_explained_cases(spark, data_dir)))
 
 
 def outcome_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +90,12 @@ def outcome_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how completely each state fills six key columns, for all cases and for won ones."""
-    return coverage.by_state(load_cases(spark, data_dir))
+    return coverage.by_state(tally_cases(load_cases(spark, data_dir)))
 
 
 def coverage_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how completely six key columns are filled nationwide, for all cases and for won ones."""
-    return coverage.overall(load_cases(spark, data_dir))
+    return coverage.overall(tally_cases(load_cases(spark, data_dir)))
 
 
 def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +131,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each state how many won cases were paid and how much money was recovered."""
     coded_claims = read_table(spark, data_dir, "coded_claims")
-    return payments.recovery_by_state(load_cases(spark, data_dir), coded_claims)
+    return payments.recovery_by_state(tally_cases(load_cases(spark, data_dir)), coded_claims)
 
 
 def paid_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +145,13 @@ def texas_payment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_code.unionByName(payments.paid_by_amount(load_ledger(spark, data_dir)))
 
 
-def _flag_felonies(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFrame:
+def _felony_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     thresholds = read_table(spark, data_dir, "felony_thresholds")
-    return felony.flag_felonies(cases, load_ledger(spark, data_dir), thresholds)
+    return load_cases(spark, data_dir), load_ledger(spark, data_dir), thresholds
 
 
-def _count_felonies(spark: SparkSession, data_dir: str, cases: DataFrame) -> DataFrame:
-    return materialize(felony.count_by_state(_flag_felonies(spark, data_dir, cases)), "felony-counts")
+def _count_felonies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(felony.count_by_state(tally_cases(*_felony_inputs(spark, data_dir))), "felony-counts")
 
 
 def _felony_problems(counts: DataFrame) -> dict[str, DataFrame]:
@@ -153,14 +160,14 @@ def _felony_problems(counts: DataFrame) -> dict[str, DataFrame]:
 
 def felony_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every case with its state's felony threshold and whether its amount reaches it."""
-    return _flag_felonies(spark, data_dir, load_cases(spark, data_dir))
+    return felony.flag_felonies(*_felony_inputs(spark, data_dir))
 
 
 def felony_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Count nationwide the cases that would be felonies, had the money been stolen property."""
-    counts = _count_felonies(spark, data_dir, load_cases(spark, data_dir))
+    counts = _count_felonies(spark, data_dir)
     Outputs(spark, "felony_share", out_dir, strict).publish(_felony_problems(counts))
     return felony.national_share(counts)
 
@@ -169,7 +176,7 @@ def felony_by_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish each state's cases below and at or above its felony threshold, with a total."""
-    counts = _count_felonies(spark, data_dir, load_cases(spark, data_dir))
+    counts = _count_felonies(spark, data_dir)
     table = felony.crosstab(counts)
     out = Outputs(spark, "felony_by_state", out_dir, strict)
     out.publish(_felony_problems(counts), partial(out.csv, "felony_by_state", table))

@@ -74,12 +74,13 @@ def build_state_characteristics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Combine the six hand-kept state lookups into one typed table and write it as CSV."""
-    return store_characteristics(Outputs(spark, "build_state_characteristics", out_dir), data_dir)
+    out = Outputs(spark, "build_state_characteristics", out_dir)
+    return store_characteristics(out, load_characteristics(spark, data_dir))
 
 
-def store_characteristics(out: Outputs, data_dir: str) -> DataFrame:
+def store_characteristics(out: Outputs, characteristics: DataFrame) -> DataFrame:
     """Write the combined lookups, typed for later jobs and as CSV for people."""
-    table = out.table("characteristics", load_characteristics(out.spark, data_dir))
+    table = out.table("characteristics", characteristics)
     out.csv("state_characteristics", table.sortWithinPartitions("line_no"))
     return table
 

@@ -1,22 +1,19 @@
 """Decoding whole export files into a grid of cells, in parallel across files."""
 
-import gzip
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backpay.functions.text import BLANK_TOKENS
-from backpay.operators.joins import join_stored
-from backpay.operators.ordered import number_sorted
 from backpay.sources.formats import delimited, web_page, workbook
-from backpay.sources.formats.delimited import csv_rows
+from backpay.sources.formats.delimited import csv_rows, csv_sheet
 from backpay.sources.formats.web_page import html_rows
 from backpay.sources.formats.workbook import Workbook
 
@@ -33,8 +30,7 @@ FILE_PROBLEMS = (
     .add("problem", "string")
 )
 
-# The kinds of file that Ohio and Utah send besides the usual "claims".
-_OTHER_KINDS = "folders|amounts|dates|employers"
+UNREADABLE = "unreadable"
 
 _GRID = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
 _ROWS_PER_BATCH = 10_000
@@ -49,29 +45,13 @@ class Decoding:
         formats: the formats to accept; a file in another one is reported.
         sheets: the tabs of a workbook, by name or by position from 0. None means all.
         table_no: the position of the table in a web page, from 0.
+        csv_as_sheet: whether CSV is a saved sheet, to be read like one, or records under a header.
     """
 
     formats: tuple[str, ...]
     sheets: tuple[str | int, ...] | None = None
     table_no: int = 0
-
-
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that lie in one subfolder per state, like ``new_york``, as ``export_files``.
-
-    A file's id is a hash of its path, so it does not change as other files come and go.
-    Spark passes over files of zero bytes, so these are neither read nor reported.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    parts = F.split("path", "/")
-    folder, name = F.element_at(parts, -2), F.element_at(parts, -1)
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
-        F.initcap(F.translate(folder, "_", " ")).alias("state_name"),
-        name.alias("file_name"),
-        F.regexp_extract(F.lower(name), r"\.((?:csv\.)?[^.]*)$", 1).alias("file_format"),
-        F.col("content").alias("file_bytes"),
-    )
+    csv_as_sheet: bool = False
 
 
 def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], columns: str) -> DataFrame:
@@ -87,6 +67,8 @@ def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], col
 
     def read_wholly(*file):
         """Nothing may leave before the end is known to be good, so a very long file is read twice."""
+        if not (data := file[-1]):
+            return ["empty" if data == b"" else f"{UNREADABLE}: Spark does not open a file of this name"]
         try:
             items = iter(read(*file))
             buffered = list(islice(items, BUFFERED_ROWS))
@@ -94,7 +76,7 @@ def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], col
         except MemoryError:
             raise
         except Exception as error:
-            return [f"unreadable: {type(error).__name__}: {error}"[:200]]
+            return [f"{UNREADABLE}: {type(error).__name__}: {error}"]
 
     def rows_of(batch):
         for file in zip(*batch.columns):
@@ -114,10 +96,11 @@ def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], col
     return files.repartition(tasks, "file_id").mapInArrow(read_all, schema)
 
 
-def decode_files(files: DataFrame, how: Decoding | Mapping[str, Decoding]) -> DataFrame:
+def decode_files(files: DataFrame, how: Decoding | Mapping[str | None, Decoding]) -> DataFrame:
     """Decode workbooks, CSV files and web pages, all alike or with settings for each state.
 
-    Split the result with ``decoded_rows`` and ``file_problems``. Other files count as sheet 0.
+    The settings under None serve all other states. Split the result with ``decoded_rows`` and
+    ``file_problems``. A CSV file or web page counts as sheet 0.
     """
     settings = {None: how} if isinstance(how, Decoding) else how
     settings = {state: asdict(decoding) for state, decoding in settings.items()}
@@ -135,13 +118,15 @@ def decode_files(files: DataFrame, how: Decoding | Mapping[str, Decoding]) -> Da
     def read(state, file_format, data):
         decoding = settings.get(state) or settings[None]
         if file_format not in decoding["formats"]:
-            return [f"unexpected format: {file_format}"]
+            return [f"unexpected format: {file_format or 'unknown'}"]
         if file_format == "xlsx":
             return read_sheets(Workbook(data), decoding["sheets"])
         if file_format == "html":
             table = html_rows(data, decoding["table_no"])
+        elif decoding["csv_as_sheet"]:
+            return ((0, None, *row) for row in csv_sheet(data, compressed=file_format == "csv.gz"))
         else:
-            table = csv_rows(gzip.decompress(data) if file_format == "csv.gz" else data, blanks)
+            table = csv_rows(data, blanks, compressed=file_format == "csv.gz")
         return ((0, None, *row) for row in enumerate(table))
 
     return map_files(files, read, _GRID)
@@ -155,14 +140,3 @@ def decoded_rows(decoded: DataFrame) -> DataFrame:
 def file_problems(decoded: DataFrame) -> DataFrame:
     """The files that were unreadable or lacked a table or sheet, with the reason."""
     return decoded.where(F.isnotnull("problem")).select(*FILE_PROBLEMS.names)
-
-
-def in_reading_order(grid: DataFrame, files: DataFrame) -> DataFrame:
-    """Decoded rows as the ``export_rows`` table, numbered by state, file name, sheet and row."""
-    kind = F.regexp_substr(F.lower("file_name"), F.lit(f"^(?:{_OTHER_KINDS})"))
-    names = files.select("file_id", "file_name", F.coalesce(kind, F.lit("claims")).alias("file_kind"))
-    named = join_stored(grid, names, ["file_id"])
-    order = ["state_name", "file_name", "file_id", "sheet_no", "row_no"]
-    return number_sorted(named, [], order, "row_id").select(
-        "row_id", "file_id", "state_name", "file_kind", "sheet_no", "sheet_name", "row_no", "cells"
-    )

@@ -1,6 +1,7 @@
-"""Comma-separated text."""
+"""Comma-separated text, read line by line so that a file is never held unpacked."""
 
 import csv
+import gzip
 import io
 import re
 from collections.abc import Container, Iterator
@@ -9,16 +10,34 @@ from collections.abc import Container, Iterator
 # behind a character that valid UTF-8 cannot hold.
 _LONE_CR = re.compile("\r(?!\n)")
 _HIDDEN_CR = "\ud800"
+_LONGEST_FIELD = 2**31 - 1
 
 
-def csv_rows(data: bytes, blanks: Container[str]) -> Iterator[list[str | None]]:
+def _records(data: bytes, compressed: bool) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    stream = gzip.open(io.BytesIO(data)) if compressed else io.BytesIO(data)
+    lines = io.TextIOWrapper(stream, "utf-8-sig", newline="\n")
+    for record in csv.reader(_LONE_CR.sub(_HIDDEN_CR, line) for line in lines):
+        yield [field.replace(_HIDDEN_CR, "\r") for field in record]
+
+
+def csv_rows(data: bytes, blanks: Container[str], compressed: bool = False) -> Iterator[list[str | None]]:
     """The records of a UTF-8 file, each as wide as the header, without the empty lines."""
-    text, n_hidden = _LONE_CR.subn(_HIDDEN_CR, data.decode("utf-8-sig"))
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     width = None
-    for record in filter(None, csv.reader(io.StringIO(text, newline=""))):
+    for record in filter(None, _records(data, compressed)):
         width = width or len(record)
-        if n_hidden:
-            record = [field.replace(_HIDDEN_CR, "\r") for field in record]
         cells = [None if field in blanks else field for field in record[:width]]
         yield cells + [None] * (width - len(cells))
+
+
+def csv_sheet(data: bytes, compressed: bool = False) -> Iterator[tuple[int, list[str | None]]]:
+    """A sheet that was saved as CSV, read as its workbook would be.
+
+    Every cell and token stays, however narrow the first line is. Empty lines are not returned but
+    keep their number, so a header that stands in a fixed row is still found there.
+    """
+    for row_no, record in enumerate(_records(data, compressed)):
+        while record and not record[-1]:
+            record.pop()
+        if record:
+            yield row_no, [field or None for field in record]

@@ -1,8 +1,10 @@
 """Where each piece of text stands on the pages of a PDF.
 
 This covers what report writers produce: upright text in unencrypted, plain or deflated streams.
+Whatever else a page draws that could hold text is named, not read.
 """
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -129,7 +131,12 @@ def _moved(frame: tuple, x: float, y: float, x_scale: float = 1, y_scale: float
     return frame[0] + x * frame[2], frame[1] + y * frame[3], x_scale * frame[2], y_scale * frame[3]
 
 
-def _shown_text(content: bytes, fonts: dict[str, _Font]) -> Iterator[tuple]:
+def _transformed(frame: tuple, matrix: list[float]) -> tuple:
+    """A frame that is turned has no horizontal scale, and neither has any frame within it."""
+    return _moved(frame, matrix[4], matrix[5], math.nan if matrix[1] else matrix[0], matrix[3])
+
+
+def _shown_text(content: bytes, fonts: dict[str, _Font]) -> Iterator[tuple | str]:
     frames = [(0.0, 0.0, 1.0, 1.0)]
     line, font, size, leading, advance = frames[0], None, 0.0, 0.0, 0.0
     for name, args in _operations(content):
@@ -138,14 +145,16 @@ def _shown_text(content: bytes, fonts: dict[str, _Font]) -> Iterator[tuple]:
         elif name == "Q":
             frames.pop()
         elif name == "cm":
-            frames[-1] = _moved(frames[-1], args[4], args[5], args[0], args[3])
+            frames[-1] = _transformed(frames[-1], args)
+        elif name in ("Do", "BI"):
+            yield "a form or image"
         elif name == "Tf":
             font, size = fonts[args[0]], args[1]
         elif name in ("TL", "TD"):
             leading = args[0] if name == "TL" else -args[1]
 
         if name in ("BT", "Tm"):
-            line = _moved(frames[-1], args[4], args[5], args[0], args[3]) if args else frames[-1]
+            line = _transformed(frames[-1], args) if args else frames[-1]
             advance = 0.0
         elif name in ("Td", "TD", "T*", "'", '"'):
             line = _moved(line, *(args if name in ("Td", "TD") else (0, -leading)))
@@ -154,14 +163,24 @@ def _shown_text(content: bytes, fonts: dict[str, _Font]) -> Iterator[tuple]:
         for item in args[0] if name == "TJ" else args[-1:] if name in ("Tj", "'", '"') else ():
             text, width = font.read(item) if isinstance(item, bytes) else ("", -item / 1000)
             left, advance = advance, advance + width * size
-            if text:
-                x, y, x_scale, y_scale = line
+            x, y, x_scale, y_scale = line
+            if text and not x_scale > 0:
+                yield "rotated text"
+            elif text:
                 yield x + left * x_scale, x + advance * x_scale, y, abs(size * y_scale), text
 
 
-def pdf_fragments(data: bytes) -> Iterator[tuple[int, float, float, float, float, str]]:
-    """Page from 0, left and right edge, baseline, font size and text of each string shown."""
+def pdf_fragments(data: bytes) -> Iterator[tuple | str]:
+    """Page from 0, left and right edge, baseline, font size and text of each string shown.
+
+    A page without text gives one such tuple of Nones, and each kind of unread content a remark.
+    """
+    if b"%%EOF" not in data[-1024:]:
+        raise ValueError("the file is cut off")
     document = _Document(data)
     for page_no, page in enumerate(document.pages(document.get(document.root, "/Pages"))):
-        for fragment in _shown_text(*page):
+        shown = list(_shown_text(*page))
+        for fragment in [item for item in shown if isinstance(item, tuple)] or [(None,) * 5]:
             yield page_no, *fragment
+        for unread in dict.fromkeys(item for item in shown if isinstance(item, str)):
+            yield f"unread content: {unread} on page {page_no + 1}"

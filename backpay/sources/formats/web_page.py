@@ -1,30 +1,35 @@
 """Tables in HTML pages."""
 
 import re
+from bisect import bisect_right
 from html.parser import HTMLParser
 
 # Python's \s also takes in four control characters that are not Unicode white space.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
-# The limits that the HTML standard puts on spans.
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+# As many columns as a spreadsheet has. A page that claims a wider cell is damaged.
+_MAX_COLUMN_SPAN = 16_384
 
 _Cell = tuple[list[str], int, int]
 
 
 def _span(attributes: list[tuple[str, str | None]], name: str) -> int:
     value = next((value or "" for key, value in attributes if key == name), "").strip()
-    return min(max(int(value), 1), _MAX_SPAN[name]) if value.isdecimal() else 1
+    return int(value) if value.isdecimal() else 1
 
 
 class _TableFinder(HTMLParser):
-    """Collects text, column span and row span of each cell of one outermost table."""
+    """Collects text, column span and row span of each cell of one outermost table.
+
+    ``group_ends`` has the number of rows before each boundary between head, bodies and foot.
+    """
 
     def __init__(self, table_no: int):
         super().__init__()
         self.tables_ahead = table_no + 1
         self.depth = 0
         self.rows: list[list[_Cell]] = []
+        self.group_ends: list[int] = []
         self.in_row = self.in_cell = False
 
     def handle_starttag(self, tag, attrs):
@@ -33,6 +38,8 @@ class _TableFinder(HTMLParser):
             self.depth += 1
         elif tag == "br":
             self.handle_data(" ")
+        elif tag in ("thead", "tbody", "tfoot"):
+            self.handle_endtag(tag)
         elif tag in ("tr", "td", "th") and self.depth == 1 and self.tables_ahead == 0:
             if tag == "tr" or not self.in_row:
                 self.rows.append([])
@@ -45,6 +52,8 @@ class _TableFinder(HTMLParser):
             self.in_cell = False
         elif self.depth == 1 and tag in ("tr", "thead", "tbody", "tfoot", "table"):
             self.in_row = self.in_cell = False
+            if tag != "tr":
+                self.group_ends.append(len(self.rows))
         if tag == "table" and self.depth:
             self.depth -= 1
 
@@ -54,17 +63,24 @@ class _TableFinder(HTMLParser):
 
 
 def html_rows(data: bytes, table_no: int = 0) -> list[list[str | None]]:
-    """The rows of one table of a UTF-8 page. A spanning cell repeats in each place it covers."""
+    """The rows of one table of a UTF-8 page. A spanning cell repeats in each place it covers.
+
+    A row span ends with the table, and one of zero with its group of rows.
+    """
     finder = _TableFinder(table_no)
     finder.feed(data.decode("utf-8-sig"))
     finder.close()
     grid: list[dict[int, str | None]] = [{} for _ in finder.rows]
+    group_ends = [*finder.group_ends, len(grid)]
     for row_no, cells in enumerate(finder.rows):
         column = 0
         for pieces, n_columns, n_rows in cells:
+            if n_columns > _MAX_COLUMN_SPAN:
+                raise ValueError(f"a cell spans {n_columns} columns")
+            end = row_no + n_rows if n_rows else group_ends[bisect_right(group_ends, row_no)]
             text = _WHITE_SPACE.sub(" ", "".join(pieces)).strip(" ") or None
             while column in grid[row_no]:
                 column += 1
-            for row in grid[row_no : row_no + n_rows]:
-                row.update(dict.fromkeys(range(column, column + n_columns), text))
+            for row in grid[row_no:end]:
+                row.update(dict.fromkeys(range(column, column + max(n_columns, 1)), text))
     return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in grid]

@@ -1,20 +1,23 @@
 """Finding the table on each page of PDF listings that have no ruling lines.
 
 Tasks only list where each piece of text stands. Lines, phrases and columns are then found with
-window functions, all within one shuffle by page, so the pages of a long file spread out.
+window functions, all within one shuffle by file. Columns are found for a file as a whole, so that a
+cell keeps its position on a page where another column is empty.
 """
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from backpay.sources.files import decoded_rows, file_problems, map_files
+from backpay.sources.files import file_problems, map_files
 from backpay.sources.formats import pdf_text
 from backpay.sources.formats.pdf_text import pdf_fragments
-from backpay.sources.outputs import Outputs
+from backpay.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(pdf_text)
 
+PAGE_WITHOUT_TABLE = "page without a table"
+
 _PAGE = ("file_id", "state_name", "sheet_no")
 _FRAGMENTS = "sheet_no int, x0 double, x1 double, y double, size double, text string"
 
@@ -22,16 +25,22 @@ _FRAGMENTS = "sheet_no int, x0 double, x1 double, y double, size double, text st
 _WORD_GAP, _PHRASE_GAP, _LINE_GAP, _BLOCK_GAP = 0.15, 0.9, 0.4, 2.2
 
 
-def extract_text(files: DataFrame) -> DataFrame:
-    """One row per piece of text, with its page as ``sheet_no``, and one per file with a problem."""
-    return map_files(files, lambda _, __, data: pdf_fragments(data), _FRAGMENTS)
-
+def decode_pdfs(files: DataFrame) -> DataFrame:
+    """The rows of each page's table, with the page as ``sheet_no``, in the form of ``decode_files``.
 
-def read_pdf_tables(out: Outputs, files: DataFrame) -> DataFrame:
-    """The rows of each page's table. Unreadable files are reported."""
-    text = out.table("fragments", extract_text(files))
-    out.report("pdf_files", file_problems(text))
-    return find_tables(decoded_rows(text))
+    The problems are unreadable files, content that was not read, and pages without a table.
+    """
+    text = materialize(map_files(files, lambda _, __, data: pdf_fragments(data), _FRAGMENTS), "pdf-text")
+    rows = materialize(find_tables(text.dropna(subset="text")), "pdf-rows")
+    problem = F.format_string(f"{PAGE_WITHOUT_TABLE}: %d", F.col("sheet_no") + 1).alias("problem")
+    bare_pages = (
+        text.select(*_PAGE)
+        .dropna(subset="sheet_no")
+        .subtract(rows.where(F.col("row_no") == 0).select(*_PAGE))
+        .join(files.select("file_id", "file_name"), "file_id")
+        .select("state_name", "file_id", "file_name", problem)
+    )
+    return rows.unionByName(file_problems(text).union(bare_pages), allowMissingColumns=True)
 
 
 def find_tables(fragments: DataFrame) -> DataFrame:
@@ -39,17 +48,16 @@ def find_tables(fragments: DataFrame) -> DataFrame:
 
     A column is a run of overlapping phrases from lines that have several. Empty cells are null.
     """
-    by_page = fragments.repartition("file_id", "sheet_no")
-    placed = _in_columns(_within_table(_in_lines(by_page)))
+    placed = _in_columns(_within_table(_in_lines(fragments.repartition("file_id"))))
     piece = F.struct("x0", "column", "text", (F.col("gap") >= _WORD_GAP).alias("after_space"))
     lines = placed.groupBy(*_PAGE, "line").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.max("column").alias("last_column")
     )
-    page = Window.partitionBy(*_PAGE)
+    page, file = Window.partitionBy(*_PAGE), Window.partitionBy("file_id")
     return lines.select(
         *_PAGE,
         (F.row_number().over(page.orderBy("line")) - 1).cast("bigint").alias("row_no"),
-        F.transform(F.sequence(F.lit(0), F.max("last_column").over(page)), _cell_text).alias("cells"),
+        F.transform(F.sequence(F.lit(0), F.max("last_column").over(file)), _cell_text).alias("cells"),
     )
 
 
@@ -88,14 +96,14 @@ def _within_table(fragments: DataFrame) -> DataFrame:
 
 
 def _in_columns(fragments: DataFrame) -> DataFrame:
-    """Sweep each page from the left, starting a column wherever no phrase covers the ground."""
+    """Sweep a file from the left, starting a column wherever no phrase of any page covers the ground."""
     is_tabular = F.col("is_tabular")
     start = (
         F.when(~is_tabular, F.col("line_start"))
         .when(F.col("gap") <= _PHRASE_GAP, F.col("previous_end"))
         .otherwise(F.col("x0"))
     )
-    rightward = Window.partitionBy(*_PAGE).orderBy("start", is_tabular.desc(), "line", "x0")
+    rightward = Window.partitionBy("file_id").orderBy("start", is_tabular.desc(), "sheet_no", "line", "x0")
     reach = F.max(F.when(is_tabular, F.col("x1"))).over(rightward.rowsBetween(Window.unboundedPreceding, -1))
     column = _runs(is_tabular & (F.col("start") > reach), rightward)
     return fragments.withColumn("start", start).withColumn("column", column)

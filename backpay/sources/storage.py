@@ -3,7 +3,7 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,26 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return fs.getFileStatus(location).getLen()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as listings give it."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toString()
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie under a folder, at any depth."""
+    fs, location = _locate(spark, path)
+    return fs.getContentSummary(location).getFileCount()
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The full path and the size of every file under a folder, also of those that Spark passes over."""
+    fs, location = _locate(spark, path)
+    for status in fs.listStatus(location):
+        inner = status.getPath().toString()
+        yield from list_files(spark, inner) if status.isDirectory() else [(inner, status.getLen())]
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     fs, location = _locate(spark, path)

@@ -32,6 +32,7 @@ SCHEMAS = {
     "export_files": (
         "file_id bigint, state_name string, file_name string, file_format string, file_bytes binary"
     ),
+    "raw_files": "file_id bigint, file_path string, file_bytes binary",
     "coded_claims": (
         "row_id bigint, wage_claim_id bigint, owner_corp_nm string, dba_nm string, filg_dt string, "
         "sts_dt string, awarded string, fk_vcmplnt_stscd int"
@@ -72,10 +73,14 @@ def stream_table(
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def literal_rows(records: Iterable[Mapping[str, object]], columns: str) -> Column:
+    """A few records as one constant array of structs."""
+    return F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{columns}>>")
+
+
 def literal_table(spark: SparkSession, records: Iterable[Mapping[str, object]], columns: str) -> DataFrame:
     """A few records as a table that is part of the plan, so reading it starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(records, columns)))
 
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:

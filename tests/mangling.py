@@ -32,7 +32,7 @@ _ODD_STATES = ["Texas", "New York", "Massachusetts", "Nebraska", "Guam", "texas"
 def mangle(tables: dict[str, list[dict]], seed: int = 0) -> dict[str, list[dict]]:
     """Change about a tenth of the values, keeping to what the tables guarantee."""
     rng = random.Random(seed)
-    for name in tables.keys() - {"export_files"}:
+    for name in tables.keys() - {"export_files", "raw_files"}:
         rng.seed(f"{seed}{name}")
         types = {field.name: str(field.type) for field in arrow_table(name, []).schema}
         for row in tables[name]:

@@ -3,6 +3,7 @@
 import io
 import zipfile
 import zlib
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -47,6 +48,19 @@ def workbook(sheets: dict[str, str], strings: str = "", date1904: bool = False)
     return packed.getvalue()
 
 
+def write_folder(folder: Path, files: dict[str, bytes]) -> str:
+    """Write files by their paths under a folder, and return the folder."""
+    for name, data in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(data)
+    return str(folder)
+
+
+def page(*placed: tuple[float, float, bytes]) -> bytes:
+    """The content of a PDF page that shows each text at its place."""
+    return b"BT /F1 10 Tf " + b" ".join(b"1 0 0 1 %g %g Tm (%s) Tj" % at for at in placed) + b" ET"
+
+
 def pdf(*contents: bytes) -> bytes:
     """A PDF in Courier with one page per content stream.
 

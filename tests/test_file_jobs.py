@@ -14,7 +14,7 @@ from backpay.errors import DataQualityError
 from backpay.functions.text import BLANK_TOKENS
 from backpay.plans import exports, transforms
 from tests.mangling import mangle
-from tests.sample_files import pdf, text_rows, workbook
+from tests.sample_files import text_rows, workbook, write_folder
 from tests.support import csv_records, read_tables, rows, sheet, write_tables
 
 DAY = datetime(2020, 5, 1)
@@ -135,6 +135,22 @@ def test_files_can_come_from_a_folder(spark, tmp_path):
     assert rows(result, "state_name", "employer_name") == [("Maryland", "Crab Co")]
 
 
+def test_a_folder_loses_no_file(spark, tmp_path):
+    export = b"EMPLOYERNAME\nPine Co\n"
+    files = {
+        "maine/2021/second try/b.csv": export, "maine/a.csv": b"", "maine/_c.csv": export, "d.csv": export,
+    }
+    folder = write_folder(tmp_path / "raw 100%", files | {"Maine/e.csv": export})
+    result = transforms.transform_maine_maryland(spark, "unused", out_dir=str(tmp_path), files_dir=folder)
+    assert rows(result, "state_name", "employer_name") == [("Maine", "Pine Co")]
+    reported = csv_records(tmp_path / "transform_maine_maryland/problems/files")
+    assert {record["file_name"]: record["problem"].split(":")[0] for record in reported} == {
+        "maine/a.csv": "empty", "maine/_c.csv": "unreadable", "d.csv": "no state", "Maine/e.csv": "no state",
+    }
+    with pytest.raises(DataQualityError):
+        exports.read_csv_exports(spark, "unused", strict=True, files_dir=folder)
+
+
 def test_kentucky(spark, tmp_path):
     header = ["Employer", "", None, "City State", "Violation", "", "DateClosed", "Amountaction_taken"]
     first = ["BA", "NA", "NA\xa0Co", "SpringﬁeldKY", "Over", "time", "5/1/20", "$1,000.50Sent", "x"]
@@ -177,53 +193,3 @@ def test_kentucky_pages_agree_with_a_line_by_line_repair(spark, data_dir, tmp_pa
 
     repaired = exports.repair_pdf_pages(spark, write_tables(tmp_path, export_rows=grid))
     assert rows(repaired) == sorted(repair(line) for line in grid if line["row_no"] > 0)
-
-
-def page(*placed: tuple[float, float, bytes]) -> bytes:
-    return b"BT /F1 10 Tf " + b" ".join(b"1 0 0 1 %g %g Tm (%s) Tj" % at for at in placed) + b" ET"
-
-
-def test_raw_files_can_be_stacked_and_then_transformed(spark, tmp_path):
-    folders = [["banner"]] * 5 + [["InDate", "FolderName"], ["5/1/20", "Buckeye Co"]]
-    files = {
-        "ohio/Folders 2020.xlsx": workbook({"S": text_rows(folders)}),
-        "ohio/old.xls": b"\xd0\xcf\x11\xe0",
-        "utah/amounts.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"$9"))),
-        "utah/dates-1.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"5/1/20"))),
-        "utah/dates-2.pdf": pdf(page((40, 700, b"U1"), (120, 700, b"6/1/20"))),
-    }
-    for name, data in files.items():
-        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "raw" / name).write_bytes(data)
-    stacked = exports.stack_export_files(spark, "unused", str(tmp_path), files_dir=str(tmp_path / "raw"))
-    kinds = ["folders"] * 7 + ["amounts", "dates", "dates"]
-    assert rows(stacked, "row_id", "file_kind") == list(enumerate(kinds))
-    assert list(problem_files(tmp_path / "stack_export_files").values()) == ["unexpected format"]
-
-    tables = write_tables(tmp_path / "in", export_rows=stacked.toArrow().to_pylist())
-    assert rows(transforms.transform_utah(spark, tables), "date_opened", "amount_claimed") == [(DAY, 9)]
-    assert rows(transforms.transform_ohio(spark, tables), "employer_name") == [("Buckeye Co",)]
-
-
-def test_pdf_tables_are_found_from_text_positions(spark, tmp_path):
-    listing = page(
-        (40, 760, b"A title that runs across all of the columns"),
-        (40, 700, b"Case"), (120, 700, b"Name"), (264, 700, b"Amount"),
-        (282, 686, b"$10"), (40, 686, b"U1"), (120, 686.5, b"Salt"), (150, 686, b"C"), (156, 686, b"o"),
-        (40, 672, b"U2"), (246, 672, b"$1,000.00"),
-        (40, 658, b"U3"),
-        (140, 40, b"Page 1 of 2"),
-    )
-    document = pdf(listing, page((40, 700, b"Only a closing note")))
-    files = [
-        {"state_name": "Utah", "file_format": "pdf", "file_bytes": data}
-        for data in (document, document[:300])
-    ]
-    result = exports.extract_pdf_tables(spark, write_tables(tmp_path, export_files=files), str(tmp_path))
-    assert rows(result, "file_id", "sheet_no", "row_no", "cells") == [
-        (1, 0, 0, ["Case", "Name", "Amount"]),
-        (1, 0, 1, ["U1", "Salt Co", "$10"]),
-        (1, 0, 2, ["U2", None, "$1,000.00"]),
-        (1, 0, 3, ["U3", None, None]),
-    ]
-    assert problem_files(tmp_path / "extract_pdf_tables") == {2: "unreadable"}

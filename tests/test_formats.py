@@ -1,13 +1,15 @@
 """The per-file decoding steps."""
 
 import csv
+import gzip
 import html
 import io
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from backpay.sources.formats.delimited import csv_rows
+from backpay.sources.formats.delimited import csv_rows, csv_sheet
 from backpay.sources.formats.pdf_text import pdf_fragments
 from backpay.sources.formats.web_page import html_rows
 from backpay.sources.formats.workbook import Workbook
@@ -31,6 +33,14 @@ def test_csv_records_are_fitted_to_the_header():
     assert list(csv_rows(data, blanks={"", "N/A"})) == expected
 
 
+def test_a_sheet_saved_as_csv_reads_like_its_workbook():
+    table = [["Banner"], [], ["a", "", "N/A", ""], ["", ""], ["1", " ", "3", "4", "5"]]
+    saved = "\r\n".join(map(",".join, table)).encode()
+    expected = list(Workbook(workbook({"S": text_rows(table)})).rows(0))
+    assert list(csv_sheet(saved)) == list(csv_sheet(gzip.compress(saved), compressed=True)) == expected
+    assert expected[1] == (2, ["a", None, "N/A"])
+
+
 def test_csv_fields_can_be_of_any_length():
     assert list(csv_rows(b"a\n" + b"x" * 200_000, blanks=()))[1] == ["x" * 200_000]
 
@@ -47,6 +57,18 @@ def test_html_spanning_cells_repeat():
     assert html_rows(page) == [["a", "a", "b"], ["c", "d", "b", "e"], ["c", None, "b"]]
 
 
+def test_html_row_spans_end_only_with_their_group_or_table():
+    grouped = b"<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d</table>"
+    assert html_rows(grouped) == [["a", "b"], ["a", "c"], ["d"]]
+    assert html_rows(b"<table><tr><td rowspan=70000>a" + b"<tr><td>b" * 69_999)[-1] == ["a", "b"]
+
+
+def test_html_column_spans_are_kept_or_refused_but_not_cut():
+    assert len(html_rows(b"<table><tr><td colspan=1500>a")[0]) == 1500
+    with pytest.raises(ValueError, match="spans 999999999 columns"):
+        html_rows(b"<table><tr><td colspan=999999999>a")
+
+
 def test_html_comments_and_nested_tables_are_not_tables():
     page = b"""<!-- <table><tr><td>old</td></tr></table> --><table><caption>c</caption>
         <tr><td> a&nbsp;<b>&amp;</b><br/>b <table><tr><td>in</td></tr></table>side</td><td> </td>
@@ -88,3 +110,12 @@ def test_pdf_text_positions():
         (1, 26, 32, 30, 10, "y"),
         (1, 10, 16, 10, 10, "z"),
     ]
+
+
+def test_pdf_content_that_is_not_read_is_named():
+    turned = b"BT /F1 10 Tf 0 1 -1 0 9 9 Tm (a) Tj (b) Tj ET /Fm1 Do"
+    assert list(pdf_fragments(pdf(turned))) == [
+        (0, None, None, None, None, None),
+        "unread content: rotated text on page 1",
+        "unread content: a form or image on page 1",
+    ]

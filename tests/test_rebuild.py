@@ -1,15 +1,23 @@
 """Harmonizing all sources, and the whole rebuild, with stops and changed inputs."""
 
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from backpay.agencies import kentucky, spreadsheets
+from backpay.agencies.catalog import RECIPES
+from backpay.agencies.versions import recipe_version
 from backpay.errors import SettingsError
 from backpay.jobs import JOBS
 from backpay.plans import harmonize, rebuild
 from backpay.plans.harmonize import harmonize_sources
 from backpay.schema import CANONICAL_COLUMNS
+from backpay.sources.csv_tables import read_csv
 from backpay.statements import has_statement, statement
 from tests.support import (
     assert_matches_sql,
@@ -91,8 +99,9 @@ class TestFullRebuild:
         delivered = [path.name for path in (root / "analysis").iterdir() if has_statement(path.name)]
         assert len(delivered) == 13
         for name in delivered:
-            expected = database(str(tables)).execute(statement(name)).fetchall()
-            assert len(csv_records(root / "analysis" / name)) == len(expected)
+            schema = from_arrow_schema(database(str(tables)).sql(statement(name)).to_arrow_table().schema)
+            written = read_csv(spark, str(root / "analysis" / name), schema)
+            assert_matches_sql(written, str(tables), statement(name))
         assert len(list(root.rglob("*.md"))) == summary.where("has_report").count()
 
 
@@ -118,6 +127,40 @@ def test_harmonizing_redoes_only_unfinished_or_changed_states(spark, tmp_path, m
     assert run("illinois") == [("Star Co",)]
 
 
+def test_a_changed_row_map_or_recipe_redoes_only_its_own_state(spark, tmp_path, monkeypatch):
+    iowa = sheet("Iowa", [["Account DBA Name"], ["Corn Co"]], file_id=2)
+    stored = tmp_path / "harmonize_sources/checked/state=iowa"
+
+    def run(employer: str, status: str):
+        entry = {
+            "state_name": "Illinois", "column_name": "case_status", "raw_label": "C", "canonical": status,
+        }
+        illinois = sheet("Illinois", [["header"], ["1/1/2020", employer, "C", "9"]])
+        tables = write_tables(tmp_path / "in", export_rows=illinois + iowa, value_maps=[entry])
+        result = harmonize_sources(spark, tables, str(tmp_path), states=["Illinois", "Iowa"])
+        return rows(result, "state_name", "employer_name", "case_status")
+
+    assert run("Prairie Co", "open") == [("Illinois", "Prairie Co", "open"), ("Iowa", "Corn Co", None)]
+    before = file_times(stored)
+    assert run("Lake Co", "open")[0] == ("Illinois", "Lake Co", "open")
+    assert run("Lake Co", "closed")[0] == ("Illinois", "Lake Co", "closed")
+    monkeypatch.setitem(spreadsheets.ILLINOIS.layouts[0].columns, "employer_name", 3)
+    assert run("Lake Co", "closed") == [("Illinois", "9", "closed"), ("Iowa", "Corn Co", None)]
+    assert before and file_times(stored) == before
+
+
+def test_recipe_versions_follow_edits_and_agree_between_processes(monkeypatch):
+    versions = list(map(recipe_version, RECIPES))
+    script = "from backpay.agencies import catalog, versions\n"
+    script += "print(*map(versions.recipe_version, catalog.RECIPES))"
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script], cwd=Path(__file__).parent.parent, text=True
+    )
+    assert printed.split() == versions
+    monkeypatch.setitem(kentucky._HEADINGS, "employer", "Firm")
+    assert [r.state for r, version in zip(RECIPES, versions) if recipe_version(r) != version] == ["Kentucky"]
+
+
 def test_an_unknown_source_is_refused(spark):
     with pytest.raises(SettingsError, match="no recipe for oregon"):
         harmonize_sources(spark, "unused", states=["Oregon"])
