@@ -86,3 +86,111 @@ def test_texas_filters_before_it_picks_the_first_row(spark, tmp_path):
     claims = [dict(zip(("wage_claim_id", "awarded", "fk_vcmplnt_stscd"), line)) for line in lines]
     result = transforms.transform_texas(spark, write_tables(tmp_path, coded_claims=claims))
     assert rows(result, "row_id") == [(2,), (6,)]
+
+
+def test_indiana_assesses_the_claim_when_wages_are_owed(spark, tmp_path):
+    older = [["Wages Owed?", "Amount Claimed", "Employer", "Employer Name"], ["Yes", "$5", "Old Co", "x"]]
+    newer = [
+        ["Employer Name", "Amount of Claim", "Determination (Are Wages Owed)"], ["A", "6", " y"], ["B", "7"],
+    ]
+    tables = write_tables(tmp_path, export_rows=sheet("Indiana", older) + sheet("Indiana", newer, file_id=2))
+    result = transforms.transform_indiana(spark, tables)
+    assert rows(result, "amount_claimed", "amount_assessed", "employer_name") == [
+        (5, 5, "Old Co"),
+        (6, 6, "A"),
+        (7, None, "B"),
+    ]
+
+
+def test_iowa_and_montana_forget_the_status_once_anything_is_entered_as_paid(spark, tmp_path):
+    iowa = [["Case Status", "Amount Received"], ["open", "0"], ["stale", "soon"], ["open", "N/A"]]
+    montana = [["PAYMENTS RCVD", "ICCU_CASE_STS_TYP_DESC"], ["$3", "open"]]
+    tables = write_tables(tmp_path, export_rows=sheet("Iowa", iowa) + sheet("Montana", montana, file_id=2))
+    assert rows(transforms.transform_iowa_montana(spark, tables), "row_id", "case_status", "amount_paid") == [
+        (2, None, 0),
+        (3, None, None),
+        (4, "open", None),
+        (6, None, 3),
+    ]
+
+
+def test_kansas_reads_all_sheets_by_the_first_twelve_headings_of_the_first(spark, tmp_path):
+    grid = sheet(
+        "Kansas", [["Employer", "Notes", *[""] * 10, "Wages"], ["Wheat Co", "paid", *[""] * 10, "9"]]
+    )
+    grid += sheet("Kansas", [["Firm", "Notes"], ["Plain Co"]], sheet_no=1)
+    grid += sheet("Kansas", [["Headless Co", "closed"]], sheet_no=2)
+    result = transforms.transform_kansas(spark, write_tables(tmp_path, export_rows=grid))
+    assert rows(result, "row_id", "employer_name", "case_status", "amount_claimed") == [
+        (2, "Wheat Co", "paid", None),
+        (4, "Plain Co", None, None),
+        (5, "Headless Co", "closed", None),
+    ]
+
+
+def test_massachusetts_drops_vacated_citations_and_splits_the_rest(spark, tmp_path):
+    header = ["Employer", "Paid In Full", "City, State", "Appeal Filed", "With Specific Intent"]
+    citations = [
+        [*header, "Violation Description", "Total Assessed"],
+        ["Cod Co", "Yes", " Salem, MA", "oh YES", "N/A", "tips, overtime", "$40"],
+        ["Elm Co", "vacated", "Salem,MA ", "no", "NA", "", "$50"],
+        ["Gone Co", "Vacated"],
+        ["null", "Yes"],
+    ]
+    tables = write_tables(tmp_path, export_rows=sheet("Massachusetts", citations))
+    cleaned = exports.preclean_citations(spark, tables)
+    assert rows(cleaned, "row_id", "city", "appeal_filed", "specific_intent") == [
+        (2, "Salem", "Yes", None),
+        (3, "Salem,MA", "no", "No"),
+    ]
+    result = transforms.transform_massachusetts(spark, tables)
+    assert rows(result, "row_id", "piece", "violation_category", "amount_assessed", "amount_paid") == [
+        (2, 0, "tips", 40, 40),
+        (2, 1, "overtime", 40, 40),
+        (3, 0, None, 50, 0),
+    ]
+
+
+def test_nebraska_takes_the_first_status_whose_flags_are_set(spark, tmp_path):
+    citations = [
+        ["Affirmed", "Appeal", "Hearing Date", "Withdrawn", "Paid", "Citation Amount"],
+        ["Y", "Y", "1/1/20", "Y", "TRUE", "500"],
+        ["N", "Y", "to be set", "Y", "No", "500"],
+        ["", "Y", "N/A", "Y", "Y"],
+        ["maybe", "", "1/1/20", "1"],
+        [],
+    ]
+    result = transforms.transform_nebraska(
+        spark, write_tables(tmp_path, export_rows=sheet("Nebraska", citations))
+    )
+    assert rows(result, "row_id", "case_status", "amount_paid") == [
+        (2, "affirmed", 500),
+        (3, "overturned", 0),
+        (4, "pending appeal", None),
+        (5, "withdrawn", 0),
+        (6, "closed", 0),
+    ]
+
+
+def test_new_york_keeps_the_numbers_of_the_pieces_that_survive(spark, tmp_path):
+    grid = sheet("New York", [["Claim Types", "Deposits"], ["Misc, OT,,tips", "8"]])
+    fixed = {"state_name": "New York", "column_name": "violation_category"}
+    maps = [
+        fixed | {"raw_label": "Misc", "canonical": "drop"},
+        fixed | {"raw_label": "OT", "canonical": "overtime"},
+    ]
+    result = transforms.transform_new_york(spark, write_tables(tmp_path, export_rows=grid, value_maps=maps))
+    assert rows(result, "piece", "violation_category", "amount_paid") == [(1, "overtime", 8), (3, "tips", 8)]
+
+
+def test_a_header_counts_only_in_its_own_row_under_the_banner(spark, tmp_path):
+    lines = [["ACCOUNT NAME"]] * 7 + [["CLAIM AMOUNT", "ACCOUNT NAME"], ["3", "Bay Co"], []]
+    tables = write_tables(tmp_path, export_rows=sheet("Rhode Island", lines))
+    result = transforms.transform_banner_sheets(spark, tables)
+    assert rows(result, "row_id", "employer_name", "amount_claimed") == [(9, "Bay Co", 3), (10, None, None)]
+
+
+def test_west_virginia_drops_only_wholly_blank_rows(spark, tmp_path):
+    grid = sheet("West Virginia", [["Company/ Person"], [], ["", "N/A"], [" "], [None, "x"]])
+    result = transforms.transform_west_virginia(spark, write_tables(tmp_path, export_rows=grid))
+    assert rows(result, "row_id", "employer_name") == [(4, " "), (5, None)]
