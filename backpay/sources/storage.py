@@ -4,6 +4,7 @@ import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from backpay.errors import SettingsError
 
+_interim_tables: ContextVar[list[str]] = ContextVar("interim_tables")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it wants it."""
@@ -113,9 +116,25 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     fs, location = _locate(spark, path)
     fs.deleteOnExit(location)
+    _interim_tables.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def distill(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and at once remove the scratch tables that it made on the way."""
+    interim: list[str] = []
+    token = _interim_tables.set(interim)
+    try:
+        df = build()
+    finally:
+        _interim_tables.reset(token)
+    result = materialize(df, label)
+    for path in interim:
+        fs, location = _locate(df.sparkSession, path)
+        fs.delete(location, True)
+    return result
+
+
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The given columns of a Parquet table, or no rows if nothing has been written there yet."""
     if exists(spark, path):
