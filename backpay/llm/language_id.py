@@ -13,6 +13,7 @@ from backpay.operators.joins import Lookup
 
 UNDETERMINED = "und"
 _WINDOWS_AT_ONCE = 1_024
+_PROBABILITIES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,9 @@ class LanguageModel:
         starts = np.repeat(data.offsets[:-1], n_windows) + ranges(0, n_windows) * self.window
         ends = np.repeat(data.offsets[1:], n_windows)
         totals = np.empty((len(starts), len(self.languages)))
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = min(_WINDOWS_AT_ONCE, 1 + _PROBABILITIES_AT_ONCE // (self.window * len(self.languages)))
+        for first in range(0, len(starts), at_once):
+            some = slice(first, first + at_once)
             windows = _cut_windows(data.values, starts[some], ends[some], self.window)
             totals[some] = gru.label_positions(self.weights, windows).sum(axis=0).T
         return Ragged(totals, offsets_of(n_windows)).sums() / np.maximum(data.sizes, 1)[:, None]
