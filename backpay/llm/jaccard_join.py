@@ -29,7 +29,7 @@ from backpay.llm.pigeonhole import Segments, SignatureIndex, link_sets
 from backpay.llm.words import hashed_shingle_sets, numbered_shingle_sets
 from backpay.operators.components import connected_components
 from backpay.operators.joins import join_stored
-from backpay.sources.storage import materialize
+from backpay.sources.storage import distill, materialize
 
 BLOCK_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
@@ -54,25 +54,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     if width < 1 or not 0 < percent <= 100:
         raise SettingsError("shingles need at least one word, and the similarity 1 to 100 percent")
-    join = _Join(width, percent)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    columns = "n_shingles bigint, digest binary"
-    profiles = materialize(annotate(docs, F.col("text"), lambda: join.profile, columns, ["text"]), "sets")
-    sets = profiles.dropna(subset="doc_id").where(F.col("n_shingles") > 0)
-    by_digest = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    classes = materialize(by_digest, "classes")
-    copies = join_stored(sets, classes.where(F.col("copies") > 1), ["digest"]).select("doc_id", "first")
-
-    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    suspects = _suspects(docs.dropna(), classes.select(F.col("first").alias("doc_id")), n_shingles, join)
-    parties = connected_components(_link_large_families(suspects, join)).toDF("doc_id", "party")
-    blocks = _deal_blocks(join_stored(suspects, parties, ["doc_id"]))
-    links = _link_blocks(blocks, _visits(blocks, join), join)
-
-    labels = _smallest_members(links.union(parties).union(copies))
-    return join_stored(profiles.drop("digest"), labels, ["doc_id"]).select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return distill(lambda: _group(texts, _Join(width, percent)), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -128,6 +111,26 @@ class _Join:
         return pa.table([doc_ids, groups], ["a", "b"]).filter(groups != known)
 
 
+def _group(docs: DataFrame, join: _Join) -> DataFrame:
+    columns = "n_shingles bigint, digest binary"
+    profiles = materialize(annotate(docs, F.col("text"), lambda: join.profile, columns, ["text"]), "sets")
+    sets = profiles.dropna(subset="doc_id").where(F.col("n_shingles") > 0)
+    by_digest = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classes = materialize(by_digest, "classes")
+    copies = join_stored(sets, classes.where(F.col("copies") > 1), ["digest"]).select("doc_id", "first")
+
+    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    suspects = _suspects(docs.dropna(), classes.select(F.col("first").alias("doc_id")), n_shingles, join)
+    parties = connected_components(_link_large_families(suspects, join)).toDF("doc_id", "party")
+    blocks = _deal_blocks(join_stored(suspects, parties, ["doc_id"]))
+    links = _link_blocks(blocks, _visits(blocks, join), join)
+
+    labels = _smallest_members(links.union(parties).union(copies))
+    return join_stored(profiles.drop("digest"), labels, ["doc_id"]).select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
 def _suspects(docs: DataFrame, originals: DataFrame, n_shingles: int, join: _Join) -> DataFrame:
     """Store the originals that pass the screen, with their text and a ``family`` of likely partners."""
     passed = materialize(screen(docs, n_shingles, join.width, join.percent), "screened")

@@ -25,7 +25,7 @@ from backpay.llm.context_mixing import (
 )
 from backpay.llm.tallies import Valuation, count_units, sum_values
 from backpay.llm.words import word_hashes
-from backpay.sources.storage import materialize
+from backpay.sources.storage import distill, materialize
 
 EVENTS_PER_SHARD = 60_000
 _END_TOKEN = 0
@@ -48,6 +48,10 @@ def score_documents(docs: DataFrame, training: Column, smoothing: float = 0.1, p
     Other columns are ignored. Words are told apart by 64-bit hashes.
     """
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    return distill(lambda: _score(rows, smoothing, passes), "scores")
+
+
+def _score(rows: DataFrame, smoothing: float, passes: int) -> DataFrame:
     events = count_units(rows, byte_events)
     tokens = count_units(rows, _tokens)
     is_known = F.col("trained") > 0
