@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from backpay.llm.jobs import read_piece_model
 from backpay.llm.language_id import fit_language_model, identify_languages
 from backpay.llm.line_dedup import drop_repeated_lines
 from backpay.llm.sentence_pieces import encode_pieces
-from backpay.sources.storage import materialize
+from backpay.sources.storage import distill
 
 # A text in two languages still reaches this; one that resembles none of them does not.
 MIN_LANGUAGE_SCORE = 0.4
@@ -40,14 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and bring ``n_chars`` up to date.
 
-    Every document stays, even one that is left empty; one that loses nothing is unchanged.
+    A document that consists of nothing else goes; one that loses nothing is unchanged.
     """
     document, kept = F.col("document"), F.col("kept_text")
     shortened = document.withField("text", kept)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
-    updated = F.when(F.col("n_dropped") > 0, shortened).otherwise(document)
-    return drop_repeated_lines(_shielded(docs)).select(updated.alias("document")).select("document.*")
+    is_intact = F.col("n_dropped") == 0
+    return (
+        drop_repeated_lines(_shielded(docs))
+        .where(is_intact | kept.rlike(r"\S"))
+        .select(F.when(is_intact, document).otherwise(shortened).alias("document"))
+        .select("document.*")
+    )
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,5 +88,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each one's result as Parquet for the next."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = distill(partial(stage, spark, docs, sf_dir), name)
     return docs
