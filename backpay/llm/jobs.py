@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, each applied to a whole table of a folder.
 
-The jobs report on every row, and give a digest where an operator gives a text or a list, so that
-two runs are cheap to compare. Call the operators for the texts themselves.
+Jobs on documents report on every row, and give a digest where an operator gives a text or a list,
+so that two runs are cheap to compare. Call the operators for the texts themselves.
 """
 
 import os
@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backpay.llm.chat_format import format_conversations
 from backpay.llm.corpus import read_corpus, spread
 from backpay.llm.decontamination import mark_contamination
 from backpay.llm.impact_search import quantize, top_k
@@ -107,6 +108,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as ChatML text, with its loss mask and whether its turns are in a legal order."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a network that learns from the labels of two thirds of them."""
     held_out = (_fold(3) == 1).alias("held_out")
@@ -121,3 +127,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
     queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
     return top_k(queries, vectors, k=20)
+
+
+JOBS = (
+    line_dedup, benchmark_contamination, lm_scores, near_duplicate_groups, url_verdicts, piece_round_trip,
+    document_licenses, formatted_conversations, document_languages, nearest_vectors,
+)

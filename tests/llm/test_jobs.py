@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from backpay.llm import jobs
+from backpay.llm.__main__ import main
 from backpay.statements import statement
 from tests.support import assert_matches_sql, assert_same_rows, database, rows
 
@@ -74,3 +75,10 @@ def test_held_out_languages_are_right(spark, data_dir, docs):
     assert [row[:2] for row in predicted] == [(doc["doc_id"], fold(doc, 3) == 1) for doc in docs]
     right = [doc["lang"] == lang for doc, (_, held_out, lang, _) in zip(docs, predicted) if held_out]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_the_command_line_stores_a_result(spark, small_data_dir, tmp_path):
+    main(["formatted_conversations", "--data", small_data_dir, "--out", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "formatted_conversations/result"))
+    turns = database(small_data_dir).sql("SELECT conv_id, count(*) FROM conversations GROUP BY 1 ORDER BY 1")
+    assert rows(stored, "conv_id", "n_turns") == turns.fetchall()

@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, run):
     clean[12] = f"{item} {' '.join(prose(rng, 30_000))}"
     texts = {number: f"{text}\nAccept our cookies" for number, text in clean.items()}
     texts |= {20: None, 21: "", 22: "123 456", 23: clean[0], 24: " ".join(edited(rng, clean[1].split(), 1))}
-    texts |= {25: f"{item} and a few words more"}
+    texts |= {25: f"{item} and a few words more", 26: "Accept our cookies\n "}
     values = [
         (number, text, "w" if number else None, None, text and len(text) or 0)
         for number, text in texts.items()
