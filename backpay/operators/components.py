@@ -72,9 +72,10 @@ def _merge_neighbors(links: DataFrame, tasks: int, seed: int) -> DataFrame:
         yield pa.record_batch(columns, ["node", "candidate", "priority"])
 
     node_type = links.schema["a"].dataType.simpleString()
+    # The last pass is final only because one task sees all of its links.
+    dealt = links.repartition(tasks, "a", "b") if tasks > 1 else links.repartition(1)
     return (
-        links.repartition(tasks, "a", "b")
-        .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
+        dealt.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in "ab"))
         .mapInArrow(elect, f"node {node_type}, candidate {node_type}, priority bigint")
         .groupBy("node")
         .agg(F.min_by("candidate", "priority").alias("component"))
