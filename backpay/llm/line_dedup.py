@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backpay.llm.corpus import ascii_lower, pack_rows, unpack_rows, without_positions
-from backpay.operators.joins import join_stored
+from backpay.operators.joins import HotKeys, join_stored
 from backpay.sources.storage import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -20,7 +20,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
     with the same ``doc_id``, or none, count as one document, and each gets its own result.
 
-    Lines travel as 128-bit hashes and positions. A text is shuffled at most once, to meet the
+    Lines travel as 128-bit hashes and positions. A text is shuffled once, to meet the
     positions that it loses.
     """
     rows = pack_rows(docs)
@@ -33,7 +33,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    matched = join_stored(rows.select("row_key", "row"), materialize(losses, "lost-lines"), ["row_key"])
+    # A fixed share of all documents loses lines, so this side is never small enough to broadcast.
+    matched = HotKeys(["row_key"], rows).join(rows.select("row_key", "row"), losses.hint("shuffle_hash"))
     split = matched.select(
         "row",
         F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"),
