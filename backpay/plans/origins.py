@@ -136,8 +136,8 @@ class FileOrigin:
 
     def unread(self) -> tuple[list[DataFrame], str | None]:
         """The files and pages that never reached a recipe, and a stamp of those that belong to no state."""
-        misplaced = misplaced_files(deliveries(self._files))
-        return [self._store.read("unread", self._stamps), misplaced], self._digests.get("other")
+        of_states = self._store.read("unread", self._store.finished())
+        return [of_states, misplaced_files(deliveries(self._files))], self._digests.get("other")
 
     def _stamp_of(self, state: str) -> str:
         files = self._digests.get(state_slug(state))
