@@ -83,14 +83,14 @@ class _Join:
         return SignatureIndex(Segments(sets, self.percent))
 
     def entries(self, key: tuple, block: pa.Table) -> pa.Table:
-        """Each signature of a block, with how many of its documents hold it in either way."""
+        """Each signature of a block, with whether the block holds it as a subset and as a deletion."""
         index = self._index(block)
         place = [pa.repeat(value, len(index.signatures)) for value in key]
-        lengths = index.lengths.reshape(-1, 2).T
-        return pa.table([*place, index.signatures, *lengths], [*_BLOCK, "signature", *_LISTS])
+        held = index.lengths.reshape(-1, 2).T > 0
+        return pa.table([*place, index.signatures, *held], [*_BLOCK, "signature", *_LISTS])
 
     def probes(self, key: tuple, block: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        """The lists of other blocks that a block's documents choose to probe, given their lengths."""
+        """The lists that a block's documents choose to probe, given how many other blocks each leads to."""
         index = self._index(block)
         lengths = np.zeros((len(index.signatures), 2), np.int64)
         places = pd.Index(index.signatures).get_indexer(elsewhere["signature"].to_numpy())
@@ -100,8 +100,9 @@ class _Join:
         runs = run_offsets(lists[order])
         number, is_deletion = np.divmod(lists[order[runs[:-1]]], 2)
         doc_ids = Ragged(block["doc_id"].to_numpy()[probers[order]], runs).to_arrow()
-        columns = [pa.repeat(key[0], len(number)), index.signatures[number], is_deletion == 1, doc_ids]
-        return pa.table(columns, ["side", "signature", "is_deletion", "doc_ids"])
+        place = [pa.repeat(value, len(number)) for value in key]
+        columns = [*place, index.signatures[number], is_deletion == 1, doc_ids]
+        return pa.table(columns, ["home", "home_piece", "signature", "is_deletion", "doc_ids"])
 
     def links(self, tile: pa.Table) -> pa.Table:
         """A link from each document to one member of the group that it forms in this tile."""
@@ -196,10 +197,10 @@ def _shared_entries(blocks: DataFrame, join: _Join) -> DataFrame:
     """Store the index entries whose signature several sides hold. It has one entry per block at most."""
     entries = blocks.select(*_BLOCK, "text").groupBy(*_BLOCK).applyInArrow(
         lambda key, block: join.entries(key, block),
-        "side bigint, piece bigint, signature bigint, subsets bigint, deletions bigint",
+        "side bigint, piece bigint, signature bigint, subsets boolean, deletions boolean",
     )
     holders = Window.partitionBy("signature")
-    totals = {f"all_{name}": F.sum(name).over(holders) for name in _LISTS}
+    totals = {f"all_{name}": F.count_if(name).over(holders) for name in _LISTS}
     is_shared = F.min("side").over(holders) < F.max("side").over(holders)
     counted = entries.withColumns({**totals, "is_shared": is_shared})
     return materialize(counted.where(F.col("is_shared") & (F.col("all_subsets") > 0)), "index")
@@ -208,21 +209,24 @@ def _shared_entries(blocks: DataFrame, join: _Join) -> DataFrame:
 def _visits(blocks: DataFrame, join: _Join) -> DataFrame:
     """Store which document has to visit which block of another side."""
     index = _shared_entries(blocks, join)
-    elsewhere = index.select(
-        *_BLOCK, "signature", *((F.col(f"all_{name}") - F.col(name)).alias(name) for name in _LISTS)
-    )
+    # What a probe costs is visits, so a list counts the blocks of other sides that are in it.
+    own_side = Window.partitionBy("signature", "side")
+    lengths = ((F.col(f"all_{name}") - F.count_if(name).over(own_side)).alias(name) for name in _LISTS)
+    elsewhere = index.select(*_BLOCK, "signature", *lengths)
     texts = blocks.select(*_BLOCK, "doc_id", "text")
     with_lengths = texts.groupBy(*_BLOCK).cogroup(elsewhere.groupBy(*_BLOCK))
-    columns = "side bigint, signature bigint, is_deletion boolean, doc_ids array<bigint>"
+    columns = "home bigint, home_piece bigint, signature bigint, is_deletion boolean, doc_ids array<bigint>"
     chosen = with_lengths.applyInArrow(lambda key, block, lists: join.probes(key, block, lists), columns)
-    probes = materialize(chosen.withColumnRenamed("side", "home"), "probes")
+    probes = materialize(chosen, "probes")
 
     probed_list = ["home", "signature", "is_deletion"]
-    holders = F.when(F.col("is_deletion"), F.col("deletions")).otherwise(F.col("subsets"))
+    is_listed = F.when(F.col("is_deletion"), F.col("deletions")).otherwise(F.col("subsets"))
     routes = probes.select(*probed_list).distinct().join(index, "signature")
-    routes = routes.where((F.col("side") != F.col("home")) & (holders > 0))
-    visits = probes.join(routes, probed_list).select(*_BLOCK, F.explode("doc_ids").alias("doc_id"))
-    return materialize(visits.distinct(), "visits")
+    routes = routes.where((F.col("side") != F.col("home")) & is_listed)
+    # Many lists lead from one block to the same other one, and their probers go there only once.
+    travellers = F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids")
+    trips = probes.join(routes, probed_list).groupBy("home", "home_piece", *_BLOCK).agg(travellers)
+    return materialize(trips.select(*_BLOCK, F.explode("doc_ids").alias("doc_id")), "visits")
 
 
 def _link_blocks(blocks: DataFrame, visits: DataFrame, join: _Join) -> DataFrame:
