@@ -105,7 +105,12 @@ class _Join:
         return pa.table(columns, ["home", "home_piece", "signature", "is_deletion", "doc_ids"])
 
     def links(self, tile: pa.Table) -> pa.Table:
-        """A link from each document to one member of the group that it forms in this tile."""
+        """A link from each document to one member of the group that it forms in this tile.
+
+        The rows are sorted first: parts of two different spanning forests, from a lost task and its
+        second attempt, would not span the groups.
+        """
+        tile = tile.sort_by([(name, "ascending") for name in (*_TILE, "text")])
         sets = numbered_shingle_sets(tile["text"].combine_chunks(), self.width)
         doc_ids, known, probing, indexed = (tile[name].to_numpy() for name in _TILE)
         groups = link_sets(sets, known, probing, indexed, self.percent)

@@ -39,8 +39,10 @@ def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFr
 
     is_close = (F.col("holder") < F.col("doc_id")) & (2 * F.col("shared") >= F.col("needed"))
     closest = F.max_by("holder", F.when(is_close, F.col("shared")))
+    # Salts follow the slices, so a task that is run again has to see its rows in the same order.
     return (
-        docs.mapInArrow(post, "bucket bigint, key array<int>, doc_id array<bigint>, needed array<int>")
+        docs.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(post, "bucket bigint, key array<int>, doc_id array<bigint>, needed array<int>")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "doc_id bigint, needed int, holder bigint, shared bigint")
         .groupBy("doc_id", "needed", "holder")

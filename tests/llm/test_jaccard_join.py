@@ -81,6 +81,18 @@ def test_the_screen_passes_partners_and_few_others(spark):
     assert set(rows(passed)) == {(0, None), (1, 0)}
 
 
+def test_a_task_that_is_run_again_gives_the_same_links():
+    rng = random.Random(5)
+    tile = [
+        {"doc_id": number, "group": number, "probing": True, "indexed": True, "text": text}
+        for number, text in enumerate(families(rng, 30, (150,)))
+    ]
+    first, again = (
+        jaccard_join._Join(5, 80).links(pa.Table.from_pylist(rng.sample(tile, len(tile)))) for _ in range(2)
+    )
+    assert first.num_rows > 20 and first == again
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     eight, long_text = "a b c d e f g h", prose(random.Random(3), 150_000)
     texts = [(1, f"{eight} i"), (2, eight.upper()), (3, "a b c d e f g"), (4, None), (5, None), (6, " ")]
