@@ -27,8 +27,8 @@ _POSTING = ("key", "doc_id", "needed")
 def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFrame:
     """The ``doc_id`` of every document that may have a partner, once for each band in which it may.
 
-    ``neighbor`` is a smaller id with which it shares many subsets, or null. That is only a hint on
-    which documents to bring together. ``n_shingles`` is the size of the corpus.
+    If it shares many subsets with smaller ids, ``neighbor`` is the one that is first to hold most of
+    them. That is only a hint on which documents to bring together. ``n_shingles`` is the corpus size.
     """
     n_buckets = max(1, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
 
@@ -37,8 +37,8 @@ def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFr
             segments = Segments(hashed_shingle_sets(batch["text"], width), percent)
             yield _post_subsets(batch["doc_id"].to_numpy(), segments, n_buckets)
 
-    is_close = (F.col("holder") < F.col("doc_id")) & (2 * F.col("shared") >= F.col("needed"))
-    closest = F.max_by("holder", F.when(is_close, F.col("shared")))
+    with_earlier = F.when(F.col("holder") < F.col("doc_id"), F.col("shared"))
+    closest = F.when(2 * F.sum(with_earlier) >= F.col("needed"), F.max_by("holder", with_earlier))
     # Salts follow the slices, so a task that is run again has to see its rows in the same order.
     return (
         docs.sortWithinPartitions("doc_id", "text")
