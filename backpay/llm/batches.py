@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from backpay.sources.tables import named
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 class Ragged(NamedTuple):

@@ -19,7 +19,7 @@ from backpay.sources.storage import materialize
 UnitsOf = Callable[[pa.Array], Ragged]
 
 BROADCAST_UNITS = 1 << 19
-_UNITS_PER_TASK = 1 << 20
+_UNITS_PER_TASK = 1 << 19
 _ROWS_PER_BATCH = 1 << 17
 
 
