@@ -1,19 +1,21 @@
-"""Grouping near-duplicate documents by the exact Jaccard similarity of their word shingles.
+"""Joining and grouping documents by the exact Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets are linked by a digest, and one of them goes on.
 2. The screen keeps the documents that share enough segment subsets with anybody.
 3. These are dealt into blocks of bounded size, likely partners together.
 4. Each block's subsets and one-token deletions go into one distributed index. Every document picks
    its cheapest probes, and visits the other blocks that these lead to.
-5. A task joins a block with itself and its visitors, verifies the candidates on their words, and
-   returns a spanning forest, never all pairs.
+5. A task joins a block with itself and its visitors, and verifies the candidates on their words.
 
-A family too large for a block is first linked piece by piece. Members that are thereby known to be
-connected, a party, do not visit each other, which keeps a huge group of near copies linear.
+To form groups, a task returns only a spanning forest, and a family too large for a block is first
+linked piece by piece. Members that are thereby known to be connected, a party, do not visit each
+other, which keeps a huge group of near copies linear.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from backpay.errors import SettingsError
 from backpay.llm.batches import Ragged, annotate, run_offsets
 from backpay.llm.jaccard_screen import screen
-from backpay.llm.pigeonhole import Segments, SignatureIndex, link_sets
+from backpay.llm.pigeonhole import Matcher, Segments, SignatureIndex
 from backpay.llm.words import hashed_shingle_sets, numbered_shingle_sets
 from backpay.operators.components import connected_components
 from backpay.operators.joins import join_stored
@@ -39,6 +41,7 @@ _COMMON_PART = 8
 _BLOCK = ["side", "piece"]
 _LISTS = ["subsets", "deletions"]
 _TILE = ["doc_id", "group", "probing", "indexed"]
+_LINK = "a bigint, b bigint"
 
 
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -52,10 +55,33 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     of one document and share all their links. A row without an id takes no part and has no
     component. Other columns are ignored. Set sizes and exact copies go by 64-bit shingle hashes.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise SettingsError("shingles need at least one word, and the similarity 1 to 100 percent")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return distill(lambda: _group(texts, _Join(width, percent)), "groups")
+    return distill(lambda: _group(*_prepare(docs, width, percent)), "groups")
+
+
+class Similarities(NamedTuple):
+    """The ``pairs`` of similar originals, and the ``membership`` of every row with its original."""
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> Similarities:
+    """Every link that ``group_similar`` follows, without repeating it for exact copies.
+
+    ``membership`` has ``doc_id``, ``n_shingles`` and ``original``, the smallest id with the same set;
+    that is null for a row without an id or without words. ``pairs`` has two originals ``a`` < ``b``
+    and the sizes of their ``intersection`` and ``union``. Near copies link to one another, so where
+    they come in large groups, ask for the groups instead.
+    """
+    docs, join = _prepare(docs, width, percent)
+    membership = _membership(docs, join)
+
+    def find_pairs() -> DataFrame:
+        blocks = _deal_blocks(_suspects(docs, membership, join).withColumn("party", F.lit(None).cast("long")))
+        tiles = _with_visitors(blocks, _visits(blocks, join))
+        return _per_tile(tiles, join.pairs, f"{_LINK}, intersection bigint, union bigint").distinct()
+
+    return Similarities(distill(find_pairs, "pairs"), membership)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -111,40 +137,59 @@ class _Join:
         second attempt, would not span the groups.
         """
         tile = tile.sort_by([(name, "ascending") for name in (*_TILE, "text")])
+        known = tile["group"].to_numpy()
+        groups = self._matcher(tile).merge(known)
+        return pa.table([tile["doc_id"], groups], ["a", "b"]).filter(groups != known)
+
+    def pairs(self, tile: pa.Table) -> pa.Table:
+        """The similar pairs of different documents in a tile; one of equal sizes may come twice."""
+        found = self._matcher(tile).pairs()
+        a, b = np.sort(tile["doc_id"].to_numpy()[found[:2]], axis=0)
+        return pa.table([a, b, *found[2:]], ["a", "b", "intersection", "union"]).filter(a < b)
+
+    def _matcher(self, tile: pa.Table) -> Matcher:
         sets = numbered_shingle_sets(tile["text"].combine_chunks(), self.width)
-        doc_ids, known, probing, indexed = (tile[name].to_numpy() for name in _TILE)
-        groups = link_sets(sets, known, probing, indexed, self.percent)
-        return pa.table([doc_ids, groups], ["a", "b"]).filter(groups != known)
+        return Matcher(sets, tile["probing"].to_numpy(), tile["indexed"].to_numpy(), self.percent)
+
+
+def _prepare(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, _Join]:
+    if width < 1 or not 0 < percent <= 100:
+        raise SettingsError("shingles need at least one word, and the similarity 1 to 100 percent")
+    return docs.select(F.col("doc_id").cast("long"), "text"), _Join(width, percent)
 
 
 def _group(docs: DataFrame, join: _Join) -> DataFrame:
-    columns = "n_shingles bigint, digest binary"
-    profiles = materialize(annotate(docs, F.col("text"), lambda: join.profile, columns, ["text"]), "sets")
-    sets = profiles.dropna(subset="doc_id").where(F.col("n_shingles") > 0)
-    by_digest = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    classes = materialize(by_digest, "classes")
-    copies = join_stored(sets, classes.where(F.col("copies") > 1), ["digest"]).select("doc_id", "first")
-
-    n_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    suspects = _suspects(docs.dropna(), classes.select(F.col("first").alias("doc_id")), n_shingles, join)
-    parties = connected_components(_link_large_families(suspects, join)).toDF("doc_id", "party")
+    membership = _membership(docs, join)
+    suspects = _suspects(docs, membership, join)
+    first_links = _per_tile(_pieces_of_large_families(suspects), join.links, _LINK)
+    parties = connected_components(first_links).toDF("doc_id", "party")
     blocks = _deal_blocks(join_stored(suspects, parties, ["doc_id"]))
-    links = _link_blocks(blocks, _visits(blocks, join), join)
+    links = _per_tile(_with_visitors(blocks, _visits(blocks, join)), join.links, _LINK)
 
-    labels = _smallest_members(links.union(parties).union(copies))
-    return join_stored(profiles.drop("digest"), labels, ["doc_id"]).select(
+    labels = _smallest_members(links.union(parties).union(membership.select("doc_id", "original")))
+    return join_stored(membership, labels, ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def _suspects(docs: DataFrame, originals: DataFrame, n_shingles: int, join: _Join) -> DataFrame:
+def _membership(docs: DataFrame, join: _Join) -> DataFrame:
+    """Store each row's set size, and the smallest id that has the same set."""
+    columns = "n_shingles bigint, digest binary"
+    profiles = materialize(annotate(docs, F.col("text"), lambda: join.profile, columns, ["text"]), "sets")
+    classes = profiles.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copied = join_stored(profiles, materialize(classes.where(F.col("copies") > 1), "copies"), ["digest"])
+    original = F.when(F.isnotnull("doc_id") & (F.col("n_shingles") > 0), F.coalesce("first", "doc_id"))
+    return materialize(copied.select("doc_id", "n_shingles", original.alias("original")), "membership")
+
+
+def _suspects(docs: DataFrame, membership: DataFrame, join: _Join) -> DataFrame:
     """Store the originals that pass the screen, with their text and a ``family`` of likely partners."""
+    docs, n_shingles = docs.dropna(), membership.agg(F.sum("n_shingles")).first()[0] or 0
     passed = materialize(screen(docs, n_shingles, join.width, join.percent), "screened")
     families = connected_components(passed.toDF("a", "b")).toDF("doc_id", "family")
+    originals = membership.where(F.col("doc_id") == F.col("original")).select("doc_id").distinct()
     chosen = (
-        passed.select("doc_id")
-        .distinct()
-        .join(originals, "doc_id", "left_semi")
+        originals.join(passed, "doc_id", "left_semi")
         .join(families, "doc_id", "left")
         .withColumn("family", F.coalesce("family", "doc_id"))
     )
@@ -166,19 +211,19 @@ def _every_piece() -> Column:
     return F.sequence(F.lit(0).cast("long"), F.coalesce("pieces", F.lit(1)) - 1)
 
 
-def _link_tiles(tiles: DataFrame, keys: list[str], join: _Join) -> DataFrame:
-    narrow = tiles.select(*keys, *_TILE, "text")
-    return narrow.groupBy(*keys).applyInArrow(lambda tile: join.links(tile), "a bigint, b bigint")
+def _per_tile(tiles: DataFrame, compute: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:
+    narrow = tiles.select("tile", *_TILE, "text")
+    return narrow.groupBy("tile").applyInArrow(lambda tile: compute(tile), columns)
 
 
-def _link_large_families(suspects: DataFrame, join: _Join) -> DataFrame:
-    """Join each piece of a large family with itself. A few members are in all pieces and connect them."""
+def _pieces_of_large_families(suspects: DataFrame) -> DataFrame:
+    """One tile for each piece of a large family. A few members are in all pieces and connect them."""
     members = join_stored(suspects, _oversized(suspects, ["family"]), ["family"]).dropna(subset="pieces")
     is_common = _piece(F.col("pieces") * _COMMON_PART, "common") == 0
     pieces = F.when(is_common, _every_piece()).otherwise(F.array(_piece(F.col("pieces"), "family")))
     roles = {"group": F.col("doc_id"), "probing": F.lit(True), "indexed": F.lit(True)}
-    tiles = members.withColumn("piece", F.explode(pieces)).withColumns(roles)
-    return _link_tiles(tiles, ["family", "piece"], join)
+    tile = F.concat_ws("/", "family", "piece")
+    return members.withColumn("piece", F.explode(pieces)).withColumns({"tile": tile, **roles})
 
 
 def _deal_blocks(suspects: DataFrame) -> DataFrame:
@@ -234,8 +279,8 @@ def _visits(blocks: DataFrame, join: _Join) -> DataFrame:
     return materialize(trips.select(*_BLOCK, F.explode("doc_ids").alias("doc_id")), "visits")
 
 
-def _link_blocks(blocks: DataFrame, visits: DataFrame, join: _Join) -> DataFrame:
-    """Join each block with itself and its visitors, who come in shifts if they are many."""
+def _with_visitors(blocks: DataFrame, visits: DataFrame) -> DataFrame:
+    """One tile for each block and its visitors, who come in several shifts if they are many."""
     visitors = visits.join(blocks.drop(*_BLOCK), "doc_id")
     crowded = _oversized(visitors, _BLOCK)
     guests = join_stored(visitors, crowded, _BLOCK).withColumns(
@@ -246,7 +291,7 @@ def _link_blocks(blocks: DataFrame, visits: DataFrame, join: _Join) -> DataFrame
         .withColumn("shift", F.explode(_every_piece()))
         .withColumns({"probing": F.col("shift") == 0, "indexed": F.lit(True)})
     )
-    return _link_tiles(hosts.unionByName(guests), [*_BLOCK, "shift"], join)
+    return hosts.unionByName(guests).withColumn("tile", F.concat_ws("/", *_BLOCK, "shift"))
 
 
 def _smallest_members(links: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ one-token deletion. See Deng, Li, Wen and Feng, "An efficient partition based me
 similarity joins" (VLDB 2015).
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 
@@ -40,7 +43,8 @@ class Segments:
 
     Attributes:
         set_no, is_home: for each placement, its set and whether it lies in that set's band.
-        slack: for each placement, in how many tokens a partner in that band can differ.
+        slack, slack_to_smaller: for each placement, in how many tokens any partner in that band can
+            differ, and one that is not larger.
         placement, subsets: for each segment, its placement and the signature of its tokens.
         tokens, of_token: the tokens of all placements, and the segment of each.
     """
@@ -115,43 +119,65 @@ class SignatureIndex:
         return segments.set_no[segments.placement[probing]], np.concatenate(lists)
 
 
-def link_sets(
-    sets: Ragged, groups: np.ndarray, probing: np.ndarray, indexed: np.ndarray, percent: int
-) -> np.ndarray:
-    """Merge the ``groups`` of sets of token numbers wherever two sets are ``percent`` similar.
+class Matcher:
+    """Matches the ``probing`` sets of token numbers with the ``indexed`` ones that are not larger."""
 
-    Every ``probing`` set is matched with the ``indexed`` sets that are not larger. A pair that is
-    already in one group is not verified, so a family of near copies costs few comparisons.
-    """
-    hashed = Ragged(scramble(sets.values), sets.offsets)
-    index = SignatureIndex(Segments(hashed, percent))
-    postings, (probers, lists) = index.postings(), index.probes()
-    order = np.flatnonzero(probing[probers])
-    order = order[np.argsort(probers[order])]
-    runs = run_offsets(probers[order])
-
-    sizes, sketches, groups = sets.sizes, _parity_sketches(hashed), groups.copy()
-    is_held = np.zeros(sets.values.max(initial=0) + 1, np.int32)
-    for start, end in zip(runs, runs[1:]):
-        prober, probed = probers[order[start]], lists[order[start:end]]
-        is_met = np.zeros(len(sizes), bool)
-        is_met[postings.values[ranges(postings.offsets[probed], index.lengths[probed])]] = True
-        others = np.flatnonzero(is_met & indexed & (sizes <= sizes[prober]) & (groups != groups[prober]))
-        at_least = np.bitwise_count(sketches[others] ^ sketches[prober]).sum(axis=1, dtype=np.int64)
-        at_least = np.maximum(at_least, sizes[prober] - sizes[others])
-        others = others[at_least <= max_distance(sizes[prober], sizes[others], percent)]
-
-        is_held[sets.row(prober)], at_once = 1, 2
-        while len(others):
-            some, others, at_once = others[:at_once], others[at_once:], 8 * at_once
-            tokens = sets.values[ranges(sets.offsets[some], sizes[some])]
-            common = Ragged(is_held[tokens], offsets_of(sizes[some])).sums().astype(np.int64)
-            linked = some[100 * common >= percent * (sizes[prober] + sizes[some] - common)]
-            for group in set(groups[linked]):
-                groups[groups == group] = groups[prober]
-            others = others[groups[others] != groups[prober]]
-        is_held[sets.row(prober)] = 0
-    return groups
+    def __init__(self, sets: Ragged, probing: np.ndarray, indexed: np.ndarray, percent: int):
+        self.sets, self.probing, self.indexed, self.percent = sets, probing, indexed, percent
+        self._sizes = sets.sizes
+        self._is_held = np.zeros(sets.values.max(initial=0) + 1, np.int32)
+
+    def pairs(self) -> np.ndarray:
+        """One column per similar pair: the two sets, and the sizes of their intersection and union."""
+        found = [np.empty((4, 0), np.int64)]
+        for prober, others in self._candidates():
+            linked, common, union = self._verify(prober, others)
+            found.append(np.stack([np.full(len(linked), prober), linked, common, union]))
+        return np.hstack(found)
+
+    def merge(self, groups: np.ndarray) -> np.ndarray:
+        """The sets' ``groups``, merged wherever two sets are similar.
+
+        A pair that is already in one group is not verified, so near copies cost few comparisons.
+        """
+        groups = groups.copy()
+        for prober, others in self._candidates():
+            at_once = 2
+            while len(others := others[groups[others] != groups[prober]]):
+                linked, _, _ = self._verify(prober, others[:at_once])
+                for group in set(groups[linked]):
+                    groups[groups == group] = groups[prober]
+                others, at_once = others[at_once:], 8 * at_once
+        return groups
+
+    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each probing set with those that its probes meet, and that sizes and sketches do not rule out."""
+        hashed = Ragged(scramble(self.sets.values), self.sets.offsets)
+        index = SignatureIndex(Segments(hashed, self.percent))
+        postings, (probers, lists) = index.postings(), index.probes()
+        order = np.flatnonzero(self.probing[probers])
+        order = order[np.argsort(probers[order])]
+        sizes, sketches = self._sizes, _parity_sketches(hashed)
+        for start, end in pairwise(run_offsets(probers[order])):
+            prober, probed = probers[order[start]], lists[order[start:end]]
+            is_met = np.zeros(len(sizes), bool)
+            is_met[postings.values[ranges(postings.offsets[probed], index.lengths[probed])]] = True
+            is_met[prober] = False
+            others = np.flatnonzero(is_met & self.indexed & (sizes <= sizes[prober]))
+            distance = np.bitwise_count(sketches[others] ^ sketches[prober]).sum(axis=1, dtype=np.int64)
+            distance = np.maximum(distance, sizes[prober] - sizes[others])
+            yield prober, others[distance <= max_distance(sizes[prober], sizes[others], self.percent)]
+
+    def _verify(self, prober: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the others that are similar enough, with their intersections and unions."""
+        sizes, own = self._sizes[others], self.sets.row(prober)
+        self._is_held[own] = 1
+        is_shared = self._is_held[self.sets.values[ranges(self.sets.offsets[others], sizes)]]
+        self._is_held[own] = 0
+        common = Ragged(is_shared, offsets_of(sizes)).sums().astype(np.int64)
+        union = len(own) + sizes - common
+        is_similar = 100 * common >= self.percent * union
+        return others[is_similar], common[is_similar], union[is_similar]
 
 
 def _parity_sketches(sets: Ragged) -> np.ndarray:

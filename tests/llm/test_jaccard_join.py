@@ -10,7 +10,7 @@ import pytest
 from backpay.errors import SettingsError
 from backpay.llm import batches, jaccard_join, jaccard_screen
 from backpay.llm.batches import Ragged, offsets_of, scramble
-from backpay.llm.jaccard_join import drop_near_duplicates, group_similar
+from backpay.llm.jaccard_join import drop_near_duplicates, group_similar, join_similar
 from backpay.llm.jaccard_screen import screen
 from backpay.llm.pigeonhole import Segments, SignatureIndex
 from backpay.llm.words import hashed_shingle_sets, numbered_shingle_sets
@@ -135,16 +135,31 @@ class TestInSmallBlocks:
         grouped = group_similar(documents(spark, texts).coalesce(2), width, percent)
         assert rows(grouped) == brute_force(texts, width, percent)
 
+    def test_the_join_loses_no_link_between_different_texts(self, spark):
+        rng = random.Random(6)
+        hot = prose(rng, 120)
+        texts = families(rng, 40, (9, 37, 135)) + [" ".join(edited(rng, hot, 3)) for _ in range(100)] + [None]
+        sets = list(map(shingles, texts))
+        originals = [sets.index(one) if one else None for one in sets]
+        pairs, membership = join_similar(documents(spark, texts))
+        assert rows(membership) == list(zip(range(len(texts)), map(len, sets), originals))
+        assert rows(pairs) == [
+            (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+            for a, b in all_links(sets)
+            if (originals[a], originals[b]) == (a, b)
+        ]
+
     def test_a_huge_group_of_near_copies_is_linked_without_visits(self, spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 60_000)
         rng, visits, plan_visits = random.Random(4), [], jaccard_join._visits
 
         def counted_visits(*arguments):
-            visits.append(plan_visits(*arguments))
-            return visits[-1]
+            planned = plan_visits(*arguments)
+            visits.append(planned.count())
+            return planned
 
         monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
         words = prose(rng, 150)
         texts = [" ".join(edited(rng, words, 1) + [f"v{number}"]) for number in range(1_500)]
         assert set(rows(group_similar(documents(spark, texts)), "component_id")) == {(0,)}
-        assert visits[0].isEmpty()
+        assert visits == [0]
