@@ -36,9 +36,17 @@ def ascii_lower(text: Column) -> Column:
 
 
 def without_positions(items: Column, positions: Column) -> Column:
-    """An array without the elements at the given positions from 0, in linear time."""
-    every_position = F.transform(items, lambda _, position: position)
-    return F.transform(F.array_except(every_position, positions), lambda position: items[position])
+    """An array without the elements at the given positions from 0, in linear time.
+
+    The array is bound to a variable first. A filter on the result would otherwise make Spark inline
+    its expression, and build it anew for every element.
+    """
+
+    def remove(bound: Column) -> Column:
+        every_position = F.transform(bound, lambda _, position: position)
+        return F.transform(F.array_except(every_position, positions), lambda position: bound[position])
+
+    return F.transform(F.array(items), remove)[0]
 
 
 def pack_rows(docs: DataFrame) -> DataFrame:

@@ -152,7 +152,5 @@ def _runs(positions: Column) -> Column:
 
 
 def _without_words(text: Column, positions: Column) -> Column:
-    # As the only element of an array, the list of words is bound to a variable and built just once.
-    words_with_gaps = F.array(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0))
-    kept = F.transform(words_with_gaps, lambda words: without_positions(words, positions))[0]
+    kept = without_positions(F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0), positions)
     return F.concat(F.regexp_extract(text, f"^{_GAP}", 0), F.array_join(kept, ""))
