@@ -28,7 +28,8 @@ _HISTORY = max(LONG_ORDERS)
 _N_INPUTS = len(SHORT_ORDERS) + len(LONG_ORDERS) + 1
 _PSEUDO_COUNT = 0.1
 _CONFIDENCE_STEPS = (1, 2, 4, 16, 64)
-_N_GATES = len(LONG_ORDERS) + 1, *[len(_CONFIDENCE_STEPS) + 1] * 3
+# A gate tells how far the context reaches, and how often each of the three longest was seen.
+_GATE_SHAPE = len(LONG_ORDERS) + 1, *[len(_CONFIDENCE_STEPS) + 1] * 3
 _KNOTS = np.arange(-12, 13)
 _PRIOR_CURVATURE = 20.0
 _MAX_STEP = 0.25
@@ -107,7 +108,6 @@ def gather_evidence(events: np.ndarray, counts: np.ndarray, short: np.ndarray, u
     own_one = bits.astype(np.float32) * unseen
     own_zero = (1 - own_one) * unseen
     inputs = np.ones((_N_INPUTS, *bits.shape), np.float32)
-    # The gate tells how far the context reaches, and how often each of the longest three was seen.
     reach = sum(_contexts(events, order) & 0xFFFF != 0 for order in LONG_ORDERS)
     gates = np.repeat(reach[:, None], 8, axis=1)
     for number, tally in enumerate(tallies()):
@@ -115,7 +115,8 @@ def gather_evidence(events: np.ndarray, counts: np.ndarray, short: np.ndarray, u
         inputs[number] = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         if number >= len(SHORT_ORDERS) - 1:
             seen = zeros + ones
-            gates = gates * _N_GATES[-1] + sum((seen >= step).view(np.int8) for step in _CONFIDENCE_STEPS)
+            confidence = sum((seen >= step).view(np.int8) for step in _CONFIDENCE_STEPS)
+            gates = gates * _GATE_SHAPE[-1] + confidence
     return Evidence(inputs, gates, nodes, bits)
 
 
@@ -132,7 +133,7 @@ class Mixer:
     """
 
     def __init__(self):
-        n_gates = int(np.prod(_N_GATES))
+        n_gates = int(np.prod(_GATE_SHAPE))
         self.weights = np.zeros((n_gates, _N_INPUTS))
         self.weights[:, :-1] = 1 / (_N_INPUTS - 1)
         self.corrections = np.zeros(256 * len(_KNOTS))
