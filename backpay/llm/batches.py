@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from backpay.sources.tables import named
 
 SLICE_SIZE = 1 << 20
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 class Ragged(NamedTuple):
@@ -103,6 +104,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.
             yield batch.slice(start, end - start)
 
 
+def map_slices(df: DataFrame, column: int | str, compute: Callable, schema: StructType | str) -> DataFrame:
+    """Like ``mapInArrow``, where ``compute`` gets the task's rows as ``slices`` of the column.
+
+    By default Spark sends batches of up to 64 MB, of which each task holds several copies outside
+    the heap. Unless the session has its own limit, this sets a lower one.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return df.mapInArrow(lambda batches: compute(slices(batches, column)), schema)
+
+
 def annotate(
     df: DataFrame,
     source: Column,
@@ -123,11 +136,11 @@ def annotate(
 
     def extend(batches):
         compute = None
-        for batch in slices(batches, 0):
+        for batch in batches:
             compute = compute or prepare()
             results = [pa.array(values, kind) for values, kind in zip(compute(batch.column(0)), kinds)]
             yield pa.record_batch(batch.columns[1:] + results, schema.names)
 
     inputs = [source, *(named(field.name) for field in kept)]
     numbered = df.select(*(column.alias(f"c{number}") for number, column in enumerate(inputs)))
-    return numbered.mapInArrow(extend, schema)
+    return map_slices(numbered, 0, extend, schema)

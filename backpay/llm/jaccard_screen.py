@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.llm.batches import Ragged, run_offsets, scramble, slices
+from backpay.llm.batches import Ragged, map_slices, run_offsets, scramble
 from backpay.llm.pigeonhole import Segments
 from backpay.llm.words import hashed_shingle_sets
 
@@ -33,16 +33,16 @@ def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFr
     n_buckets = max(1, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
 
     def post(batches):
-        for batch in slices(batches, "text"):
+        for batch in batches:
             segments = Segments(hashed_shingle_sets(batch["text"], width), percent)
             yield _post_subsets(batch["doc_id"].to_numpy(), segments, n_buckets)
 
     with_earlier = F.when(F.col("holder") < F.col("doc_id"), F.col("shared"))
     closest = F.when(2 * F.sum(with_earlier) >= F.col("needed"), F.max_by("holder", with_earlier))
     # Salts follow the slices, so a task that is run again has to see its rows in the same order.
+    ordered = docs.sortWithinPartitions("doc_id", "text")
     return (
-        docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(post, "bucket bigint, key array<int>, doc_id array<bigint>, needed array<int>")
+        map_slices(ordered, "text", post, "bucket bigint, key array<int>, doc_id array<bigint>, needed array<int>")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "doc_id bigint, needed int, holder bigint, shared bigint")
         .groupBy("doc_id", "needed", "holder")

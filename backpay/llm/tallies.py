@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.llm.batches import Ragged, annotate, run_offsets, slices
+from backpay.llm.batches import Ragged, annotate, map_slices, run_offsets
 from backpay.sources.storage import materialize
 
 UnitsOf = Callable[[pa.Array], Ragged]
@@ -41,7 +41,7 @@ def count_units(docs: DataFrame, units_of: UnitsOf) -> DataFrame:
 
     def count(batches):
         tallies = []
-        for batch in slices(batches, "text"):
+        for batch in batches:
             for training in (True, False):
                 texts = batch["text"].filter(pc.equal(batch["training"], training))
                 units, counts = np.unique(units_of(texts).values, return_counts=True)
@@ -54,7 +54,8 @@ def count_units(docs: DataFrame, units_of: UnitsOf) -> DataFrame:
         if tallies:
             yield from emit(tallies)
 
-    partial = docs.select("text", "training").mapInArrow(count, "unit bigint, seen bigint, trained bigint")
+    texts = docs.select("text", "training")
+    partial = map_slices(texts, "text", count, "unit bigint, seen bigint, trained bigint")
     totals = partial.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
     return materialize(totals, "unit-counts")
 
