@@ -6,7 +6,7 @@ All but the last return the columns that they were given.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.llm.corpus import read_corpus, spread
@@ -17,14 +17,22 @@ from backpay.llm.language_id import fit_language_model, identify_languages
 from backpay.llm.line_dedup import drop_repeated_lines
 from backpay.llm.sentence_pieces import encode_pieces
 from backpay.sources.storage import distill
+from backpay.sources.tables import named
 
 # A text in two languages still reaches this; one that resembles none of them does not.
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """What the operators read, with the whole row put aside where their results cannot replace a column."""
-    return spread(docs).select("doc_id", "text", F.struct("*").alias("document"))
+    """What the operators read, with the other columns put aside where no result can replace them."""
+    aside = F.struct(*(named(name) for name in docs.columns if name != "text"))
+    return spread(docs).select("doc_id", "text", aside.alias("aside"))
+
+
+def _restored(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns of ``docs`` as ``_shielded`` keeps them, but for the changed ones."""
+    own = {"text": F.col("text"), **changed}
+    return [own.get(f.name, F.col("aside")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     identified = identify_languages(_shielded(docs), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(_restored(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,17 +52,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that consists of nothing else goes; one that loses nothing is unchanged.
     """
-    document, kept = F.col("document"), F.col("kept_text")
-    shortened = document.withField("text", kept)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(kept).cast(docs.schema["n_chars"].dataType))
-    is_intact = F.col("n_dropped") == 0
-    return (
-        drop_repeated_lines(_shielded(docs))
-        .where(is_intact | kept.rlike(r"\S"))
-        .select(F.when(is_intact, document).otherwise(shortened).alias("document"))
-        .select("document.*")
-    )
+    is_intact, kept = F.col("n_dropped") == 0, F.col("kept_text")
+    text = F.when(is_intact, F.col("text")).otherwise(kept)
+    n_chars = F.when(is_intact, F.col("aside.n_chars")).otherwise(F.length(kept))
+    remaining = drop_repeated_lines(_shielded(docs)).where(is_intact | kept.rlike(r"\S"))
+    return remaining.select(_restored(docs, text=text, n_chars=n_chars))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which a twentieth of the words or more lie in benchmark passages."""
     marked = mark_contamination(_shielded(docs), read_corpus(spark, sf_dir, "benchmark"))
-    return marked.where(~F.col("contaminated")).select("document.*")
+    return marked.where(~F.col("contaminated")).select(_restored(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
