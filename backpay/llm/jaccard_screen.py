@@ -19,6 +19,7 @@ from backpay.llm.pigeonhole import Segments
 from backpay.llm.words import hashed_shingle_sets
 
 SHINGLES_PER_BUCKET = 1_000_000
+_MAX_TASKS = 1 << 18
 # A subset that more documents of one slice hold than this is salted.
 _HOT_HOLDERS = 16
 _POSTING = ("key", "doc_id", "needed")
@@ -42,7 +43,8 @@ def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFr
     # Salts follow the slices, so a task that is run again has to see its rows in the same order.
     ordered = docs.sortWithinPartitions("doc_id", "text")
     return (
-        map_slices(ordered, "text", post, "bucket bigint, key array<int>, doc_id array<bigint>, needed array<int>")
+        map_slices(ordered, "text", post, "bucket int, key array<int>, doc_id array<bigint>, needed array<int>")
+        .repartitionById(min(n_buckets, _MAX_TASKS), "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "doc_id bigint, needed int, holder bigint, shared bigint")
         .groupBy("doc_id", "needed", "holder")
@@ -82,7 +84,7 @@ def _post_subsets(doc_ids: np.ndarray, segments: Segments, n_buckets: int) -> pa
     keys = signatures[posted].astype(np.int32)
     columns = (keys, holders[posted], needed[placement[posted]].astype(np.int32))
     lists = [Ragged(column, runs).to_arrow() for column in columns]
-    return pa.record_batch([buckets[order[runs[:-1]]].astype(np.int64), *lists], ["bucket", *_POSTING])
+    return pa.record_batch([buckets[order[runs[:-1]]].astype(np.int32), *lists], ["bucket", *_POSTING])
 
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
