@@ -78,15 +78,16 @@ def describe_all(cases: DataFrame, ledger: DataFrame) -> dict[str, DataFrame]:
     )
     # A row without values gives the nation its summary even if no case was won.
     nation = cases.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("nationwide"))
-    figures = {"has_amount_rows": F.bool_or("for_money"), **_of_amounts(), **_of_days()}
+    of_amounts, of_days = _of_amounts(), _of_days()
+    figures = {"has_amount_rows": F.bool_or("for_money"), **of_amounts, **of_days}
     values = scoped.unionByName(nation, allowMissingColumns=True)
     summaries = materialize(summarize(values, ["nationwide", "state_name"], figures), "summaries")
     states = summaries.where(~nationwide)
     return {
-        "amount_summary": summaries.where(nationwide).select(*_of_amounts()),
-        "amount_summary_by_state": states.where("has_amount_rows").select("state_name", *_of_amounts()),
-        "duration_summary": summaries.where(nationwide).select(*_of_days()),
-        "duration_summary_by_state": states.where(_has_spread()).select("state_name", *_of_days()),
+        "amount_summary": summaries.where(nationwide).select(*of_amounts),
+        "amount_summary_by_state": states.where("has_amount_rows").select("state_name", *of_amounts),
+        "duration_summary": summaries.where(nationwide).select(*of_days),
+        "duration_summary_by_state": states.where(_has_spread()).select("state_name", *of_days),
     }
 
 

@@ -27,31 +27,31 @@ def write_analysis(
     The stored ``cases`` are read twice: once for a tally by state and outcome, and once for quantiles.
     """
 
-    def count() -> tuple[DataFrame, DataFrame]:
-        tally = out.table("tally", tally_cases(cases, ledger, thresholds))
-        return tally, materialize(payments.recovery_by_state(tally, coded_claims), "recovery")
+    def count() -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
+        # A tally has a few rows per state, so what follows from it needs no shuffle.
+        tally = out.table("tally", tally_cases(cases, ledger, thresholds)).coalesce(1)
+        recovery = materialize(payments.recovery_by_state(tally, coded_claims), "recovery").coalesce(1)
+        felonies = felony.count_by_state(tally)
+        tables = {
+            **distributions.bin_all(tally),
+            "coverage_by_state": coverage.by_state(tally),
+            "coverage_overall": coverage.overall(tally),
+            "outcome_counts": outcomes.count_reasons(tally),
+            "paid_split": payments.paid_split(recovery),
+            "recovery_by_state": recovery,
+            "felony_share": felony.national_share(felonies),
+        }
+        return headline_figures(tally), felonies, tables
+
+    def write(name: str, table: DataFrame) -> None:
+        by_state = "state_name" in table.columns
+        out.csv(name, table.coalesce(1).sortWithinPartitions("state_name") if by_state else table)
 
     describe = partial(distributions.describe_all, cases, ledger)
-    (tally, recovery), summaries = run_together(out.spark, [count, describe])
-    felonies, headline = felony.count_by_state(tally), headline_figures(tally)
-    tables = {
-        **summaries,
-        **distributions.bin_all(tally),
-        "coverage_by_state": coverage.by_state(tally),
-        "coverage_overall": coverage.overall(tally),
-        "outcome_counts": outcomes.count_reasons(tally),
-        "paid_split": payments.paid_split(recovery),
-        "recovery_by_state": recovery,
-        "felony_share": felony.national_share(felonies),
-    }
-
-    def write(name: str) -> None:
-        table = tables[name].coalesce(1)
-        out.csv(name, table.sortWithinPartitions("state_name") if "state_name" in table.columns else table)
-
+    (headline, felonies, counts), summaries = run_together(out.spark, [count, describe])
     out.publish(
         _felony_problems(felonies),
-        *(partial(write, name) for name in tables),
+        *(partial(write, *entry) for entry in (counts | summaries).items()),
         partial(out.csv, "felony_by_state", felony.crosstab(felonies)),
         partial(out.table, "headline", headline),
     )
