@@ -15,6 +15,9 @@ from backpay.sources.tables import named
 SLICE_SIZE = 1 << 20
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
+# 2**64 over the golden ratio, whose multiples spread evenly.
+ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Ragged(NamedTuple):
     """Rows of varying length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -73,7 +76,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map integers one-to-one to random-looking 64-bit values, with the constants of SplitMix64."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = values.astype(np.uint64) + ODD_FACTOR
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)

@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backpay.llm.batches import Ragged, annotate, map_slices, run_offsets
+from backpay.llm.batches import ODD_FACTOR, Ragged, annotate, map_slices, run_offsets
 from backpay.sources.storage import materialize
 
 UnitsOf = Callable[[pa.Array], Ragged]
 
-BROADCAST_UNITS = 1 << 19
+BROADCAST_UNITS = 1 << 20
+_SHORTCUT_BITS = 21
 _UNITS_PER_TASK = 1 << 19
 _ROWS_PER_BATCH = 1 << 17
 
@@ -73,16 +74,42 @@ class Valuation:
         return [name for name in self.table.columns if name not in ("unit", "seen")]
 
     def split(self) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame]:
-        """At most ``BROADCAST_UNITS`` of the most frequent units with their values, and the other rows."""
+        """At most ``BROADCAST_UNITS`` units, most frequent first, with their values; and the other rows."""
         level = F.floor(8 * F.log2("seen"))
         sizes = sorted(self.table.groupBy(level).count().collect(), reverse=True)
         fitting = np.cumsum([size for _, size in sizes]) <= BROADCAST_UNITS
         is_frequent = level >= sizes[fitting.sum() - 1][0] if fitting.any() else F.lit(False)
-        units, *values = self.table.where(is_frequent).select("unit", *self.names).toArrow().columns
+        fetched = self.table.where(is_frequent).toArrow().sort_by([("seen", "descending")])
+        units, *values = fetched.select(["unit", *self.names]).columns
         frequent = units.to_numpy(), np.array([column.to_numpy() for column in values], np.float64)
         return frequent, self.table.where(~is_frequent).drop("seen")
 
 
+class _FrequentUnits:
+    """Finds units in a list. A direct-mapped table answers most, and a full hash table the rest."""
+
+    def __init__(self, units: np.ndarray):
+        self._units, self._index = units, pd.Index(units)
+        self._shortcuts = np.zeros(1 << _SHORTCUT_BITS, np.int32)
+        # Written last, the more frequent of two units keeps the slot.
+        self._shortcuts[self._slots(units[::-1])] = np.arange(len(units))[::-1]
+
+    @staticmethod
+    def _slots(units: np.ndarray) -> np.ndarray:
+        return (units.view(np.uint64) * ODD_FACTOR >> np.uint64(64 - _SHORTCUT_BITS)).view(np.int64)
+
+    def add_up(self, wanted: Ragged, values: np.ndarray) -> tuple[Ragged, list[np.ndarray]]:
+        """The wanted units that are not listed, and for each kind of value the sums of those that are."""
+        if not len(self._units):
+            return wanted, list(np.zeros((len(values), len(wanted.sizes))))
+        places = self._shortcuts.take(self._slots(wanted.values)).astype(np.intp)
+        unsure = np.flatnonzero(self._units.take(places) != wanted.values)
+        places[unsure] = self._index.get_indexer(wanted.values[unsure])
+        is_listed = places >= 0
+        sums = [Ragged(column.take(places) * is_listed, wanted.offsets).sums() for column in values]
+        return wanted.where(~is_listed), sums
+
+
 def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
     """Replace ``text`` by its number of units, under each key, and by the sum of each of their values.
 
@@ -94,16 +121,14 @@ def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFram
     extractors = [valuation.units_of for valuation in valuations.values()]
 
     def prepare():
-        # A unit that is not found gets the place -1, where a zero is appended for it.
-        lookups = [(pd.Index(units), np.pad(values, ((0, 0), (0, 1)))) for units, values in shared.value]
+        lookups = [(_FrequentUnits(units), values) for units, values in shared.value]
 
         def add_up(texts: pa.Array) -> list:
             results = []
-            for units_of, (index, values) in zip(extractors, lookups):
+            for units_of, (frequent, values) in zip(extractors, lookups):
                 units = units_of(texts)
-                places = index.get_indexer(units.values)
-                results += [units.sizes, units.where(places < 0).to_arrow()]
-                results += [Ragged(column[places], units.offsets).sums() for column in values]
+                rare, sums = frequent.add_up(units, values)
+                results += [units.sizes, rare.to_arrow(), *sums]
             return results
 
         return add_up

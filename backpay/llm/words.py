@@ -6,9 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from backpay.llm.batches import Ragged, offsets_of, ranges, scramble
-
-_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+from backpay.llm.batches import ODD_FACTOR, Ragged, offsets_of, ranges, scramble
 
 
 def split_words(texts: pa.Array) -> Ragged:
@@ -33,7 +31,7 @@ def hashed_shingle_sets(texts: pa.Array, width: int) -> Ragged:
     padded, starts = _shingle_starts(word_hashes(texts), width)
     hashes = np.zeros(len(starts.values), np.uint64)
     for place in range(width):
-        hashes = hashes * _ODD_FACTOR + padded[place:][starts.values]
+        hashes = hashes * ODD_FACTOR + padded[place:][starts.values]
     return _as_sets(Ragged(scramble(hashes), starts.offsets))
 
 
