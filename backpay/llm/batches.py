@@ -44,6 +44,10 @@ class Ragged(NamedTuple):
         kept = np.flatnonzero(keep)
         return Ragged(self.values.take(kept), np.searchsorted(kept, self.offsets))
 
+    def look_up(self, table: np.ndarray) -> "Ragged":
+        """The same rows with each value replaced by the entry of the table at that place."""
+        return Ragged(table.take(self.values), self.offsets)
+
     def sums(self) -> np.ndarray:
         """The sum of each row, 0 for an empty one."""
         totals = np.zeros((len(self.offsets) - 1, *self.values.shape[1:]), self.values.dtype)

@@ -13,16 +13,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from backpay.llm.batches import Ragged, run_offsets, scramble, text_bytes
-from backpay.llm.words import split_words
+from backpay.llm.batches import Ragged, offsets_of, ranges, run_offsets, scramble, text_bytes
 
 # Bytes of context, and the address bits of their table. These few contexts are common to all tasks.
 SHORT_ORDERS = {0: 8, 1: 16, 2: 19, 3: 21}
 SHORT_SLOTS = sum(1 << bits for bits in SHORT_ORDERS.values())
 # These contexts stop at the space before the current word, and their number grows with the corpus.
 LONG_ORDERS = (5, 7)
+# So many bytes at the start of a fragment of text are not predicted, but serve as context.
+LEAD_BYTES = max(SHORT_ORDERS)
 
 _HISTORY = max(LONG_ORDERS)
 _N_INPUTS = len(SHORT_ORDERS) + len(LONG_ORDERS) + 1
@@ -36,19 +36,20 @@ _MAX_STEP = 0.25
 _MIN_UPDATES, _EVENTS_PER_UPDATE = 64, 2_048
 
 
-def byte_events(texts: pa.Array) -> Ragged:
-    """One event per byte of each text's lower-cased words, joined by spaces and ended by a line feed."""
-    joined = pc.binary_join(split_words(texts.cast(pa.string())).to_arrow(), " ")
-    data, offsets = text_bytes(pc.binary_join_element_wise(" " * _HISTORY, joined, "\n", ""))
-    if not len(data):
-        return Ragged(np.empty(0, np.int64), offsets)
-    positions = np.arange(len(data), dtype=np.int32)
-    last_space = np.maximum.accumulate(positions * (data == ord(" ")))
-    reach = (positions[_HISTORY:] - last_space[_HISTORY - 1 : -1]).clip(max(SHORT_ORDERS), _HISTORY)
-    masks = -1 << 8 * (_HISTORY - np.arange(_HISTORY + 1))
-    events = np.ndarray(len(reach), "<i8", data, strides=(1,)) & masks.take(reach)
-    padding = (offsets[1:-1, None] - np.arange(1, _HISTORY + 1)).ravel()
-    return Ragged(np.delete(events, padding), offsets - _HISTORY * np.arange(len(offsets)))
+def trailing_bytes(data: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many bytes up to each position, at most eight, packed in 64 bits with the last one on top."""
+    windows = np.ndarray(len(data) + 1, "<i8", np.pad(data, (8, 0)), strides=(1,))
+    return windows[positions + 1] & (-1 << 64 - 8 * sizes)
+
+
+def byte_events(fragments: pa.Array) -> Ragged:
+    """One event for each byte of each fragment after its ``LEAD_BYTES``, of which one must be a space."""
+    source = text_bytes(fragments)
+    data, sizes = source.values, np.maximum(source.sizes - LEAD_BYTES, 0)
+    positions = ranges(source.offsets[:-1] + LEAD_BYTES, sizes)
+    last_space = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data == ord(" ")))
+    reach = (positions - last_space[positions - 1]).clip(LEAD_BYTES, _HISTORY)
+    return Ragged(trailing_bytes(data, positions, reach + 1), offsets_of(sizes))
 
 
 def _bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,18 @@
 """Scoring how predictable each document is under a language model learned from the corpus itself.
 
 A compressor reads its input in one sequence, which no cluster can share. Here the same model is
-built from parts that add up: the corpus is reduced to its distinct events, the mixer learns online
-from each shard of them, and every event is then priced once, however often it occurs.
+built from parts that add up: the corpus is reduced to its distinct fragments and these to their
+distinct events, and the mixer learns online from each shard of them. Every event and every fragment
+is then priced once, however often it occurs.
 """
 
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from backpay.llm.batches import Ragged
@@ -23,12 +25,11 @@ from backpay.llm.context_mixing import (
     gather_evidence,
     short_counters,
 )
-from backpay.llm.tallies import Valuation, count_units, sum_values
-from backpay.llm.words import word_hashes
+from backpay.llm.fragments import cut_fragments, describe_fragment, hash_fragments
+from backpay.llm.tallies import Units, count_units, sum_values
 from backpay.sources.storage import distill, materialize
 
 EVENTS_PER_SHARD = 60_000
-_END_TOKEN = 0
 
 
 def score_documents(docs: DataFrame, training: Column, smoothing: float = 0.1, passes: int = 1) -> DataFrame:
@@ -47,43 +48,62 @@ def score_documents(docs: DataFrame, training: Column, smoothing: float = 0.1, p
     are learned from and scored each time. Without training rows every bit has probability one half.
     Other columns are ignored. Words are told apart by 64-bit hashes.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    rows = docs.select("doc_id", "text", F.when(training, 1).otherwise(0).alias("trained"))
     return distill(lambda: _score(rows, smoothing, passes), "scores")
 
 
 def _score(rows: DataFrame, smoothing: float, passes: int) -> DataFrame:
-    events = count_units(rows, byte_events)
-    tokens = count_units(rows, _tokens)
-    is_known = F.col("trained") > 0
-    n_trained, n_distinct = tokens.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(is_known)).first()
-    smoothed_total = n_trained + smoothing * (n_distinct + 1)
-    unigrams = tokens.select(
+    fragments = _price_fragments(rows, passes)
+    trained, count, ends_text = F.col("trained"), F.col("word_count"), F.col("ends_text")
+    n_words, n_ends, n_distinct = fragments.agg(
+        F.coalesce(F.sum(F.when(count > 0, trained)), F.lit(0)),
+        F.coalesce(F.sum(F.when(ends_text, trained)), F.lit(0)),
+        # Of a word's two bodies, the one that ends a text counts only if the other was never trained on.
+        F.count_if((count > 0) & F.when(ends_text, trained == count).otherwise(trained > 0)),
+    ).first()
+    n_trained, end_is_known = n_words + n_ends, int(n_ends > 0)
+    smoothed_total = n_trained + smoothing * (n_distinct + end_is_known + 1)
+
+    def unigram_score(occurrences: Column) -> Column:
+        return F.log10((occurrences + smoothing) / smoothed_total)
+
+    values = fragments.select(
         "unit",
         "seen",
-        is_known.cast("double").alias("n_known"),
-        F.log10((F.col("trained") + smoothing) / smoothed_total).alias("base_score"),
+        "n_bytes",
+        "bits",
+        count.isNotNull().cast("byte").alias("n_words"),
+        F.when(count > 0, 1).otherwise(0).cast("byte").alias("n_known"),
+        F.when(count.isNotNull(), unigram_score(count)).otherwise(0).alias("base_score"),
     )
-    valuations = {
-        "n_tokens": Valuation(_tokens, unigrams),
-        "n_bytes": Valuation(byte_events, _price_events(events, passes)),
-    }
-    return sum_values(rows, valuations).select(
+    return sum_values(rows, hash_fragments, values).select(
         "doc_id",
-        (~F.col("training")).alias("held_out"),
-        "n_tokens",
-        F.col("n_known").cast("long"),
+        (trained == 0).alias("held_out"),
+        (F.col("n_words") + 1).cast("long").alias("n_tokens"),
+        (F.col("n_known") + end_is_known).cast("long").alias("n_known"),
         F.lit(n_trained).cast("long").alias("train_tokens"),
-        "base_score",
+        (F.col("base_score") + unigram_score(F.lit(n_ends))).alias("base_score"),
         (-math.log10(2) * F.col("bits")).alias("score"),
-        "n_bytes",
+        F.col("n_bytes").cast("long"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
-def _tokens(texts: pa.Array) -> Ragged:
-    hashes, offsets = word_hashes(texts)
-    tokens = np.insert(hashes.view(np.int64), offsets[1:], _END_TOKEN)
-    return Ragged(tokens, offsets + np.arange(len(offsets)))
+def _events(fragments: pa.Array) -> Units:
+    events, offsets = byte_events(fragments)
+    numbers, distinct = pd.factorize(events)
+    return Units(distinct, Ragged(numbers, offsets))
+
+
+def _price_fragments(rows: DataFrame, passes: int) -> DataFrame:
+    """Store each fragment with the ``bits`` that it costs and, if it has a word, the ``word_count``."""
+    fragments = count_units(rows, cut_fragments, "binary").withColumnRenamed("unit", "text")
+    prices = _price_events(count_units(fragments, _events, "bigint"), passes)
+    described = fragments.withColumns({"unit": F.xxhash64("text"), **describe_fragment(F.col("text"))})
+    same_word = Window.partitionBy(F.coalesce("word", "unit"))
+    word_count = F.when(F.isnotnull("word"), F.sum("trained").over(same_word))
+    priced = sum_values(described, _events, prices).withColumn("word_count", word_count)
+    return materialize(priced.drop("word"), "fragment-prices")
 
 
 def _price_events(events: DataFrame, passes: int) -> DataFrame:

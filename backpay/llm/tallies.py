@@ -1,153 +1,112 @@
-"""Counting the units of a corpus, such as words, and adding up per document what each is worth.
+"""Counting the units of a corpus, such as words, and adding up per text what each is worth.
 
-A unit is a 64-bit integer. Its table grows with the corpus and stays on the cluster.
+The table of units grows with the corpus and stays on the cluster.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backpay.llm.batches import ODD_FACTOR, Ragged, annotate, map_slices, run_offsets
+from backpay.llm.batches import Ragged, annotate, map_slices
 from backpay.sources.storage import materialize
 
-UnitsOf = Callable[[pa.Array], Ragged]
-
 BROADCAST_UNITS = 1 << 20
-_SHORTCUT_BITS = 21
-_UNITS_PER_TASK = 1 << 19
+_TALLY_BYTES_PER_TASK = 32 << 20
 _ROWS_PER_BATCH = 1 << 17
+_COUNTS = ["seen", "trained"]
+
+
+class Units(NamedTuple):
+    """The ``distinct`` units of a slice of texts, and each text as the ``numbers`` of its units."""
+
+    distinct: np.ndarray | pa.Array
+    numbers: Ragged
+
 
+UnitsOf = Callable[[pa.Array], Units]
 
-def count_units(docs: DataFrame, units_of: UnitsOf) -> DataFrame:
+
+def count_units(rows: DataFrame, units_of: UnitsOf, unit_type: str) -> DataFrame:
     """Store each ``unit`` of the texts with how often it is ``seen``, and how often ``trained`` on.
 
-    ``docs`` has a ``text`` and a flag ``training``. A task merges its counts before they are shuffled.
+    ``rows`` has a ``text`` and how often that is ``trained`` on. A task merges its counts before
+    they are shuffled.
     """
 
-    def merge(tallies: list) -> tuple[np.ndarray, np.ndarray]:
-        units, counts = map(np.concatenate, zip(*tallies))
-        order = np.argsort(units, kind="stable")
-        runs = run_offsets(units[order])
-        return units[order[runs[:-1]]], Ragged(counts.take(order, axis=0), runs).sums()
+    def tally(batch: pa.RecordBatch) -> pa.Table:
+        distinct, numbers = units_of(batch["text"])
+        weights = np.repeat(batch["trained"].to_numpy(), numbers.sizes)
+        counts = np.bincount(numbers.values), np.bincount(numbers.values, weights).astype(np.int64)
+        return pa.table([distinct, *counts], ["unit", *_COUNTS])
 
-    def emit(tallies: list) -> Iterable[pa.RecordBatch]:
-        units, counts = merge(tallies)
-        return pa.table([units, *counts.T], ["unit", "seen", "trained"]).to_batches(_ROWS_PER_BATCH)
+    def merge(tallies: list[pa.Table]) -> pa.Table:
+        by_unit = pa.concat_tables(tallies).group_by("unit", use_threads=False)
+        return by_unit.aggregate([(name, "sum") for name in _COUNTS]).rename_columns(["unit", *_COUNTS])
 
     def count(batches):
         tallies = []
         for batch in batches:
-            for training in (True, False):
-                texts = batch["text"].filter(pc.equal(batch["training"], training))
-                units, counts = np.unique(units_of(texts).values, return_counts=True)
-                tallies.append((units, np.outer(counts, [1, training])))
-            if sum(len(units) for units, _ in tallies) > 1.5 * _UNITS_PER_TASK:
+            tallies.append(tally(batch))
+            if sum(table.nbytes for table in tallies) > _TALLY_BYTES_PER_TASK:
                 tallies = [merge(tallies)]
-                if len(tallies[0][0]) > _UNITS_PER_TASK:
-                    yield from emit(tallies)
-                    tallies = []
+                if 2 * tallies[0].nbytes > _TALLY_BYTES_PER_TASK:
+                    yield from tallies.pop().to_batches(_ROWS_PER_BATCH)
         if tallies:
-            yield from emit(tallies)
+            yield from merge(tallies).to_batches(_ROWS_PER_BATCH)
 
-    texts = docs.select("text", "training")
-    partial = map_slices(texts, "text", count, "unit bigint, seen bigint, trained bigint")
-    totals = partial.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
+    texts = rows.select("text", "trained")
+    partial = map_slices(texts, "text", count, f"unit {unit_type}, seen bigint, trained bigint")
+    totals = partial.groupBy("unit").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     return materialize(totals, "unit-counts")
 
 
-@dataclass(frozen=True)
-class Valuation:
-    """A stored ``table`` with every ``unit`` of a corpus, how often it is ``seen``, and its values."""
-
-    units_of: UnitsOf
-    table: DataFrame
-
-    @property
-    def names(self) -> list[str]:
-        """The columns that hold values."""
-        return [name for name in self.table.columns if name not in ("unit", "seen")]
-
-    def split(self) -> tuple[tuple[np.ndarray, np.ndarray], DataFrame]:
-        """At most ``BROADCAST_UNITS`` units, most frequent first, with their values; and the other rows."""
-        level = F.floor(8 * F.log2("seen"))
-        sizes = sorted(self.table.groupBy(level).count().collect(), reverse=True)
-        fitting = np.cumsum([size for _, size in sizes]) <= BROADCAST_UNITS
-        is_frequent = level >= sizes[fitting.sum() - 1][0] if fitting.any() else F.lit(False)
-        fetched = self.table.where(is_frequent).toArrow().sort_by([("seen", "descending")])
-        units, *values = fetched.select(["unit", *self.names]).columns
-        frequent = units.to_numpy(), np.array([column.to_numpy() for column in values], np.float64)
-        return frequent, self.table.where(~is_frequent).drop("seen")
-
-
-class _FrequentUnits:
-    """Finds units in a list. A direct-mapped table answers most, and a full hash table the rest."""
-
-    def __init__(self, units: np.ndarray):
-        self._units, self._index = units, pd.Index(units)
-        self._shortcuts = np.zeros(1 << _SHORTCUT_BITS, np.int32)
-        # Written last, the more frequent of two units keeps the slot.
-        self._shortcuts[self._slots(units[::-1])] = np.arange(len(units))[::-1]
-
-    @staticmethod
-    def _slots(units: np.ndarray) -> np.ndarray:
-        return (units.view(np.uint64) * ODD_FACTOR >> np.uint64(64 - _SHORTCUT_BITS)).view(np.int64)
-
-    def add_up(self, wanted: Ragged, values: np.ndarray) -> tuple[Ragged, list[np.ndarray]]:
-        """The wanted units that are not listed, and for each kind of value the sums of those that are."""
-        if not len(self._units):
-            return wanted, list(np.zeros((len(values), len(wanted.sizes))))
-        places = self._shortcuts.take(self._slots(wanted.values)).astype(np.intp)
-        unsure = np.flatnonzero(self._units.take(places) != wanted.values)
-        places[unsure] = self._index.get_indexer(wanted.values[unsure])
-        is_listed = places >= 0
-        sums = [Ragged(column.take(places) * is_listed, wanted.offsets).sums() for column in values]
-        return wanted.where(~is_listed), sums
-
-
-def sum_values(docs: DataFrame, valuations: Mapping[str, Valuation]) -> DataFrame:
-    """Replace ``text`` by its number of units, under each key, and by the sum of each of their values.
-
-    Frequent units are looked up where the text lies. Only the rare ones are shuffled to meet their
-    values, so the join has no hot key, and the texts never move.
+def sum_values(rows: DataFrame, units_of: UnitsOf, table: DataFrame) -> DataFrame:
+    """Replace ``text`` by the sum of each value of its units.
+
+    The stored ``table`` has every ``unit`` as a 64-bit integer, how often it is ``seen``, and its
+    values. Frequent units are looked up where the text lies. Only the rare ones are shuffled to meet
+    their values, so the join has no hot key, and the texts never move.
     """
-    splits = {kind: valuation.split() for kind, valuation in valuations.items()}
-    shared = docs.sparkSession.sparkContext.broadcast([frequent for frequent, _ in splits.values()])
-    extractors = [valuation.units_of for valuation in valuations.values()]
+    names = table.drop("unit", "seen").columns
+    is_frequent = _is_frequent(table)
+    fetched = table.where(is_frequent).select("unit", *names).toArrow()
+    shared = rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in fetched.columns])
 
     def prepare():
-        lookups = [(_FrequentUnits(units), values) for units, values in shared.value]
+        frequent = pd.Index(shared.value[0])
+        # A unit that is not listed gets the place -1, and with it the zero appended here.
+        values = [np.append(column, 0.0) for column in shared.value[1:]]
 
         def add_up(texts: pa.Array) -> list:
-            results = []
-            for units_of, (frequent, values) in zip(extractors, lookups):
-                units = units_of(texts)
-                rare, sums = frequent.add_up(units, values)
-                results += [units.sizes, rare.to_arrow(), *sums]
-            return results
+            distinct, numbers = units_of(texts)
+            places = frequent.get_indexer(distinct)
+            rare = numbers.where((places < 0).take(numbers.values))
+            sums = (numbers.look_up(column.take(places)).sums() for column in values)
+            return [rare.look_up(distinct).to_arrow(), *sums]
 
         return add_up
 
-    columns = ", ".join(
-        f"{kind} bigint, {kind}_rare array<bigint>" + "".join(f", {name} double" for name in valuation.names)
-        for kind, valuation in valuations.items()
+    columns = ", ".join(["rare array<bigint>", *(f"{name} double" for name in names)])
+    partial = annotate(rows, F.col("text"), prepare, columns, drop=["text"])
+    stored = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()), "partial-sums")
+    rest = (
+        stored.select("row_no", F.explode("rare").alias("unit"))
+        .join(table.where(~is_frequent), "unit")
+        .groupBy("row_no")
+        .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rest"))
     )
-    numbered = annotate(docs, F.col("text"), prepare, columns, drop=["text"])
-    stored = materialize(numbered.withColumn("row_no", F.monotonically_increasing_id()), "partial-sums")
-    totals = stored
-    for kind, (_, rare) in splits.items():
-        names = valuations[kind].names
-        rest = (
-            stored.select("row_no", F.explode(f"{kind}_rare").alias("unit"))
-            .join(rare, "unit")
-            .groupBy("row_no")
-            .agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("rest"))
-        )
-        completed = {name: F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in names}
-        totals = totals.join(rest, "row_no", "left").withColumns(completed).drop("rest", f"{kind}_rare")
-    return totals.drop("row_no")
+    completed = {name: F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in names}
+    return stored.join(rest, "row_no", "left").withColumns(completed).drop("row_no", "rare", "rest")
+
+
+def _is_frequent(table: DataFrame) -> Column:
+    """A bound on ``seen`` that at most ``BROADCAST_UNITS`` units reach."""
+    level = F.floor(8 * F.log2("seen"))
+    sizes = sorted(table.groupBy(level).count().collect(), reverse=True)
+    fitting = np.cumsum([size for _, size in sizes]) <= BROADCAST_UNITS
+    return level >= sizes[fitting.sum() - 1][0] if fitting.any() else F.lit(False)

@@ -7,10 +7,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from backpay.llm import lm_scoring, tallies
 from backpay.llm.context_mixing import SHORT_SLOTS, Mixer, byte_events, gather_evidence, short_counters
+from backpay.llm.fragments import cut_fragments
 from backpay.llm.lm_scoring import score_documents
 from tests.llm.support import documents, with_clashes
 from tests.support import assert_same_rows, rows
@@ -23,20 +26,36 @@ def sentences(n_texts: int, n_words: int = 40) -> list[str]:
     return [" ".join(rng.choices(WORDS, k=n_words)) for _ in range(n_texts)]
 
 
+def uncut(texts: list[str | None]) -> pa.Array:
+    """Each text as a single fragment."""
+    read = [b"   " + b" ".join((text or "").encode().lower().split()) + b"\n" for text in texts]
+    return pa.array(read, pa.binary())
+
+
 def counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    events, counts = np.unique(byte_events(pa.array(texts)).values, return_counts=True)
+    events, counts = np.unique(byte_events(uncut(texts)).values, return_counts=True)
     counters, amounts = short_counters(events, counts)
     return events, counts, np.bincount(counters, amounts, 2 * SHORT_SLOTS).astype(np.float32).reshape(-1, 2)
 
 
 def test_an_event_sees_its_word_and_three_bytes_but_never_another_text():
-    events = byte_events(pa.array(["Before", " To\t\nWONDERFUL ", None]))
+    events = byte_events(uncut(["Before", " To\t\nWONDERFUL ", None]))
     spelled = [event.tobytes().lstrip(b"\0") for event in events.row(1)]
     assert spelled[:6] == [b"   t", b"  to", b" to ", b"to w", b"o wo", b" won"]
     assert spelled[-4:] == [b" wonderf", b"wonderfu", b"onderful", b"nderful\n"]
     assert events.sizes.tolist() == [7, 13, 1]
 
 
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aaaBé\0 \n", max_size=30), max_size=5))
+def test_the_fragments_of_a_text_hold_exactly_its_events(texts):
+    fragments, numbers = cut_fragments(pa.array(texts, pa.string()))
+    parts, whole = byte_events(fragments), byte_events(uncut(texts))
+    assert len(fragments.unique()) == len(fragments)
+    for text in range(len(texts)):
+        assert [event for part in numbers.row(text) for event in parts.row(part)] == list(whole.row(text))
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     events, counts, short = counted(sentences(30))
     mixer = Mixer()
@@ -87,7 +106,7 @@ def test_odd_rows_agree_with_a_plain_unigram_model_however_the_work_is_split(spa
     broadcast = rows(score_documents(docs, F.col("doc_id") < 10))
     assert_same_rows([row[:6] for row in broadcast], expected)
     monkeypatch.setattr(tallies, "BROADCAST_UNITS", 2)
-    monkeypatch.setattr(tallies, "_UNITS_PER_TASK", 2)
+    monkeypatch.setattr(tallies, "_TALLY_BYTES_PER_TASK", 2)
     assert_same_rows(rows(score_documents(docs.repartition(3), F.col("doc_id") < 10)), broadcast)
 
 
