@@ -70,9 +70,13 @@ def number_text(number: Column) -> Column:
 
 
 def exact_difference(left: Column, right: Column) -> Column:
-    """Subtract as decimals, so that 0.3 - 0.1 is 0.2."""
-    exact = left.try_cast("decimal(36,12)") - right.try_cast("decimal(36,12)")
-    return F.coalesce(exact.cast("double"), left - right)
+    """Subtract as decimals, so that 0.3 - 0.1 is 0.2.
+
+    No operand is ever rounded: if one is beyond 1e17 or has over 20 places, doubles are subtracted.
+    """
+    minuend, subtrahend = (number.try_cast("decimal(37,20)") for number in (left, right))
+    is_lossless = (minuend.cast("double") == left) & (subtrahend.cast("double") == right)
+    return F.when(is_lossless, (minuend - subtrahend).cast("double")).otherwise(left - right)
 
 
 def exact_sum(number: Column) -> Column:

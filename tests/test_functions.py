@@ -63,6 +63,7 @@ def test_numbers_are_written_without_exponents(check):
 
 def test_differences_are_exact(check):
     check(numbers.exact_difference, {(0.3, 0.1): 0.2, (1e30, 1.0): 1e30, (None, 1.0): None}, "double")
+    check(numbers.exact_difference, {(1.0, 1.0000000000001): -1e-13, (0.0, 1e-30): -1e-30}, "double")
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
