@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from backpay.functions.conditions import all_of
 from backpay.operators.joins import HotKeys, join_stored
 from backpay.sources.storage import materialize
+from backpay.sources.tables import named
 
 _BLOCK = "_block"
 BLOCK_ROWS = 10_000
@@ -132,8 +133,18 @@ def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], name:
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     places = {_BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     stored = materialize(ordered.withColumns(places), "sorted")
-    runs = stored.groupBy(*by, _BLOCK).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    rows_before = F.sum("_rows").over(_above(by, _BLOCK)) - F.col("_rows")
-    offsets = runs.select(*by, _BLOCK, (rows_before - F.col("_first")).alias("_offset"))
-    numbered = join_stored(stored, materialize(offsets, "offsets"), [*by, _BLOCK])
-    return numbered.select(*df.columns, (F.col(name) + F.col("_offset")).alias(name))
+    return number_runs(stored, by, [_BLOCK], name).drop(_BLOCK)
+
+
+def number_runs(stored: DataFrame, by: Sequence[str], run: Sequence[str], name: str) -> DataFrame:
+    """Shift the numbers ``name``, which count up within each ``run``, to count each group's rows from 0.
+
+    A run is what one task read or wrote in one go, and runs follow each other in the order of their
+    columns. Only one summary row per run is sorted; the rows themselves are not.
+    """
+    keys = [*by, *run]
+    runs = stored.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+    rows_before = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run)) - F.col("_rows")
+    offsets = runs.select(*keys, (rows_before - F.col("_first")).alias("_offset"))
+    shifted = join_stored(stored, materialize(offsets, "offsets"), keys)
+    return shifted.withColumn(name, F.col(name) + F.col("_offset")).select(*map(named, stored.columns))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from backpay.functions.numbers import number_text
 from backpay.functions.text import look_up
-from backpay.operators.ordered import block_of, number_rows
+from backpay.operators.ordered import number_runs
 from backpay.schema import STATES
 from backpay.sources.storage import materialize
 from backpay.sources.tables import named
@@ -39,14 +39,16 @@ def state_folder() -> Column:
     return F.coalesce(look_up(F.col("state_name"), folders), F.lit("other"))
 
 
-def write_csv(df: DataFrame, path: str, by_state: bool = False, compress: bool = False) -> None:
-    """Write a table as CSV files with headers, in place of what an earlier run wrote."""
+def write_csv(
+    df: DataFrame, path: str, by_state: bool = False, compress: bool = False, mode: str = "errorifexists"
+) -> None:
+    """Write a table as CSV files with headers. As in Spark, an existing path is refused by default."""
     as_text = {name: number_text(named(name)) for name, kind in df.dtypes if kind == "double"}
     as_text |= {n: named(n).cast("string") for n, kind in df.dtypes if kind == "timestamp_ntz"}
     folders = {STATE_FOLDER: state_folder()} if by_state else {}
     (
         df.withColumns(as_text | folders)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
         .option("zlib.compress.level", "BEST_SPEED")
         .partitionBy(*folders)
@@ -79,6 +81,5 @@ def read_numbered(
         "*",
     )
     # Storing the lines parses them once, checks every header in full, and pins the line numbers.
-    lines = materialize(lines, "csv-lines")
-    block = F.struct("file_name", "_start", block_of("_line"))
-    return number_rows(lines, [], "_line", "row_id", block).drop("_start", "_line")
+    numbered = number_runs(materialize(lines, "csv-lines"), [], ["file_name", "_start"], "_line")
+    return numbered.withColumn("row_id", F.col("_line")).drop("_start", "_line")

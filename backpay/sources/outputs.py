@@ -67,7 +67,7 @@ class Outputs:
 
     def csv(self, name: str, df: DataFrame, by_state: bool = False, compress: bool = False) -> None:
         """Write a CSV table."""
-        write_csv(df, self.path(name), by_state, compress)
+        write_csv(df, self.path(name), by_state, compress, mode="overwrite")
 
     def documents(self, name: str, df: DataFrame, suffix: str, keep_others: bool = False) -> None:
         """Write the ``text`` of each row to the file ``state=<state>/<state><suffix>``."""
@@ -79,7 +79,7 @@ class Outputs:
     def report(self, name: str, problems: DataFrame, fatal: bool = False) -> None:
         """Write a list of problems to ``problems/<name>``. A strict run stops if it has any."""
         path = self.path(f"problems/{name}")
-        write_csv(problems, path)
+        self.csv(f"problems/{name}", problems)
         if self.strict or fatal:
             examples = read_csv(self.spark, path, problems.schema).take(_EXAMPLES)
             if examples:

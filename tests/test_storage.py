@@ -1,10 +1,13 @@
-"""Scratch tables and the size checks before a broadcast."""
+"""Scratch tables, CSV tables, and the size checks before a broadcast."""
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from backpay.operators import joins
+from backpay.sources.csv_tables import read_numbered, write_csv
 from backpay.sources.storage import distill, materialize
 from tests.support import rows
 
@@ -26,3 +29,21 @@ def test_a_lookup_of_few_but_wide_rows_is_not_fetched(spark, monkeypatch):
     lookup = joins.Lookup(spark.range(2).withColumn("wide", F.struct(F.lit("x" * 600).alias("text"))), ["id"])
     assert not lookup.is_small
     assert rows(lookup.attach_to(spark.range(1, 3)), "id", F.length("wide.text")) == [(1, 600), (2, None)]
+
+
+def test_writing_csv_leaves_a_folder_that_exists_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_csv(spark.range(3), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_csv_lines_are_numbered_across_files_and_splits_without_being_sorted(spark, tmp_path, capsys):
+    for name, numbers in (("a.csv", range(500)), ("b.csv", range(500, 510)), ("c.csv", range(510, 2_000))):
+        (tmp_path / name).write_text("Line No.\n" + "".join(f"{number}\n" for number in numbers))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_500)
+    numbered = read_numbered(session, str(tmp_path), multiline=False)
+    assert rows(numbered, "row_id", "`Line No.`") == [(number, str(number)) for number in range(2_000)]
+    numbered.explain()
+    assert "Sort" not in capsys.readouterr().out
