@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.sources.storage import file_size
-from backpay.sources.tables import table_path
+from backpay.sources.tables import named, table_path
 
 _MIN_TASK_BYTES = 256 << 10
 _MAX_TASK_BYTES = 16 << 20
+_GIVEN = "given_"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,18 +50,24 @@ def without_positions(items: Column, positions: Column) -> Column:
     return F.transform(F.array(items), remove)[0]
 
 
-def pack_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (empty for null) and a ``row_key`` that only equal ids and texts share.
+def set_aside(df: DataFrame) -> list[Column]:
+    """The caller's columns as ``given_<name>``, with which no working column can clash.
 
-    The caller's columns ride along in the struct ``row``, where no working column can clash with them.
+    Unlike the fields of a struct, those that are not used later are pruned ahead of a shuffle.
     """
+    return [named(name).alias(_GIVEN + name) for name in df.columns]
+
+
+def pack_rows(docs: DataFrame) -> DataFrame:
+    """Set the columns aside for ``doc_id``, ``text`` (empty for null) and a ``row_key`` made of the two."""
     text = F.coalesce("text", F.lit(""))
     row_key = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64(text)))
-    return docs.select("doc_id", text.alias("text"), row_key.alias("row_key"), F.struct("*").alias("row"))
+    return docs.select("doc_id", text.alias("text"), row_key.alias("row_key"), *set_aside(docs))
 
 
 def unpack_rows(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """The columns that ``pack_rows`` put aside, then the added ones, which replace their namesakes."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    """The columns that were set aside, then the added ones, which replace their namesakes."""
+    given = (name.removeprefix(_GIVEN) for name in rows.columns if name.startswith(_GIVEN))
+    kept = [name for name in given if name.lower() not in added]
     # Named only afterwards, as a lambda would prefer an alias beside it to the working column.
-    return rows.select(*(F.col("row")[name] for name in kept), *added.values()).toDF(*kept, *added)
+    return rows.select(*(named(_GIVEN + name) for name in kept), *added.values()).toDF(*kept, *added)

@@ -47,12 +47,11 @@ def mark_contamination(
             _sorted_union(F.col("item_ids")).alias("item_ids"),
         )
     )
-    text, hit, n_words = F.col("row.text"), F.col("hit"), F.col("n_words")
-    marked = join_stored(rows.select("row_key", "row"), materialize(hits, "hits"), ["row_key"]).select(
-        "row",
-        F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD)).cast("long").alias("n_words"),
-        *(F.coalesce(name, F.array()).alias(name) for name in ("hit", "item_ids")),
-    )
+    text, hit, n_words = F.col("given_text"), F.col("hit"), F.col("n_words")
+    # Counted ahead of the join, which then carries no text unless the caller goes on to use it.
+    counted = rows.withColumn("n_words", F.regexp_count("text", F.lit(_WORD)).cast("long"))
+    matched = join_stored(counted.drop("doc_id", "text"), materialize(hits, "hits"), ["row_key"])
+    marked = matched.withColumns({name: F.coalesce(name, F.array()) for name in ("hit", "item_ids")})
     n_hit = F.size(hit).cast("long")
     return unpack_rows(
         marked,

@@ -34,12 +34,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
         .agg(F.collect_set("position").alias("dropped"))
     )
     # A fixed share of all documents loses lines, so this side is never small enough to broadcast.
-    matched = HotKeys(["row_key"], rows).join(rows.select("row_key", "row"), losses.hint("shuffle_hash"))
-    split = matched.select(
-        "row",
-        F.split(F.coalesce("row.text", F.lit("")), "\n").alias("lines"),
-        F.coalesce("dropped", F.array()).alias("dropped"),
-    )
+    matched = HotKeys(["row_key"], rows).join(rows.drop("doc_id", "text"), losses.hint("shuffle_hash"))
+    lines = F.split(F.coalesce("given_text", F.lit("")), "\n")
+    split = matched.withColumns({"lines": lines, "dropped": F.coalesce("dropped", F.array())})
     return unpack_rows(
         split,
         {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
 from backpay.llm.bloom_cascade import BloomCascade
-from backpay.llm.corpus import ascii_lower, unpack_rows
+from backpay.llm.corpus import ascii_lower, set_aside, unpack_rows
 
 VERDICTS = ("allow", "block")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -36,7 +36,7 @@ def judge_urls(
 
     url = F.coalesce("url", F.lit(""))
     parsed = pages.select(
-        F.struct("*").alias("row"),
+        *set_aside(pages),
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     ).withColumn("candidates", _candidate_rules(shapes))

@@ -1,15 +1,26 @@
 """Finding benchmark passages. The benchmark items are made up for the tests."""
 
 import random
+import re
+
+import pytest
 
 from backpay.llm import decontamination
 from backpay.llm.decontamination import mark_contamination
+from backpay.sources.storage import materialize
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import frame, rows
 
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def benchmark(spark, items):
     return frame(spark, items, "item_id bigint, text string")
 
@@ -32,7 +43,7 @@ def test_exactly_a_twentieth_is_contaminated(spark):
 def test_nulls_repeats_and_clashing_columns(spark):
     items = [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "..."), (4, "")]
     texts = [(1, "a b"), (1, "a b"), (1, "x"), (2, None), (3, ""), (None, "c x")]
-    clashes = ("row", "words", "hit", "passage", "n_words")
+    clashes = ("row", "given_text", "words", "hit", "passage", "n_words")
     marked = mark_contamination(
         with_clashes(documents(spark, texts), *clashes), with_clashes(benchmark(spark, items), *clashes)
     )
@@ -76,3 +87,9 @@ class TestWithALargeBenchmark:
         docs = documents(spark, ["".join(f"{word} " for word in words) for words in texts])
         marked = mark_contamination(docs, benchmark(spark, list(enumerate(map(" ".join, items)))), window=5)
         assert rows(marked, *RESULT, "clean_text") == expected
+
+    def test_verdicts_alone_shuffle_no_text(self, spark, tiny_limits, no_automatic_broadcasts, capsys):
+        docs = materialize(documents(spark, [f"leak {number}" for number in range(5)]), "documents")
+        mark_contamination(docs, benchmark(spark, [(1, "leak")])).select(*RESULT).explain("formatted")
+        shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+        assert shuffled and not re.search(r"\b(row|text)#", "".join(shuffled))
