@@ -18,6 +18,10 @@ _WORD_BITS = 64
 _LATER_ERROR_RATE = 1 / 16
 
 
+class CascadeTooLarge(SettingsError):
+    """The filters would not fit the size allowed for what every task is sent."""
+
+
 @dataclass(frozen=True)
 class _Geometry:
     """Where the keys of one level put their bits."""
@@ -90,7 +94,7 @@ class BloomCascade:
             geometry = _Geometry.fitting(len(self.levels), n_keys, error_rate)
             size += geometry.n_words * _WORD_BITS // 8
             if size > max_bytes:
-                raise SettingsError(f"the filter cascade needs more than {max_bytes} bytes")
+                raise CascadeTooLarge(f"the filter cascade needs more than {max_bytes} bytes")
             self.levels.append(BloomFilter(encoded, geometry))
             passed = others.where(self.levels[-1].might_contain(F.col("key"))).distinct()
             mistakes = materialize(passed.join(encoded, "key", "left_anti"), "false-positives")

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
-from backpay.llm.bloom_cascade import BloomCascade
+from backpay.llm.bloom_cascade import BloomCascade, CascadeTooLarge
 from backpay.llm.corpus import ascii_lower, set_aside, unpack_rows
+from backpay.operators.joins import join_stored
+from backpay.sources.storage import materialize
 
 VERDICTS = ("allow", "block")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -27,7 +29,8 @@ def judge_urls(
 
     Pages are neither joined nor shuffled. Each one lists the rules that could fit it, and a Bloom
     filter cascade built over all those lists tells which exist. ``pages`` is therefore read more
-    than once, and must give the same urls each time.
+    than once, and must give the same urls each time. Only if the cascade would need more than
+    ``max_filter_bytes``, which takes millions of rules, do salted joins give the same verdicts.
     """
     rules = _usable(rules)
     shapes = _shapes(rules)
@@ -40,14 +43,13 @@ def judge_urls(
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     ).withColumn("candidates", _candidate_rules(shapes))
-    cascade = BloomCascade(
-        listed=rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key")),
-        universe=parsed.select(F.explode("candidates.key").alias("key")),
-        max_bytes=max_filter_bytes,
-    )
-    fitting = F.filter("candidates", lambda candidate: cascade.contains(candidate["key"]))
+    listed = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key"))
+    try:
+        judged = _winners_by_cascade(parsed, listed, max_filter_bytes)
+    except CascadeTooLarge:
+        judged = _winners_by_join(parsed, listed)
     return unpack_rows(
-        parsed.withColumn("winner", F.array_max(fitting)),
+        judged,
         {
             "host": F.col("host"),
             "path": F.col("path"),
@@ -57,6 +59,20 @@ def judge_urls(
     )
 
 
+def _winners_by_cascade(parsed: DataFrame, listed: DataFrame, max_bytes: int) -> DataFrame:
+    cascade = BloomCascade(listed, parsed.select(F.explode("candidates.key").alias("key")), max_bytes)
+    fitting = F.filter("candidates", lambda candidate: cascade.contains(candidate["key"]))
+    return parsed.withColumn("winner", F.array_max(fitting))
+
+
+def _winners_by_join(parsed: DataFrame, listed: DataFrame) -> DataFrame:
+    listed = materialize(listed.distinct().withColumn("is_listed", F.lit(True)), "listed-keys")
+    asked = parsed.select("host", "path", F.explode("candidates").alias("candidate"))
+    fitting = join_stored(asked.withColumn("key", F.col("candidate.key")), listed, ["key"]).where("is_listed")
+    winners = fitting.groupBy("host", "path").agg(F.max("candidate").alias("winner"))
+    return join_stored(parsed.drop("candidates"), materialize(winners, "winners"), ["host", "path"])
+
+
 def _key(verdict: Column, rule: Column) -> Column:
     return F.concat(verdict, F.lit(" "), rule)
 

@@ -11,6 +11,7 @@ from tests.llm.support import with_clashes
 from tests.support import frame, rows
 
 RULES = [tuple(rule.values()) for rule in URL_RULES]
+with_and_without_room = pytest.mark.parametrize("room", [1 << 20, 0], ids=["cascade", "join"])
 
 
 def judged(spark, urls, rules=RULES, **settings):
@@ -35,7 +36,8 @@ def test_a_cascade_beyond_its_bound_is_refused(spark):
         BloomCascade(keys(spark, 1_000), keys(spark, 2_000), max_bytes=100)
 
 
-def test_the_longest_fitting_rule_wins(spark):
+@with_and_without_room
+def test_the_longest_fitting_rule_wins(spark, room):
     cases = {
         "https://WWW.Example.com/en/a?x=/b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://a.b.example.com/en/#top": ("a.b.example.com", "/en/", "example.com/en/", "block"),
@@ -49,15 +51,18 @@ def test_the_longest_fitting_rule_wins(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    result = rows(judged(spark, list(cases)), "page_id", "host", "path", "rule", "verdict")
+    verdicts = judged(spark, list(cases), max_filter_bytes=room)
+    result = rows(verdicts, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in result] == list(cases.values())
 
 
-def test_ties_repeats_and_incomplete_rules(spark):
+@with_and_without_room
+def test_ties_repeats_and_incomplete_rules(spark, room):
     rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", "a.org", ""), ("block", "org", "/x")]
     rules += [("allow", "b.org", ""), (None, "c.org", "/"), ("allow", None, "/"), ("allow", "c.or", "g/")]
     urls = ["h://a.org", "h://a.org", "h://b.org/x", "h://c.org/"]
-    assert rows(judged(spark, urls, rules, default="block"), "page_id", "rule", "verdict", "winner") == [
+    verdicts = judged(spark, urls, rules, default="block", max_filter_bytes=room)
+    assert rows(verdicts, "page_id", "rule", "verdict", "winner") == [
         (0, "a.org", "block", "mine"),
         (1, "a.org", "block", "mine"),
         (2, "b.org", "allow", "mine"),
