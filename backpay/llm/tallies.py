@@ -16,7 +16,7 @@ from backpay.llm.batches import Ragged, annotate, map_slices
 from backpay.sources.storage import materialize
 
 BROADCAST_UNITS = 1 << 20
-_TALLY_BYTES_PER_TASK = 32 << 20
+_TALLY_BYTES_PER_TASK = 12 << 20
 _ROWS_PER_BATCH = 1 << 17
 _COUNTS = ["seen", "trained"]
 
@@ -58,6 +58,8 @@ def count_units(rows: DataFrame, units_of: UnitsOf, unit_type: str) -> DataFrame
                     yield from tallies.pop().to_batches(_ROWS_PER_BATCH)
         if tallies:
             yield from merge(tallies).to_batches(_ROWS_PER_BATCH)
+        # Workers are reused, and numpy cannot take over the memory that Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
 
     texts = rows.select("text", "trained")
     partial = map_slices(texts, "text", count, f"unit {unit_type}, seen bigint, trained bigint")
@@ -78,16 +80,15 @@ def sum_values(rows: DataFrame, units_of: UnitsOf, table: DataFrame) -> DataFram
     shared = rows.sparkSession.sparkContext.broadcast([column.to_numpy() for column in fetched.columns])
 
     def prepare():
-        frequent = pd.Index(shared.value[0])
-        # A unit that is not listed gets the place -1, and with it the zero appended here.
-        values = [np.append(column, 0.0) for column in shared.value[1:]]
+        frequent, values = pd.Index(shared.value[0]), shared.value[1:]
 
         def add_up(texts: pa.Array) -> list:
             distinct, numbers = units_of(texts)
             places = frequent.get_indexer(distinct)
-            rare = numbers.where((places < 0).take(numbers.values))
-            sums = (numbers.look_up(column.take(places)).sums() for column in values)
-            return [rare.look_up(distinct).to_arrow(), *sums]
+            is_listed, known = places >= 0, np.zeros((len(values), len(places)))
+            known[:, is_listed] = [column[places[is_listed]] for column in values]
+            rare = numbers.where(~is_listed.take(numbers.values))
+            return [rare.look_up(distinct).to_arrow(), *(numbers.look_up(row).sums() for row in known)]
 
         return add_up
 
