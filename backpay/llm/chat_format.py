@@ -21,7 +21,7 @@ def format_conversations(
     Returns one row per conversation, or one for every ``turns_per_part`` turns of a longer one, so
     that no task has to hold a huge conversation:
 
-    - ``conv_id``, ``part`` from 0, and the part's ``n_turns``;
+    - ``conv_id``, ``part`` from 0 of the conversation's ``n_parts``, and the part's ``n_turns``;
     - ``segments``: ``position`` of the turn from 0, ``kind``, ``text`` and ``loss`` flag;
     - ``formatted``: the segments' texts, joined;
     - ``out_of_turn``: the positions of the turns whose role was not allowed to speak;
@@ -40,12 +40,8 @@ def format_conversations(
     )
     parts = (
         _cut_into_parts(tidy, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("entry")).alias("turns"),
-            F.max("state").alias("state"),
-            F.bool_or("closes").alias("closes"),
-        )
+        .groupBy("conv_id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"), F.max("state").alias("state"))
     )
     spoken, first_position = F.col("turns"), F.col("part") * turns_per_part
 
@@ -62,7 +58,8 @@ def format_conversations(
             )
         )
 
-    ends_well = ~F.col("closes") | F.element_at(spoken, -1)["role"].isin(*template.closing_roles)
+    goes_on = F.col("part") + 1 < F.col("n_parts")
+    ends_well = goes_on | F.element_at(spoken, -1)["role"].isin(*template.closing_roles)
     written = parts.withColumns(
         {
             "segments": F.flatten(F.transform(spoken, emit)),
@@ -72,6 +69,7 @@ def format_conversations(
     return written.select(
         "conv_id",
         "part",
+        "n_parts",
         F.size(spoken).cast("long").alias("n_turns"),
         "segments",
         F.array_join("segments.text", "").alias("formatted"),
@@ -98,7 +96,7 @@ def trained_text(segments: Column, template: ChatTemplate = CHATML) -> Column:
 
 
 def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each turn as an ``entry`` of its ``part``, with whether that part ``closes`` the conversation.
+    """Each turn as an ``entry`` of its ``part``, with its conversation's ``n_parts``.
 
     Only overlong conversations are sorted across tasks. The last turn of each of their parts also
     hands its role on to the next part, as the ``state`` in which the machine starts there.
@@ -108,8 +106,8 @@ def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     overlong = materialize(lengths.where(F.col("length") > turns_per_part), "long-conversations")
     entry = F.struct(*_TURN_ORDER).alias("entry")
     no_state = F.lit(None).cast("string").alias("state")
-    first_part = F.lit(0).cast("long").alias("part")
-    as_one_part = ("conv_id", first_part, entry, F.lit(True).alias("closes"), no_state)
+    first_part, one_part = F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_parts")
+    as_one_part = ("conv_id", first_part, one_part, entry, no_state)
     if overlong.isEmpty():
         return turns.select(*as_one_part)
 
@@ -119,9 +117,10 @@ def _cut_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     numbered = number_sorted(long_turns, ["key"], [*_TURN_ORDER, "source"], "position")
     part = F.call_function("div", F.col("position"), F.lit(turns_per_part))
     is_last = F.col("position") + 1 == F.col("length")
-    entries = numbered.select("conv_id", part.alias("part"), entry, is_last.alias("closes"), no_state)
+    n_parts = F.ceil(F.col("length") / turns_per_part).alias("n_parts")
+    entries = numbered.select("conv_id", part.alias("part"), n_parts, entry, no_state)
     handovers = numbered.where(((F.col("position") + 1) % turns_per_part == 0) & ~is_last).select(
-        "conv_id", (part + 1).alias("part"), F.col("role").alias("state")
+        "conv_id", (part + 1).alias("part"), n_parts, F.col("role").alias("state")
     )
     whole = measured.where(F.isnull("length")).select(*as_one_part)
     return whole.union(entries).unionByName(handovers, allowMissingColumns=True)

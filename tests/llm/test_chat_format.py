@@ -77,6 +77,7 @@ def test_a_long_conversation_is_cut_without_changing_what_is_written(spark):
     given = turns(spark, legal + faulty + spoken_by("user", conv_id=3) + [(4, 0, "user", "same")] * 10)
     whole, cut = format_conversations(given), format_conversations(given, turns_per_part=3)
     assert cut.agg(F.max("n_turns")).first()[0] == 3
+    assert rows(cut.select("conv_id", "n_parts").distinct()) == [(None, 3), (1, 8), (3, 1), (4, 4)]
     assert read_back(cut) == read_back(whole)
     for details in (F.explode("out_of_turn"), F.inline("segments")):
         assert rows(cut.select("conv_id", details)) == rows(whole.select("conv_id", details))
