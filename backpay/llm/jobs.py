@@ -4,6 +4,7 @@ Jobs on documents report on every row, and give a digest where an operator gives
 so that two runs are cheap to compare. Call the operators for the texts themselves.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.llm.chat_format import format_conversations
+from backpay.llm.clustering import cluster_vectors
 from backpay.llm.corpus import read_corpus, spread
 from backpay.llm.decontamination import mark_contamination
 from backpay.llm.impact_search import quantize, top_k
@@ -19,7 +21,9 @@ from backpay.llm.language_id import fit_language_model, identify_languages
 from backpay.llm.license_scan import scan_licenses
 from backpay.llm.line_dedup import drop_repeated_lines
 from backpay.llm.lm_scoring import score_documents
+from backpay.llm.resampling import Features, fit_importance, resample
 from backpay.llm.sentence_pieces import encode_pieces
+from backpay.llm.substring_dedup import remove_repeated_passages
 from backpay.llm.url_filter import judge_urls
 from backpay.sources.tables import literal_table
 
@@ -37,8 +41,12 @@ def read_piece_model(path: str | None = None) -> bytes:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return spread(_documents(spark, data_dir))
 
 
 def _fold(n_folds: int) -> Column:
@@ -129,7 +137,34 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(queries, vectors, k=20)
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is in the tenth drawn."""
+    docs, benchmark = _texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    importance = fit_importance(docs, benchmark, Features(max_words=1, n_buckets=10_000))
+    return resample(docs, importance, percent=10, min_words=20, seed=2024)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding and its distance from the centroid, after three rounds with 16 centroids."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    centroids, members = cluster_vectors(embeddings, k=16, rounds=3, width=64, scale=64, seed=1)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    return members.withColumn("centroid_sha256", F.get(F.lit(digests).cast("array<string>"), F.col("cluster")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 35-word passages that occur twice, and what it keeps."""
+    return remove_repeated_passages(_documents(spark, data_dir), window=35, keep_spacing=False).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+        F.size("repeats").cast("long").alias("n_repeats"),
+    )
+
+
 JOBS = (
     line_dedup, benchmark_contamination, lm_scores, near_duplicate_groups, url_verdicts, piece_round_trip,
-    document_licenses, formatted_conversations, document_languages, nearest_vectors,
+    document_licenses, formatted_conversations, document_languages, nearest_vectors, importance_sample,
+    embedding_clusters, repeated_passages,
 )

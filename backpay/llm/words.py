@@ -1,29 +1,64 @@
 """Words and word shingles of a slice of texts."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from backpay.llm.batches import ODD_FACTOR, Ragged, offsets_of, ranges, scramble
+from backpay.llm.batches import ODD_FACTOR, Ragged, byte_texts, offsets_of, ranges, scramble, text_bytes
 
+# For each byte: itself in lower case if it is a letter, a digit or not ASCII, and otherwise a space.
+_BARE_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower(), np.uint8)
 
-def split_words(texts: pa.Array) -> Ragged:
-    """Each text's runs of anything but ASCII white space, with A to Z lower-cased; null has none."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+
+def spaced_words(texts: pa.Array) -> Ragged:
+    """Each text's runs of anything but ASCII white space, unchanged; null has none."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
     words = Ragged(pieces.values, pieces.offsets.to_numpy().astype(np.int64))
     is_word = pc.binary_length(words.values).to_numpy() > 0
     return words if is_word.all() else words.where(is_word)
 
 
+def split_words(texts: pa.Array) -> Ragged:
+    """Like ``spaced_words``, with A to Z lower-cased."""
+    return spaced_words(pc.ascii_lower(texts))
+
+
+def bare_words(texts: pa.Array) -> Ragged:
+    """Like ``split_words``, where ASCII punctuation and control characters part words too."""
+    return spaced_words(byte_texts(text_bytes(texts).look_up(_BARE_BYTES)))
+
+
+def hash_each(strings: pa.Array, digest: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:
+    """The digest of every string's UTF-8 bytes, worked out once per distinct string."""
+    encoded = strings.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(digest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+
+
 def word_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of every word, which is the same in every task."""
+    """A 64-bit hash of each of the ``split_words``, which is the same in every task."""
     words = split_words(texts)
-    encoded = words.values.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return Ragged(hashes[encoded.indices.to_numpy()], words.offsets)
+    return Ragged(hash_each(words.values), words.offsets)
+
+
+def run_starts(words: Ragged, length: int) -> Ragged:
+    """For each text, the places among all words at which a run of so many of its words starts."""
+    counts = np.maximum(words.sizes - length + 1, 0)
+    return Ragged(ranges(words.offsets[:-1], counts), offsets_of(counts))
+
+
+def join_words(words: Ragged) -> pa.Array:
+    """The words of each row, joined by one space."""
+    return pc.binary_join(words.to_arrow(), pa.scalar(" ", words.values.type))
+
+
+def phrases(words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The runs of words with the given starts and lengths, each joined by one space."""
+    return join_words(Ragged(words.take(ranges(starts, lengths)), offsets_of(lengths)))
 
 
 def hashed_shingle_sets(texts: pa.Array, width: int) -> Ragged:

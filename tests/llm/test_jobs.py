@@ -11,10 +11,16 @@ from sentencepiece import SentencePieceProcessor
 
 from backpay.llm import jobs
 from backpay.llm.__main__ import main
+from backpay.llm.resampling import Features
 from backpay.statements import statement
+from tests.llm.test_clustering import plain_clustering
+from tests.llm.test_resampling import plain_resampling
 from tests.support import assert_matches_sql, assert_same_rows, database, rows
 
-STATED = ["line_dedup", "benchmark_contamination", "near_duplicate_groups", "url_verdicts", "nearest_vectors"]
+STATED = [
+    "line_dedup", "benchmark_contamination", "near_duplicate_groups", "url_verdicts", "nearest_vectors",
+    "repeated_passages",
+]
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +83,19 @@ def test_held_out_languages_are_right(spark, data_dir, docs):
     assert sum(right) > 0.98 * len(right)
 
 
+def test_the_sample_is_that_of_a_full_sort(spark, data_dir, docs):
+    target = pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
+    expected = plain_resampling([(d["doc_id"], d["text"]) for d in docs], target, Features(1, 10_000), 10, 20)
+    assert rows(jobs.importance_sample(spark, data_dir)) == expected
+
+
+def test_the_clusters_are_those_of_plain_arithmetic(spark, data_dir):
+    table = pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()
+    centroids, members = plain_clustering([(row["vec_id"], row["embedding"]) for row in table], 16, 3, 64)
+    expected = [(*row, digest(",".join(map(str, centroids[row[1]])))) for row in members]
+    assert rows(jobs.embedding_clusters(spark, data_dir)) == expected
+
+
 def test_the_command_line_stores_a_result(spark, small_data_dir, tmp_path):
     main(["formatted_conversations", "--data", small_data_dir, "--out", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "formatted_conversations/result"))
