@@ -17,7 +17,17 @@ def _records(data: bytes, compressed: bool) -> Iterator[list[str]]:
     csv.field_size_limit(_LONGEST_FIELD)
     stream = gzip.open(io.BytesIO(data)) if compressed else io.BytesIO(data)
     lines = io.TextIOWrapper(stream, "utf-8-sig", newline="\n")
-    for record in csv.reader(_LONE_CR.sub(_HIDDEN_CR, line) for line in lines):
+    has_ended = False
+
+    def feed() -> Iterator[str]:
+        nonlocal has_ended
+        yield from (_LONE_CR.sub(_HIDDEN_CR, line) for line in lines)
+        has_ended = True
+
+    for record in csv.reader(feed()):
+        # The reader asks for another line before it gives a record only while a quote is open.
+        if has_ended:
+            raise csv.Error("it ends inside quotes")
         yield [field.replace(_HIDDEN_CR, "\r") for field in record]
 
 
