@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from backpay.functions.conditions import holds
 from backpay.functions.numbers import total
 from backpay.operators.enrich import case_duration, is_documented_win
-from backpay.operators.summaries import median, summarize
+from backpay.operators.quantiles import median
+from backpay.operators.summaries import summarize
 from backpay.schema import DURATION, OWED, REASON, WON
 
 

@@ -14,7 +14,8 @@ from backpay.analysis.cohorts import ledger_awards
 from backpay.analysis.distributions import DURATION_BINS, STATE_AMOUNT_BINS
 from backpay.functions.conditions import first_match, holds
 from backpay.functions.numbers import exact_sum, total
-from backpay.operators.summaries import Figures, median, summarize
+from backpay.operators.quantiles import median
+from backpay.operators.summaries import Figures, summarize
 from backpay.schema import AMOUNT_COLUMNS, DATE_COLUMNS, DURATION, OWED, WON
 
 

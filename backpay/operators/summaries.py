@@ -7,31 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backpay.functions.conditions import any_of
-from backpay.operators.joins import Lookup, has_at_most
+from backpay.operators import quantiles
+from backpay.operators.joins import has_at_most
+from backpay.operators.quantiles import Quantile, find_bands, interpolate, median, sketches_of
 from backpay.sources.storage import materialize
 
-# Bands per unit of the logarithm. A coarse band spans 1.6%, so amounts up to a billion dollars take
-# 1,300 of them, and each further level splits a band into 16,384.
-_BAND_RESOLUTIONS = (2**6, 2**20, 2**34)
-
-# The most values that are ranked without first being narrowed down to a band.
-BAND_ROWS = 200_000
-
-
-@dataclass(frozen=True)
-class Quantile:
-    """The exact quantile ``p`` of a column's non-null values, interpolated linearly."""
-
-    column: str
-    p: float
-
-
-def median(column: str) -> Quantile:
-    """The middle value, or the mean of the middle two."""
-    return Quantile(column, 0.5)
-
-
 Figures = Mapping[str, Column | Quantile]
 
 
@@ -49,81 +29,49 @@ def describe(column: str, suffix: str) -> Figures:
     return {f"{name}_{suffix}": figure for name, figure in figures.items()}
 
 
-def summarize(df: DataFrame, by: Sequence[str], figures: Figures) -> DataFrame:
+def summarize(df: DataFrame, by: Sequence[str], figures: Figures, sketches: DataFrame | None = None) -> DataFrame:
     """Like ``groupBy(by).agg(figures)``, where a figure may also be an exact ``Quantile``.
 
-    Quantiles take more than one pass, for which ``df`` is stored: give it only the columns needed.
+    Quantiles take one pass for sketches and one more, for which ``df`` is stored: give it only the columns
+    needed. With stored ``sketches`` of the groups or of their parts, only the second pass is made.
     """
-    quantiles = {name: q for name, q in figures.items() if isinstance(q, Quantile)}
-    aggregates = [figure.alias(name) for name, figure in figures.items() if name not in quantiles]
-    if not quantiles:
-        return df.groupBy(*by).agg(*aggregates)
-
-    stored = materialize(df, "values")
-    rows = _values_at(stored, by, list(quantiles.values()))
-    if aggregates:
-        rows = rows.unionByName(stored.groupBy(*by).agg(*aggregates), allowMissingColumns=True)
-    results = (
-        (_interpolate(quantiles[name]) if name in quantiles else F.first(name, True)).alias(name)
-        for name in figures
+    wanted = {name: q for name, q in figures.items() if isinstance(q, Quantile)}
+    aggregates = {name: figure for name, figure in figures.items() if name not in wanted}
+
+    def aggregate(rows: DataFrame, named: Mapping[str, Column]) -> DataFrame:
+        return rows.groupBy(*by).agg(*(figure.alias(name) for name, figure in named.items()))
+
+    if not wanted:
+        return aggregate(df, aggregates)
+
+    values = materialize(df, "values") if sketches is None else df
+    if sketches is None and not has_at_most(values, quantiles.RANKED_ROWS):
+        sketched = sketches_of(*(q.column for q in wanted.values()))
+        totals = sketches = materialize(aggregate(values, aggregates | sketched), "sketches")
+    else:
+        totals = aggregate(values, aggregates) if aggregates else None
+    rows = find_bands(values, by, list(wanted.values()), sketches)
+    rows = rows if totals is None else rows.unionByName(totals, allowMissingColumns=True)
+    return aggregate(rows, {n: interpolate(wanted[n]) if n in wanted else F.first(n, True) for n in figures})
+
+
+def pool(parts: DataFrame, count: str, suffix: str) -> DataFrame:
+    """One row with the ``count``, mean, standard deviation and extremes of all that ``describe`` saw in parts."""
+    n = F.col(count)
+    mean, stddev, low, high = (F.col(f"{name}_{suffix}") for name in ("mean", "stddev", "min", "max"))
+    everywhere = Window.partitionBy()
+    # Rounding must not move a mean out of its values' range, or equal values would get a spread.
+    own_mean = F.greatest(low, F.least(mean, high))
+    weighted = F.try_divide(F.sum(n * own_mean).over(everywhere), F.sum(n).over(everywhere))
+    grand_mean = F.greatest(F.min(low).over(everywhere), F.least(weighted, F.max(high).over(everywhere)))
+    squares = (n - 1) * F.coalesce(stddev, F.lit(0.0)) ** 2 + n * (own_mean - F.col("_mean")) ** 2
+    return parts.withColumn("_mean", grand_mean).agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias(count),
+        F.max("_mean").alias(f"mean_{suffix}"),
+        F.when(F.sum(n) > 1, F.sqrt(F.sum(squares) / (F.sum(n) - 1))).alias(f"stddev_{suffix}"),
+        F.min(low).alias(f"min_{suffix}"),
+        F.max(high).alias(f"max_{suffix}"),
     )
-    return rows.groupBy(*by).agg(*results)
-
-
-def _values_at(df: DataFrame, by: Sequence[str], quantiles: list[Quantile]) -> DataFrame:
-    """The one or two values of each group that lie at each quantile, with their ranks.
-
-    Spark's own ``percentile`` gathers all values of a group in one task's memory. Here values are
-    only counted, in narrow bands, which shows the few bands that hold a wanted rank. A crowded one
-    is split again. Then the distinct values in those bands alone are counted and ranked.
-    """
-    measures = dict.fromkeys(q.column for q in quantiles)
-    numbers = df.withColumns({name: F.col(name).cast("double") for name in measures})
-    values = numbers.unpivot(list(by), list(measures), "_measure", "_value").dropna(subset="_value")
-    # As fields of a struct, null keys still match in a join.
-    values = values.select(F.struct(*by, "_measure").alias("_group"), "_value")
-    value = F.col("_value")
-
-    candidates = values.withColumns({"_rank": F.lit(0), "_count": F.lit(None).cast("bigint")})
-    is_narrow = has_at_most(df, BAND_ROWS)
-    for resolution in _BAND_RESOLUTIONS:
-        if is_narrow:
-            break
-        band = F.signum(value) * F.rint(F.log1p(F.abs(value)) * resolution)
-        wanted = Lookup(_wanted_bands(candidates, band, quantiles), ["_group", "_band"])
-        candidates = wanted.attach_to(values.withColumn("_band", band)).dropna(subset="_rank")
-        is_narrow = wanted.table.where(F.col("_varies") & (F.col("_size") > BAND_ROWS)).isEmpty()
-    return _wanted_bands(candidates, value, quantiles).select("*", "_group.*")
-
-
-def _wanted_bands(candidates: DataFrame, band: Column, quantiles: list[Quantile]) -> DataFrame:
-    """Split runs of values, which start at ``_rank``, into bands; keep those with a wanted rank."""
-    rank, size = F.col("_rank"), F.col("_size")
-    run = Window.partitionBy("_group", "_rank").orderBy("_band")
-    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        candidates.groupBy("_group", "_rank", "_count", band.alias("_band"))
-        .agg(F.count("*").alias("_size"), (F.min("_value") < F.max("_value")).alias("_varies"))
-        .withColumns(
-            {
-                "_rank": rank + F.sum(size).over(run) - size,
-                "_count": F.coalesce("_count", F.sum(size).over(whole_run)),
-            }
-        )
-        .where(any_of((rank - 1 < at) & (at < rank + size) for at in map(_position, quantiles)))
-    )
-
-
-def _position(quantile: Quantile) -> Column:
-    """Where a quantile lies among the sorted values; null on the rows of other columns."""
-    return F.when(F.col("_group._measure") == quantile.column, (F.col("_count") - 1) * quantile.p)
-
-
-def _interpolate(quantile: Quantile) -> Column:
-    position, rank, value = _position(quantile), F.col("_rank"), F.col("_band")
-    low, high = F.max(F.when(rank <= position, value)), F.max(F.when(rank - 1 < position, value))
-    weight = F.max(position % 1)
-    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from backpay.operators import components, joins, ordered, summaries
+from backpay.operators import components, joins, ordered, quantiles
 from backpay.session import start_session
 
 
@@ -27,7 +27,7 @@ def tiny_limits():
         patch.setattr(ordered, "BLOCK_ROWS", 4)
         patch.setattr(joins, "HOT_ROWS", 3)
         patch.setattr(joins, "BROADCAST_ROWS", 2)
-        patch.setattr(summaries, "BAND_ROWS", 1)
+        patch.setattr(quantiles, "RANKED_ROWS", 1)
         patch.setattr(components, "LINKS_PER_TASK", 60)
         yield
 

@@ -21,7 +21,8 @@ from backpay.operators.ordered import (
     number_sorted,
 )
 from backpay.operators.profile import cast_inferred, drop_empty_columns
-from backpay.operators.summaries import Bins, Quantile, histogram, summarize
+from backpay.operators.quantiles import Quantile
+from backpay.operators.summaries import Bins, histogram, summarize
 from tests.support import arrow_table, assert_same_rows, frame, rows, sheet
 
 LINES = "key string, row_no bigint, value string"
