@@ -4,17 +4,23 @@ The quoted names are the headings in each agency's export.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backpay.agencies.recipe import Extract
+from backpay.functions.conditions import first_match
 from backpay.functions.dates import parse_day_first
 from backpay.functions.numbers import parse_cents
+from backpay.functions.timestamps import timestamp_cleaner
+from backpay.operators.date_formats import infer_formats
 from backpay.operators.layout import HEADER, attach_header, pick_cells, positions_of
 from backpay.operators.normalize import SourceSpec
+from backpay.schema import DATE_COLUMNS
 from backpay.sources.files import CSV_FORMATS, Decoding, decode_files, decoded_rows, file_problems
 from backpay.sources.storage import materialize
+from backpay.sources.tables import named
 
 NEW_AGENCIES = {
     "Oregon": SourceSpec(
@@ -34,9 +40,34 @@ def read_records(delivered: DataFrame, sources: Mapping[str, SourceSpec]) -> Ext
     """The records in the sources' CSV files, with a text column for every heading that a spec names."""
     files = delivered.where(F.col("state_name").isin(*sources))
     decoded = materialize(decode_files(files, Decoding(CSV_FORMATS)), "decoded")
-    named = (name for spec in sources.values() for name in (*spec.columns.values(), spec.paid_flag))
-    headings = list(dict.fromkeys(filter(None, named)))
+    mapped = (name for spec in sources.values() for name in (*spec.columns.values(), spec.paid_flag))
+    headings = list(dict.fromkeys(filter(None, mapped)))
     positions = positions_of(F.lit(headings), F.col("cells"))
     headed = attach_header(decoded_rows(decoded), F.col("row_no") == 0, positions)
     records = pick_cells(headed.where(F.col("row_no") > 0), headings, F.col(HEADER))
     return Extract(records, file_problems(decoded))
+
+
+def infer_date_cleaners(
+    records: DataFrame, sources: Mapping[str, SourceSpec]
+) -> tuple[dict[str, SourceSpec], DataFrame]:
+    """Give each mapped date column that has no cleaner one for the formats that its values show.
+
+    Returns the specs, and the stored findings by ``state_name`` and canonical ``column_name``: three
+    rows per source at most. A column that is mostly unreadable keeps the usual parser.
+    """
+    texts = [
+        first_match(
+            (F.col("state_name") == state, named(spec.columns[name]))
+            for state, spec in sources.items()
+            if name in spec.columns and name not in spec.cleaners
+        )
+        for name in DATE_COLUMNS
+    ]
+    dates = records.select("state_name", *(text.cast("string").alias(n) for n, text in zip(DATE_COLUMNS, texts)))
+    values = dates.unpivot("state_name", None, "column_name", "text")
+    findings = materialize(infer_formats(values, ["state_name", "column_name"]), "date-formats")
+    specs = dict(sources)
+    for state, name, formats in findings.select("state_name", "column_name", "formats").collect():
+        specs[state] = replace(specs[state], cleaners={**specs[state].cleaners, name: timestamp_cleaner(*formats)})
+    return specs, findings

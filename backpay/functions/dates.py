@@ -14,19 +14,19 @@ MONTHS = (
 )
 
 # The years 1678 to 2261, which fit the nanosecond timestamps of downstream tools.
-_YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+YEAR = r"(167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 # Each accepted form, with its rewrite as year-month-day.
 _NUMERIC_FORMS = {
-    whole_cell(rf"({_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)"): "$1",
-    whole_cell(rf"(\d\d?)/(\d\d?)/{_YEAR}( \d\d?:\d\d)?"): "$3-$1-$2$4",
+    whole_cell(rf"({YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?)"): "$1",
+    whole_cell(rf"(\d\d?)/(\d\d?)/{YEAR}( \d\d?:\d\d)?"): "$3-$1-$2$4",
     whole_cell(r"(\d\d?)/(\d\d?)/(69|[7-9]\d)"): "19$3-$1-$2",
     whole_cell(r"(\d\d?)/(\d\d?)/(\d\d)"): "20$3-$1-$2",
-    whole_cell(rf"{_YEAR}(\d\d)(\d\d)"): "$1-$2-$3",
+    whole_cell(rf"{YEAR}(\d\d)(\d\d)"): "$1-$2-$3",
 }
 _NAMED_MONTH_FORMS = {
-    whole_cell(rf"(\d\d?)-([A-Za-z]{{3}})-{_YEAR}"): "$3-$2-$1",
-    whole_cell(rf"([A-Za-z]++) (\d\d?), {_YEAR}"): "$3-$1-$2",
+    whole_cell(rf"(\d\d?)-([A-Za-z]{{3}})-{YEAR}"): "$3-$2-$1",
+    whole_cell(rf"([A-Za-z]++) (\d\d?), {YEAR}"): "$3-$1-$2",
 }
 
 _SECONDS_PER_DAY = 86_400
@@ -60,13 +60,13 @@ def parse_date(text: Column) -> Column:
 
 def parse_day_first(text: Column) -> Column:
     """Read a date like ``9/3/2021`` as the ninth of March; any other form gives null."""
-    return _rewrite(text, {whole_cell(rf"(\d\d?)/(\d\d?)/{_YEAR}"): "$3-$2-$1"}).try_cast("timestamp_ntz")
+    return _rewrite(text, {whole_cell(rf"(\d\d?)/(\d\d?)/{YEAR}"): "$3-$2-$1"}).try_cast("timestamp_ntz")
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """Midnight of a date held in three text cells; the month may be a number or a name."""
     date = _number_the_month(F.concat(strip(year), F.lit("-"), strip(month), F.lit("-"), strip(day)))
-    return F.regexp_substr(date, F.lit(whole_cell(rf"{_YEAR}-\d\d?-\d\d?"))).try_cast("timestamp_ntz")
+    return F.regexp_substr(date, F.lit(whole_cell(rf"{YEAR}-\d\d?-\d\d?"))).try_cast("timestamp_ntz")
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

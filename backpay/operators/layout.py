@@ -82,6 +82,19 @@ def pick_cells(grid: DataFrame, fields: Sequence[str], positions: Column, raw: b
     return picked.select(*(name for name in grid.columns if name != HEADER), *values)
 
 
+def cells_by_heading(grid: DataFrame, min_headings: int = 3) -> DataFrame:
+    """One row per cell that stands below a heading, with its ``column_no``, ``column_name`` and ``text``.
+
+    A sheet's header is its first row with at least ``min_headings`` cells, which passes over banners.
+    """
+    is_header = F.size(F.array_compact("cells")) >= min_headings
+    headed = attach_header(grid, is_header, F.struct("row_no", "cells"))
+    below = headed.where(F.col("row_no") > F.col(HEADER)["row_no"])
+    cells = below.select(*SHEET, "row_no", HEADER, F.posexplode("cells").alias("column_no", "text"))
+    named = cells.withColumn("column_name", F.get(F.col(HEADER)["cells"], F.col("column_no")))
+    return named.dropna(subset="column_name").drop(HEADER)
+
+
 def holds_keyword(keyword: str, position: int = 1) -> Column:
     """Whether a row can be the header: the top row with the keyword in any cell, or any row with
     the keyword in the cell at ``position``."""
