@@ -1,9 +1,10 @@
 """Checks of rows against the canonical schema."""
 
+from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from backpay.functions.dates import parse_date
@@ -18,7 +19,7 @@ from backpay.schema import (
     VOCABULARIES,
 )
 from backpay.sources.storage import materialize
-from backpay.sources.tables import require_columns
+from backpay.sources.tables import literal_table, require_columns
 
 # Null on a valid row; otherwise the failed checks, such as "domain: case_status".
 REJECTED_FOR = "rejected_for"
@@ -106,8 +107,35 @@ def rejected(marked: DataFrame) -> DataFrame:
     return marked.where(F.isnotnull(REJECTED_FOR))
 
 
-def count_failures(rows: DataFrame) -> DataFrame:
-    """Count failing rows by check, column and bad value. Every check sees every row."""
+def store_and_check(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Write typed rows with ``store``, and count in that same pass how many fail each check.
+
+    Returns what ``store`` does, and a row per check with ``check_name``, ``column_name``, the failing
+    ``n_rows`` and ``n_checked``. Repeated ids are not among the checks, as no row shows them by itself.
+    """
+    checks, observed = _checks(rows), Observation()
+    figures = [F.count("*").alias("all"), *(F.count_if(c.failed).alias(f"n{n}") for n, c in enumerate(checks))]
+    stored = store(rows.observe(observed, *figures))
+    counts = observed.get
+    records = (
+        {"check_name": c.name, "column_name": c.column, "n_rows": counts[f"n{n}"], "n_checked": counts["all"]}
+        for n, c in enumerate(checks)
+    )
+    columns = "check_name string, column_name string, n_rows bigint, n_checked bigint"
+    return stored, literal_table(rows.sparkSession, records, columns)
+
+
+def failed_checks(counts: DataFrame) -> DataFrame:
+    """Those of the counts from ``store_and_check`` that are not zero."""
+    return counts.where(F.col("n_rows") > 0)
+
+
+def count_failures(rows: DataFrame, position: str | None = None) -> DataFrame:
+    """Count failing rows by check, column and bad value. Every check sees every row, also of a stream.
+
+    The lowest and the highest value of a ``position`` column are added as ``first_`` and ``last_`` of it.
+    """
+    ends = {f"first_{position}": F.min(position), f"last_{position}": F.max(position)} if position else {}
     # Any id is a suspect until it has been counted.
     checks = [*_checks(rows), _Check("unique", "violation_uuid", F.isnotnull("violation_uuid"))]
 
@@ -117,15 +145,16 @@ def count_failures(rows: DataFrame) -> DataFrame:
 
     check_no = F.col("check_no")
     return (
-        rows.select(F.posexplode(F.array(*map(bad_value, checks))).alias("check_no", "bad_value"))
+        rows.select("*", F.posexplode(F.array(*map(bad_value, checks))).alias("check_no", "bad_value"))
         .dropna(subset="bad_value")
         .groupBy(check_no, "bad_value")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"), *(end.alias(name) for name, end in ends.items()))
         .select(
             F.get(F.lit([check.name for check in checks]), check_no).alias("check_name"),
             F.get(F.lit([check.column for check in checks]), check_no).alias("column_name"),
             "bad_value",
             "n_rows",
+            *ends,
         )
         .where((F.col("check_name") != "unique") | (F.col("n_rows") > 1))
     )

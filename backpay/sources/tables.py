@@ -1,18 +1,21 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backpay.errors import SettingsError
+from backpay.functions.conditions import first_match
 from backpay.schema import CANONICAL_SCHEMA
 from backpay.sources.storage import fingerprint
 
 _CANONICAL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CANONICAL_SCHEMA)
 _CANONICAL_AS_TEXT = ", ".join(f"{name} string" for name in CANONICAL_SCHEMA.names)
 _RENTS = ", ".join(f"fair_market_rent_{bedrooms}br string" for bedrooms in range(5))
+_ABSENT = "(backpay: this column is not in the file)"
 
 SCHEMAS = {
     "violations": f"row_id bigint, {_CANONICAL}",
@@ -58,19 +61,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema, and without the columns that only name its folders."""
+    table, declared = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), SCHEMAS[name].split(", ")
+    return table if len(table.columns) == len(declared) else table.select(*(c.split()[0] for c in declared))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the files of an input table as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read the files of an input table as they arrive, with its declared schema.
+
+    A file that lacks one of the ``required`` text columns fails the stream, and does not read as nulls.
+    """
+    schema = StructType.fromDDL(SCHEMAS[name])
+    for column in required:
+        # This is what Parquet readers put in for a column that is not in a file.
+        schema[column].metadata = {"EXISTS_DEFAULT": f"'{_ABSENT}'"}
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream wants a folder or a pattern. The braces make a pattern that also fits a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    missing = first_match((F.col(column) == _ABSENT, column) for column in required)
+    message = F.concat(F.lit("missing column "), missing, F.lit(" in "), F.col("_metadata.file_path"))
+    return rows.where(F.isnull(F.assert_true(F.isnull(missing), message))) if required else rows
 
 
 def literal_rows(records: Iterable[Mapping[str, object]], columns: str) -> Column:

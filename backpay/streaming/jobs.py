@@ -17,12 +17,23 @@ from backpay.agencies.claim_rows import CLAIM_SETTINGS
 from backpay.analysis import coverage
 from backpay.analysis.intake import daily_intake
 from backpay.operators.normalize import Normalizer
-from backpay.operators.validate import accepted, rejected
+from backpay.operators.validate import accepted, apply_types, count_failures, rejected
 from backpay.plans.inputs import load_value_maps
-from backpay.schema import CANONICAL_SCHEMA
+from backpay.schema import CANONICAL_COLUMNS, CANONICAL_SCHEMA
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import stream_table
-from backpay.streaming.sinks import MergingTable, Stream, append_once, cached, replace_by, run_streams, upsert
+from backpay.streaming.sinks import (
+    LARGE_STATE,
+    SMALL_STATE,
+    MergingTable,
+    RunningCounts,
+    Stream,
+    append_once,
+    cached,
+    replace_by,
+    run_streams,
+    upsert,
+)
 
 
 def _append_checked(out: Outputs, marked: DataFrame, batch_id: int) -> None:
@@ -31,6 +42,13 @@ def _append_checked(out: Outputs, marked: DataFrame, batch_id: int) -> None:
         append_once(out, "problems/rejected_rows", rejected(checked), batch_id)
 
 
+def _watch_for_repeats(out: Outputs, name: str, rows: DataFrame, column: str) -> Stream:
+    """Keep ``problems/<name>`` current: each value of the column that has come more than once, and how often."""
+    counted = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("n_rows"))
+    repeats = counted.where(F.col("n_rows") > 1)
+    return Stream(repeats, RunningCounts(out, f"problems/{name}", repeats.schema, [column]).add, LARGE_STATE)
+
+
 def stream_normalize_claims(
     spark: SparkSession,
     data_dir: str,
@@ -38,11 +56,18 @@ def stream_normalize_claims(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Normalize agency records as they arrive and append them to the canonical table."""
+    """Normalize agency records as they arrive and append them to the canonical table.
+
+    A record that is delivered again repeats its ids, which ``problems/repeated_ids`` then lists.
+    """
     out = Outputs(spark, "stream_normalize_claims", out_dir)
     normalizer = Normalizer(CLAIM_SETTINGS, load_value_maps(spark, data_dir))
     marked = normalizer.normalize(stream_table(spark, data_dir, "claim_rows", files_per_batch))
-    run_streams(out, {"claims": Stream(marked, partial(_append_checked, out))}, every)
+    streams = {
+        "claims": Stream(marked, partial(_append_checked, out)),
+        "ids": _watch_for_repeats(out, "repeated_ids", marked, "violation_uuid"),
+    }
+    run_streams(out, streams, every)
     return out.read("canonical", accepted(marked).schema)
 
 
@@ -53,7 +78,10 @@ def stream_export_files(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Decode and normalize workbooks, CSV files and web pages as agencies deliver them."""
+    """Decode and normalize workbooks, CSV files and web pages as agencies deliver them.
+
+    A ``file_id`` that comes again repeats the ids of its rows, and ``problems/repeated_files`` then lists it.
+    """
     out = Outputs(spark, "stream_export_files", out_dir)
     recipes, value_maps = whole_files.RECIPES, load_value_maps(spark, data_dir)
 
@@ -64,11 +92,45 @@ def stream_export_files(
             _append_checked(out, to_canonical(records, recipes, lambda: value_maps), batch_id)
 
     deliveries = rows_of(stream_table(spark, data_dir, "export_files", files_per_batch), recipes)
-    run_streams(out, {"files": Stream(deliveries, write)}, every)
+    repeats = _watch_for_repeats(out, "repeated_files", deliveries, "file_id")
+    run_streams(out, {"files": Stream(deliveries, write), "ids": repeats}, every)
     key = StructType.fromDDL("file_id bigint, sheet_no int, row_no bigint")
     return out.read("canonical", StructType([*key, *CANONICAL_SCHEMA]))
 
 
+def stream_validation_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Validate the rows of state files as they arrive, and keep the report of failures current.
+
+    The report is that of ``validation_report``, with the lowest and highest ``row_id`` of each failure.
+    Every violation id stays in RocksDB without a watermark, so one that comes again is caught however
+    much later, and after any restart. A strict run stops at the first batch with a failure, once that is
+    stored, and fails for as long as the report is not empty.
+    """
+    out = Outputs(spark, "stream_validation_report", out_dir, strict)
+    lines = stream_table(spark, data_dir, "state_outputs", files_per_batch, required=CANONICAL_COLUMNS)
+    failures = count_failures(apply_types(lines), position="row_id")
+    report = RunningCounts(out, "report", failures.schema, ["check_name", "column_name", "bad_value"])
+
+    def enforce() -> None:
+        if strict:
+            out.report("failed_checks", report.read())
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        report.add(changes, batch_id)
+        enforce()
+
+    run_streams(out, {"checks": Stream(failures, write, LARGE_STATE)}, every)
+    enforce()
+    return report.read()
+
+
 def stream_intake_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -87,7 +149,7 @@ def stream_intake_monitor(
     update_days = partial(upsert, out, "daily_counts", partition=month, merge=merge)
     set_aside = partial(append_once, out, "problems/no_receipt_time")
     streams = {
-        "days": Stream(days, update_days, has_state=True),
+        "days": Stream(days, update_days, SMALL_STATE),
         "undated": Stream(claims.where(F.isnull("received_at")), set_aside),
     }
     run_streams(out, streams, every)
@@ -135,5 +197,5 @@ def stream_coverage_by_state(
     out = Outputs(spark, "stream_coverage_by_state", out_dir)
     states = coverage.of_violations(stream_table(spark, data_dir, "violations", files_per_batch))
     update = partial(upsert, out, "coverage", partition=F.lit(0), merge=replace_by("state_name"))
-    run_streams(out, {"states": Stream(states, update, has_state=True)}, every)
+    run_streams(out, {"states": Stream(states, update, SMALL_STATE)}, every)
     return out.read("coverage", states.schema)

@@ -1,15 +1,18 @@
 """Writing micro-batches to plain Parquet so that replaying one after a stop changes nothing."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from backpay.errors import DataQualityError, SettingsError
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import Marker, read_text, write_text
 
@@ -17,18 +20,26 @@ _PART = "part"
 
 SEGMENTS_PER_MERGE = 8
 
-# Streams here keep at most a row per state and day, and commit files for every partition of it.
-_STATE_PARTITIONS = 4
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# For a running aggregate of at most a row per state and day. Every partition of it commits its own files.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# For one with a row per id. That state lies on the executors' disks, and a batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _starting = threading.Lock()
 
 
 class Stream(NamedTuple):
-    """A streaming result, what writes each batch of it, and whether it is a running aggregate."""
+    """A streaming result, what writes each batch of it, and the session settings that suit its state."""
 
     rows: DataFrame
     write: Callable[[DataFrame, int], object]
-    has_state: bool = False
+    settings: Mapping[str, str] = {}
 
 
 def run_streams(out: Outputs, streams: Mapping[str, Stream], every: str | None) -> None:
@@ -38,11 +49,30 @@ def run_streams(out: Outputs, streams: Mapping[str, Stream], every: str | None)
     instead keeps looking for new files at that interval, until the streams are stopped.
     """
     running: list[StreamingQuery] = []
+    refusals: list[Exception] = []
+
+    def write(stream: Stream, batch: DataFrame, batch_id: int) -> None:
+        """Spark wraps whatever a writer raises, so the job's own refusals are kept to be raised as they are."""
+        try:
+            stream.write(batch, batch_id)
+        except (DataQualityError, SettingsError) as refusal:
+            refusals.append(refusal)
+            raise
+        except SparkRuntimeException as error:
+            if error.getCondition() == "USER_RAISED_EXCEPTION":
+                refusals.append(SettingsError(error.getMessageParameters()["errorMessage"]))
+            raise
+
     try:
         for name, stream in streams.items():
-            running.append(_start(stream, out.path(f"_checkpoints/{name}"), every))
+            guarded = stream._replace(write=partial(write, stream))
+            running.append(_start(guarded, out.path(f"_checkpoints/{name}"), every))
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+    except StreamingQueryException as failure:
+        if refusals:
+            raise refusals[0] from failure
+        raise
     finally:
         for query in running:
             query.stop()
@@ -54,12 +84,16 @@ def _start(stream: Stream, checkpoint: str, every: str | None) -> StreamingQuery
     # A stream copies the session's settings as it starts, so the change need not last any longer.
     conf = stream.rows.sparkSession.conf
     with _starting:
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS if stream.has_state else usual)
+        usual = {name: conf.get(name, None) for name in stream.settings}
         try:
+            for name, value in stream.settings.items():
+                conf.set(name, value)
             return writer.start(checkpointLocation=checkpoint)
         finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                conf.unset(name)
+                if value is not None:
+                    conf.set(name, value)
 
 
 @contextmanager
@@ -122,6 +156,26 @@ class MergingTable:
         return self._out.spark.read.schema(self._schema).parquet(*paths)
 
 
+class RunningCounts(MergingTable):
+    """The stored result of a running aggregate that has ``n_rows`` for each ``key``, which only ever grows."""
+
+    def __init__(self, out: Outputs, name: str, schema: StructType, key: Sequence[str]):
+        figures = F.struct("n_rows", *(column for column in schema.names if column not in (*key, "n_rows")))
+
+        def latest(versions: DataFrame) -> DataFrame:
+            newest = versions.groupBy(*key).agg(F.max(figures).alias("figures"))
+            return newest.select(*key, "figures.*").select(schema.names)
+
+        super().__init__(out, name, schema, latest)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the changed rows. A replayed batch is still computed, as that is what commits its state."""
+        if batch_id > self._last_batch():
+            super().add(rows, batch_id)
+        else:
+            rows.write.format("noop").mode("append").save()
+
+
 def upsert(
     out: Outputs,
     name: str,
