@@ -1,8 +1,10 @@
 """Building small workbooks and PDF files."""
 
 import io
+import os
 import zipfile
 import zlib
+from contextlib import contextmanager
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -79,3 +81,22 @@ def pdf(*contents: bytes) -> bytes:
         ]
     body = b"".join(reversed([b"%d 0 obj %s endobj\n" % item for item in enumerate(objects, 1)]))
     return b"%PDF-1.4\n" + body + b"trailer <</Root 1 0 R>>\n%%EOF"
+
+
+@contextmanager
+def blanked(folder: Path):
+    """Fill all files with zeros but keep their sizes and times, so that any reading of them shows."""
+
+    def rewrite(path: Path, data: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(data)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    for path, data in contents.items():
+        rewrite(path, bytes(len(data)))
+    try:
+        yield
+    finally:
+        for path, data in contents.items():
+            rewrite(path, data)

@@ -2,7 +2,11 @@
 
 import csv
 import gzip
+import io
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -120,6 +124,26 @@ def csv_records(folder: Path) -> list[dict]:
     return records
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the ids of the jobs that ran in it."""
+    context, group, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    found += context.statusTracker().getJobIdsForGroup(group)
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """When each data file under a folder was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
