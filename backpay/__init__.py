@@ -1,3 +1,3 @@
 """Harmonize and analyze state wage-claim records with PySpark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -7,6 +7,7 @@ from backpay.functions.conditions import first_match
 from backpay.operators.joins import join_stored
 from backpay.sources.files import UNREADABLE
 from backpay.sources.pdf_tables import PAGE_WITHOUT_TABLE
+from backpay.sources.raw_files import with_digests
 from backpay.sources.stacking import Stack
 from backpay.sources.storage import materialize
 
@@ -28,15 +29,13 @@ def account_for(delivered: DataFrame, stack: Stack) -> DataFrame:
     )
     statuses = [
         (F.isnull("state_name"), "no_state"),
-        (F.col("size") == 0, "empty"),
+        (F.col("file_size") == 0, "empty"),
         (F.isnull("file_format"), "unknown_format"),
         (F.col("is_unreadable"), "unreadable"),
         (F.col("n_rows") == 0, "no_table"),
     ]
-    measured = {"size": F.octet_length("file_bytes"), "digest": F.sha2("file_bytes", 256)}
     files = materialize(
-        delivered.withColumns(measured)
-        .drop("file_bytes")
+        with_digests(delivered)
         .join(contents, "file_id", "left")
         .join(faults, "file_id", "left")
         .fillna(0, [*_COUNTS, "bare_pages"])
@@ -44,7 +43,7 @@ def account_for(delivered: DataFrame, stack: Stack) -> DataFrame:
         "files",
     )
 
-    status, same_bytes = F.col("status"), ["state_name", "digest", "status"]
+    status, same_bytes = F.col("status"), ["state_name", "file_digest", "status"]
     first_id = F.min_by("file_id", F.struct("file_name", "file_id")).alias("first_id")
     originals = files.where(status == "read").groupBy(*same_bytes).agg(first_id, F.count("*").alias("copies"))
     was_decoded = (F.col("file_format") == "pdf") & status.isin("read", "no_table")

@@ -1,6 +1,7 @@
 """How the money owed and the time taken are distributed."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from backpay.analysis.cohorts import counts_for_money, ledger_awards, won
 from backpay.functions.dates import elapsed_days
 from backpay.functions.numbers import total
 from backpay.operators.enrich import case_duration
-from backpay.operators.summaries import Bins, Figures, describe, histogram, summarize
+from backpay.operators.quantiles import Quantile, sketches_of
+from backpay.operators.summaries import Bins, Figures, describe, histogram, pool, summarize
 from backpay.schema import OWED
-from backpay.sources.storage import materialize
 
 # The published ranges, in dollars and in days.
 NATIONAL_AMOUNT_BINS = Bins(
@@ -26,6 +27,8 @@ DURATION_BINS = Bins(
     (0, 30, 60, 90, 180, 360, 720, 999999), label="{lo}-{hi} days", last_label="{lo}+ days"
 )
 
+_EXACT_DAYS = "exact_days"
+
 
 def days_to_close() -> Column:
     """Whole days from opening to closing."""
@@ -64,33 +67,64 @@ def describe_durations_by_state(cases: DataFrame) -> DataFrame:
     return summarize(days, ["state_name"], _of_days()).where(_has_spread())
 
 
-def describe_all(cases: DataFrame, ledger: DataFrame) -> dict[str, DataFrame]:
-    """The summaries of amounts and durations, nationwide and by state, from one search for quantiles."""
+def measures(cases: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The money owed and the time taken, in whole ``days`` and exactly, of won cases and the ledger's awards."""
     awards = ledger_awards(ledger).withColumn("in_ledger", F.lit(True))
     rows = won(cases).withColumn("in_ledger", F.lit(False)).unionByName(awards, allowMissingColumns=True)
-    nationwide = F.col("nationwide")
-    scoped = rows.withColumn("nationwide", F.explode(F.lit([False, True]))).select(
-        nationwide,
-        F.when(~nationwide, F.col("state_name")).alias("state_name"),
+    return rows.select(
+        "state_name",
         counts_for_money().alias("for_money"),
         F.when(counts_for_money(), F.col(OWED)).alias(OWED),
-        F.when(nationwide, _exact_days()).otherwise(days_to_close()).alias("days"),
+        days_to_close().alias("days"),
+        _exact_days().alias(_EXACT_DAYS),
     )
-    # A row without values gives the nation its summary even if no case was won.
-    nation = cases.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("nationwide"))
-    of_amounts, of_days = _of_amounts(), _of_days()
-    figures = {"has_amount_rows": F.bool_or("for_money"), **of_amounts, **of_days}
-    values = scoped.unionByName(nation, allowMissingColumns=True)
-    summaries = materialize(summarize(values, ["nationwide", "state_name"], figures), "summaries")
-    states = summaries.where(~nationwide)
+
+
+def describe_states(measured: DataFrame) -> DataFrame:
+    """One row per state with the spread of its ``measures``, and all that the nation's takes from it."""
+    exactly = {name: f for name, f in describe(_EXACT_DAYS, _EXACT_DAYS).items() if not isinstance(f, Quantile)}
+    figures = {"has_amount_rows": F.bool_or("for_money"), **_of_amounts(), **_of_days(), **exactly}
+    return summarize(measured, ["state_name"], figures | sketches_of(OWED, _EXACT_DAYS))
+
+
+def describe_nation(measured: DataFrame, states: DataFrame) -> DataFrame:
+    """One row with the national spreads, from the stored ``states`` and one pass over all ``measures``."""
+    described = describe(OWED, "amount") | describe(_EXACT_DAYS, "days")
+    quartiles = summarize(measured, (), {n: q for n, q in described.items() if isinstance(q, Quantile)}, states)
+    few = states.coalesce(1)
+    days = pool(few, "n_cases", _EXACT_DAYS).toDF("n_cases", "mean_days", "stddev_days", "min_days", "max_days")
+    parts = [pool(few, "n_amounts", "amount"), few.agg(total(F.col("total_amount")).alias("total_amount")), days]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, quartiles)
+    return rows.agg(*(F.max(name).alias(name) for name in (*_of_amounts(), *_of_days())))
+
+
+def summary_tables(states: DataFrame, nation: DataFrame) -> dict[str, DataFrame]:
+    """The four published summaries, from what ``describe_states`` and ``describe_nation`` gave."""
     return {
-        "amount_summary": summaries.where(nationwide).select(*of_amounts),
-        "amount_summary_by_state": states.where("has_amount_rows").select("state_name", *of_amounts),
-        "duration_summary": summaries.where(nationwide).select(*of_days),
-        "duration_summary_by_state": states.where(_has_spread()).select("state_name", *of_days),
+        "amount_summary": nation.select(*_of_amounts()),
+        "amount_summary_by_state": states.where("has_amount_rows").select("state_name", *_of_amounts()),
+        "duration_summary": nation.select(*_of_days()),
+        "duration_summary_by_state": states.where(_has_spread()).select("state_name", *_of_days()),
     }
 
 
+def sketch_amounts(amounts: DataFrame) -> DataFrame:
+    """A sketch of the money owed in each state."""
+    return summarize(amounts, ["state_name"], sketches_of(OWED))
+
+
+def amount_percentiles(amounts: DataFrame, sketches: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Exact percentiles of the money owed per state and, as ``total``, nationwide, in one pass."""
+
+    def with_nation(rows: DataFrame) -> DataFrame:
+        scoped = rows.withColumn("nationwide", F.explode(F.lit([False, True])))
+        return scoped.withColumn("state_name", F.when(F.col("nationwide"), "total").otherwise(F.col("state_name")))
+
+    figures = {f"p{percent}_amount": Quantile(OWED, percent / 100) for percent in percents}
+    by = ["nationwide", "state_name"]
+    return summarize(with_nation(amounts), by, figures, with_nation(sketches)).drop("nationwide")
+
+
 def bin_amounts(amounts: DataFrame) -> DataFrame:
     """Cases per range of money owed."""
     return histogram(amounts, OWED, NATIONAL_AMOUNT_BINS)

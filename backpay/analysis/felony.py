@@ -13,15 +13,17 @@ from backpay.schema import OWED
 THRESHOLD = "felony_theft_threshold"
 
 
+def first_listed(thresholds: DataFrame) -> DataFrame:
+    """Each state's threshold as a number. Its first line counts."""
+    return thresholds.groupBy("state_name").agg(plain_number(F.min_by(THRESHOLD, "line_no")).alias(THRESHOLD))
+
+
 def with_thresholds(amounts: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add each row's state threshold and whether the money owed reaches it.
 
-    A state's first line in ``thresholds`` counts. A missing amount or threshold counts as below.
+    A missing amount or threshold counts as below.
     """
-    first_listed = thresholds.groupBy("state_name").agg(
-        plain_number(F.min_by(THRESHOLD, "line_no")).alias(THRESHOLD)
-    )
-    compared = Lookup(first_listed, ["state_name"]).attach_to(amounts)
+    compared = Lookup(first_listed(thresholds), ["state_name"]).attach_to(amounts)
     return compared.withColumn("reaches_threshold", holds(F.col(OWED) >= F.col(THRESHOLD)))
 
 

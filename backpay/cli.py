@@ -28,6 +28,8 @@ _SETTINGS = {
     "sheets": ("--sheet", {"action": "append", "type": _sheet, "help": "a tab's name or position"}),
     "table_no": ("--table", {"type": int, "help": "the table's position in the page, from 0"}),
     "amounts": ("--amounts", {"nargs": 3, "help": "the claimed, assessed and paid columns"}),
+    "percents": ("--percent", {"action": "append", "type": int, "help": "a percentile; may be repeated"}),
+    "infer_dates": ("--infer-dates", {"action": "store_true", "help": "find date formats from the values"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "the most files in one batch"}),
     "every": ("--every", {"help": "keep running at an interval like '1 minute'"}),
 }

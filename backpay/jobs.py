@@ -15,14 +15,15 @@ from backpay.plans import (
     national,
     national_table,
     rebuild,
+    refresh,
     reports,
     transforms,
 )
 from backpay.streaming import jobs as streams
 
 _MODULES = (
-    rebuild, harmonize, deliveries, exports, transforms, claims, national_table, enrichment, national,
-    reports, leads, streams,
+    rebuild, refresh, harmonize, deliveries, exports, transforms, claims, national_table, enrichment,
+    national, reports, leads, streams,
 )
 
 # A job is a public function of one of these modules that takes a session and a data folder.

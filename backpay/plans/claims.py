@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backpay.agencies.by_settings import infer_date_cleaners
 from backpay.agencies.claim_rows import CLAIM_COLUMNS, CLAIM_SETTINGS, PAID_FLAG
 from backpay.functions.dates import parse_date
 from backpay.functions.numbers import parse_amount
@@ -14,7 +15,7 @@ from backpay.operators.normalize import CUTOFF, Normalizer, NormalizerSettings,
 from backpay.operators.profile import infer_types
 from backpay.operators.validate import rejected
 from backpay.plans.inputs import load_value_maps
-from backpay.plans.publishing import publish_by_state
+from backpay.plans.publishing import publish_by_state, publish_date_formats
 from backpay.schema import AMOUNT_COLUMNS, DATE_COLUMNS
 from backpay.sources.csv_tables import read_numbered, state_slug
 from backpay.sources.outputs import Outputs
@@ -92,12 +93,19 @@ def normalize_csv(
     out_dir: str | None = None,
     strict: bool = False,
     cutoff: datetime = CUTOFF,
-    multiline: bool = True,
+    infer_dates: bool = False,
 ) -> DataFrame:
-    """Like ``normalize_claims``, for the CSV files of one agency that needs no recipe."""
+    """Like ``normalize_claims``, for the CSV files of one agency that needs no recipe.
+
+    With ``infer_dates``, a date column without a cleaner is read in the formats that its values show.
+    """
+    out = Outputs(spark, f"normalize_{state_slug(state)}", out_dir, strict)
+    records = read_numbered(spark, path).withColumn("state_name", F.lit(state))
+    if infer_dates:
+        specs, findings = infer_date_cleaners(records, {state: spec})
+        publish_date_formats(out, findings)
+        spec = specs[state]
     maps = value_maps and ValueMaps(value_maps.where(F.col("state_name") == state))
     normalizer = Normalizer(NormalizerSettings(default=spec, cutoff=cutoff), maps, origin="csv")
     normalizer.refuse_stray_maps()
-    records = read_numbered(spark, path, multiline=multiline).withColumn("state_name", F.lit(state))
-    out = Outputs(spark, f"normalize_{state_slug(state)}", out_dir, strict)
     return publish_by_state(out, normalizer.normalize(records))

@@ -3,7 +3,7 @@
 They read the ``raw_files`` table or, given ``files_dir``, a folder laid out in the same way.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.agencies import texas, texas_workbooks
-from backpay.agencies.by_settings import NEW_AGENCIES, read_records
+from backpay.agencies.by_settings import NEW_AGENCIES, infer_date_cleaners, read_records
 from backpay.analysis.deliveries import account_for
+from backpay.functions.conditions import holds
+from backpay.operators.date_formats import infer_formats, read_dates
 from backpay.operators.labels import MAP_KEY, ValueMaps
+from backpay.operators.layout import cells_by_heading
 from backpay.operators.normalize import CUTOFF, Normalizer, NormalizerSettings, SourceSpec
-from backpay.plans.publishing import publish_by_state
+from backpay.plans.publishing import publish_by_state, publish_date_formats
 from backpay.schema import CANONICAL_COLUMNS
+from backpay.session import run_together
 from backpay.sources.files import decode_files, decoded_rows, file_problems
 from backpay.sources.hand_kept import NEW_AGENCY_MAPS, JoinedLookups, read_hand_kept
 from backpay.sources.outputs import Outputs
 from backpay.sources.pdf_tables import decode_pdfs
-from backpay.sources.raw_files import deliveries, misplaced_files, read_raw_files
-from backpay.sources.stacking import in_reading_order, stack_files
+from backpay.sources.raw_files import HAND, deliveries, misplaced_files, read_raw_files, with_remembered_digests
+from backpay.sources.stacking import AS_SHEETS, in_reading_order, stack_files
 from backpay.sources.storage import materialize
 
 
@@ -70,6 +74,50 @@ def audit_deliveries(spark: SparkSession, data_dir: str, files_dir: str | None =
     return account_for(files, stack_files(files))
 
 
+def inventory_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    states: Sequence[str] | None = None,
+) -> DataFrame:
+    """List every raw file, or those of the named states, with its size and SHA-256, as a manifest.
+
+    A rerun on a folder with the same ``out_dir`` reads only the files that are new or have changed.
+    """
+    out = Outputs(spark, "inventory_files", out_dir)
+    files = with_remembered_digests(out, read_raw_files(spark, data_dir, files_dir, only=states))
+    path = F.col("file_name").alias("file_path")
+    return files.select("file_id", path, "state_name", "file_format", "file_kind", "file_size", "file_digest")
+
+
+def infer_date_formats(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    files_dir: str | None = None,
+    states: Sequence[str] | None = None,
+) -> DataFrame:
+    """Find each agency's date columns and how they are written, from the values alone, and read their dates.
+
+    A column is a state and a heading, over all files but PDFs. It holds dates if over half of its values
+    can be read, and is read day first or month first, whichever reads more. Returns every value of these
+    columns with its place. Their formats and unread values go to ``date_columns``, and those that read
+    equally well but differently in both orders are reported.
+    """
+    out, column = Outputs(spark, "infer_date_formats", out_dir, strict), ["state_name", "column_name"]
+    files = deliveries(read_raw_files(spark, data_dir, files_dir, only=states))
+    files = files.where(~holds(F.col("file_format") == "pdf"))
+    decoded = materialize(decode_files(files.dropna(subset="state_name"), AS_SHEETS), "sheets")
+    cells = cells_by_heading(decoded_rows(decoded))
+    report = partial(out.report, "files", file_problems(decoded).union(misplaced_files(files)))
+    findings, _ = run_together(spark, [lambda: materialize(infer_formats(cells, column), "date-formats"), report])
+    publish_date_formats(out, findings)
+    dates = read_dates(cells, findings, column)
+    return dates.select("file_id", "sheet_no", "row_no", "column_no", *column, "day_order", "date_value")
+
+
 def load_texas_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +130,7 @@ def load_texas_workbooks(
     Returns the rows of both, each with the file and row that it came from.
     """
     out = Outputs(spark, "load_texas_workbooks", out_dir, strict)
-    files = read_raw_files(spark, data_dir, files_dir).where(F.col("state_name") == texas.STATE)
+    files = read_raw_files(spark, data_dir, files_dir, only=[texas.STATE])
     decoded = materialize(decode_files(files, texas_workbooks.DECODING), "decoded")
     grid = in_reading_order(decoded_rows(decoded), files)
     typed = materialize(texas_workbooks.typed_rows(grid), "texas-rows")
@@ -106,7 +154,7 @@ def join_lookup_files(
     Writes the joined table as CSV and returns it as one row per record and field.
     """
     out = Outputs(spark, "join_lookup_files", out_dir, strict)
-    lookups = JoinedLookups(read_raw_files(spark, data_dir, files_dir))
+    lookups = JoinedLookups(read_raw_files(spark, data_dir, files_dir, only=[HAND]))
     publish_lookups(out, lookups)
     return lookups.cells()
 
@@ -125,18 +173,23 @@ def normalize_new_agencies(
     files_dir: str | None = None,
     sources: Mapping[str, SourceSpec] = NEW_AGENCIES,
     cutoff: datetime = CUTOFF,
+    infer_dates: bool = False,
 ) -> DataFrame:
     """Normalize the CSV files of agencies that are described by settings alone.
 
     ``hand/new_agency_maps.csv`` may translate the values of any mapped column before they are read.
+    With ``infer_dates``, a date column without a cleaner is read in the formats that its values show.
     """
     out = Outputs(spark, "normalize_new_agencies", out_dir, strict)
-    files = read_raw_files(spark, data_dir, files_dir)
+    files = read_raw_files(spark, data_dir, files_dir, only=[*sources, HAND])
     maps = read_hand_kept(files, NEW_AGENCY_MAPS, [*MAP_KEY, "canonical"])
     value_maps = ValueMaps(maps.rows.where(F.col("state_name").isin(*sources)))
     key = ("file_id", "row_no")
+    records, problems = read_records(files, sources)
+    if infer_dates:
+        sources, findings = infer_date_cleaners(records, sources)
+        publish_date_formats(out, findings)
     normalizer = Normalizer(NormalizerSettings(sources, cutoff=cutoff), value_maps, key, "csv")
     normalizer.refuse_stray_maps()
-    records, problems = read_records(files, sources)
     valid = publish_by_state(out, normalizer.normalize(records), problems.union(maps.problems))
     return valid.select(*key, *CANONICAL_COLUMNS)

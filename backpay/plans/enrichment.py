@@ -1,6 +1,7 @@
 """Jobs that add outcome, money owed and time taken."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,24 +9,37 @@ from backpay.agencies.texas import LEDGER_AMOUNTS
 from backpay.operators.enrich import add_amount_owed, decide_outcome, enrich, has_unknown_status
 from backpay.plans.inputs import load_explained_cases, load_won_amounts
 from backpay.schema import REASON, WON
+from backpay.session import run_together
+from backpay.sources.buckets import write_bucketed
 from backpay.sources.outputs import Outputs
 from backpay.sources.tables import read_table, require_columns, table_path
 
+# What the analyses and reports read besides the violations.
+_COMPANIONS = ("amount_ledger", "coded_claims", "felony_thresholds", "state_rents", "state_facts")
 
-def store_enriched(out: Outputs, violations: DataFrame) -> DataFrame:
-    """Report unknown statuses, write the enriched table and return it."""
+
+def enrich_violations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Add who won, why, the money owed and the time taken to every row of the national table."""
+    out, violations = Outputs(spark, "enrich_violations", out_dir, strict), read_table(spark, data_dir, "violations")
     unknown = violations.where(has_unknown_status()).groupBy("state_name", "case_status").count()
     enriched = enrich(violations)
     out.publish({"unknown_statuses": unknown}, lambda: out.table("enriched", enriched))
     return out.read("enriched", enriched.schema)
 
 
-def enrich_violations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Add who won, why, the money owed and the time taken to every row of the national table."""
-    out = Outputs(spark, "enrich_violations", out_dir, strict)
-    return store_enriched(out, read_table(spark, data_dir, "violations"))
+def bucket_national_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the enriched table bucketed and sorted by case, so that no analysis has to shuffle it again.
+
+    ``<out_dir>/bucket_national_table`` becomes a data folder for every analysis and report, with copies
+    of the small tables that these read. Returns the case table as it is read from there.
+    """
+    out, enriched = Outputs(spark, "bucket_national_table", out_dir), enrich(read_table(spark, data_dir, "violations"))
+    store = partial(write_bucketed, enriched, table_path(out.folder, "violations"), "case_uuid", "row_id", "overwrite")
+    copies = (partial(out.table, f"{name}.parquet", read_table(spark, data_dir, name)) for name in _COMPANIONS)
+    run_together(spark, [store, *copies])
+    return case_table(spark, out.folder)
 
 
 def enrich_ledger(

@@ -1,7 +1,7 @@
 """Jobs that decode exports and repair their layout, stopping short of the canonical schema.
 
 The decoding jobs read the ``export_files`` table or, given ``files_dir``, a folder with one
-subfolder of files per state, at any depth.
+subfolder of files per state, at any depth. With ``states``, no other state's files are listed or opened.
 """
 
 from collections.abc import Sequence
@@ -13,17 +13,21 @@ from backpay.agencies import california, kentucky, spreadsheets
 from backpay.agencies.catalog import rows_of
 from backpay.agencies.recipe import Recipe
 from backpay.operators.layout import profile_columns
+from backpay.sources.csv_tables import state_folder, state_slug
 from backpay.sources.files import CSV_FORMATS, Decoding, decode_files, decoded_rows, file_problems
 from backpay.sources.outputs import Outputs
 from backpay.sources.raw_files import deliveries, misplaced_files, read_raw_files
 from backpay.sources.tables import read_table
 
 
-def _decode(out: Outputs, data_dir: str, files_dir: str | None, how: Decoding) -> DataFrame:
+def _decode(
+    out: Outputs, data_dir: str, files_dir: str | None, states: Sequence[str] | None, how: Decoding
+) -> DataFrame:
     if files_dir:
-        files = deliveries(read_raw_files(out.spark, data_dir, files_dir))
+        files = deliveries(read_raw_files(out.spark, data_dir, files_dir, only=states))
     else:
         files = read_table(out.spark, data_dir, "export_files")
+        files = files if states is None else files.where(state_folder().isin(*map(state_slug, states)))
     files = files.where(F.col("file_format").isin(*how.formats))
     decoded = out.table("decoded", decode_files(files.dropna(subset="state_name"), how))
     out.report("files", file_problems(decoded).union(misplaced_files(files)))
@@ -36,10 +40,11 @@ def read_csv_exports(
     out_dir: str | None = None,
     strict: bool = False,
     files_dir: str | None = None,
+    states: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read plain and gzip CSV exports, each with its own header, into ordered rows of cells."""
     out = Outputs(spark, "read_csv_exports", out_dir, strict)
-    rows = _decode(out, data_dir, files_dir, Decoding(CSV_FORMATS))
+    rows = _decode(out, data_dir, files_dir, states, Decoding(CSV_FORMATS))
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 
@@ -50,6 +55,7 @@ def read_workbooks(
     strict: bool = False,
     files_dir: str | None = None,
     sheets: Sequence[str | int] | None = None,
+    states: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decode XLSX workbooks into ordered rows of text cells.
 
@@ -57,7 +63,7 @@ def read_workbooks(
     """
     out = Outputs(spark, "read_workbooks", out_dir, strict)
     how = Decoding(("xlsx",), tuple(sheets) if sheets else None)
-    rows = _decode(out, data_dir, files_dir, how)
+    rows = _decode(out, data_dir, files_dir, states, how)
     return rows.select("file_id", "sheet_no", "row_no", "state_name", "sheet_name", "cells")
 
 
@@ -68,11 +74,12 @@ def extract_html_tables(
     strict: bool = False,
     files_dir: str | None = None,
     table_no: int = 0,
+    states: Sequence[str] | None = None,
 ) -> DataFrame:
     """Extract one table, by default the first, of every web page as ordered rows of cells."""
     out = Outputs(spark, "extract_html_tables", out_dir, strict)
     how = Decoding(("html",), table_no=table_no)
-    rows = _decode(out, data_dir, files_dir, how)
+    rows = _decode(out, data_dir, files_dir, states, how)
     return rows.select("file_id", "row_no", "state_name", "cells")
 
 

@@ -1,6 +1,6 @@
 """From the exports of all agencies to one national table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from backpay.session import run_together
 from backpay.sources.csv_tables import state_folder, state_slug
 from backpay.sources.files import FILE_PROBLEMS
 from backpay.sources.outputs import Outputs
-from backpay.sources.raw_files import read_raw_files
+from backpay.sources.raw_files import STRAY, read_raw_files
 from backpay.sources.state_store import StateStore, content_digests
 from backpay.sources.storage import fingerprint
 
@@ -33,12 +33,16 @@ _STORED = {
 
 
 class Transformed(NamedTuple):
-    """The stored rows and file problems of all finished states, and a stamp of what they came from."""
+    """The store of all finished states, their file problems, and a stamp of what both came from."""
 
-    checked: DataFrame
+    store: StateStore
     unusable_files: DataFrame
     stamp: str
 
+    def violations(self, states: Iterable[str] | None = None) -> DataFrame:
+        """The valid rows of all finished states, or of some."""
+        return accepted(self.store.read("checked", states))
+
 
 def transform_states(out: Outputs, origin: Origin, data_dir: str, cutoff: datetime) -> Transformed:
     """Run, side by side, the recipes whose state is unfinished or has a changed input, map or recipe."""
@@ -59,36 +63,46 @@ def transform_states(out: Outputs, origin: Origin, data_dir: str, cutoff: dateti
     def run(recipes: Sequence[Recipe]) -> None:
         store.replace({recipe.state: stamps[recipe.state] for recipe in recipes}, partial(check, recipes))
 
-    pending = (r for r in origin.recipes if not store.is_current(r.state, stamps[r.state]))
+    outdated = store.outdated(stamps)
+    pending = (recipe for recipe in origin.recipes if recipe.state in outdated)
     run_together(out.spark, (partial(run, recipes) for recipes in by_reader(pending)))
-    finished, (unread, unread_stamp) = store.finished(), origin.unread()
-    problems = reduce(DataFrame.union, unread, store.read("unusable_files", finished))
-    return Transformed(store.read("checked", finished), problems, fingerprint(finished, unread_stamp))
-
-
-def merge_states(out: Outputs, checked: DataFrame, unusable_files: DataFrame) -> None:
-    """Validate the stacked rows again, report each source's problems, and publish the valid rows."""
-    valid = accepted(checked)
-    out.report("stacked_table", count_failures(valid), fatal=True)
-    out.publish(
-        {"rejected_rows": rejected(checked), "files": unusable_files},
-        partial(write_state_files, out, valid),
-        partial(write_national_file, out, valid),
-        partial(out.csv, "sources", _count_by_source(checked, unusable_files)),
-    )
+    unread, unread_stamp = origin.unread()
+    problems = reduce(DataFrame.union, unread, store.read("unusable_files"))
+    return Transformed(store, problems, fingerprint(store.finished(), unread_stamp))
 
 
-def _count_by_source(checked: DataFrame, unusable_files: DataFrame) -> DataFrame:
-    return (
-        checked.select("state_name", REJECTED_FOR)
-        .unionByName(unusable_files, allowMissingColumns=True)
-        .groupBy("state_name")
-        .agg(
-            F.count_if(F.isnull(F.coalesce(REJECTED_FOR, "problem"))).alias("kept_rows"),
-            F.count(REJECTED_FOR).alias("rejected_rows"),
-            F.count("problem").alias("file_problems"),
-        )
-    )
+def merge_states(out: Outputs, transformed: Transformed) -> None:
+    """Validate the stacked rows again, report each source's problems, and publish the valid rows.
+
+    The published files are kept by state, and only the states that were transformed anew since the last
+    merge are read. Ids start with their state, so these cannot clash with the others.
+    """
+    merged = StateStore(Outputs(out.spark, "merged", out.folder))
+    changed = merged.outdated(transformed.store.finished())
+    checked, valid = transformed.store.read("checked", changed), transformed.violations(changed)
+    reports = [
+        partial(out.report, "rejected_rows", rejected(checked).hint("rebalance", "state_name"), states=changed),
+        partial(out.report, "files", transformed.unusable_files),
+    ]
+
+    def publish() -> dict[str, DataFrame]:
+        out.report("stacked_table", count_failures(valid), fatal=True)
+        writes = [partial(write, out, valid, changed) for write in (write_state_files, write_national_file)]
+        out.publish_after(reports, writes)
+        counts = [F.count_if(F.isnull(REJECTED_FOR)).alias("kept_rows"), F.count(REJECTED_FOR).alias("rejected_rows")]
+        return {"counts": checked.groupBy("state_name").agg(*counts)}
+
+    if changed:
+        merged.replace(changed, publish)
+    else:
+        out.publish_after(reports, [])
+    out.csv("sources", _count_by_source(merged.read("counts"), transformed.unusable_files))
+
+
+def _count_by_source(row_counts: DataFrame, unusable_files: DataFrame) -> DataFrame:
+    both = row_counts.unionByName(unusable_files, allowMissingColumns=True).groupBy("state_name")
+    rows = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("kept_rows", "rejected_rows"))
+    return both.agg(*rows, F.count("problem").alias("file_problems"))
 
 
 def harmonize_sources(
@@ -108,10 +122,10 @@ def harmonize_sources(
     """
     recipes, out = recipes_for(states), Outputs(spark, "harmonize_sources", out_dir, strict)
     if files_dir:
-        files = read_raw_files(spark, data_dir, files_dir)
+        files = read_raw_files(spark, data_dir, files_dir, only=[*(r.state for r in recipes), STRAY])
         origin = FileOrigin(Outputs(spark, "decode", out.folder), files, recipes)
     else:
         origin = TableOrigin(out, data_dir, recipes)
-    checked, unusable_files, _ = transform_states(out, origin, data_dir, cutoff)
-    merge_states(out, checked, unusable_files)
-    return accepted(checked).select(*CANONICAL_COLUMNS)
+    transformed = transform_states(out, origin, data_dir, cutoff)
+    merge_states(out, transformed)
+    return transformed.violations().select(*CANONICAL_COLUMNS)

@@ -1,12 +1,16 @@
 """The tables that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backpay.analysis.characteristics import combine_lookups
 from backpay.analysis.cohorts import won_amounts
+from backpay.functions.conditions import holds
 from backpay.operators.enrich import enrich, first_of_each_case, mark_wins
 from backpay.operators.labels import ValueMaps
-from backpay.sources.tables import read_table
+from backpay.schema import REASON, WON
+from backpay.sources.buckets import read_first_rows
+from backpay.sources.tables import read_table, table_path
 
 
 def load_value_maps(spark: SparkSession, data_dir: str) -> ValueMaps:
@@ -16,14 +20,24 @@ def load_value_maps(spark: SparkSession, data_dir: str) -> ValueMaps:
 
 def load_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per case, with whether it was won, the money owed and the time taken."""
+    if (cases := _bucketed_cases(spark, data_dir)) is not None:
+        return cases.drop(REASON).withColumn(WON, holds(F.col(WON)))
     return first_of_each_case(mark_wins(read_table(spark, data_dir, "violations")))
 
 
 def load_explained_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``load_cases``, but telling lost from undecided cases and giving the reason."""
+    if (cases := _bucketed_cases(spark, data_dir)) is not None:
+        return cases
     return first_of_each_case(enrich(read_table(spark, data_dir, "violations")))
 
 
+def _bucketed_cases(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The cases without a shuffle, if the folder holds the enriched table in buckets."""
+    cases = read_first_rows(spark, table_path(data_dir, "violations"), "case_uuid", "row_id")
+    return cases if cases is not None and REASON in cases.columns else None
+
+
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Texas amounts."""
     return read_table(spark, data_dir, "amount_ledger")

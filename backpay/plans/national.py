@@ -1,5 +1,6 @@
 """The national analysis, as a whole and table by table."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,29 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from backpay.analysis import coverage, distributions, estimates, felony, outcomes, payments
 from backpay.analysis.headline import headline_figures
 from backpay.analysis.tally import tally_cases
+from backpay.errors import SettingsError
 from backpay.operators.enrich import mark_wins
 from backpay.plans.inputs import load_cases, load_explained_cases, load_ledger, load_won_amounts
-from backpay.schema import EMPLOYER_COLUMNS
+from backpay.schema import EMPLOYER_COLUMNS, OWED
 from backpay.session import run_together
 from backpay.sources.outputs import Outputs
-from backpay.sources.storage import materialize
-from backpay.sources.tables import read_table
+from backpay.sources.storage import Marker, materialize
+from backpay.sources.tables import read_table, tables_fingerprint
 
 # What the analysis reads besides the cases.
 ANALYSIS_TABLES = ("amount_ledger", "coded_claims", "felony_thresholds")
 
 
 def write_analysis(
-    out: Outputs, cases: DataFrame, ledger: DataFrame, coded_claims: DataFrame, thresholds: DataFrame
+    out: Outputs,
+    stored_tally: Callable[[], DataFrame],
+    stored_spreads: Callable[[], DataFrame],
+    measures: DataFrame,
+    coded_claims: DataFrame,
 ) -> DataFrame:
     """Write every national table as CSV and return the headline figures.
 
-    The stored ``cases`` are read twice: once for a tally by state and outcome, and once for quantiles.
+    The two functions give the few rows per state of ``tally_cases`` and ``describe_states``, and run side
+    by side. The cases' ``measures`` are read once, for the national quartiles.
     """
 
     def count() -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
         # A tally has a few rows per state, so what follows from it needs no shuffle.
-        tally = out.table("tally", tally_cases(cases, ledger, thresholds)).coalesce(1)
+        tally = stored_tally().coalesce(1)
         recovery = materialize(payments.recovery_by_state(tally, coded_claims), "recovery").coalesce(1)
         felonies = felony.count_by_state(tally)
         tables = {
@@ -43,11 +50,15 @@ def write_analysis(
         }
         return headline_figures(tally), felonies, tables
 
+    def describe() -> dict[str, DataFrame]:
+        states = stored_spreads()
+        nation = out.table("nation", distributions.describe_nation(measures, states))
+        return distributions.summary_tables(states, nation)
+
     def write(name: str, table: DataFrame) -> None:
         by_state = "state_name" in table.columns
         out.csv(name, table.coalesce(1).sortWithinPartitions("state_name") if by_state else table)
 
-    describe = partial(distributions.describe_all, cases, ledger)
     (headline, felonies, counts), summaries = run_together(out.spark, [count, describe])
     out.publish(
         _felony_problems(felonies),
@@ -64,8 +75,15 @@ def national_analysis(
     """Run the whole national analysis, write its tables and return the headline figures."""
     unused = ("row_id", "violation_uuid", "violation_category", *EMPLOYER_COLUMNS)
     cases = materialize(load_explained_cases(spark, data_dir).drop(*unused), "cases")
-    others = (read_table(spark, data_dir, name) for name in ANALYSIS_TABLES)
-    return write_analysis(Outputs(spark, "national_analysis", out_dir, strict), cases, *others)
+    ledger, coded_claims, thresholds = (read_table(spark, data_dir, name) for name in ANALYSIS_TABLES)
+    out, measures = Outputs(spark, "national_analysis", out_dir, strict), distributions.measures(cases, ledger)
+    return write_analysis(
+        out,
+        lambda: out.table("tally", tally_cases(cases, ledger, thresholds)),
+        lambda: out.table("spreads", distributions.describe_states(measures)),
+        measures,
+        coded_claims,
+    )
 
 
 def won_amounts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +126,26 @@ def amount_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe_amounts(load_won_amounts(spark, data_dir), ["state_name"])
 
 
+def amount_percentiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
+    """Give any exact percentiles of the money owed, per state and nationwide, from stored sketches.
+
+    The amounts and a sketch per state stay in ``out_dir``. While the input is unchanged, asking for other
+    percentiles there takes one pass over these amounts. A state without amounts has no row.
+    """
+    if not percents or not all(0 <= percent <= 100 for percent in percents):
+        raise SettingsError("name at least one percentile, from 0 to 100")
+    out = Outputs(spark, "amount_percentiles", out_dir)
+
+    def store() -> None:
+        amounts = load_won_amounts(spark, data_dir).select("state_name", OWED).dropna(subset=OWED)
+        out.table("sketches", distributions.sketch_amounts(out.table("amounts", amounts)))
+
+    Marker(spark, out.path("_sketched"), tables_fingerprint(spark, data_dir, "violations", "amount_ledger")).run(store)
+    return distributions.amount_percentiles(out.read("amounts"), out.read("sketches"), percents)
+
+
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count won cases nationwide in eleven ranges of money owed."""
     return distributions.bin_amounts(load_won_amounts(spark, data_dir))

@@ -5,6 +5,7 @@ folder of CSV files.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,11 @@ from backpay.operators.validate import (
     apply_types,
     as_received,
     count_failures,
+    failed_checks,
     mark_invalid,
     mark_repeated_ids,
     rejected,
+    store_and_check,
 )
 from backpay.plans.publishing import write_national_file
 from backpay.schema import CANONICAL_COLUMNS, ID_COLUMNS, TEXT_COLUMNS
@@ -41,14 +44,43 @@ def _typed_state_rows(spark: SparkSession, data_dir: str, files_dir: str | None)
     return apply_types(spark.read.parquet(table_path(data_dir, "state_outputs")))
 
 
-def _check_state_rows(out: Outputs, data_dir: str, files_dir: str | None) -> DataFrame:
+def _store_state_rows(out: Outputs, data_dir: str, files_dir: str | None) -> tuple[DataFrame, DataFrame]:
     marked = mark_invalid(_typed_state_rows(out.spark, data_dir, files_dir))
-    return mark_repeated_ids(out.table("typed", marked))
+    return store_and_check(marked, partial(out.table, "typed"))
 
 
-def _rejects(checked: DataFrame) -> dict[str, DataFrame]:
-    lines = as_received(rejected(checked))
-    return {"rejected_rows": lines.select("row_id", "file_name", *CANONICAL_COLUMNS, REJECTED_FOR)}
+def check_state_rows(out: Outputs, data_dir: str, files_dir: str | None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Type, check and store the rows of the state files. Returns them, and the problems to report."""
+    stored, counts = _store_state_rows(out, data_dir, files_dir)
+    checked = mark_repeated_ids(stored)
+    lines = as_received(rejected(checked)).select("row_id", "file_name", *CANONICAL_COLUMNS, REJECTED_FOR)
+    return checked, {"rejected_rows": lines, "failed_checks": failed_checks(counts)}
+
+
+def rows_of_changed_states(checked: DataFrame, last_build: datetime) -> DataFrame:
+    """All valid rows of the states that have a valid row from a file newer than the last build."""
+    incoming = accepted(checked)
+    # Valid rows name one of the 50 states, which bounds the broadcast.
+    changed = incoming.where(F.col("written_at") > moment(last_build)).select("state_name").distinct()
+    return incoming.join(F.broadcast(changed), "state_name", "semi")
+
+
+def stage_state_outputs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Store the state files as a typed table, and tell from that one pass how many rows fail each check.
+
+    This is the cheap gate for a delivery: nothing is shuffled or read twice. ``validation_report`` also
+    names the bad values and finds repeated ids.
+    """
+    out = Outputs(spark, "stage_state_outputs", out_dir, strict)
+    _, counts = _store_state_rows(out, data_dir, files_dir)
+    out.report("failed_checks", failed_checks(counts))
+    return counts
 
 
 def validation_report(
@@ -74,8 +106,8 @@ def merge_state_outputs(
 ) -> DataFrame:
     """Stack the per-state files, type and validate their rows, and publish the national table."""
     out = Outputs(spark, "merge_state_outputs", out_dir, strict)
-    checked = _check_state_rows(out, data_dir, files_dir)
-    out.publish(_rejects(checked), lambda: write_national_file(out, accepted(checked)))
+    checked, problems = check_state_rows(out, data_dir, files_dir)
+    out.publish(problems, lambda: write_national_file(out, accepted(checked)))
     return accepted(checked).select("row_id", *CANONICAL_COLUMNS)
 
 
@@ -100,18 +132,15 @@ def refresh_changed_states(
 
     stored = from_origin("stored", read_table(spark, data_dir, "violations"))
     seeded = Marker(spark, out.path("_seeded"), tables_fingerprint(spark, data_dir, "violations"))
-    _, checked = run_together(
+    _, (checked, problems) = run_together(
         spark,
         [
             lambda: seeded.run(lambda: out.table("national", stored, STATE_FOLDER)),
-            lambda: _check_state_rows(out, data_dir, files_dir),
+            lambda: check_state_rows(out, data_dir, files_dir),
         ],
     )
-    incoming = accepted(checked)
-    # Valid rows name one of the 50 states, which bounds the broadcast.
-    changed = incoming.where(F.col("written_at") > moment(last_build)).select("state_name").distinct()
-    update = from_origin("incoming", incoming.join(F.broadcast(changed), "state_name", "semi"))
-    out.publish(_rejects(checked), lambda: out.replace_partitions("national", update, STATE_FOLDER))
+    update = from_origin("incoming", rows_of_changed_states(checked, last_build))
+    out.publish(problems, lambda: out.replace_partitions("national", update, STATE_FOLDER))
     return out.read("national", stored.schema).drop(STATE_FOLDER)
 
 

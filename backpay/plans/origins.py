@@ -20,11 +20,17 @@ from backpay.functions.conditions import first_match
 from backpay.plans.deliveries import publish_lookups
 from backpay.plans.inputs import load_characteristics
 from backpay.session import run_together
-from backpay.sources.csv_tables import state_folder, state_slug
+from backpay.sources.csv_tables import OTHER_FOLDER, state_folder, state_slug
 from backpay.sources.files import FILE_PROBLEMS
 from backpay.sources.hand_kept import FELONY_THRESHOLDS, LOOKUPS, JoinedLookups, read_hand_kept
 from backpay.sources.outputs import Outputs
-from backpay.sources.raw_files import HAND_KEPT, deliveries, lies_under, misplaced_files
+from backpay.sources.raw_files import (
+    HAND_KEPT,
+    deliveries,
+    lies_under,
+    misplaced_files,
+    with_remembered_digests,
+)
 from backpay.sources.stacking import in_reading_order, stack_files
 from backpay.sources.state_store import StateStore, content_digests
 from backpay.sources.storage import Marker, fingerprint, materialize, read_text, write_text
@@ -80,7 +86,8 @@ class FileOrigin:
     """Raw files, with the same methods as ``TableOrigin``.
 
     Making one decodes into ``out`` the files of every recipe's state that has changed. Rows are
-    numbered within their state, so one state's files never change another's rows.
+    numbered within their state, so one state's files never change another's rows. A folder's file is
+    not read at all while its path, size and time stay the same.
     """
 
     # The part of the folder that each table comes from.
@@ -99,14 +106,14 @@ class FileOrigin:
         self._decodings[texas.STATE] = texas_workbooks.DECODING
 
         hand_kept = [(lies_under(path), path) for path in (LOOKUPS, FELONY_THRESHOLDS, HAND_KEPT)]
-        hashed = files.withColumn("file_bytes", F.xxhash64("file_bytes"))
+        hashed = with_remembered_digests(out, files).select("file_id", "state_name", "file_name", "file_digest")
         self._digests = content_digests(hashed, first_match(hand_kept, state_folder()))
         self._stamps = {recipe.state: self._stamp_of(recipe.state) for recipe in recipes}
 
         schemas = {"rows": StructType.fromDDL(SCHEMAS["export_rows"]), "unread": FILE_PROBLEMS}
         self._store = StateStore(out, schemas)
-        if changed := dict(entry for entry in self._stamps.items() if not self._store.is_current(*entry)):
-            self._store.replace(changed, partial(self._decode, list(changed)))
+        changed = self._store.outdated(self._stamps)
+        self._store.replace(changed, partial(self._decode, list(changed)))
 
     def state_stamps(self) -> dict[str, str]:
         """For each recipe's state, a digest of its files."""
@@ -136,8 +143,8 @@ class FileOrigin:
 
     def unread(self) -> tuple[list[DataFrame], str | None]:
         """The files and pages that never reached a recipe, and a stamp of those that belong to no state."""
-        of_states = self._store.read("unread", self._store.finished())
-        return [of_states, misplaced_files(deliveries(self._files))], self._digests.get("other")
+        of_states = self._store.read("unread")
+        return [of_states, misplaced_files(deliveries(self._files))], self._digests.get(OTHER_FOLDER)
 
     def _stamp_of(self, state: str) -> str:
         files = self._digests.get(state_slug(state))

@@ -1,26 +1,39 @@
 """The last step of every job that makes canonical rows."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from backpay.operators.validate import accepted, rejected
+from backpay.operators.date_formats import AMBIGUOUS
+from backpay.operators.validate import accepted, failed_checks, rejected, store_and_check
 from backpay.schema import CANONICAL_COLUMNS
 from backpay.sources.outputs import Outputs
 
 
-def write_state_files(out: Outputs, valid: DataFrame) -> None:
-    """Write the canonical columns as CSV, in one folder per state."""
-    out.csv("states", valid.select(*CANONICAL_COLUMNS), by_state=True)
+def write_state_files(out: Outputs, valid: DataFrame, states: Collection[str] | None = None) -> None:
+    """Write the canonical columns as CSV, in one folder per state; with ``states``, only in theirs."""
+    out.csv("states", valid.select(*CANONICAL_COLUMNS), by_state=True, states=states)
+
+
+def write_national_file(out: Outputs, valid: DataFrame, states: Collection[str] | None = None) -> None:
+    """Write the canonical columns as compressed CSV; with ``states``, only their part of it."""
+    out.csv("national", valid.select(*CANONICAL_COLUMNS), compress=True, states=states)
 
 
-def write_national_file(out: Outputs, valid: DataFrame) -> None:
-    """Write the canonical columns as compressed CSV."""
-    out.csv("national", valid.select(*CANONICAL_COLUMNS), compress=True)
+def publish_date_formats(out: Outputs, findings: DataFrame) -> None:
+    """Write the formats and the unread values of each date column, and report the ambiguous columns."""
+    table = findings.withColumn("formats", F.array_join("formats", " | "))
+    ambiguous = table.where(F.col("day_order") == AMBIGUOUS)
+    out.publish({"ambiguous_dates": ambiguous}, partial(out.csv, "date_columns", table))
 
 
 def publish_by_state(out: Outputs, marked: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Store checked rows, report the rejected ones and any problem ``files``, and write the valid
-    ones per state. Returns the valid rows."""
-    stored = out.table("checked", marked)
-    problems = {"rejected_rows": rejected(stored)} | ({} if files is None else {"files": files})
+    """Store checked rows, report the rejected ones, the failed checks and any problem ``files``, and write
+    the valid ones per state. Returns the valid rows."""
+    stored, counts = store_and_check(marked, partial(out.table, "checked"))
+    problems = {"rejected_rows": rejected(stored), "failed_checks": failed_checks(counts)}
+    problems |= {} if files is None else {"files": files}
     out.publish(problems, lambda: write_state_files(out, accepted(stored)))
     return accepted(stored)

@@ -1,6 +1,5 @@
 """Everything from raw exports to national tables and state reports, in one resumable run."""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -8,20 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backpay.agencies.catalog import RECIPES
-from backpay.analysis import felony
 from backpay.operators.enrich import first_of_each_case
 from backpay.operators.normalize import CUTOFF
-from backpay.operators.validate import accepted
-from backpay.plans.enrichment import store_enriched
 from backpay.plans.harmonize import merge_states, transform_states
-from backpay.plans.national import ANALYSIS_TABLES, write_analysis
+from backpay.plans.national import ANALYSIS_TABLES
 from backpay.plans.origins import FileOrigin, Origin, TableOrigin
-from backpay.plans.reports import store_characteristics, write_reports
-from backpay.schema import EMPLOYER_COLUMNS, WON
+from backpay.plans.reports import store_characteristics
+from backpay.plans.stages import Stages
+from backpay.plans.state_results import Ledger, analyze_states, count_cases, enrich_states, report_states
 from backpay.session import run_together
 from backpay.sources.outputs import Outputs
 from backpay.sources.raw_files import read_raw_files
-from backpay.sources.storage import Marker, fingerprint
 
 
 def full_rebuild(
@@ -38,12 +34,12 @@ def full_rebuild(
     stages and states that were finished for the same inputs. With ``files_dir``, everything but the
     value maps is read from that folder of raw files, as in ``rebuild_from_files``.
     """
-    root = Outputs(spark, "full_rebuild", out_dir).folder
+    stages = Stages(Outputs(spark, "full_rebuild", out_dir, strict))
     if files_dir:
-        origin = _decode(spark, root, read_raw_files(spark, data_dir, files_dir))
+        origin = _decode(stages, read_raw_files(spark, data_dir, files_dir))
     else:
-        origin = TableOrigin(Outputs(spark, "transform", root), data_dir, RECIPES)
-    return _rebuild(_Stages(spark, root, strict), origin, data_dir, cutoff).drop("n_reaching", "rent_months")
+        origin = TableOrigin(stages.outputs("transform"), data_dir, RECIPES)
+    return _rebuild(stages, origin, data_dir, cutoff).drop("n_reaching", "rent_months")
 
 
 def rebuild_from_files(
@@ -57,91 +53,73 @@ def rebuild_from_files(
     """Go from undecoded agency files and hand-kept CSV files to the national tables and reports.
 
     The files are those of the ``raw_files`` table or of the folder ``files_dir``. A changed file, map
-    or recipe redoes only its state and the later stages. The summary per state also tells how many
-    cases reach the felony threshold, and how many months of rent the median amount is.
+    or recipe redoes only its state, in every stage, and the national tables. The summary per state also
+    tells how many cases reach the felony threshold, and how many months of rent the median amount is.
     """
-    root = Outputs(spark, "rebuild_from_files", out_dir).folder
-    origin = _decode(spark, root, read_raw_files(spark, data_dir, files_dir))
-    return _rebuild(_Stages(spark, root, strict), origin, data_dir, cutoff)
+    stages = Stages(Outputs(spark, "rebuild_from_files", out_dir, strict))
+    return _rebuild(stages, _decode(stages, read_raw_files(spark, data_dir, files_dir)), data_dir, cutoff)
 
 
-class _Stages:
-    """Runs each stage in its own folder, unless it was finished there for the same inputs."""
+def _decode(stages: Stages, files: DataFrame) -> FileOrigin:
+    return FileOrigin(stages.outputs("decode"), files, RECIPES)
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool):
-        self.spark, self.root, self.strict = spark, root, strict
-        self._stamps: dict[str, str] = {}
 
-    def run(self, name: str, work: Callable, inputs: object, after: Sequence[str] = ()) -> None:
-        self._stamps[name] = fingerprint(name, self.strict, inputs, [self._stamps[stage] for stage in after])
-        out = self.outputs(name)
-        Marker(self.spark, out.path("_finished"), self._stamps[name]).run(partial(work, out))
-
-    def outputs(self, name: str) -> Outputs:
-        return Outputs(self.spark, name, self.root, self.strict)
-
-    def read(self, stage: str, table: str) -> DataFrame:
-        return self.outputs(stage).read(table)
-
-
-def _decode(spark: SparkSession, root: str, files: DataFrame) -> FileOrigin:
-    return FileOrigin(Outputs(spark, "decode", root), files, RECIPES)
-
-
-def _rebuild(stages: _Stages, origin: Origin, data_dir: str, cutoff: datetime) -> DataFrame:
+def _rebuild(stages: Stages, origin: Origin, data_dir: str, cutoff: datetime) -> DataFrame:
     def look_up(out: Outputs) -> None:
         store_characteristics(out, origin.characteristics(out))
 
-    def build_cases() -> None:
-        checked, problems, stamp = transform_states(stages.outputs("transform"), origin, data_dir, cutoff)
-        stages.run("merge", lambda out: merge_states(out, checked, problems), stamp)
-        stages.run("enrichment", lambda out: _store_cases(out, accepted(checked)), None, ["merge"])
+    def enrich(out: Outputs) -> None:
+        enrich_states(out, transformed.store.finished(), transformed.violations, _first_rows)
+
+    def ledger() -> Ledger:
+        return Ledger(origin.table("amount_ledger"), ledger_stamp)
 
     def report(out: Outputs) -> None:
-        cases, costs = stages.read("enrichment", "cases"), stages.read("lookups", "characteristics")
-        write_reports(out, cases, origin.table("amount_ledger"), costs)
+        costs = stages.outputs("lookups").read("characteristics")
+        report_states(out, stages.store("enrichment"), ledger(), costs)
 
     def analyze(out: Outputs) -> None:
-        ledger, coded_claims = origin.table("amount_ledger"), origin.table("coded_claims")
-        write_analysis(out, stages.read("enrichment", "cases"), ledger, coded_claims, origin.thresholds(out))
-
-    lookups = partial(stages.run, "lookups", look_up, origin.stamp("state_rents", "state_facts"))
-    run_together(stages.spark, [build_cases, lookups])
-    stages.run("reports", report, origin.stamp("amount_ledger"), ["enrichment", "lookups"])
-    stages.run("analysis", analyze, origin.stamp(*ANALYSIS_TABLES), ["enrichment"])
+        analyze_states(out, stages.store("enrichment"), ledger(), origin.table("coded_claims"), origin.thresholds(out))
+
+    transformed, ledger_stamp, _ = run_together(
+        stages.spark,
+        [
+            partial(transform_states, stages.outputs("transform"), origin, data_dir, cutoff),
+            partial(origin.stamp, "amount_ledger"),
+            lambda: stages.run("lookups", look_up, origin.stamp("state_rents", "state_facts")),
+        ],
+    )
+    stages.run("merge", partial(merge_states, transformed=transformed), transformed.stamp)
+    stages.run("enrichment", enrich, transformed.store.finished())
+    run_together(
+        stages.spark,
+        [
+            lambda: stages.run("reports", report, ledger_stamp, ["enrichment", "lookups"]),
+            lambda: stages.run("analysis", analyze, origin.stamp(*ANALYSIS_TABLES), ["enrichment"]),
+        ],
+    )
     return _summary(stages)
 
 
-def _store_cases(out: Outputs, violations: DataFrame) -> None:
+def _first_rows(enriched: DataFrame) -> DataFrame:
     """Only agencies that list several violations in a cell have cases of several rows to shuffle."""
-    enriched = store_enriched(out, violations).drop(*EMPLOYER_COLUMNS)
     splits = F.col("state_name").isin(*(recipe.state for recipe in RECIPES if recipe.delimiter))
-    cases = enriched.where(~splits).union(first_of_each_case(enriched.where(splits), order="piece"))
-    sizes = enriched.groupBy("state_name").agg(F.count("*").alias("violation_rows"))
-    run_together(out.spark, [partial(out.table, "cases", cases), partial(out.table, "state_sizes", sizes)])
+    return enriched.where(~splits).union(first_of_each_case(enriched.where(splits), order="piece"))
 
 
-def _summary(stages: _Stages) -> DataFrame:
+def _summary(stages: Stages) -> DataFrame:
     """Put together from the few rows per state that the stages have stored."""
-    tally = stages.read("analysis", "tally")
-    won_cases = F.sum(F.when(F.col(WON), F.col("n")).otherwise(0))
-    wins = tally.where(~F.col("in_ledger")).groupBy("state_name")
     # A report's money figures are those of the won cases, unless the state has none.
     has_wins = ~F.col("no_wins")
-    return (
-        stages.read("enrichment", "state_sizes")
-        .join(wins.agg(F.sum("n").alias("cases"), won_cases.alias("won_cases")), "state_name")
-        .join(stages.read("reports", "figures"), "state_name")
-        .join(felony.count_by_state(tally).select("state_name", "n_reaching"), "state_name", "left")
-        .select(
-            "state_name",
-            "violation_rows",
-            "cases",
-            "won_cases",
-            F.coalesce(F.when(has_wins, F.col("total_amount")), F.lit(0.0)).alias("total_amount"),
-            F.when(has_wins, F.col("median_amount")).alias("median_amount"),
-            "has_report",
-            "n_reaching",
-            "rent_months",
-        )
+    counts = count_cases(stages.store("enrichment"), stages.store("analysis"))
+    return counts.join(stages.store("reports").read("figures"), "state_name").select(
+        "state_name",
+        "violation_rows",
+        "cases",
+        "won_cases",
+        F.coalesce(F.when(has_wins, F.col("total_amount")), F.lit(0.0)).alias("total_amount"),
+        F.when(has_wins, F.col("median_amount")).alias("median_amount"),
+        "has_report",
+        "n_reaching",
+        "rent_months",
     )

@@ -1,6 +1,7 @@
 """The state reports and the figures in them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,37 +22,32 @@ from backpay.sources.storage import materialize
 UNREPORTED_STATES = ("Colorado", "West Virginia")
 
 
+def report_figures(cases: DataFrame, ledger: DataFrame, characteristics: DataFrame) -> DataFrame:
+    """One row per state with every figure that its report can show, and whether it ``has_report``."""
+    has_report = F.col("has_amounts") & ~F.col("state_name").isin(*UNREPORTED_STATES)
+    figures = add_living_costs(state_figures.all_figures(cases, ledger), characteristics)
+    return figures.withColumn("has_report", has_report)
+
+
 def write_reports(
-    out: Outputs,
-    cases: DataFrame,
-    ledger: DataFrame,
-    characteristics: DataFrame,
-    states: Sequence[str] | None = None,
-    wording: Wording | None = None,
+    out: Outputs, figures: DataFrame, states: Collection[str] | None = None, wording: Wording | None = None
 ) -> DataFrame:
-    """Write one document per state, list the states skipped, and return the reports as a table."""
-    slug = snake_case(F.col("state_name"))
-    wanted = set(map(state_slug, states or ()))
-    figures = state_figures.all_figures(cases.where(slug.isin(*wanted)) if wanted else cases, ledger)
-    has_report = F.col("has_amounts") & ~F.col("state_name").isin(*UNREPORTED_STATES)
-    figures = add_living_costs(figures, characteristics).withColumn("has_report", has_report)
-    figures = out.table("figures", figures)
-    if wanted and (unknown := wanted - set(figures.agg(F.collect_set(slug)).first()[0])):
-        raise SettingsError(f"no cases from {', '.join(sorted(unknown))}")
+    """Write a document for each state of the stored figures that has a report, and return them as a table.
 
+    They take the place of all earlier reports, or only of those in the folders of ``states``.
+    """
     reports = render_reports(figures.where("has_report"), wording or Wording())
-    documents = reports.select(slug.alias(STATE_FOLDER), F.col("report").alias("text"))
-    skipped = figures.where(~F.col("has_report")).select("state_name", "report_cases", "has_amounts")
-    run_together(
-        out.spark,
-        [
-            lambda: out.documents("reports", documents, ".md", keep_others=bool(states)),
-            lambda: out.csv("skipped_states", skipped),
-        ],
-    )
+    folder = snake_case(F.col("state_name")).alias(STATE_FOLDER)
+    out.documents("reports", reports.select(folder, F.col("report").alias("text")), ".md", states)
     return reports
 
 
+def write_skipped_states(out: Outputs, figures: DataFrame) -> None:
+    """List the states that get no report."""
+    skipped = figures.where(~F.col("has_report")).select("state_name", "report_cases", "has_amounts")
+    out.csv("skipped_states", skipped.coalesce(1))
+
+
 def write_state_reports(
     spark: SparkSession,
     data_dir: str,
@@ -60,14 +56,15 @@ def write_state_reports(
     wording: Wording | None = None,
 ) -> DataFrame:
     """Write a Markdown report for every state with amounts, or for those named like ``new_york``."""
-    return write_reports(
-        Outputs(spark, "write_state_reports", out_dir),
-        load_cases(spark, data_dir),
-        load_ledger(spark, data_dir),
-        load_characteristics(spark, data_dir),
-        states,
-        wording,
-    )
+    out, slug = Outputs(spark, "write_state_reports", out_dir), snake_case(F.col("state_name"))
+    cases, wanted = load_cases(spark, data_dir), set(map(state_slug, states or ()))
+    cases = cases.where(slug.isin(*wanted)) if wanted else cases
+    figures = report_figures(cases, load_ledger(spark, data_dir), load_characteristics(spark, data_dir))
+    figures = out.table("figures", figures)
+    if wanted and (unknown := wanted - set(figures.agg(F.collect_set(slug)).first()[0])):
+        raise SettingsError(f"no cases from {', '.join(sorted(unknown))}")
+    write = partial(write_reports, out, figures, wanted or None, wording)
+    return run_together(spark, [write, partial(write_skipped_states, out, figures)])[0]
 
 
 def build_state_characteristics(

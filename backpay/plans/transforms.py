@@ -22,7 +22,7 @@ from backpay.plans.publishing import publish_by_state
 from backpay.schema import CANONICAL_COLUMNS
 from backpay.sources.csv_tables import state_slug
 from backpay.sources.outputs import Outputs
-from backpay.sources.raw_files import deliveries, misplaced_files, read_raw_files
+from backpay.sources.raw_files import STRAY, misplaced_files, read_raw_files
 from backpay.sources.tables import read_table
 
 OPTIONS = ("out_dir", "strict", "cutoff", "files_dir")
@@ -48,10 +48,13 @@ def _transform(
     table = recipes[0].reader.table
     if files_dir and table != "export_files":
         raise SettingsError(f"{states[0]} is read from the {table} table, not from files")
-    exports = read_raw_files(spark, data_dir, files_dir) if files_dir else read_table(spark, data_dir, table)
+    if files_dir:
+        exports = read_raw_files(spark, data_dir, files_dir, only=[*states, STRAY])
+    else:
+        exports = read_table(spark, data_dir, table)
     records, problem_files = extract(exports, recipes)
     if files_dir:
-        problem_files = problem_files.union(misplaced_files(deliveries(exports)))
+        problem_files = problem_files.union(misplaced_files(exports))
     marked = to_canonical(records, recipes, lambda: load_value_maps(spark, data_dir), cutoff)
     return publish_by_state(out, marked, problem_files).select(*key, *CANONICAL_COLUMNS)
 

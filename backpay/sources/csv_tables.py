@@ -1,22 +1,25 @@
-"""CSV tables through Spark's own reader and writer, for files of any size with a shared header."""
+"""CSV tables: files of any size that share one header."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from backpay.errors import DataQualityError, SettingsError
 from backpay.functions.numbers import number_text
 from backpay.functions.text import look_up
-from backpay.operators.ordered import number_runs
+from backpay.operators.joins import join_stored
 from backpay.schema import STATES
+from backpay.sources.split_csv import read_records
 from backpay.sources.storage import materialize
 from backpay.sources.tables import named
 
 # Folders are named state=new_york, and the files in them keep their own state_name column.
 STATE_FOLDER = "state"
+OTHER_FOLDER = "other"
 
-# Files with quoted line breaks, or compressed ones, cannot be split, so each has to fit a task.
+# Most readers cannot split files with quoted line breaks, and none splits compressed ones.
 _ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -33,23 +36,41 @@ def state_slug(state: str) -> str:
     return state.lower().replace(" ", "_")
 
 
+STATE_FOLDERS = (*map(state_slug, STATES), OTHER_FOLDER)
+
+
 def state_folder() -> Column:
     """The folder of a row's state. Names that are no state share ``other``, so folders stay few."""
     folders = {state: state_slug(state) for state in STATES}
-    return F.coalesce(look_up(F.col("state_name"), folders), F.lit("other"))
+    return F.coalesce(look_up(F.col("state_name"), folders), F.lit(OTHER_FOLDER))
+
+
+def in_folders(folders: Collection[str]) -> Column:
+    """Whether a row's state belongs in one of the folders, in a form that reaches a Parquet scan."""
+    state = F.col("state_name")
+    is_named = state.isin(*(name for name in STATES if state_slug(name) in folders))
+    return is_named | ~state.isin(*STATES) | F.isnull(state) if OTHER_FOLDER in folders else is_named
 
 
 def write_csv(
-    df: DataFrame, path: str, by_state: bool = False, compress: bool = False, mode: str = "errorifexists"
+    df: DataFrame,
+    path: str,
+    by_state: bool = False,
+    compress: bool = False,
+    mode: str = "errorifexists",
+    overwriting: str = "static",
 ) -> None:
-    """Write a table as CSV files with headers. As in Spark, an existing path is refused by default."""
+    """Write a table as CSV files with headers. As in Spark, an existing path is refused by default.
+
+    ``overwriting`` is Spark's partition overwrite mode.
+    """
     as_text = {name: number_text(named(name)) for name, kind in df.dtypes if kind == "double"}
     as_text |= {n: named(n).cast("string") for n, kind in df.dtypes if kind == "timestamp_ntz"}
     folders = {STATE_FOLDER: state_folder()} if by_state else {}
     (
         df.withColumns(as_text | folders)
         .write.mode(mode)
-        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
+        .options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode=overwriting)
         .option("zlib.compress.level", "BEST_SPEED")
         .partitionBy(*folders)
         .csv(path, compression="gzip" if compress else "none")
@@ -62,24 +83,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_numbered(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multiline: bool = True
-) -> DataFrame:
+def read_numbered(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read plain or gzip CSV files as text, adding ``row_id``, ``file_name`` and ``written_at``.
 
-    ``row_id`` counts from 0 by file name and then by line. Every file must have the same header,
-    which is ``columns`` if given. Files known to have no line breaks inside quotes can be read with
-    ``multiline=False``, which lets Spark split a large one over many tasks.
+    ``row_id`` counts from 0 by file name and then by record. Empty and missing fields are null. A plain
+    file of any size is read by many tasks, also if it has line breaks inside quotes. Every file must
+    have the same header, which is ``columns`` if given, and be UTF-8 with all its quotes closed.
     """
-    schema = columns and StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True)
-    lines = reader.csv(path, schema, multiLine=multiline, enforceSchema=False).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_line"),
-        "*",
+    records, found = read_records(spark, [path])
+    headers = records.where(F.col("row_no") == 0).select("file_key", F.col("cells").alias("header"))
+    files = materialize(found.join(headers, "file_key", "left"), "csv-files")
+    if damaged := files.dropna(subset="problem").first():
+        raise DataQualityError(f"{damaged.file_uri} is unreadable: {damaged.problem}")
+    headed = files.dropna(subset="header")
+    names = list(columns or headed.agg(F.min_by("header", "file_uri")).first()[0] or ())
+    if other := headed.where(F.col("header") != F.lit(names).cast("array<string>")).first():
+        raise SettingsError(f"the header of {other.file_uri} is {other.header}, not {names}")
+
+    n_rows = F.col("n_records") - 1
+    rows_before = F.sum(n_rows).over(Window.orderBy("file_uri")) - n_rows
+    starts = headed.select("file_key", "file_uri", "written_at", rows_before.alias("rows_before"))
+    lines = join_stored(records.where(F.col("row_no") > 0), materialize(starts, "csv-starts"), ["file_key"])
+    # As in Spark's own reader, a heading that is empty or repeats an earlier one gives way to its position.
+    unique = (name if name and name not in names[:n] else f"_c{n}" for n, name in enumerate(names))
+    return lines.select(
+        F.col("file_uri").alias("file_name"),
+        "written_at",
+        *(F.nullif(F.get("cells", n), F.lit("")).alias(name) for n, name in enumerate(unique)),
+        (F.col("rows_before") + F.col("row_no") - 1).alias("row_id"),
     )
-    # Storing the lines parses them once, checks every header in full, and pins the line numbers.
-    numbered = number_runs(materialize(lines, "csv-lines"), [], ["file_name", "_start"], "_line")
-    return numbered.withColumn("row_id", F.col("_line")).drop("_start", "_line")

@@ -1,4 +1,4 @@
-"""Decoding whole export files into a grid of cells, in parallel across files."""
+"""Decoding export files into a grid of cells: a task per share of the files, or per split of a large one."""
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -6,16 +6,21 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from backpay.functions.text import BLANK_TOKENS
+from backpay.functions.conditions import first_match, holds
+from backpay.functions.text import BLANK_TOKENS, blank_to_null
+from backpay.operators.joins import join_stored
+from backpay.sources.folder_source import open_file
 from backpay.sources.formats import delimited, web_page, workbook
 from backpay.sources.formats.delimited import csv_rows, csv_sheet
 from backpay.sources.formats.web_page import html_rows
 from backpay.sources.formats.workbook import Workbook
+from backpay.sources.split_csv import exactly, read_records
+from backpay.sources.storage import materialize
 
 for _module in (delimited, web_page, workbook):
     cloudpickle.register_pickle_by_value(_module)
@@ -33,8 +38,14 @@ FILE_PROBLEMS = (
 UNREADABLE = "unreadable"
 
 _GRID = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
-_ROWS_PER_BATCH = 10_000
-BUFFERED_ROWS = 200_000
+BUFFERED_ROWS = 10_000
+
+# A task decodes files of about this size in all.
+TASK_BYTES = 32 << 20
+# A plain CSV file of a folder is read in splits if it is larger than this.
+SPLIT_BYTES = 8 << 20
+# The names that Spark's own readers pass over or cannot open.
+_UNFIT_NAME = r"(?:\A|/)[._][^/]*\z|:"
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,20 @@ class Decoding:
     csv_as_sheet: bool = False
 
 
+def is_listing(files: DataFrame) -> bool:
+    """Whether the rows only say where their files lie, and do not hold the bytes."""
+    return "file_uri" in files.columns
+
+
+def deal_files(files: DataFrame) -> DataFrame:
+    """Spread files evenly: those of one state tend to lie together, and a listing has few partitions."""
+    if is_listing(files):
+        needed = (files.agg(F.sum(F.least("file_size", F.lit(TASK_BYTES)))).first()[0] or 0) // TASK_BYTES
+    else:
+        needed = files.rdd.getNumPartitions()
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, needed), "file_id")
+
+
 def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], columns: str) -> DataFrame:
     """Turn each file into rows with ``read(state_name, file_format, file_bytes)``.
 
@@ -64,43 +89,63 @@ def map_files(files: DataFrame, read: Callable[[str, str, bytes], Iterable], col
     schema = f"file_id bigint, state_name string, {columns}, file_name string, problem string"
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     no_values = (None,) * (len(arrow_schema) - 4)
-
-    def read_wholly(*file):
-        """Nothing may leave before the end is known to be good, so a very long file is read twice."""
-        if not (data := file[-1]):
-            return ["empty" if data == b"" else f"{UNREADABLE}: Spark does not open a file of this name"]
+    batch_rows = BUFFERED_ROWS
+
+    def to_batch(rows):
+        return pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+
+    def hold_back(rows):
+        """Nothing may leave before the end is known to be good, so a long file's rows wait compressed."""
+        first = list(islice(rows, batch_rows))
+        if len(first) < batch_rows:
+            return first, ()
+        held = pa.BufferOutputStream()
+        with pa.ipc.new_stream(held, arrow_schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            while some := list(islice(rows, batch_rows)):
+                writer.write_batch(to_batch(some))
+        return first, pa.ipc.open_stream(held.getvalue())
+
+    def read_wholly(file_id, name, state, file_format, data):
+        def row(item):
+            values = (*no_values, name, item) if isinstance(item, str) else (*item, None, None)
+            return file_id, state, *values
+
+        if isinstance(data, str):
+            with open_file(data) as stream:
+                data = stream.read()
+        if not data:
+            return [row("empty" if data == b"" else f"{UNREADABLE}: Spark does not open a file of this name")], ()
         try:
-            items = iter(read(*file))
-            buffered = list(islice(items, BUFFERED_ROWS))
-            return read(*file) if sum(1 for _ in items) else buffered or ["no table"]
+            first, rest = hold_back(map(row, read(state, file_format, data)))
+            return first or [row("no table")], rest
         except MemoryError:
             raise
         except Exception as error:
-            return [f"{UNREADABLE}: {type(error).__name__}: {error}"]
-
-    def rows_of(batch):
-        for file in zip(*batch.columns):
-            file_id, name, state, file_format, data = (value.as_py() for value in file)
-            for item in read_wholly(state, file_format, data):
-                values = (*no_values, name, item) if isinstance(item, str) else (*item, None, None)
-                yield file_id, state, *values
+            return [row(f"{UNREADABLE}: {type(error).__name__}: {error}")], ()
 
     def read_all(batches):
-        rows = (row for batch in batches for row in rows_of(batch))
-        while some := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
-
-    # Decoding costs far more than moving the bytes, and the files of one state tend to lie together.
-    files = files.select("file_id", "file_name", "state_name", "file_format", "file_bytes")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    return files.repartition(tasks, "file_id").mapInArrow(read_all, schema)
+        waiting = []
+        for file in (file for batch in batches for file in zip(*batch.columns)):
+            first, rest = read_wholly(*(value.as_py() for value in file))
+            waiting += first
+            if len(waiting) >= batch_rows:
+                yield to_batch(waiting)
+                waiting = []
+            yield from rest
+        if waiting:
+            yield to_batch(waiting)
+
+    content = "file_uri" if is_listing(files) else "file_bytes"
+    dealt = deal_files(files).select("file_id", "file_name", "state_name", "file_format", content)
+    return dealt.mapInArrow(read_all, schema)
 
 
 def decode_files(files: DataFrame, how: Decoding | Mapping[str | None, Decoding]) -> DataFrame:
     """Decode workbooks, CSV files and web pages, all alike or with settings for each state.
 
     The settings under None serve all other states. Split the result with ``decoded_rows`` and
-    ``file_problems``. A CSV file or web page counts as sheet 0.
+    ``file_problems``. A CSV file or web page counts as sheet 0. A plain CSV file in a folder may have
+    any size; every other file has to fit the memory of a task.
     """
     settings = {None: how} if isinstance(how, Decoding) else how
     settings = {state: asdict(decoding) for state, decoding in settings.items()}
@@ -129,7 +174,55 @@ def decode_files(files: DataFrame, how: Decoding | Mapping[str | None, Decoding]
             table = csv_rows(data, blanks, compressed=file_format == "csv.gz")
         return ((0, None, *row) for row in enumerate(table))
 
-    return map_files(files, read, _GRID)
+    if not is_listing(files):
+        return map_files(files, read, _GRID)
+
+    def setting(value: Callable[[dict], bool]) -> Column:
+        of_states = ((F.col("state_name") == state, value(s)) for state, s in settings.items() if state)
+        return first_match([*of_states, (F.lit(True), None in settings and value(settings[None]))])
+
+    is_large = holds(
+        (F.col("file_format") == "csv")
+        & (F.col("file_size") > SPLIT_BYTES)
+        & ~F.col("file_name").rlike(_UNFIT_NAME)
+        & setting(lambda decoding: "csv" in decoding["formats"])
+    )
+    decoded = map_files(files.where(~is_large), read, _GRID)
+    large = files.where(is_large).withColumn("as_sheet", setting(lambda decoding: decoding["csv_as_sheet"]))
+    for as_sheet, uris in large.groupBy("as_sheet").agg(F.collect_list("file_uri")).collect():
+        in_splits = _decode_in_splits(large.where(F.col("as_sheet") == as_sheet), uris, as_sheet)
+        decoded = decoded.unionByName(in_splits, allowMissingColumns=True)
+    return decoded
+
+
+def _decode_in_splits(files: DataFrame, uris: list[str], as_sheet: bool) -> DataFrame:
+    """What ``csv_sheet`` or ``csv_rows`` would make of the files. Spark's reader needs their paths."""
+    records, found = read_records(files.sparkSession, [exactly(uri) for uri in uris], as_sheet)
+    named = files.join(found, "file_uri", "left").select(
+        "file_key",
+        "file_id",
+        "state_name",
+        "file_name",
+        F.when(F.isnull("file_key"), "Spark does not find it").otherwise(F.col("problem")).alias("fault"),
+    )
+    if as_sheet:
+        last_filled = F.array_max(F.transform("cells", lambda cell, n: F.when(cell != "", n + 1)))
+        records = records.withColumn("cells", F.slice("cells", 1, last_filled)).dropna(subset="cells")
+        cells = F.transform("cells", lambda cell: F.nullif(cell, F.lit("")))
+    else:
+        positions = F.sequence(F.lit(0), F.col("width") - 1)
+        cells = F.transform(positions, lambda position: blank_to_null(F.get("cells", position)))
+    heads = records if as_sheet else records.where(F.col("row_no") == 0)
+    widths = heads.groupBy("file_key").agg(F.max(F.size("cells")).alias("width"))
+    named = materialize(named.join(widths, "file_key", "left"), "csv-files")
+
+    readable = named.dropna(subset="width").select("file_key", "file_id", "state_name", "width")
+    rows = join_stored(records, readable, ["file_key"]).select(
+        "file_id", "state_name", F.lit(0).alias("sheet_no"), "row_no", cells.alias("shaped")
+    )
+    problem = F.coalesce(F.concat(F.lit(f"{UNREADABLE}: Error: "), "fault"), F.lit("no table"))
+    problems = named.where(F.isnull("width")).select("file_id", "state_name", "file_name", problem.alias("problem"))
+    return rows.withColumnRenamed("shaped", "cells").unionByName(problems, allowMissingColumns=True)
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

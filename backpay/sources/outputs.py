@@ -1,15 +1,16 @@
 """Where a job puts its tables and its lists of problems."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backpay.errors import DataQualityError, SettingsError
 from backpay.session import run_together
-from backpay.sources.csv_tables import STATE_FOLDER, read_csv, write_csv
+from backpay.sources.csv_tables import STATE_FOLDER, STATE_FOLDERS, read_csv, state_folder, write_csv
 from backpay.sources.storage import (
     exists,
     is_vacant,
@@ -55,6 +56,10 @@ class Outputs:
         """Replace the partitions of a Parquet table that ``df`` has rows for; the rest stay."""
         self._parquet(name, df, partitions, "dynamic")
 
+    def append(self, name: str, df: DataFrame, *partitions: str) -> None:
+        """Add rows to a Parquet table."""
+        df.write.mode("append").partitionBy(*partitions).parquet(self.path(name))
+
     def _parquet(self, name: str, df: DataFrame, partitions: tuple[str, ...], mode: str) -> None:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*partitions).parquet(self.path(name))
@@ -65,21 +70,59 @@ class Outputs:
             return self.spark.read.parquet(self.path(name))
         return read_if_written(self.spark, self.path(name), schema)
 
-    def csv(self, name: str, df: DataFrame, by_state: bool = False, compress: bool = False) -> None:
-        """Write a CSV table."""
-        write_csv(df, self.path(name), by_state, compress, mode="overwrite")
+    def replace_states(self, name: str, df: DataFrame, states: Collection[str]) -> None:
+        """Make ``df`` all that some states' folders of a Parquet table hold; the other folders stay."""
+
+        def write(rows: DataFrame, table: str, overwriting: str) -> None:
+            self._parquet(table, rows, (STATE_FOLDER,), overwriting)
+
+        self._by_state(name, df.withColumn(STATE_FOLDER, state_folder()), states, write)
+
+    def csv(
+        self,
+        name: str,
+        df: DataFrame,
+        by_state: bool = False,
+        compress: bool = False,
+        states: Collection[str] | None = None,
+    ) -> None:
+        """Write a CSV table, or only the folders of some ``states`` in one that is kept by state."""
+
+        def write(rows: DataFrame, table: str, overwriting: str) -> None:
+            write_csv(rows, self.path(table), by_state or states is not None, compress, "overwrite", overwriting)
 
-    def documents(self, name: str, df: DataFrame, suffix: str, keep_others: bool = False) -> None:
-        """Write the ``text`` of each row to the file ``state=<state>/<state><suffix>``."""
-        writer = df.repartition(STATE_FOLDER).select(STATE_FOLDER, "text").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        writer.partitionBy(STATE_FOLDER).text(self.path(name))
+        self._by_state(name, df if states is None else df.withColumn(STATE_FOLDER, state_folder()), states, write)
+
+    def documents(self, name: str, df: DataFrame, suffix: str, states: Collection[str] | None = None) -> None:
+        """Write the ``text`` of each row to ``state=<state>/<state><suffix>``, for all states or for some."""
+
+        def write(rows: DataFrame, table: str, overwriting: str) -> None:
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwriting)
+            writer.partitionBy(STATE_FOLDER).text(self.path(table))
+
+        self._by_state(name, df.repartition(STATE_FOLDER).select(STATE_FOLDER, "text"), states, write)
         name_files_after_partitions(self.spark, self.path(name), suffix)
 
-    def report(self, name: str, problems: DataFrame, fatal: bool = False) -> None:
-        """Write a list of problems to ``problems/<name>``. A strict run stops if it has any."""
+    def _by_state(self, name: str, df: DataFrame, states: Collection[str] | None, write: Callable) -> None:
+        """Spark replaces only the folders that it has rows for. So a state that has none is written apart."""
+        if states is None or not exists(self.spark, self.path(name)):
+            write(df, name, "static")
+        elif states:
+            written = Observation()
+            write(df.observe(written, F.collect_set(STATE_FOLDER).alias("folders")), name, "dynamic")
+            for folder in set(STATE_FOLDERS).intersection(states).difference(written.get["folders"]):
+                if exists(self.spark, self.path(part := f"{name}/{STATE_FOLDER}={folder}")):
+                    write(df.limit(0), part, "static")
+
+    def report(
+        self, name: str, problems: DataFrame, fatal: bool = False, states: Collection[str] | None = None
+    ) -> None:
+        """Write a list of problems, or some states' part of it, to ``problems/<name>``.
+
+        A strict run stops if the list has any.
+        """
         path = self.path(f"problems/{name}")
-        self.csv(f"problems/{name}", problems)
+        self.csv(f"problems/{name}", problems, states=states)
         if self.strict or fatal:
             examples = read_csv(self.spark, path, problems.schema).take(_EXAMPLES)
             if examples:
@@ -88,7 +131,10 @@ class Outputs:
 
     def publish(self, problems: Mapping[str, DataFrame], *writes: Callable[[], object]) -> None:
         """Report problems and run the writes. A strict run that finds problems writes nothing."""
-        reports = [partial(self.report, name, found) for name, found in problems.items()]
+        self.publish_after([partial(self.report, name, found) for name, found in problems.items()], writes)
+
+    def publish_after(self, reports: Sequence[Callable[[], object]], writes: Sequence[Callable[[], object]]) -> None:
+        """Like ``publish``, for calls of ``report`` that have settings of their own."""
         if self.strict:
             run_together(self.spark, reports)
             run_together(self.spark, writes)

@@ -4,39 +4,73 @@ Agencies' deliveries lie at any depth under a folder named for their state, like
 Hand-kept files lie under ``hand``. The table ``raw_files`` holds the same, one row per file.
 """
 
+import hashlib
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from backpay.errors import SettingsError
 from backpay.functions.text import ascii_lower, look_up
 from backpay.schema import STATES
-from backpay.sources.csv_tables import state_slug
-from backpay.sources.storage import count_files, full_path, list_files
+from backpay.sources import folder_source
+from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
+from backpay.sources.files import deal_files, is_listing
+from backpay.sources.folder_source import OTHER_SHELF, can_open, open_file
+from backpay.sources.outputs import Outputs
+from backpay.sources.storage import count_files, full_path, list_files, materialize
 from backpay.sources.tables import read_table
 
-HAND_KEPT = "hand/"
+# Besides a state's, a job can ask for the hand-kept files, and for those in no known folder.
+HAND, STRAY = "hand", OTHER_SHELF
+HAND_KEPT = f"{HAND}/"
 
+_STATES = {state_slug(state): state for state in STATES}
 _FORMAT = r"(?<=\.)(?:xlsx|csv|csv\.gz|html|pdf)\z"
 # The kinds of file that Ohio, Utah and Texas send besides the usual "claims".
 _OTHER_KINDS = r"\A(?:folders|amounts|dates|employers|ledger)"
 
+_VERSION = ["file_name", "file_size", "modified_ns"]
+_DIGESTS = "file_name string, file_size bigint, modified_ns bigint, file_digest string"
+
+
+def read_raw_files(
+    spark: SparkSession, data_dir: str, files_dir: str | None = None, only: Iterable[str] | None = None
+) -> DataFrame:
+    """The files of the folder ``files_dir`` or, without one, of the table ``raw_files``.
 
-def read_raw_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
-    """All files of the folder ``files_dir`` or, without one, of the table ``raw_files``.
+    ``only`` names the states wanted, and ``HAND`` or ``STRAY``; no other folder is then looked at.
 
-    They have the columns of ``export_files`` and ``file_kind``. ``file_name`` is the path under the
-    folder; ``state_name`` and ``file_format`` are null where the path names none.
+    The rows have ``file_id``, ``state_name``, ``file_name``, ``file_format`` and ``file_kind``.
+    ``file_name`` is the path under the folder; ``state_name`` and ``file_format`` are null where the
+    path names none. Rows of the table also have ``file_bytes``. Those of a folder have ``file_uri``,
+    ``file_size`` and ``modified_ns`` instead, and a file is opened only by the task that needs it.
     """
-    files = _scan_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "raw_files")
+    if not files_dir:
+        files = _with_shelf(read_table(spark, data_dir, "raw_files"))
+    elif can_open(root := full_path(spark, files_dir).rstrip("/")):
+        files = _list_folder(spark, root)
+    else:
+        files = _with_shelf(_load_through_hadoop(spark, root))
+    if only is not None:
+        shelves = set(map(state_slug, only))
+        if unknown := shelves - {HAND, STRAY, *_STATES}:
+            raise SettingsError(f"no state is called {', '.join(sorted(unknown))}")
+        files = files.where(F.col("shelf").isin(*shelves))
+    if is_listing(files):
+        # All steps of a job then see the same files, whatever arrives meanwhile.
+        files = materialize(files, "listing")
     path = F.col("file_path")
-    states = {state_slug(state): state for state in STATES}
     kind = F.regexp_substr(F.substring_index(path, "/", -1), F.lit(_OTHER_KINDS))
     return files.select(
         "file_id",
-        look_up(F.regexp_extract(path, r"\A([^/]*)/", 1), states).alias("state_name"),
+        look_up(F.col("shelf"), _STATES).alias("state_name"),
         path.alias("file_name"),
         F.regexp_substr(ascii_lower(path), F.lit(_FORMAT)).alias("file_format"),
         F.coalesce(kind, F.lit("claims")).alias("file_kind"),
-        "file_bytes",
+        *(name for name in files.columns if name not in ("file_id", "file_path", "shelf")),
     )
 
 
@@ -56,19 +90,65 @@ def misplaced_files(delivered: DataFrame) -> DataFrame:
     return misplaced.select("state_name", "file_id", "file_name", F.lit("no state").alias("problem"))
 
 
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A file's id is a hash of its path under the folder, so it stays as other files come and go.
+def with_digests(files: DataFrame) -> DataFrame:
+    """The files with their ``file_size`` and the SHA-256 of their bytes, ``file_digest``, but without those."""
+    if not is_listing(files):
+        size = F.octet_length("file_bytes").cast("long")
+        return files.withColumns({"file_size": size, "file_digest": F.sha2("file_bytes", 256)}).drop("file_bytes")
+
+    def digest(uri: str) -> str:
+        with open_file(uri) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
+    @F.arrow_udf("string")
+    def digests(uris: pa.Array) -> pa.Array:
+        return pa.array(map(digest, uris.to_pylist()), pa.string())
+
+    return deal_files(files).withColumn("file_digest", digests("file_uri"))
+
+
+def with_remembered_digests(out: Outputs, files: DataFrame) -> DataFrame:
+    """Like ``with_digests``, but a folder's file is read only if ``out`` has not met its path, size and time."""
+    if not is_listing(files):
+        return with_digests(files)
+
+    def known() -> DataFrame:
+        return out.read("file_digests", StructType.fromDDL(_DIGESTS)).dropDuplicates(_VERSION)
+
+    if not (new := files.join(known(), _VERSION, "anti")).isEmpty():
+        digests = with_digests(new).select(*_VERSION, "file_digest", state_folder().alias(STATE_FOLDER))
+        out.append("file_digests", digests.hint("rebalance", STATE_FOLDER), STATE_FOLDER)
+    return files.join(known(), _VERSION)
+
+
+def _with_shelf(files: DataFrame) -> DataFrame:
+    folder = F.regexp_extract("file_path", r"\A([^/]*)/", 1)
+    return files.withColumn("shelf", F.when(folder.isin(HAND, *_STATES), folder).otherwise(STRAY))
+
+
+def _path_id() -> Column:
+    """A file's id is a hash of its path under the folder, so it stays as other files come and go."""
+    return F.shiftrightunsigned(F.xxhash64("file_path"), 1)
+
+
+def _list_folder(spark: SparkSession, root: str) -> DataFrame:
+    folder_source.register(spark)
+    options = {"shelves": ",".join([HAND, *_STATES]), "tasks": spark.sparkContext.defaultParallelism}
+    listed = spark.read.format(folder_source.FORMAT).load(root, **options)
+    return listed.withColumns({"file_id": _path_id(), "file_uri": F.concat(F.lit(f"{root}/"), "file_path")})
+
+
+def _load_through_hadoop(spark: SparkSession, root: str) -> DataFrame:
+    """For a file system that Python cannot open. The driver lists it, as for any of Spark's file sources.
 
     Spark passes over empty files and over names that start with a dot or an underscore. Those are
     listed apart, the latter without bytes, so that they are reported and not lost.
     """
-    prefix = len(full_path(spark, folder).rstrip("/")) + 1
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = found.select(F.substr("path", F.lit(prefix + 1)).alias("file_path"), "content")
-    if found.count() < count_files(spark, folder):
-        sizes = [(path[prefix:], size) for path, size in list_files(spark, folder)]
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = found.select(F.substr("path", F.lit(len(root) + 2)), "content").toDF("file_path", "file_bytes")
+    if found.count() < count_files(spark, root):
+        sizes = [(path[len(root) + 1 :], size) for path, size in list_files(spark, root)]
         listed = spark.createDataFrame(sizes, "file_path string, size bigint")
         passed_over = listed.join(files.select("file_path"), "file_path", "left_anti")
         files = files.union(passed_over.select("file_path", F.when(F.col("size") == 0, F.lit(b""))))
-    file_id = F.shiftrightunsigned(F.xxhash64("file_path"), 1)
-    return files.select(file_id.alias("file_id"), "file_path", F.col("content").alias("file_bytes"))
+    return files.withColumn("file_id", _path_id())

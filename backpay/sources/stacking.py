@@ -17,7 +17,7 @@ from backpay.sources.storage import materialize
 
 GRID_COLUMNS = ("row_id", "file_id", "state_name", "file_kind", "sheet_no", "sheet_name", "row_no", "cells")
 
-_AS_SHEETS = Decoding((*CSV_FORMATS, "xlsx", "html"), csv_as_sheet=True)
+AS_SHEETS = Decoding((*CSV_FORMATS, "xlsx", "html"), csv_as_sheet=True)
 
 
 class Stack(NamedTuple):
@@ -32,7 +32,7 @@ def stack_files(delivered: DataFrame, exceptions: Mapping[str, Decoding] | None
     exceptions = exceptions or {}
     placed = delivered.dropna(subset="state_name")
     is_pdf = holds(F.col("file_format") == "pdf") & ~F.col("state_name").isin(*exceptions)
-    others = decode_files(placed.where(~is_pdf), {None: _AS_SHEETS, **exceptions})
+    others = decode_files(placed.where(~is_pdf), {None: AS_SHEETS, **exceptions})
     sheets, pages = run_together(
         delivered.sparkSession,
         [lambda: materialize(others, "sheets"), lambda: decode_pdfs(placed.where(is_pdf))],

@@ -1,16 +1,22 @@
 """Tables that are kept state by state, so that a rerun replaces only the states that changed."""
 
-from collections.abc import Callable, Mapping
+import json
+import threading
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backpay.functions.text import look_up
-from backpay.schema import STATES
-from backpay.sources.csv_tables import STATE_FOLDER, state_folder, state_slug
+from backpay.session import run_together
+from backpay.sources.csv_tables import STATE_FOLDER, state_slug
 from backpay.sources.outputs import Outputs
-from backpay.sources.storage import Marker, fingerprint, read_text
+from backpay.sources.storage import fingerprint, read_text, write_text
+
+# For each state, by its name or that of its folder, a digest of what its rows are made from.
+Stamps = Mapping[str, str]
 
 
 def content_digests(df: DataFrame, group: Column) -> dict[str, str]:
@@ -20,46 +26,61 @@ def content_digests(df: DataFrame, group: Column) -> dict[str, str]:
 
 
 class StateStore:
-    """Tables with a folder per state, and a marker per state with the stamp of what it was made from.
+    """Tables with a folder per state, and a manifest with the stamp of every state that is whole.
 
-    Rows carry the same stamp as the marker. That hides the old rows of a state whose new input
-    yields none, and which therefore had no folder replaced. Stamps are keyed by state name.
+    A state leaves the manifest before its folders change and returns afterwards, so what a stopped run
+    left half-written is never read. The manifest goes to two files in turn, and a stop can spoil only
+    the newer. It also remembers the tables' columns; ``schemas`` gives those of tables that may never
+    have been written. One job at a time may use a store.
     """
 
-    def __init__(self, out: Outputs, schemas: Mapping[str, StructType]):
-        self.out, self.schemas = out, schemas
-
-    def is_current(self, state: str, stamp: str) -> bool:
-        """Whether the state's stored rows are whole and were made from what the stamp stands for."""
-        return self._marker(state, stamp).is_done()
-
-    def replace(self, stamps: Mapping[str, str], make: Callable[[], Mapping[str, DataFrame | None]]) -> None:
-        """Store the tables that ``make`` returns as all rows of the stamped states."""
-        markers = [self._marker(*entry) for entry in stamps.items()]
-        for marker in markers:
-            marker.begin()
-        labels = {"stamp": look_up(F.col("state_name"), stamps), STATE_FOLDER: state_folder()}
-        for name, rows in make().items():
-            if rows is not None:
-                stamped = rows.select(*self.schemas[name].names).withColumns(labels)
-                self.out.replace_partitions(name, stamped, STATE_FOLDER)
-        for marker in markers:
-            marker.finish()
+    def __init__(self, out: Outputs, schemas: Mapping[str, StructType] | None = None):
+        self.out, self._declared, self._lock = out, schemas or {}, threading.Lock()
+        copies = [{"version": 0, "stamps": {}, "schemas": {}}]
+        for number in range(2):
+            with suppress(json.JSONDecodeError):
+                copies.append(json.loads(read_text(out.spark, self._manifest_path(number)) or ""))
+        self._manifest = max(copies, key=lambda manifest: manifest["version"])
 
     def finished(self) -> dict[str, str]:
-        """The stamp of every state whose stored rows are whole."""
-        stamps = {state: read_text(self.out.spark, self._marker_path(state)) for state in STATES}
-        return {state: stamp for state, stamp in stamps.items() if stamp}
-
-    def read(self, name: str, stamps: Mapping[str, str]) -> DataFrame:
-        """The rows of a table that bear their state's stamp."""
-        schema = StructType(list(self.schemas[name])).add("stamp", "string").add(STATE_FOLDER, "string")
-        folder, by_folder = F.col(STATE_FOLDER), {state_slug(state): stamp for state, stamp in stamps.items()}
-        is_current = folder.isin(*by_folder) & (F.col("stamp") == look_up(folder, by_folder))
-        return self.out.read(name, schema).where(is_current).select(*self.schemas[name].names)
-
-    def _marker_path(self, state: str) -> str:
-        return self.out.path(f"_finished_states/{state_slug(state)}")
-
-    def _marker(self, state: str, stamp: str) -> Marker:
-        return Marker(self.out.spark, self._marker_path(state), stamp)
+        """The stamp of every state whose stored rows are whole, by folder."""
+        return dict(sorted(self._manifest["stamps"].items()))
+
+    def outdated(self, stamps: Stamps) -> dict[str, str]:
+        """Those of the stamps whose state is unfinished or was made from something else."""
+        finished = self.finished()
+        return {state: stamp for state, stamp in stamps.items() if finished.get(state_slug(state)) != stamp}
+
+    def replace(self, stamps: Stamps, make: Callable[[], Mapping[str, DataFrame | None]]) -> None:
+        """Store the tables that ``make`` returns as all rows of the stamped states, if there are any such."""
+        if not (by_folder := {state_slug(state): stamp for state, stamp in stamps.items()}):
+            return
+        self._record(dict.fromkeys(by_folder), {})
+        tables = {
+            name: rows.select(self._declared[name].names) if name in self._declared else rows
+            for name, rows in make().items()
+            if rows is not None
+        }
+        writes = (partial(self.out.replace_states, name, rows, by_folder) for name, rows in tables.items())
+        run_together(self.out.spark, writes)
+        self._record(by_folder, {name: rows.schema.jsonValue() for name, rows in tables.items()})
+
+    def read(self, name: str, states: Iterable[str] | None = None) -> DataFrame:
+        """A table's rows of all finished states, or of some. No other state's folder is opened."""
+        folders = self.finished().keys() & (self.finished() if states is None else map(state_slug, states))
+        columns = self._declared.get(name) or StructType.fromJson(self._manifest["schemas"][name])
+        stored = self.out.read(name, StructType(list(columns)).add(STATE_FOLDER, "string"))
+        return stored.where(F.col(STATE_FOLDER).isin(*folders)).drop(STATE_FOLDER)
+
+    def _record(self, stamps: Mapping[str, str | None], schemas: Mapping[str, dict]) -> None:
+        with self._lock:
+            manifest = {
+                "version": self._manifest["version"] + 1,
+                "stamps": {state: stamp for state, stamp in (self._manifest["stamps"] | stamps).items() if stamp},
+                "schemas": self._manifest["schemas"] | schemas,
+            }
+            write_text(self.out.spark, self._manifest_path(manifest["version"] % 2), json.dumps(manifest))
+            self._manifest = manifest
+
+    def _manifest_path(self, number: int) -> str:
+        return self.out.path(f"_states_{number}.json")

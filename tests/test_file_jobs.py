@@ -135,17 +135,20 @@ def test_files_can_come_from_a_folder(spark, tmp_path):
     assert rows(result, "state_name", "employer_name") == [("Maryland", "Crab Co")]
 
 
-def test_a_folder_loses_no_file(spark, tmp_path):
+@pytest.mark.parametrize("python_can_open", [True, False])
+def test_a_folder_loses_no_file(spark, tmp_path, monkeypatch, python_can_open):
+    monkeypatch.setattr("backpay.sources.raw_files.can_open", lambda _: python_can_open)
     export = b"EMPLOYERNAME\nPine Co\n"
     files = {
         "maine/2021/second try/b.csv": export, "maine/a.csv": b"", "maine/_c.csv": export, "d.csv": export,
     }
     folder = write_folder(tmp_path / "raw 100%", files | {"Maine/e.csv": export})
     result = transforms.transform_maine_maryland(spark, "unused", out_dir=str(tmp_path), files_dir=folder)
-    assert rows(result, "state_name", "employer_name") == [("Maine", "Pine Co")]
+    assert rows(result, "state_name", "employer_name") == [("Maine", "Pine Co")] * (1 + python_can_open)
+    hidden = {} if python_can_open else {"maine/_c.csv": "unreadable"}
     reported = csv_records(tmp_path / "transform_maine_maryland/problems/files")
     assert {record["file_name"]: record["problem"].split(":")[0] for record in reported} == {
-        "maine/a.csv": "empty", "maine/_c.csv": "unreadable", "d.csv": "no state", "Maine/e.csv": "no state",
+        "maine/a.csv": "empty", "d.csv": "no state", "Maine/e.csv": "no state", **hidden,
     }
     with pytest.raises(DataQualityError):
         exports.read_csv_exports(spark, "unused", strict=True, files_dir=folder)

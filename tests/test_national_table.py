@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from backpay.errors import DataQualityError, SettingsError
+from backpay.operators.validate import apply_types, failed_checks, store_and_check
 from backpay.plans import enrichment, national, national_table
 from backpay.plans.claims import normalize_claims
 from backpay.schema import CANONICAL_COLUMNS, OWED, REASON, WON
-from tests.support import arrow_table, csv_records, file_times, rows, violations, write_tables
+from backpay.sources.tables import read_table
+from tests.support import arrow_table, csv_records, file_times, rows, spark_jobs, violations, write_tables
 
 OLD, NEW = datetime(2022, 12, 1), datetime(2022, 12, 2)
 
@@ -138,3 +140,22 @@ def test_the_felony_table_is_ordered_and_names_states_without_a_threshold(spark,
     ]
     with pytest.raises(DataQualityError, match="zone"):
         national.felony_share(spark, tables, strict=True)
+
+
+def test_failed_checks_are_counted_by_the_pass_that_stores_the_rows(spark, data_dir, tmp_path):
+    typed = apply_types(read_table(spark, data_dir, "state_outputs"))
+    with spark_jobs(spark) as jobs:
+        _, counts = store_and_check(typed, lambda watched: watched.write.parquet(str(tmp_path / "typed")))
+    report = national_table.validation_report(spark, data_dir).where("check_name != 'unique'")
+    expected = rows(report.groupBy("check_name", "column_name").sum("n_rows"))
+    assert len(jobs) == 1 and rows(failed_checks(counts).drop("n_checked")) == expected != []
+
+
+def test_a_strict_run_with_a_failed_check_publishes_nothing(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", state_outputs=violations({}, {"date_paid": "soon", "state_name": "ohio"}))
+    for job in (national_table.stage_state_outputs, national_table.merge_state_outputs):
+        with pytest.raises(DataQualityError, match="date_paid"):
+            job(spark, tables, str(tmp_path), strict=True)
+        counted = csv_records(tmp_path / job.__name__ / "problems/failed_checks")
+        assert [tuple(r.values()) for r in counted] == [("type", "date_paid", "1", "2"), ("domain", "state_name", "1", "2")]
+    assert not (tmp_path / "merge_state_outputs/national").exists()

@@ -131,7 +131,7 @@ def test_an_agency_without_a_recipe_can_be_read_from_csv(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
     spec = SourceSpec({"employer_name": "Firm", "case_status": "Stage", "amount_claimed": "Amt. Due"})
     maps = session.createDataFrame(arrow_table("value_maps", status_map(("A", "open"), ("B", "drop"))))
-    result = normalize_csv(session, str(tmp_path / "in"), "Ohio", spec, maps, multiline=False)
+    result = normalize_csv(session, str(tmp_path / "in"), "Ohio", spec, maps)
     assert rows(result, "row_id", "employer_name", "case_status", "amount_claimed") == [
         (n, f"Firm {n}", "open", n) for n in range(0, 3000, 2)
     ]

@@ -48,7 +48,8 @@ class TestFullRebuild:
         folder = tmp_path_factory.mktemp("rebuild")
         tables = write_tables(folder / "in", **read_tables(small_data_dir))
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-            patch.setattr(rebuild, "write_reports", stop)
+            patch.setattr(rebuild, "report_states", stop)
+            patch.setattr(rebuild, "analyze_states", stop)
             rebuild.full_rebuild(spark, tables, str(folder))
         return folder
 

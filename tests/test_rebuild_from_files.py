@@ -11,7 +11,7 @@ from backpay.errors import DataQualityError
 from backpay.plans import deliveries
 from backpay.plans.harmonize import harmonize_sources
 from backpay.plans.rebuild import full_rebuild, rebuild_from_files
-from tests.sample_files import write_folder
+from tests.sample_files import blanked, write_folder
 from tests.support import assert_same_rows, csv_records, file_times, read_tables, rows, write_tables
 
 
@@ -99,6 +99,13 @@ def test_a_new_file_redoes_only_its_state_and_the_later_stages(spark, small_data
         "decode", "transform", "merge", "enrichment", "reports", "analysis",
     }
     assert {parts[2] for parts in written if parts[0] in ("decode", "transform")} == {"state=illinois"}
+    assert {part for parts in written for part in parts if part.startswith("state=")} == {"state=illinois"}
+
+
+def test_a_rerun_on_an_unchanged_folder_reads_no_file(spark, small_data_dir, folder):
+    summary = rows(rebuild(spark, small_data_dir, folder))
+    with blanked(folder / "raw"):
+        assert rows(rebuild(spark, small_data_dir, folder)) == summary
 
 
 def test_a_strict_run_stops_on_an_unread_file(spark, small_data_dir, tmp_path):

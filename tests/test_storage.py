@@ -43,7 +43,7 @@ def test_csv_lines_are_numbered_across_files_and_splits_without_being_sorted(spa
         (tmp_path / name).write_text("Line No.\n" + "".join(f"{number}\n" for number in numbers))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1_500)
-    numbered = read_numbered(session, str(tmp_path), multiline=False)
+    numbered = read_numbered(session, str(tmp_path))
     assert rows(numbered, "row_id", "`Line No.`") == [(number, str(number)) for number in range(2_000)]
     numbered.explain()
     assert "Sort" not in capsys.readouterr().out
