@@ -11,10 +11,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backpay.llm.batches import Ragged, map_slices, run_offsets, scramble
+from backpay.llm.batches import Ragged, map_slices, ranges, run_offsets, scramble
 from backpay.llm.pigeonhole import Segments
 from backpay.llm.words import hashed_shingle_sets
 
@@ -22,81 +22,108 @@ SHINGLES_PER_BUCKET = 1_000_000
 _MAX_TASKS = 1 << 18
 # A subset that more documents of one slice hold than this is salted.
 _HOT_HOLDERS = 16
+# So many of a document's subsets, those with the lowest signatures, also ask who else holds them.
+_HINTS = 12
 _POSTING = ("key", "doc_id", "needed")
 
 
 def screen(docs: DataFrame, n_shingles: int, width: int, percent: int) -> DataFrame:
     """The ``doc_id`` of every document that may have a partner, once for each band in which it may.
 
-    If it shares many subsets with smaller ids, ``neighbor`` is the one that is first to hold most of
-    them. That is only a hint on which documents to bring together. ``n_shingles`` is the corpus size.
+    ``neighbor`` is the smaller id that is the first holder of most of a fixed sample of its subsets, if
+    of two at least. That is only a hint on which documents to bring together. ``n_shingles`` is the
+    corpus size.
     """
-    n_buckets = max(1, math.ceil(n_shingles / SHINGLES_PER_BUCKET))
+    hints = F.col("hints")
+
+    def support(holder: Column) -> Column:
+        n = F.size(F.filter(hints, lambda other: other == holder))
+        return F.when(n >= F.least(F.lit(2), "needed"), F.struct((-n).alias("rank"), holder.alias("holder")))
+
+    return (
+        cast_votes(docs, max(1, math.ceil(n_shingles / SHINGLES_PER_BUCKET)), width, percent)
+        .groupBy("doc_id", "needed")
+        .agg(F.count("*").alias("shared"), F.collect_list("hint").alias("hints"))
+        .where(F.col("shared") >= F.col("needed"))
+        .select("doc_id", F.array_min(F.transform(hints, support))["holder"].alias("neighbor"))
+    )
+
+
+def cast_votes(docs: DataFrame, n_buckets: int, width: int, percent: int) -> DataFrame:
+    """One row for each subset of a document that has another holder, however many buckets there are."""
 
     def post(batches):
+        poster = None
         for batch in batches:
-            segments = Segments(hashed_shingle_sets(batch["text"], width), percent)
-            yield _post_subsets(batch["doc_id"].to_numpy(), segments, n_buckets)
+            doc_ids = batch["doc_id"].to_numpy()
+            poster = poster or _Poster(n_buckets, salt=scramble(doc_ids[:1]))
+            yield poster.post(doc_ids, Segments(hashed_shingle_sets(batch["text"], width), percent))
 
-    with_earlier = F.when(F.col("holder") < F.col("doc_id"), F.col("shared"))
-    closest = F.when(2 * F.sum(with_earlier) >= F.col("needed"), F.max_by("holder", with_earlier))
-    # Salts follow the slices, so a task that is run again has to see its rows in the same order.
+    # What is salted depends on the slices, so a task that is run again has to see its rows in the same order.
     ordered = docs.sortWithinPartitions("doc_id", "text")
     return (
         map_slices(ordered, "text", post, "bucket int, key array<int>, doc_id array<bigint>, needed array<int>")
         .repartitionById(min(n_buckets, _MAX_TASKS), "bucket")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "doc_id bigint, needed int, holder bigint, shared bigint")
-        .groupBy("doc_id", "needed", "holder")
-        .agg(F.sum("shared").alias("shared"))
-        .groupBy("doc_id", "needed")
-        .agg(F.sum("shared").alias("total"), closest.alias("neighbor"))
-        .where(F.col("total") >= F.col("needed"))
-        .select("doc_id", "neighbor")
+        .applyInArrow(_find_shared, "doc_id bigint, needed int, hint bigint")
     )
 
 
-def _post_subsets(doc_ids: np.ndarray, segments: Segments, n_buckets: int) -> pa.RecordBatch:
-    """One row of postings per bucket, each with how many subsets its document ``needed`` to share.
+class _Poster:
+    """Sends the subsets of one task's documents to their buckets.
 
-    A signature travels as its bucket and 32 more bits; a chance collision only lets a document pass.
-    The holders of a hot subset meet in a bucket of this slice's own, and the first of them stands for
+    The holders of a hot subset meet in a bucket of this task's own, and the first of them stands for
     them all in the subset's usual bucket.
     """
-    filled = np.flatnonzero(np.bincount(segments.of_token))
-    needed = np.bincount(segments.placement[filled]) - segments.slack
-    # A set whose empty segments alone could match a partner passes by meeting itself.
-    filled = np.concatenate([filled, filled[needed[segments.placement[filled]] <= 0]])
-    signatures, placement = segments.subsets[filled], segments.placement[filled]
-    holders = doc_ids[segments.set_no[placement]]
-
-    numbers, _ = pd.factorize(signatures)
-    hot = np.flatnonzero(np.bincount(numbers)[numbers] > _HOT_HOLDERS)
-    hot = hot[np.lexsort((holders[hot], signatures[hot]))]
-    deputies = hot[run_offsets(signatures[hot])[:-1]]
-    posted = np.concatenate([np.arange(len(signatures)), deputies])
-    addresses = signatures[posted]
-    addresses[hot] ^= scramble(doc_ids[:1])
-
-    buckets = ((addresses >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    runs, posted = run_offsets(buckets[order]), posted[order]
-    keys = signatures[posted].astype(np.int32)
-    columns = (keys, holders[posted], needed[placement[posted]].astype(np.int32))
-    lists = [Ragged(column, runs).to_arrow() for column in columns]
-    return pa.record_batch([buckets[order[runs[:-1]]].astype(np.int32), *lists], ["bucket", *_POSTING])
-
-
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """How many of a document's subsets in this bucket have several holders, by the first ``holder``."""
+
+    def __init__(self, n_buckets: int, salt: np.ndarray):
+        self._n_buckets, self._salt = n_buckets, salt
+        self._has_deputy = np.empty(0, np.uint64)
+
+    def post(self, doc_ids: np.ndarray, segments: Segments) -> pa.RecordBatch:
+        """One row of postings per bucket, each with how many subsets its document ``needed`` to share.
+
+        A signature travels as its bucket and 31 more bits; a chance collision only lets a document pass.
+        The last bit of the key asks for a hint.
+        """
+        filled = np.flatnonzero(np.bincount(segments.of_token))
+        needed = np.bincount(segments.placement[filled]) - segments.slack
+        # A set whose empty segments alone could match a partner passes by meeting itself.
+        filled = np.concatenate([filled, filled[needed[segments.placement[filled]] <= 0]])
+        signatures, placement = segments.subsets[filled], segments.placement[filled]
+        holders = doc_ids[segments.set_no[placement]]
+
+        keys = signatures.astype(np.int32) & ~1
+        lowest_first = np.argsort(placement << 32 | keys.view(np.uint32), kind="stable")
+        keys[lowest_first[ranges(0, np.bincount(placement)) < _HINTS]] |= 1
+
+        numbers, _ = pd.factorize(signatures)
+        hot = np.flatnonzero(np.bincount(numbers)[numbers] > _HOT_HOLDERS)
+        hot = hot[np.lexsort((holders[hot], signatures[hot]))]
+        deputies = hot[run_offsets(signatures[hot])[:-1]]
+        deputies = deputies[~np.isin(signatures[deputies], self._has_deputy)]
+        self._has_deputy = np.concatenate([self._has_deputy, signatures[deputies]])
+        posted = np.concatenate([np.arange(len(signatures)), deputies])
+        addresses = signatures[posted]
+        addresses[hot] ^= self._salt
+
+        buckets = (addresses >> np.uint64(32)) % np.uint64(self._n_buckets)
+        order = np.argsort(buckets.astype(np.min_scalar_type(self._n_buckets)), kind="stable")
+        runs, posted = run_offsets(buckets[order]), posted[order]
+        columns = (keys[posted], holders[posted], needed[placement[posted]].astype(np.int32))
+        lists = [Ragged(column, runs).to_arrow() for column in columns]
+        return pa.record_batch([buckets[order[runs[:-1]]].astype(np.int32), *lists], ["bucket", *_POSTING])
+
+
+def _find_shared(bucket: pa.Table) -> pa.Table:
+    """The postings whose subset has several holders. Those that ask get the first holder, if it is another."""
     keys, doc_ids, needed = (pc.list_flatten(bucket[name]).to_numpy() for name in _POSTING)
     order = np.argsort(keys)
-    runs = run_offsets(keys[order])
+    runs = run_offsets(keys[order] >> 1)
     n_holders = np.diff(runs)
     first_holders = np.minimum.reduceat(doc_ids[order], runs[:-1])
     is_shared = n_holders > 1
     shared = order[np.repeat(is_shared, n_holders)]
     holders = np.repeat(first_holders[is_shared], n_holders[is_shared])
-    votes = pa.table([doc_ids[shared], needed[shared], holders], ["doc_id", "needed", "holder"])
-    counted = votes.group_by(votes.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shared"})
+    hints = pa.array(holders, mask=(keys[shared] & 1 == 0) | (holders == doc_ids[shared]))
+    return pa.table([doc_ids[shared], needed[shared], hints], ["doc_id", "needed", "hint"])

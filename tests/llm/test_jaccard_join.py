@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -163,3 +164,12 @@ class TestInSmallBlocks:
         texts = [" ".join(edited(rng, words, 1) + [f"v{number}"]) for number in range(1_500)]
         assert set(rows(group_similar(documents(spark, texts)), "component_id")) == {(0,)}
         assert visits == [0]
+
+
+def test_the_votes_of_the_screen_do_not_grow_with_the_buckets(spark):
+    rng = random.Random(8)
+    originals = [prose(rng, 300) for _ in range(40)]
+    docs = documents(spark, [" ".join(edited(rng, words, 3)) for words in originals for _ in range(3)])
+    few, many = (rows(jaccard_screen.cast_votes(docs, n_buckets, 5, 80)) for n_buckets in (1, 50))
+    hinted = Counter(vote[:2] for vote in many if vote[2] is not None)
+    assert few == many and 0 < max(hinted.values()) <= 12
