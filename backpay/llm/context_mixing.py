@@ -7,6 +7,7 @@ refines the result. See Mahoney, "Adaptive weighing of context models for lossle
 (2005).
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from backpay.llm.batches import Ragged, offsets_of, ranges, run_offsets, scrambl
 SHORT_ORDERS = {0: 8, 1: 16, 2: 19, 3: 21}
 SHORT_SLOTS = sum(1 << bits for bits in SHORT_ORDERS.values())
 # These contexts stop at the space before the current word, and their number grows with the corpus.
+# What whole earlier words tell is left to ``word_guesses``.
 LONG_ORDERS = (5, 7)
 # So many bytes at the start of a fragment of text are not predicted, but serve as context.
 LEAD_BYTES = max(SHORT_ORDERS)
@@ -62,6 +64,11 @@ def _contexts(events: np.ndarray, order: int) -> np.ndarray:
     return (events >> 8 * (_HISTORY - order)) & ((1 << 8 * order) - 1)
 
 
+def long_contexts(events: np.ndarray) -> np.ndarray:
+    """The bytes before each event that all of its long contexts include."""
+    return _contexts(events, min(LONG_ORDERS))
+
+
 def _short_slots(events: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:
     first_slot = 0
     for order, address_bits in SHORT_ORDERS.items():
@@ -88,6 +95,10 @@ class Evidence(NamedTuple):
     nodes: np.ndarray
     bits: np.ndarray
 
+    def take(self, events: np.ndarray) -> "Evidence":
+        """The evidence on some of the events."""
+        return Evidence(*(array.take(events, axis=-2) for array in self))
+
 
 def gather_evidence(events: np.ndarray, counts: np.ndarray, short: np.ndarray, unseen: bool) -> Evidence:
     """Ask the predictors about distinct events that occur ``counts`` times in the training text.
@@ -133,25 +144,30 @@ class Mixer:
     tells how certain each weight is, by which mixers that learned in different tasks are merged.
     """
 
-    def __init__(self):
-        n_gates = int(np.prod(_GATE_SHAPE))
-        self.weights = np.zeros((n_gates, _N_INPUTS))
-        self.weights[:, :-1] = 1 / (_N_INPUTS - 1)
+    def __init__(self, n_gates: int = math.prod(_GATE_SHAPE), n_inputs: int = _N_INPUTS):
+        self.weights = np.zeros((n_gates, n_inputs))
+        self.weights[:, :-1] = 1 / (n_inputs - 1)
         self.corrections = np.zeros(256 * len(_KNOTS))
-        self._curvature = np.zeros((n_gates, _N_INPUTS, _N_INPUTS))
+        self._curvature = np.zeros((n_gates, n_inputs, n_inputs))
         self._correction_curvature = np.zeros_like(self.corrections)
 
+    def copy(self) -> "Mixer":
+        """A mixer that starts from what this one knows, but is not yet certain of any of it."""
+        other = Mixer(*self.weights.shape)
+        other.weights, other.corrections = self.weights.copy(), self.corrections.copy()
+        return other
+
     def bits(self, evidence: Evidence) -> np.ndarray:
         """The code length of each event."""
         refined, _ = self._refine(self._mix(evidence), evidence.nodes)
         return -np.log2(_squash(refined * (2 * evidence.bits - 1))).sum(axis=1)
 
-    def learn(self, events: np.ndarray, counts: np.ndarray, evidence: Evidence) -> None:
-        """Pass once over the events, in an order that looks random but keeps each context together."""
-        order = np.lexsort((events, scramble(_contexts(events, min(LONG_ORDERS)))))
+    def learn(self, contexts: np.ndarray, counts: np.ndarray, evidence: Evidence) -> None:
+        """Pass once over the events, in an order that looks random but keeps each of their ``contexts`` together."""
+        order = np.argsort(scramble(contexts), kind="stable")
         n_updates = min(len(order), max(_MIN_UPDATES, len(order) // _EVENTS_PER_UPDATE))
         for some in np.array_split(order, n_updates):
-            self._update(Evidence(*(array.take(some, axis=-2) for array in evidence)), counts[some, None])
+            self._update(evidence.take(some), counts[some, None])
 
     def summary(self) -> np.ndarray:
         """What was learned, in a form that can be added to other mixers' summaries."""
@@ -170,7 +186,7 @@ class Mixer:
 
     @staticmethod
     def _solve(curvature: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-        return np.linalg.solve(curvature + _PRIOR_CURVATURE * np.eye(_N_INPUTS), pulls[..., None])[..., 0]
+        return np.linalg.solve(curvature + _PRIOR_CURVATURE * np.eye(pulls.shape[-1]), pulls[..., None])[..., 0]
 
     def _mix(self, evidence: Evidence) -> np.ndarray:
         pairs = zip(self.weights.T, evidence.inputs)
@@ -201,7 +217,7 @@ class Mixer:
 
         by_gate = np.argsort(evidence.gates.astype(np.int16), axis=None, kind="stable")
         gates, error, curvature = (array.take(by_gate) for array in (evidence.gates, *slopes(mixed)))
-        inputs = evidence.inputs.reshape(_N_INPUTS, -1).take(by_gate, axis=1).astype(np.float64)
+        inputs = evidence.inputs.reshape(len(evidence.inputs), -1).take(by_gate, axis=1).astype(np.float64)
         runs = run_offsets(gates)
         used = gates[runs[:-1]]
         for gate, some in zip(used, map(slice, runs, runs[1:])):

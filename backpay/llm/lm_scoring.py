@@ -3,7 +3,8 @@
 A compressor reads its input in one sequence, which no cluster can share. Here the same model is
 built from parts that add up: the corpus is reduced to its distinct fragments and these to their
 distinct events, and the mixer learns online from each shard of them. Every event and every fragment
-is then priced once, however often it occurs.
+is then priced once, however often it occurs. That is the cost of spelling a word. Words that can be
+guessed from the two before them, by the document so far or by the corpus, cost only the guess.
 """
 
 import math
@@ -23,10 +24,13 @@ from backpay.llm.context_mixing import (
     Mixer,
     byte_events,
     gather_evidence,
+    long_contexts,
     short_counters,
 )
 from backpay.llm.fragments import cut_fragments, describe_fragment, hash_fragments
 from backpay.llm.tallies import Units, count_units, sum_values
+from backpay.llm.word_guesses import guess_words, price_guesses
+from backpay.operators.joins import join_stored
 from backpay.sources.storage import distill, materialize
 
 EVENTS_PER_SHARD = 60_000
@@ -39,21 +43,27 @@ def score_documents(docs: DataFrame, training: Column, smoothing: float = 0.1, p
 
     - ``doc_id``, and ``held_out`` if it was not learned from (also where ``training`` is null);
     - ``score``: the log10 probability under the context-mixing model, with ``n_bytes`` (a space
-      between words and the end are one byte each) and ``bits_per_byte``;
+      between words and the end are one byte each), ``bits_per_byte`` and the ``n_guessed`` words;
     - ``base_score``: the log10 probability under a word unigram model with additive ``smoothing``,
       with ``n_tokens``, ``n_known`` (those that occur in training) and ``train_tokens``.
 
-    The mixer makes so many ``passes`` over all training events and is then fixed, so a score depends
-    on nothing but the text and the training set. A null or empty text is just its end. Repeated rows
-    are learned from and scored each time. Without training rows every bit has probability one half.
-    Other columns are ignored. Words are told apart by 64-bit hashes.
+    The mixer of bytes makes so many ``passes`` over all training events. While a text is scored, only
+    the guessers adapt to it, and they forget it afterwards. So a passage that repeats in the text or
+    occurs in another training text is cheap, and no held-out text changes any other score.
+
+    A null or empty text is just its end. Repeated rows are learned from and scored each time. Without
+    training rows every bit of a byte has probability one half. Other columns are ignored, and no rows
+    give no rows. Words are told apart by 64-bit hashes.
     """
     rows = docs.select("doc_id", "text", F.when(training, 1).otherwise(0).alias("trained"))
+    row_key = F.concat_ws(":", "trained", "doc_id", F.hex(F.xxhash64("text")))
+    rows = rows.withColumn("row_key", row_key)
     return distill(lambda: _score(rows, smoothing, passes), "scores")
 
 
 def _score(rows: DataFrame, smoothing: float, passes: int) -> DataFrame:
-    fragments = _price_fragments(rows, passes)
+    guessed = materialize(guess_words(rows), "guesses")
+    fragments = distill(lambda: _price_fragments(rows, passes), "fragment-prices")
     trained, count, ends_text = F.col("trained"), F.col("word_count"), F.col("ends_text")
     n_words, n_ends, n_distinct = fragments.agg(
         F.coalesce(F.sum(F.when(count > 0, trained)), F.lit(0)),
@@ -76,7 +86,8 @@ def _score(rows: DataFrame, smoothing: float, passes: int) -> DataFrame:
         F.when(count > 0, 1).otherwise(0).cast("byte").alias("n_known"),
         F.when(count.isNotNull(), unigram_score(count)).otherwise(0).alias("base_score"),
     )
-    return sum_values(rows, hash_fragments, values).select(
+    spelled = join_stored(sum_values(rows, hash_fragments, values), _savings(guessed, fragments), ["row_key"])
+    return spelled.withColumn("bits", F.col("bits") - F.col("saved_bits")).select(
         "doc_id",
         (trained == 0).alias("held_out"),
         (F.col("n_words") + 1).cast("long").alias("n_tokens"),
@@ -86,9 +97,23 @@ def _score(rows: DataFrame, smoothing: float, passes: int) -> DataFrame:
         (-math.log10(2) * F.col("bits")).alias("score"),
         F.col("n_bytes").cast("long"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        "n_guessed",
     )
 
 
+def _savings(guessed: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Store, for each distinct row, how many bits guessing saves against spelling every word."""
+
+    def listed(spared: pa.ListArray) -> Units:
+        numbers, distinct = pd.factorize(spared.flatten().to_numpy())
+        return Units(distinct, Ragged(numbers, spared.offsets.to_numpy() - spared.offsets[0].as_py()))
+
+    priced = price_guesses(guessed).withColumnRenamed("spared", "text")
+    summed = sum_values(priced, listed, fragments.select("unit", "seen", "bits"))
+    saved = F.max(F.col("bits") - F.col("guess_bits")).alias("saved_bits")
+    return materialize(summed.groupBy("row_key").agg(saved, F.max("n_guessed").alias("n_guessed")), "savings")
+
+
 def _events(fragments: pa.Array) -> Units:
     events, offsets = byte_events(fragments)
     numbers, distinct = pd.factorize(events)
@@ -96,14 +121,14 @@ def _events(fragments: pa.Array) -> Units:
 
 
 def _price_fragments(rows: DataFrame, passes: int) -> DataFrame:
-    """Store each fragment with the ``bits`` that it costs and, if it has a word, the ``word_count``."""
+    """Each fragment with the ``bits`` that it costs and, if it has a word, the ``word_count``."""
     fragments = count_units(rows, cut_fragments, "binary").withColumnRenamed("unit", "text")
     prices = _price_events(count_units(fragments, _events, "bigint"), passes)
     described = fragments.withColumns({"unit": F.xxhash64("text"), **describe_fragment(F.col("text"))})
     same_word = Window.partitionBy(F.coalesce("word", "unit"))
     word_count = F.when(F.isnotnull("word"), F.sum("trained").over(same_word))
     priced = sum_values(described, _events, prices).withColumn("word_count", word_count)
-    return materialize(priced.drop("word"), "fragment-prices")
+    return priced.drop("word")
 
 
 def _price_events(events: DataFrame, passes: int) -> DataFrame:
@@ -159,10 +184,9 @@ def _learn(shards: GroupedData, short: Broadcast, start: Mixer) -> np.ndarray:
     """Let a copy of the mixer learn from each shard, and add up their summaries."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        events, counts = shard["unit"].to_numpy(), shard["trained"].to_numpy()
-        mixer = Mixer()
-        mixer.weights, mixer.corrections = start.weights.copy(), start.corrections.copy()
-        mixer.learn(events, counts, gather_evidence(events, counts, short.value, unseen=True))
+        events, counts = (shard.sort_by("unit")[name].to_numpy() for name in ("unit", "trained"))
+        mixer = start.copy()
+        mixer.learn(long_contexts(events), counts, gather_evidence(events, counts, short.value, unseen=True))
         summary = mixer.summary()
         places = np.flatnonzero(summary)
         return pa.table([places, summary[places]], ["place", "value"])

@@ -1,4 +1,4 @@
-"""Shuffling very many tiny records as packed arrays.
+"""Dealing texts into tiles, and shuffling very many tiny records between tiles and buckets.
 
 A row of Spark's costs some forty bytes, too much for a record of four. So a task sends one row, a
 parcel, for all its records that go the same way. With more buckets than ``FAN_OUT`` the parcels would
@@ -6,21 +6,31 @@ shrink to single records again, so they are then sent to relays first. Each rela
 and repacks what it got from many senders, as in a radix sort.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.group import GroupedData
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from backpay.llm.batches import Ragged, byte_texts, run_offsets, text_bytes
 
+TILE_BYTES = 3 << 20
 FAN_OUT = 4_096
+_MIN_TILE_BYTES = 256 << 10
+_BYTES_PER_ROW = 64
 _GROUPS_PER_TASK = 4
 _MAX_TASKS = 1 << 18
 
 Records = dict[str, np.ndarray]
+Receiver = Callable[[int, Records], pa.Table]
+
+
+def addresses_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """For each 64-bit hash, its bucket above a key of 32 bits that tells it from the others there."""
+    return (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32 << 32 | hashes.astype(np.uint32)
 
 
 def group_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
@@ -30,13 +40,35 @@ def group_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
     return df.repartitionById(tasks, number).groupBy(number)
 
 
+class Tiles:
+    """Rows with a ``text``, dealt by a hash of the ``key`` columns into tiles of about ``TILE_BYTES``."""
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
+        for_idle_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TILE_BYTES)
+        self.count = max(1, math.ceil(size / TILE_BYTES), for_idle_cores)
+        self._rows, self._tile = rows, F.pmod(F.xxhash64(*key), self.count).cast("int")
+
+    def grouped(self) -> GroupedData:
+        """The rows by ``tile``. Within one query, all passes over them share a single shuffle."""
+        columns = (F.col(name).alias(name) for name in self._rows.columns)
+        return self.alongside(self._rows.select(self._tile.alias("tile"), *columns))
+
+    def alongside(self, df: DataFrame) -> GroupedData:
+        """Other rows with a ``tile``, ready to be cogrouped with the tiles."""
+        return group_evenly(df, "tile", self.count)
+
+
 @dataclass(frozen=True)
 class Post:
-    """Carries records, which are arrays by field, to the ``bucket`` that each names in a field of that name."""
+    """Carries records, which are arrays by field, to the bucket that each names in its field ``bucket``.
+
+    The records of one sender for one bucket arrive together and in the order in which they were sent.
+    """
 
     n_buckets: int
     fields: Mapping[str, type]
-    fan_out: int
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
 
     @property
     def columns(self) -> str:
@@ -47,11 +79,21 @@ class Post:
         """The parcels for records that are sorted by bucket. Senders should be numbered from 0."""
         return self._wrap(records, sender, self._strides()[0])
 
-    def deliver(self, parcels: DataFrame, receive: Callable[[int, Records], pa.Table], columns: str) -> DataFrame:
-        """Call ``receive`` with the number and all the records of each bucket that has any."""
+    def route(self, parcels: DataFrame) -> GroupedData:
+        """Pass parcels through the relays, and group them by bucket."""
+        stops = group_evenly(parcels, "stop", self.n_buckets)
         for stride in self._strides()[1:]:
-            parcels = self._at_stops(parcels, self._relay(stride), self.columns)
-        return self._at_stops(parcels, receive, columns)
+            stops = group_evenly(self._at(stops, self._relay(stride), self.columns), "stop", self.n_buckets)
+        return stops
+
+    def unwrap(self, parcels: pa.Table) -> Records:
+        """The records in the parcels of one bucket."""
+        contents = {name: text_bytes(parcels[name].combine_chunks()).values for name in self.fields}
+        return {name: contents[name].view(kind) for name, kind in self.fields.items()}
+
+    def deliver(self, parcels: DataFrame, receive: Receiver, columns: str) -> DataFrame:
+        """Call ``receive`` with the number and all the records of each bucket that has any."""
+        return self._at(self.route(parcels), receive, columns)
 
     def _strides(self) -> list[int]:
         """How many buckets a stop serves, on each leg of the way."""
@@ -60,19 +102,15 @@ class Post:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    def _relay(self, stride: int) -> Callable[[int, Records], pa.Table]:
+    def _relay(self, stride: int) -> Receiver:
         def repack(stop: int, records: Records) -> pa.Table:
             order = np.argsort(records["bucket"], kind="stable")
             return self._wrap({name: values[order] for name, values in records.items()}, stop, stride)
 
         return repack
 
-    def _at_stops(self, parcels: DataFrame, receive: Callable[[int, Records], pa.Table], columns: str) -> DataFrame:
-        def unwrap(key: tuple, arrived: pa.Table) -> pa.Table:
-            contents = {name: text_bytes(arrived[name].combine_chunks()).values for name in self.fields}
-            return receive(key[0].as_py(), {n: contents[n].view(kind) for n, kind in self.fields.items()})
-
-        return group_evenly(parcels, "stop", self.n_buckets).applyInArrow(unwrap, columns)
+    def _at(self, stops: GroupedData, receive: Receiver, columns: str) -> DataFrame:
+        return stops.applyInArrow(lambda key, parcels: receive(key[0].as_py(), self.unwrap(parcels)), columns)
 
     def _wrap(self, records: Records, sender: int, stride: int) -> pa.Table:
         """A run of buckets has as many relays as buckets, and each sender uses one of them."""

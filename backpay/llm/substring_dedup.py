@@ -15,7 +15,7 @@ very common anchor are spread over many tasks, by the hash of each whole window.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,11 +24,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backpay.errors import SettingsError
-from backpay.llm import parcels
 from backpay.llm.batches import (
     ODD_FACTOR,
     Ragged,
@@ -39,12 +37,10 @@ from backpay.llm.batches import (
     scramble,
     text_bytes,
 )
-from backpay.llm.parcels import Post, Records, group_evenly
+from backpay.llm.parcels import Post, Records, Tiles, addresses_of
 from backpay.llm.words import hash_each, join_words, phrases, run_starts, spaced_words
 from backpay.sources.tables import named
 
-TILE_BYTES = 3 << 20
-_BYTES_PER_ROW = 64
 _TILES_PER_BUCKET = 2
 # An anchor with more hits than this is too common to have them all extended in one place.
 COMMON_HITS = 4_096
@@ -81,34 +77,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep_spacing: bo
     inner = ["text" if name == "text" else f"c{number}" for number, name in enumerate(kept)]
     rows = docs.select(*map(named, kept)).toDF(*inner)
 
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0]
-    n_tiles = max(1, math.ceil((size or 0) / TILE_BYTES))
-    tile = F.pmod(F.xxhash64(inner[kept.index("doc_id")], "text"), n_tiles).cast("int")
-    post = Post(math.ceil(n_tiles / _TILES_PER_BUCKET), _PROBE, parcels.FAN_OUT)
+    tiles = Tiles(rows, [inner[kept.index("doc_id")], "text"])
+    post = Post(math.ceil(tiles.count / _TILES_PER_BUCKET), _PROBE)
     search = _Search(window, post, COMMON_HITS, keep_spacing)
 
-    def tiles():
-        # All three passes ask for the same shuffle, which Spark runs once.
-        return group_evenly(rows.select(tile.alias("tile"), *(F.col(n).alias(n) for n in inner)), "tile", n_tiles)
+    def with_tiles(found: DataFrame, step: Callable, columns: StructType | str) -> DataFrame:
+        together = tiles.grouped().cogroup(tiles.alongside(found))
+        return together.applyInArrow(lambda texts, of_tile: step(texts, of_tile), columns)
 
-    probes = tiles().applyInArrow(lambda key, texts: search.probes(key[0].as_py(), texts), post.columns)
+    probes = tiles.grouped().applyInArrow(lambda key, texts: search.probes(key[0].as_py(), texts), post.columns)
     anchors = post.deliver(probes, search.anchors, "tile int, address bigint")
-    stretches = (
-        tiles()
-        .cogroup(group_evenly(anchors, "tile", n_tiles))
-        .applyInArrow(
-            lambda texts, found: search.stretches(texts, found),
-            "route bigint, stretch string, tile int, places array<bigint>",
-        )
-    )
+    stretches = with_tiles(anchors, search.stretches, "route bigint, stretch string, tile int, places array<bigint>")
     gathered = stretches.repartition("route").sortWithinPartitions("route")
     repeats = map_slices(gathered, "stretch", search.extend, "tile int, start bigint, end bigint")
-    cut = (
-        tiles()
-        .cogroup(group_evenly(repeats, "tile", n_tiles))
-        .applyInArrow(lambda texts, found: search.cut(texts, found), StructType([*rows.schema, *added]))
-    )
-    return cut.toDF(*kept, *added.names)
+    return with_tiles(repeats, search.cut, StructType([*rows.schema, *added])).toDF(*kept, *added.names)
 
 
 class _Tile:
@@ -148,10 +130,9 @@ class _Search:
     def _runs(self, tile: _Tile) -> tuple[np.ndarray, np.ndarray]:
         """The place and the address of each run of a block's length, flagged if it is a block."""
         starts = run_starts(tile.words, self.block)
-        hashes = tile.rolling_hashes(self.block)[starts.values]
-        buckets = (hashes >> np.uint64(32)).view(np.int64) * self.post.n_buckets >> 32
+        addresses = addresses_of(tile.rolling_hashes(self.block)[starts.values], self.post.n_buckets)
         is_block = ranges(0, starts.sizes) % self.block == 0
-        return starts.values, buckets << 32 | hashes.astype(np.uint32) & ~np.uint32(_FLAGS) | is_block * _IS_BLOCK
+        return starts.values, addresses & ~_FLAGS | is_block * _IS_BLOCK
 
     def probes(self, number: int, rows: pa.Table) -> pa.Table:
         """Post each distinct run of a tile once, with the number of times that the tile has it."""

@@ -2,20 +2,24 @@
 
 import math
 import random
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from backpay.llm import lm_scoring, tallies
+from backpay.llm import lm_scoring, parcels, tallies, word_guesses
+from backpay.llm.batches import scramble
 from backpay.llm.context_mixing import SHORT_SLOTS, Mixer, byte_events, gather_evidence, short_counters
 from backpay.llm.fragments import cut_fragments
 from backpay.llm.lm_scoring import score_documents
-from tests.llm.support import documents, with_clashes
+from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_same_rows, rows
 
 WORDS = "the a wage claim was paid late by employer office never under review since winter".split()
@@ -110,13 +114,103 @@ def test_odd_rows_agree_with_a_plain_unigram_model_however_the_work_is_split(spa
     assert_same_rows(rows(score_documents(docs.repartition(3), F.col("doc_id") < 10)), broadcast)
 
 
-def test_shards_hold_the_full_counts_of_their_contexts(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "EVENTS_PER_SHARD", 50)
-    texts = sentences(20)
-    events, counts, short = counted(texts)
-    prices = Mixer().bits(gather_evidence(events, counts, short, unseen=False))
-    scored = score_documents(documents(spark, texts), F.lit(True), passes=0)
-    assert scored.agg(F.sum("score")).first()[0] == pytest.approx(-math.log10(2) * (prices @ counts))
+def plain_spelling(texts: list[list[bytes]], trained: list[bool], mixer: Mixer) -> list[list[float]]:
+    """The bits that each word costs, predicted and mixed one bit at a time."""
+
+    @cache
+    def slot(order: int, context: bytes, node: int) -> tuple:
+        """Contexts of two and three bytes share the slots of their tables, as hashes happen to fall."""
+        key, spare_bits = np.array([int.from_bytes(context[-3:], "little") << 8 | node]), {2: 45, 3: 43}.get(order)
+        return order, int(scramble(key)[0]) >> spare_bits if spare_bits else (context, node)
+
+    def bits_of(words: list[bytes]):
+        seen = b"   "
+        for number, word in enumerate(words or [b""]):
+            for place, byte in enumerate(word + (b" " if number + 1 < len(words) else b"\n")):
+                context, seen = seen[-min(max(place + 1, 3), 7) :], seen[-7:] + bytes([byte])
+                for shift in range(8, 0, -1):
+                    node, bit = (256 + byte) >> shift, byte >> shift - 1 & 1
+                    keys = [slot(order, context[max(len(context) - order, 0) :], node) for order in (0, 1, 2, 3, 5, 7)]
+                    yield number, keys, (len(context) > 3) + (len(context) > 5), node, bit
+
+    learned = (step for words, is_trained in zip(texts, trained) if is_trained for step in bits_of(words))
+    counts, costs = Counter((key, bit) for _, keys, _, _, bit in learned for key in keys), []
+    for words in texts:
+        costs.append([0.0] * max(len(words), 1))
+        for number, keys, gate, node, bit in bits_of(words):
+            for key in keys[3:]:
+                gate = 6 * gate + bisect_right((1, 2, 4, 16, 64), counts[key, 0] + counts[key, 1])
+            inputs = [math.log((counts[key, 1] + 0.1) / (counts[key, 0] + 0.1)) for key in keys]
+            mixed = mixer.weights[gate] @ [*inputs, 1]
+            refined = mixed + np.interp(mixed, range(-12, 13), mixer.corrections[25 * node : 25 * node + 25])
+            costs[-1][number] += math.log2(1 + math.exp(-refined if bit else refined))
+    return costs
+
+
+def plain_guesses(texts: list[list[bytes]], trained: list[bool]) -> list[list[tuple]]:
+    """For each guess in each text: the word that it is about, and its situation."""
+
+    def steps(words: list[bytes]) -> list[tuple]:
+        hashes = [xxhash.xxh3_64_intdigest(word) for word in words]
+        hashes[-1:] = scramble(np.array(hashes[-1:], np.uint64)).tolist()
+        return [(tuple(words[max(n - 2, 0) : n]), token % 65_536) for n, token in enumerate(hashes)]
+
+    followers, found = defaultdict(Counter), []
+    for context, word in (step for words, is_trained in zip(texts, trained) if is_trained for step in steps(words)):
+        followers[context][word] += 1
+    for words, is_trained in zip(texts, trained):
+        last_follower, record, history = {}, Counter(), 0
+        found.append([])
+        for number, (context, word) in enumerate(steps(words)):
+            guesses = [(1, last_follower[context])] if context in last_follower else []
+            if (others := followers[context] - Counter({word: is_trained})) and len(followers[context]) <= 8:
+                n, best = max((n, follower) for follower, n in others.items())
+                in_favor, opposed = (bisect_right((1, 2, 3, 5, 9, 33), count) for count in (n, others.total() - n))
+                guesses.append((7 * in_favor + opposed, best))
+            last_follower[context] = word
+            for state, guess in guesses:
+                rate = round(4 * math.log((record[state == 1, True] + 0.4) / (record[state == 1, False] + 0.4)))
+                found[-1].append((number, (state, history, min(max(rate, -24), 24) + 24, int(guess == word))))
+                record[state == 1, guess == word] += 1
+                history = (2 * history + (guess == word)) % 16
+                if guess == word:
+                    break
+    return found
+
+
+def test_scores_equal_a_plain_model_however_the_work_is_shared(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "EVENTS_PER_SHARD", 300)
+    monkeypatch.setattr(parcels, "TILE_BYTES", 2_000)
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    mixers, adopt = [], Mixer.adopt
+    monkeypatch.setattr(Mixer, "adopt", lambda mixer, summed: mixers.append(mixer) or adopt(mixer, summed))
+    texts = [*sentences(40), None, "", "a", "x y z " * 9, *sentences(40)[:3], "the a was É"]
+    trained = [number % 4 > 0 for number in range(len(texts))]
+    scored = rows(score_documents(documents(spark, texts), F.col("doc_id") % 4 > 0), "doc_id", "score", "n_guessed")
+
+    words = [(text or "").encode().lower().split() for text in texts]
+    guesses, counts = plain_guesses(words, trained), np.zeros(word_guesses.SITUATIONS)
+    for of_text, is_trained in zip(guesses, trained):
+        for _, situation in of_text:
+            counts[situation] += is_trained
+    prices = word_guesses.learn_prices(counts)
+    assert np.exp2(-prices).sum(axis=-1) == pytest.approx(1)
+    for (_, score, n_guessed), of_text, costs in zip(scored, guesses, plain_spelling(words, trained, mixers[-1])):
+        right = {number for number, situation in of_text if situation[-1]}
+        bits = sum(prices[situation] for _, situation in of_text) + sum(costs) - sum(costs[n] for n in right)
+        assert (score, n_guessed) == (pytest.approx(-math.log10(2) * bits, rel=1e-5), len(right))
+
+
+def test_word_order_copies_and_repeats_within_a_text_count(spark):
+    rng = random.Random(4)
+    learned, swapped = "walking north talking south ", "walking south talking north "
+    others = [" ".join(prose(rng, 60)) for _ in range(103)]
+    texts = [learned * 2, swapped * 2, others[3], others[0], f"{others[1]} {others[1]}"]
+    texts += [*others[3:], *others[10:20], f"{others[2]} {others[2]}", *[learned * 2] * 20]
+    scores = [s for _, s in rows(score_documents(documents(spark, texts), F.col("doc_id") > 4), "doc_id", "score")]
+    in_order, out_of_order, copy, new, doubled = (-score for score in scores[:5])
+    assert out_of_order > in_order + math.log10(1_000)
+    assert 4 * copy < new and doubled < 1.3 * new
 
 
 def test_without_training_rows_every_byte_costs_eight_bits(spark):

@@ -46,7 +46,7 @@ def corpus(rng: random.Random, window: int) -> list[str | None]:
 @pytest.fixture
 def many_tasks(monkeypatch):
     """Make a small corpus need many tiles, relays and batches, and make most anchors count as common."""
-    monkeypatch.setattr(substring_dedup, "TILE_BYTES", 2_000)
+    monkeypatch.setattr(parcels, "TILE_BYTES", 2_000)
     monkeypatch.setattr(substring_dedup, "COMMON_HITS", 5)
     monkeypatch.setattr(parcels, "FAN_OUT", 3)
     monkeypatch.setattr(batches, "SLICE_SIZE", 300)
@@ -108,7 +108,7 @@ def test_no_rows_give_no_rows_and_an_empty_window_is_refused(spark):
 
 
 def test_the_texts_are_shuffled_once(spark, small_data_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "TILE_BYTES", 100_000)
+    monkeypatch.setattr(parcels, "TILE_BYTES", 100_000)
     cut = remove_repeated_passages(spark.read.parquet(f"{small_data_dir}/documents.parquet"))
     cut.collect()
     final_plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
