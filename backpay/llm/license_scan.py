@@ -7,8 +7,11 @@ derived from it. Templates that collide with a window are then verified on their
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,17 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
-from backpay.llm.batches import Ragged, annotate, byte_texts, ranges, scramble, text_bytes
+from backpay.llm.batches import Ragged, annotate, offsets_of, ranges, run_offsets, scramble, text_bytes
+from backpay.llm.corpus import set_aside, unpack_rows
 from backpay.llm.license_templates import COMMON_LICENSES, Template
-from backpay.llm.words import split_words
+from backpay.llm.words import bare_words
+from backpay.sources.storage import materialize
 
 ROWS_PER_BAND = 2
-_MAX_TEMPLATE_BYTES = 4 << 20
+TEMPLATE_BYTES_PER_PASS = 4 << 20
+_LOOKAHEAD_BYTES = 8
 _HASHES_AT_ONCE = 1 << 21
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_BLANKED = np.array([byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)], np.uint8)
-_MATCH = "struct<license string, containment double, start int, end int>"
+_ADDED = "licenses array<string>, matches array<struct<license string, containment double, start int, end int>>"
+_PASSAGE = "struct<shortfall int, start int, template_no int, end int, containment double, license string>"
 
 
 def scan_licenses(
@@ -43,22 +49,42 @@ def scan_licenses(
     Words are compared without ASCII punctuation and case, in shingles of ``width`` words; a shorter
     template is one shingle. A template matches where a passage contains ``percent`` of its shingles
     and is at most ``100 / percent`` times as long. Each match is missed with a probability below
-    ``miss_rate``, and none is false. A match has its ``license``, ``containment``, and ``start`` and
+    ``miss_rate``. A match has its ``license``, ``containment``, and ``start`` and
     exclusive ``end`` in bytes. Of overlapping matches, the one with the most shingles found less
     those missing stays; then the earlier one, and then that of the earlier template.
 
+    A template's ``required`` phrases, such as a license's name and version, must stand in the passage
+    word for word. A version that has no template therefore gives no match, and never a neighboring one.
+
     A null or empty text has no matches, and neither has a template without words. Each row is judged
-    by its text alone, without a shuffle.
+    by its whole text alone, without a shuffle. The two columns replace their namesakes, and no rows give
+    no rows. Templates beyond what one task should hold are taken in shares, with one pass for each.
     """
-    if sum(len(template.text.encode()) for template in templates) > _MAX_TEMPLATE_BYTES:
-        raise SettingsError(f"every task gets the templates, so they may have {_MAX_TEMPLATE_BYTES} bytes")
     if width < 1 or not 0 < percent <= 100 or not 0 < miss_rate < 1:
         raise SettingsError("the width must be positive, the percent 1 to 100, and the miss rate 0 to 1")
+    sizes = np.array([len(template.text.encode()) for template in templates], np.int64)
+    cuts = run_offsets(offsets_of(sizes)[:-1] // TEMPLATE_BYTES_PER_PASS).tolist()
+    if len(cuts) <= 2:
+        return annotate(docs, F.col("text"), lambda: LicenseScanner(templates, width, percent, miss_rate).scan, _ADDED)
+
+    def add_share(rows: DataFrame, bounds: tuple[int, int]) -> DataFrame:
+        first, share = bounds[0], templates[slice(*bounds)]
+
+        def prepare():
+            scanner = LicenseScanner(share, width, percent, miss_rate, first)
+            return lambda texts: [scanner.passages(texts)]
+
+        more = annotate(rows, F.col("given_text"), prepare, f"more array<{_PASSAGE}>")
+        return materialize(more.withColumn("found", F.concat("found", "more")).drop("more"), "passages")
+
+    nothing = F.array().cast(f"array<{_PASSAGE}>").alias("found")
+    found = reduce(add_share, pairwise(cuts), docs.select(*set_aside(docs), nothing))
 
-    def prepare():
-        return LicenseScanner(templates, width, percent, miss_rate).scan
+    def choose(lists: pa.Array) -> tuple[list, list]:
+        return _choose([[_Passage(**passage) for passage in of_text] for of_text in lists.to_pylist()])
 
-    return annotate(docs, F.col("text"), prepare, f"licenses array<string>, matches array<{_MATCH}>")
+    chosen = annotate(found, F.col("found"), lambda: choose, _ADDED)
+    return unpack_rows(chosen, {name: F.col(name) for name in ("licenses", "matches")})
 
 
 def bands_needed(similarity: float, miss_rate: float) -> int:
@@ -166,45 +192,73 @@ class _BandIndex:
                 yield from self.patterns[pattern].verify(inside, int(first[window]))
 
 
+class _Passage(NamedTuple):
+    """A match that has its required phrases, in bytes. Better ones sort first."""
+
+    shortfall: int
+    start: int
+    template_no: int
+    end: int
+    containment: float
+    license: str
+
+
+def _choose(passages: list[list[_Passage]]) -> tuple[list, list]:
+    """The licenses and the matches of each text: its best passages that do not overlap."""
+    found = []
+    for of_text in passages:
+        taken: list[_Passage] = []
+        for passage in sorted(of_text):
+            place = bisect_right(taken, passage.start, key=lambda other: other.end)
+            if place == len(taken) or passage.end <= taken[place].start:
+                taken.insert(place, passage)
+        found.append([(p.license, p.containment, p.start, p.end) for p in taken])
+    return [sorted({match[0] for match in matches}) for matches in found], found
+
+
+def _phrase_pattern(phrase: str) -> bytes:
+    """The words of a phrase, unless they go on to another version or identifier, as 2 does in 2.1."""
+    words = rb"[^0-9a-z\x80-\xff]+".join(_WORD.findall(phrase.encode().lower()))
+    return rb"(?<![0-9a-z\x80-\xff])" + words + rb"(?![0-9a-z\x80-\xff+]|\.0*[1-9]|-[0-9a-z])"
+
+
 class LicenseScanner:
     """The templates' words, numbered from 1, and a band index for each size of template."""
 
-    def __init__(self, templates: Sequence[Template], width: int, percent: int, miss_rate: float):
-        self._licenses = [template.license for template in templates]
-        texts = text_bytes(pa.array([template.text for template in templates], pa.string()))
-        self._vocabulary = self._words(texts).values.unique()
+    def __init__(self, templates: Sequence[Template], width: int, percent: int, miss_rate: float, first_no: int = 0):
+        self._templates, self._first_no = templates, first_no
+        texts = pa.array([template.text for template in templates], pa.string())
+        self._vocabulary = bare_words(texts).values.unique()
         numbered, classes = self._numbered_words(texts), defaultdict(list)
-        for template_no in np.flatnonzero(numbered.sizes):
+        for template_no in np.flatnonzero(numbered.sizes).tolist():
             pattern = _Pattern(template_no, numbered.row(template_no), width, percent)
             classes[pattern.width, 1 << (pattern.reach - 1).bit_length()].append(pattern)
         self._indexes = [_BandIndex(patterns, *shape, miss_rate) for shape, patterns in classes.items()]
 
-    @staticmethod
-    def _words(texts: Ragged) -> Ragged:
-        return split_words(byte_texts(Ragged(_BLANKED.take(texts.values), texts.offsets)))
-
-    def _numbered_words(self, texts: Ragged) -> Ragged:
+    def _numbered_words(self, texts: pa.Array) -> Ragged:
         """All words that no template has are 0, which can only make a window more like a template."""
-        words = self._words(texts)
+        words = bare_words(texts)
         return Ragged(pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy() + 1, words.offsets)
 
     def scan(self, texts: pa.Array) -> tuple[list, list]:
         """The licenses and the matches of each text."""
-        data = text_bytes(texts)
-        words = self._numbered_words(data)
-        is_taken, by_text = np.zeros(len(words.values), bool), defaultdict(list)
-        for match in sorted({match for index in self._indexes for match in index.matches(words)}):
-            passage = is_taken[match.first_word : match.last_word + 1]
-            if not passage.any():
-                passage[:] = True
-                by_text[np.searchsorted(words.offsets, match.first_word, "right") - 1].append(match)
+        return _choose(self.passages(texts))
+
+    def passages(self, texts: pa.Array) -> list[list[_Passage]]:
+        """All passages of each text that match a template, overlapping ones too."""
+        data, words, by_text = text_bytes(texts), self._numbered_words(texts), defaultdict(set)
+        for match in (match for index in self._indexes for match in index.matches(words)):
+            by_text[np.searchsorted(words.offsets, match.first_word, "right") - 1].add(match)
 
         found = [[] for _ in range(len(texts))]
         for number, matches in by_text.items():
-            in_bytes = (word.span() for word in _WORD.finditer(data.row(number)))
-            spans = dict(enumerate(in_bytes, words.offsets[number]))
-            found[number] = [
-                (self._licenses[m.template_no], m.containment, spans[m.first_word][0], spans[m.last_word][1])
-                for m in sorted(matches, key=lambda match: match.first_word)
-            ]
-        return [sorted({match[0] for match in matches}) for matches in found], found
+            text = data.row(number).tobytes().lower()
+            spans = dict(enumerate((word.span() for word in _WORD.finditer(text)), words.offsets[number]))
+            for m in matches:
+                template, start, end = self._templates[m.template_no], spans[m.first_word][0], spans[m.last_word][1]
+                around = text[start : end + _LOOKAHEAD_BYTES]
+                stated = (re.search(_phrase_pattern(phrase), around) for phrase in template.required)
+                if all(place and place.end() <= end - start for place in stated):
+                    rank = self._first_no + m.template_no
+                    found[number].append(_Passage(m.shortfall, start, rank, end, m.containment, template.license))
+        return found

@@ -1,13 +1,18 @@
 """The wordings by which common licenses are recognized, under their SPDX identifiers."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license or of a notice that grants it."""
+    """One wording of a license or of a notice that grants it.
+
+    ``required`` lists the phrases of the text that tell it from similar licenses, and may not be missing.
+    """
 
     license: str
     text: str
+    required: tuple[str, ...] = ()
 
 
 # How one-line notices name a license, after "licensed under" and the like.
@@ -19,12 +24,10 @@ _NAMES = {
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
     "MPL-2.0": "the Mozilla Public License 2.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "CC0-1.0": "CC0 1.0",
 }
+_GNU_KINDS = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = {"GPL-2.0": "2", "GPL-3.0": "3", "LGPL-2.1": "2.1", "LGPL-3.0": "3", "AGPL-3.0": "3"}
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _CC_VERSIONS = ("3.0", "4.0")
@@ -59,13 +62,17 @@ _PARAGRAPHS = {
     "BSD-3-Clause": _BSD_3,
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
     If a copy of the MPL was not distributed with this file, You can obtain one at""",
-    "GPL-2.0-or-later": _GNU.format("General", 2),
-    "GPL-3.0-or-later": _GNU.format("General", 3),
-    "LGPL-3.0-or-later": _GNU.format("Lesser General", 3),
-    "AGPL-3.0-or-later": _GNU.format("Affero General", 3),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
+# What sets a paragraph apart from another version, or from a license that lacks one condition.
+_DECISIVE = {
+    "MIT": ("permission notice shall be included",),
+    "ISC": ("permission notice appear",),
+    "Apache-2.0": ("Version 2.0",),
+    "BSD-3-Clause": ("endorse or promote",),
+    "MPL-2.0": ("v. 2.0",),
+}
 
 
 def _creative_commons_names() -> list[tuple[str, str]]:
@@ -78,11 +85,28 @@ def _creative_commons_names() -> list[tuple[str, str]]:
     ]
 
 
+def _gnu_names() -> Iterator[tuple[str, str]]:
+    for license, version in _GNU_VERSIONS.items():
+        short = license.partition("-")[0]
+        title = f"the GNU {_GNU_KINDS[short]} Public License"
+        for name in (f"{title}, version ", f"{title} v", f"the GNU {short} v", f"the {short}v"):
+            yield license, f"{name}{version}"
+            yield f"{license}-or-later", f"{name}{version} or later"
+
+
+def _gnu_headers() -> Iterator[Template]:
+    for license, version in _GNU_VERSIONS.items():
+        kind = _GNU_KINDS[license.partition("-")[0]]
+        required = f"GNU {kind}", f"version {version}", "later version"
+        yield Template(f"{license}-or-later", _GNU.format(kind, version), required)
+
+
+_NOTICE_NAMES = (*_NAMES.items(), *_gnu_names(), *_creative_commons_names())
+_IDENTIFIERS = (*dict(_NOTICE_NAMES), *(f"{license}-only" for license in _GNU_VERSIONS), "Unlicense")
+
 COMMON_LICENSES = (
-    *(Template(license, text) for license, text in _PARAGRAPHS.items()),
-    *(
-        Template(license, f"{verb} under {name}")
-        for license, name in (*_NAMES.items(), *_creative_commons_names())
-        for verb in _VERBS
-    ),
+    *(Template(license, text, _DECISIVE.get(license, ())) for license, text in _PARAGRAPHS.items()),
+    *_gnu_headers(),
+    *(Template(license, f"{verb} under {name}", (name,)) for license, name in _NOTICE_NAMES for verb in _VERBS),
+    *(Template(tag, f"SPDX-License-Identifier: {tag}", (f"Identifier: {tag}",)) for tag in _IDENTIFIERS),
 )

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from backpay.errors import SettingsError
+from backpay.llm import license_scan
 from backpay.llm.license_scan import ROWS_PER_BAND, LicenseScanner, bands_needed, scan_licenses
 from backpay.llm.license_templates import COMMON_LICENSES, Template
 from tests.llm.support import documents, edited, prose, with_clashes
@@ -77,3 +78,33 @@ def test_ties_empty_inputs_and_impossible_settings(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(SettingsError):
         scan_licenses(docs, miss_rate=0)
+
+
+def test_a_version_is_never_taken_for_its_neighbor():
+    header = """This library is free software; you can redistribute it and/or modify it under the terms of
+    the GNU Lesser General Public License as published by the Free Software Foundation; either version {}
+    of the License, or (at your option) any later version."""
+    expected = {
+        header.format("2.1"): ["LGPL-2.1-or-later"],
+        header.format("2"): [],
+        "licensed under the GNU General Public License, version 1": [],
+        "licensed under the GNU General Public License, version 2.5": [],
+        "Licensed under the GNU General Public License v3.0": ["GPL-3.0"],
+        "Released under the GPLv2 or later.": ["GPL-2.0-or-later"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: MIT-0": [],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+    }
+    licenses, _ = LicenseScanner(COMMON_LICENSES, 5, 80, 1e-6).scan(pa.array(list(expected)))
+    assert dict(zip(expected, licenses)) == expected
+
+
+def test_templates_in_several_shares_give_the_same_matches(spark, monkeypatch):
+    texts = [None, *(f"{a.text} and {b.text}" for a, b in zip(COMMON_LICENSES[:14], COMMON_LICENSES[::-29]))]
+    docs = with_clashes(documents(spark, texts), "found", "more", "licenses")
+    at_once = scan_licenses(docs)
+    monkeypatch.setattr(license_scan, "TEMPLATE_BYTES_PER_PASS", 9_000)
+    in_shares = scan_licenses(docs)
+    assert in_shares.columns == at_once.columns
+    assert in_shares.orderBy("doc_id").collect() == at_once.orderBy("doc_id").collect()
