@@ -6,7 +6,7 @@ level makes no mistake. See Larisch et al., "CRLite" (IEEE S&P 2017).
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,12 @@ class BloomFilter:
         self._words = F.split(F.lit(words), ",").cast("array<bigint>")
         self._geometry = geometry
 
+    @classmethod
+    def within(cls, keys: DataFrame, n_keys: int, error_rate: float, max_bytes: int) -> "BloomFilter":
+        """A filter that stands alone. It errs more often than asked rather than exceed ``max_bytes``."""
+        wanted = _Geometry.fitting(-1, n_keys, error_rate)
+        return cls(keys, replace(wanted, n_words=max(1, min(wanted.n_words, max_bytes * 8 // _WORD_BITS))))
+
     def might_contain(self, key: Column) -> Column:
         """True for every encoded key, and for a few others."""
 

@@ -1,17 +1,19 @@
 """Allowing and blocking web pages by rules on their host and path."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
-from backpay.llm.bloom_cascade import BloomCascade, CascadeTooLarge
+from backpay.llm.bloom_cascade import BloomCascade, BloomFilter, CascadeTooLarge
 from backpay.llm.corpus import ascii_lower, set_aside, unpack_rows
 from backpay.operators.joins import join_stored
 from backpay.sources.storage import materialize
 
 VERDICTS = ("allow", "block")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_MAX_SHAPES = 4_096
+_HOST_ERROR_RATE = 1 / 256
 
 
 def judge_urls(
@@ -26,6 +28,7 @@ def judge_urls(
 
     A null url, or one without ``://``, has an empty host and path. A rule with a null or empty path
     covers its whole host, one without a host or verdict is ignored, and repeated rules count once.
+    The added columns replace their namesakes, and no pages give no rows.
 
     Pages are neither joined nor shuffled. Each one lists the rules that could fit it, and a Bloom
     filter cascade built over all those lists tells which exist. ``pages`` is therefore read more
@@ -33,16 +36,12 @@ def judge_urls(
     ``max_filter_bytes``, which takes millions of rules, do salted joins give the same verdicts.
     """
     rules = _usable(rules)
-    shapes = _shapes(rules)
-    if unknown := {default, *(verdict for verdict, _, _ in shapes)} - set(VERDICTS):
-        raise SettingsError(f"unknown verdicts: {sorted(unknown)}")
-
     url = F.coalesce("url", F.lit(""))
     parsed = pages.select(
         *set_aside(pages),
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumn("candidates", _candidate_rules(shapes))
+    ).withColumn("candidates", _candidate_rules(rules, default, max_filter_bytes))
     listed = rules.select(_key(F.col("verdict"), F.concat("host", "path")).alias("key"))
     try:
         judged = _winners_by_cascade(parsed, listed, max_filter_bytes)
@@ -85,28 +84,45 @@ def _usable(rules: DataFrame) -> DataFrame:
     return tidy.where(F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)"))
 
 
-def _shapes(rules: DataFrame) -> list[tuple[str, int, int]]:
-    """The combinations of verdict, number of host labels and path length that the rules have."""
-    shapes = rules.select("verdict", F.size(F.split("host", r"\.")), F.length("path")).distinct()
-    found = shapes.limit(_MAX_SHAPES + 1).collect()
-    if len(found) > _MAX_SHAPES:
-        raise SettingsError(f"the rules have more than {_MAX_SHAPES} combinations of host and path length")
-    return sorted(map(tuple, found))
-
+def _candidate_rules(rules: DataFrame, default: str, max_bytes: int) -> Column:
+    """The rules that would fit the page if they existed, as structs that sort by precedence.
 
-def _candidate_rules(shapes: list[tuple[str, int, int]]) -> Column:
-    """For each shape, the one rule that would fit the page, as a struct that sorts by precedence."""
-
-    def candidate(shape: Column) -> Column:
-        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
-        rule = F.concat(host, F.left(F.col("path"), shape["path_length"]))
-        return F.struct(
-            F.length(rule).alias("length"),
-            F.length(host).alias("host_length"),
-            shape["verdict"].alias("verdict"),
-            rule.alias("rule"),
-            _key(shape["verdict"], rule).alias("key"),
+    Only the host's suffixes that some rule may name are combined with prefixes of the path. The lists of
+    sizes that are fetched here grow at most with the square root of the rules' bytes.
+    """
+    verdict = F.col("verdict")
+    verdicts, unknown, label_counts, path_lengths, n_rules = rules.agg(
+        F.collect_set(F.when(verdict.isin(*VERDICTS), verdict)),
+        F.min(F.when(~verdict.isin(*VERDICTS), verdict)),
+        F.collect_set(F.size(F.split("host", r"\."))),
+        F.collect_set(F.length("path")),
+        F.count("*"),
+    ).first()
+    if unknown is not None or default not in VERDICTS:
+        raise SettingsError(f"unknown verdict: {default if unknown is None else unknown}")
+    hosts = BloomFilter.within(rules.select(F.col("host").alias("key")), n_rules, _HOST_ERROR_RATE, max_bytes)
+
+    def constants(values: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(sorted(values))), f"array<{kind}>")
+
+    def suffix(n_labels: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+
+    def with_verdicts(host: Column, rule: Column) -> Column:
+        return F.transform(
+            constants(verdicts, "string"),
+            lambda verdict: F.struct(
+                F.length(rule).alias("length"),
+                F.length(host).alias("host_length"),
+                verdict.alias("verdict"),
+                rule.alias("rule"),
+                _key(verdict, rule).alias("key"),
+            ),
         )
 
-    literal = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes))
-    return F.transform(literal.cast("array<struct<verdict string, labels int, path_length int>>"), candidate)
+    def with_paths(host: Column) -> Column:
+        lengths = F.filter(constants(path_lengths, "int"), lambda length: length <= F.length("path"))
+        return F.flatten(F.transform(lengths, lambda n: with_verdicts(host, F.concat(host, F.left(F.col("path"), n)))))
+
+    suffixes = F.array_distinct(F.transform(constants(label_counts, "int"), suffix))
+    return F.flatten(F.transform(F.filter(suffixes, lambda host: hosts.might_contain(host)), with_paths))

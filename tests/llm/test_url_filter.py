@@ -1,5 +1,8 @@
 """URL rules and the Bloom filter cascade behind them. The addresses are made up for the tests."""
 
+import random
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +85,23 @@ def test_judging_neither_joins_nor_shuffles(spark, capsys):
     judge_urls(pages, frame(spark, RULES, "verdict string, host string, path string")).explain()
     plan = capsys.readouterr().out
     assert "Range" in plan and "Join" not in plan and "Exchange" not in plan
+
+
+@with_and_without_room
+def test_thousands_of_rule_shapes_agree_with_a_plain_matcher(spark, room):
+    rng = random.Random(0)
+
+    def address(labels: int, length: int) -> tuple[str, str]:
+        return ".".join(rng.choices("ab", k=labels)), "/" + "".join(rng.choices("xxxxxxxy", k=length))
+
+    shapes = product(("allow", "block"), range(1, 26), range(100))
+    rules = [(verdict, *address(labels, length)) for verdict, labels, length in shapes]
+    pages = [address(rng.randint(1, 6), rng.randrange(12)) for _ in range(200)]
+    pages += [(f"www.{host}", f"{path}z") for _, host, path in rng.sample(rules, 20)]
+
+    def plain_verdict(host: str, path: str) -> tuple:
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max([(len(h + p), len(h), v, h + p) for v, h, p in fitting], default=(0, 0, "allow", None))[2:]
+
+    verdicts = judged(spark, [f"https://{host}{path}" for host, path in pages], rules, max_filter_bytes=room)
+    assert [row[1:] for row in rows(verdicts, "page_id", "verdict", "rule")] == [plain_verdict(*page) for page in pages]
