@@ -7,8 +7,10 @@ residual's length times the query's, which proves most vectors out of reach earl
 scored exactly.
 """
 
+import heapq
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.llm.batches import run_offsets
+from backpay.sources.storage import materialize
 
 _IMPACT_BITS = 3
 _QUERIES_AT_ONCE = 256
@@ -24,10 +27,19 @@ _QUERIES_AT_ONCE = 256
 _RESCORED_PER_RESULT = 32
 # A proof is tried only when the unread postings hold no more than this share of the squared values.
 _PROVABLE_RESIDUAL = 1 / 16
+# Each wave brings the shards that have been searched to this many times their number.
+WAVE_GROWTH = 8
+# The product of two shorter vectors fits the index's integers with room to spare.
+_HUGE_LENGTH = 2**30
+_NO_FLOOR = -(2**62)
+_FOUND = "query_id bigint, vec_id bigint, score bigint, excess decimal(38,0)"
 
 
 def quantize(embedding: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if any is null, infinite or not a number."""
+    """``floor(scale * x)`` of each component; null if any is null, infinite or not a number.
+
+    A component beyond 64 bits becomes the nearest that fits.
+    """
     doubles = embedding.cast("array<double>")
     is_finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(x * scale)))
@@ -44,38 +56,77 @@ def top_k(
 
     Rows with a null id, vector or component take no part, and repeated rows count once. Different
     queries under one id share one ranking. Shorter vectors are filled up with zeros. Other columns
-    are ignored. Vectors so long that a score might pass 2**61 fail the job rather than wrap around.
+    are ignored, and no rows give no rows. A score too large for 64 bits is null, with its true rank.
 
     Both sides are dealt into blocks of about ``block_rows``, and a task searches one block of
-    vectors for one block of queries. Nothing is broadcast.
+    vectors, a shard, for one block of queries. The shards are searched in growing waves. Each query
+    takes its ``k``-th score so far into the next wave as a floor, below which nothing is rescored or sent.
     """
     queries, n_query_blocks = _in_blocks(queries, "query_id", "query_block", block_rows)
     vectors, n_shards = _in_blocks(vectors, "vec_id", "shard", block_rows)
-
-    def search_shard(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if asked.num_rows and indexed.num_rows:
-            width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, indexed))
-            index = ImpactIndex(indexed["id"].to_numpy(), _matrix(indexed, width))
-            ids, matrix = asked["id"].to_numpy(), _matrix(asked, width)
-            for start in range(0, len(ids), _QUERIES_AT_ONCE):
-                some = slice(start, start + _QUERIES_AT_ONCE)
-                for number, best, scores in index.search(matrix[some], k, ids[some] if skip_own_id else None):
-                    found.append(np.stack([np.full(len(best), ids[start + number]), best, scores]))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    def copied(side: DataFrame, column: str, copies: int):
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))
-        return side.withColumn(column, F.explode(numbers)).groupBy("query_block", "shard")
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        copied(queries, "shard", n_shards)
-        .cogroup(copied(vectors, "query_block", n_query_blocks))
-        .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score bigint")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id")
+
+    def copied(side: DataFrame, column: str, numbers: range):
+        copies = F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+        return side.withColumn(column, copies).groupBy("query_block", "shard")
+
+    def search(asked: DataFrame, shards: range) -> DataFrame:
+        indexed = vectors.where(F.col("shard").between(shards[0], shards[-1]))
+        blocks = copied(asked, "shard", shards).cogroup(copied(indexed, "query_block", range(n_query_blocks)))
+        return blocks.applyInArrow(lambda some, shard: _search_shard(some, shard, k, skip_own_id), _FOUND)
+
+    def leaders(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    best, searched = leaders(search(queries.withColumn("floor", F.lit(None).cast("long")), range(1))), 1
+    while searched < n_shards:
+        best, wave = materialize(best, "leaders"), range(searched, min(searched * WAVE_GROWTH, n_shards))
+        lasts = best.where((F.col("rank") == k) & (F.col("excess") == 0))
+        asked = queries.join(lasts.select(F.col("query_id").alias("id"), F.col("score").alias("floor")), "id", "left")
+        best, searched = leaders(best.drop("rank").unionByName(search(asked, wave))), wave.stop
+    return best.select("query_id", "rank", "vec_id", F.when(F.col("excess") == 0, F.col("score")).alias("score"))
+
+
+def _search_shard(asked: pa.Table, indexed: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+    """The best of one shard for each query. A result is ``score`` plus ``excess`` times 2**64."""
+    found, apart = [np.empty((3, 0), np.int64)], []
+    if asked.num_rows and indexed.num_rows:
+        width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, indexed))
+        queries, vectors = (_Rows(side["id"].to_numpy(), _matrix(side, width)) for side in (asked, indexed))
+        huge_query, huge_vector = (_lengths(side.matrix) >= _HUGE_LENGTH for side in (queries, vectors))
+        apart += _score_apart(queries, vectors.take(huge_vector), k, skip_own_id)
+        apart += _score_apart(queries.take(huge_query), vectors.take(~huge_vector), k, skip_own_id)
+
+        index, (ids, matrix) = ImpactIndex(*vectors.take(~huge_vector)), queries.take(~huge_query)
+        floors = asked["floor"].fill_null(_NO_FLOOR).to_numpy().clip(_NO_FLOOR, -_NO_FLOOR)[~huge_query]
+        for start in range(0, len(ids), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            for number, best, scores in index.search(matrix[some], k, ids[some] if skip_own_id else None, floors[some]):
+                found.append(np.stack([np.full(len(best), ids[start + number]), best, scores]))
+
+    excess = [(score + 2**63) >> 64 for _, _, score in apart]
+    wrapped = [(query, other, score - (over << 64)) for (query, other, score), over in zip(apart, excess)]
+    columns = np.hstack([np.array(wrapped, np.int64).reshape(-1, 3).T, *found])
+    padded = pa.array([*excess, 0], pa.decimal128(38)).take(np.minimum(np.arange(columns.shape[1]), len(excess)))
+    return pa.table([*columns, padded], ["query_id", "vec_id", "score", "excess"])
+
+
+class _Rows(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Rows":
+        return _Rows(self.ids[chosen], self.matrix[chosen])
+
+
+def _score_apart(queries: _Rows, vectors: _Rows, k: int, skip_own_id: bool) -> Iterator[tuple[int, int, int]]:
+    """The best scores in Python's integers, for pairs whose product might not fit the machine's."""
+    if len(queries.ids) and len(vectors.ids):
+        exact = vectors.matrix.astype(object)
+        for query_id, query in zip(queries.ids.tolist(), queries.matrix.astype(object)):
+            scored = zip(-(exact @ query), vectors.ids.tolist())
+            best = heapq.nsmallest(k, (pair for pair in scored if not (skip_own_id and pair[1] == query_id)))
+            yield from ((query_id, vec_id, -negated) for negated, vec_id in best)
 
 
 def _in_blocks(df: DataFrame, id_column: str, block: str, block_rows: int) -> tuple[DataFrame, int]:
@@ -118,11 +169,15 @@ class ImpactIndex:
             self.tiers.append((segments, _lengths(vectors - impacts * (bits >= tier))))
 
     def search(
-        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None, floors: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each query, as soon as they are proven: its row number, its best ids and their scores."""
+        """For each query, as soon as they are proven: its row number, its best ids and their scores.
+
+        Scores below the query's entry in ``floors`` are left out.
+        """
+        floors = np.full(len(queries), _NO_FLOOR) if floors is None else floors
         query_lengths = _lengths(queries)
-        largest = max(query_lengths.max(), 1) * max(self._vector_lengths.max(), 1)
+        largest = max(query_lengths.max(), 1) * self._vector_lengths.max(initial=1)
         if largest >= 2**61:
             raise OverflowError("the inner products of these vectors may not fit a 64-bit integer")
         weights = queries.T.astype(np.int32 if largest < 2**31 else np.int64, order="C")
@@ -140,10 +195,12 @@ class ImpactIndex:
             for column, (query, known) in enumerate(zip(waiting, partial.T)):
                 rows = all_rows if own_ids is None else all_rows[self.ids != own_ids[query]]
                 unread = residuals[rows] * query_lengths[query]
+                reaching = floors[query] - known[rows] <= unread
+                rows, unread = rows[reaching], unread[reaching]
                 possible = self._possible_members(queries[query], k, rows, known[rows], unread)
                 if is_last or len(possible) <= _RESCORED_PER_RESULT * k:
                     scores = self.vectors[possible] @ queries[query]
-                    best = np.lexsort((self.ids[possible], -scores))[:k]
+                    best = np.lexsort((self.ids[possible], -scores))[: min(k, np.sum(scores >= floors[query]))]
                     yield query, self.ids[possible[best]], scores[best]
                 else:
                     unproven.append(column)

@@ -80,3 +80,20 @@ def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     embeddings = frame(spark, list(enumerate(given)), "n int, embedding array<float>")
     quantized = rows(embeddings.select("n", quantize(F.col("embedding"), 64)))
     assert [vector for _, vector in quantized] == [[32, -1], [], None, None, None, None]
+
+
+def test_a_floor_keeps_lower_scores_out():
+    vectors = np.random.default_rng(3).integers(-9, 10, (500, 8))
+    ranked = brute_force(vectors, [0], 10)
+    floor, ids = ranked[2][3], np.arange(500)
+    ((_, best, _),) = ImpactIndex(ids, vectors).search(vectors[:1], 10, ids[:1], np.array([floor]))
+    assert best.tolist() == [other for _, _, other, score in ranked if score >= floor]
+
+
+def test_huge_components_are_ranked_exactly(spark):
+    vectors = np.random.default_rng(4).integers(-9, 10, (60, 4)).astype(object)
+    vectors[0, 0], vectors[7, 1], vectors[9], vectors[11] = 64 * 10**15, -(2**40), 2**62, 2**62 + 1
+    listed = list(enumerate(vectors.tolist()))
+    ranked = brute_force(vectors, range(12), 5)
+    expected = [(*place, score if -(2**63) <= score < 2**63 else None) for *place, score in ranked]
+    assert search(spark, listed[:12], listed, 5, block_rows=25) == expected
