@@ -34,7 +34,7 @@ def mark_contamination(
 
     A null text has no words and stays null. Items without words hit nothing; an item without an id
     hits but is not listed, and a repeated id is listed once. Every row of ``docs`` is judged by its
-    own text, whatever its id.
+    own text, whatever its id. The added columns replace their namesakes, and no rows give no rows.
     """
     rows = pack_rows(docs)
     passages = materialize(_passages(benchmark, window), "passages")
@@ -45,6 +45,7 @@ def mark_contamination(
         .agg(
             _sorted_union(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("hit"),
             _sorted_union(F.col("item_ids")).alias("item_ids"),
+            F.max("text_words").alias("text_words"),
         )
     )
     text, hit, n_words = F.col("given_text"), F.col("hit"), F.col("n_words")
@@ -60,7 +61,8 @@ def mark_contamination(
             "n_hit": n_hit,
             "spans": _runs(hit),
             "item_ids": F.col("item_ids"),
-            "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * n_words),
+            # The scan has counted the words of a text with hits, so filtering on this splits no text again.
+            "contaminated": (n_hit > 0) & (100 * n_hit >= min_percent * F.col("text_words")),
             "clean_text": F.when(n_hit > 0, _without_words(text, hit)).otherwise(text),
         },
     )
@@ -112,7 +114,7 @@ def _stretches(rows: DataFrame, overlap: int) -> DataFrame:
 
     def stretch(first: Column) -> Column:
         words = F.slice("words", first + 1, STRETCH_WORDS + overlap)
-        return F.struct(first.alias("first"), words.alias("words"))
+        return F.struct(first.alias("first"), words.alias("words"), F.size("words").cast("long").alias("text_words"))
 
     firsts = _from_zero_to(F.size("words") - 1, STRETCH_WORDS)
     return rows.select("row_key", _words("text").alias("words")).select(
@@ -133,6 +135,7 @@ def _matching_windows(stretches: DataFrame, passages: DataFrame, shortest: int)
         .join(F.broadcast(passages.select(whole.alias("whole"))), whole == F.col("whole"), "left_semi")
         .select(
             "row_key",
+            "text_words",
             (F.col("first") + F.col("offset")).alias("start"),
             F.size("words").alias("width"),
             F.array_join("words", " ").alias("passage"),

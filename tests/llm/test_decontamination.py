@@ -9,7 +9,7 @@ from backpay.llm import decontamination
 from backpay.llm.decontamination import mark_contamination
 from backpay.sources.storage import materialize
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
@@ -92,4 +92,9 @@ class TestWithALargeBenchmark:
         docs = materialize(documents(spark, [f"leak {number}" for number in range(5)]), "documents")
         mark_contamination(docs, benchmark(spark, [(1, "leak")])).select(*RESULT).explain("formatted")
         shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
-        assert shuffled and not re.search(r"\b(row|text)#", "".join(shuffled))
+        assert shuffled and not re.search(r"(\b|_)(row|text)#", "".join(shuffled))
+
+    def test_dropping_contaminated_documents_splits_no_text_again(self, spark):
+        docs = materialize(documents(spark, ["a leak", "clean"]), "documents")
+        kept = mark_contamination(docs, benchmark(spark, [(1, "leak")])).where("NOT contaminated").select("text")
+        assert rows(kept) == [("clean",)] and "regexp" not in plan_of(kept)
