@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from backpay.llm import gru
 from backpay.llm.batches import Ragged, annotate, offsets_of, ranges, text_bytes
+from backpay.llm.novelty import Familiarity
 from backpay.operators.joins import Lookup
 
 UNDETERMINED = "und"
@@ -18,11 +19,12 @@ _PROBABILITIES_AT_ONCE = 1 << 22
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted network, its languages in sorted order, and the bytes it reads at a stretch."""
+    """A fitted network, its languages in sorted order, the bytes it reads at a stretch, and what it has seen."""
 
     languages: tuple[str, ...]
     weights: gru.Weights | None
     window: int
+    familiarity: Familiarity | None = None
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """By text and language, the mean probability over all of the text's bytes; 0 without bytes."""
@@ -71,7 +73,7 @@ def fit_language_model(
     data = text_bytes(pa.array([row.bytes for row in sample], pa.binary()))
     windows = _cut_windows(data.values, data.offsets[:-1], data.offsets[1:], window)
     labels = np.array([languages.index(row.lang) for row in sample])
-    return LanguageModel(tuple(languages), gru.train(windows, labels, hidden, steps), window)
+    return LanguageModel(tuple(languages), gru.train(windows, labels, hidden, steps), window, Familiarity.of(data))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -81,18 +83,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the document's is their mean: a text that is half French and half German scores about 0.5. Ties
     go to the language that sorts first. A text that is null or has no letter gets ``und`` and 0, as
     does every text if the model knows no language. Each row is judged by its text alone.
+
+    The network knows only its own languages, and is often sure of one for a text in another. So ``novelty``
+    gives the share of the text's letter trigrams that training never met, and ``is_foreign`` tells whether
+    that is far beyond what held-out training text shows. The four columns replace their namesakes, and no
+    rows give no rows.
     """
 
     def predict(texts: pa.Array) -> tuple:
         if not model.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts)), [False] * len(texts)
         probabilities = model.probabilities(texts)
         scores = probabilities.max(axis=1).clip(0, 1)
         best = np.where(scores > 0, probabilities.argmax(axis=1), len(model.languages))
-        return pa.array([*model.languages, UNDETERMINED]).take(best), scores
+        predicted = pa.array([*model.languages, UNDETERMINED]).take(best)
+        return predicted, scores, *model.familiarity.judge(text_bytes(texts))
 
     readable = F.when(_has_letter(), F.col("text"))
-    return annotate(docs, readable, lambda: predict, "lang_pred string, score double")
+    columns = "lang_pred string, score double, novelty double, is_foreign boolean"
+    return annotate(docs, readable, lambda: predict, columns)
 
 
 def _has_letter() -> Column:

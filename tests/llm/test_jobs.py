@@ -11,8 +11,11 @@ from sentencepiece import SentencePieceProcessor
 
 from backpay.llm import jobs
 from backpay.llm.__main__ import main
+from backpay.llm.corpus import read_corpus
+from backpay.llm.language_id import fit_language_model, identify_languages
 from backpay.llm.resampling import Features
 from backpay.statements import statement
+from tests.llm.support import documents
 from tests.llm.test_clustering import plain_clustering
 from tests.llm.test_resampling import plain_resampling
 from tests.support import assert_matches_sql, assert_same_rows, database, rows
@@ -41,15 +44,15 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(getattr(jobs, job)(spark, data_dir), data_dir, statement(job))
 
 
-def test_the_unigram_scores_match_their_sql_and_the_mixer_keeps_up(spark, data_dir, docs):
+def test_the_unigram_scores_match_their_sql_and_the_mixer_beats_them(spark, data_dir, docs):
     scored, db = jobs.lm_scores(spark, data_dir).collect(), database(data_dir)
     db.register(
         "folds", pa.Table.from_pylist([{"doc_id": d["doc_id"], "held_out": not fold(d, 10)} for d in docs])
     )
     assert_same_rows([row[:6] for row in scored], db.sql(statement("unigram_scores")).fetchall())
     held_out = [row for row in scored if row.held_out]
-    # The unigram model pays a flat price for a new word, which the mixer has to spell out.
-    assert 0.9 < sum(row.score for row in held_out) / sum(row.base_score for row in held_out) < 1.1
+    # This holds although the unigram model pays a flat price for a new word, which the mixer has to spell out.
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
 def test_pieces_are_those_of_the_library(spark, data_dir, docs):
@@ -79,10 +82,26 @@ def test_licenses_are_found_wherever_a_plain_search_finds_a_notice(spark, data_d
 def test_held_out_languages_are_right(spark, data_dir, docs):
     predicted = rows(jobs.document_languages(spark, data_dir))
     assert [row[:2] for row in predicted] == [(doc["doc_id"], fold(doc, 3) == 1) for doc in docs]
-    right = [doc["lang"] == lang for doc, (_, held_out, lang, _) in zip(docs, predicted) if held_out]
+    right = [doc["lang"] == lang for doc, (_, held_out, lang, *_) in zip(docs, predicted) if held_out]
     assert sum(right) > 0.98 * len(right)
 
 
+def test_other_languages_are_foreign_and_the_corpus_is_not(spark, data_dir):
+    # Sentences made up for the test, in Russian, Arabic, Finnish and Korean, and random letters.
+    foreign = [
+        "Работодатель не выплатил зарплату вовремя, и работники подали жалобу в инспекцию труда.",
+        "لم يدفع صاحب العمل الأجور في موعدها فقدم العمال شكوى إلى مكتب العمل",
+        "Työnantaja ei maksanut palkkoja ajallaan, joten työntekijät tekivät valituksen työsuojeluviranomaiselle.",
+        "고용주가 임금을 제때 지급하지 않아 노동자들이 노동청에 진정을 제기했다.",
+        "xkq wzjvb hgtpf qqzmx lwkrt vbnxz jjkwp ghzqv mxcvb wqpzk tfgjh",
+    ]
+    corpus = read_corpus(spark, data_dir, "documents")
+    model = fit_language_model(corpus)
+    assert rows(identify_languages(documents(spark, foreign), model), "is_foreign") == [(True,)] * len(foreign)
+    good = corpus.join(read_corpus(spark, data_dir, "labels").where("quality = 1"), "doc_id", "semi")
+    assert identify_languages(good, model).where("is_foreign").count() <= 0.01 * good.count()
+
+
 def test_the_sample_is_that_of_a_full_sort(spark, data_dir, docs):
     target = pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()
     expected = plain_resampling([(d["doc_id"], d["text"]) for d in docs], target, Features(1, 10_000), 10, 20)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from backpay.llm import gru
@@ -93,3 +94,37 @@ def test_the_model_does_not_depend_on_partitioning(spark):
 def test_without_labels_no_language_is_known(spark):
     empty = fit_language_model(labelled(spark, []))
     assert rows(identify_languages(documents(spark, ["abc"]), empty), "lang_pred", "score") == [("und", 0)]
+
+
+def plain_probabilities(weights: gru.Weights, text: str, window: int) -> np.ndarray:
+    """The network's equations, one byte and one direction at a time."""
+
+    def states(direction: int, codes: bytes):
+        state = np.zeros(weights.of_state.shape[-1])
+        for code in codes:
+            seen, recalled = weights.of_byte[direction, :, code], [state @ m for m in weights.of_state[direction]]
+            update, reset = (np.clip((seen[gate] + recalled[gate]) / 4 + 0.5, 0, 1) for gate in (0, 1))
+            candidate = seen[2] + reset * recalled[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
+            yield state
+
+    data, labels = text.encode(), []
+    for codes in (data[start : start + window] for start in range(0, len(data), window)):
+        for ahead, behind in zip(states(0, codes), list(states(1, codes[::-1]))[::-1]):
+            odds = np.exp(weights.to_class[0] @ ahead + weights.to_class[1] @ behind + weights.class_bias[:, 0])
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0)
+
+
+def test_probabilities_equal_a_plain_forward_pass(model):
+    rng = random.Random(4)
+    texts = ["a", "x" * 32, *(f"{speak(rng, 'up', n)} {speak(rng, 'far', 9)}" for n in (1, 7, 30))]
+    expected = [plain_probabilities(model.weights, text, model.window) for text in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_a_text_is_foreign_only_if_much_of_it_is_new(spark, model):
+    known, strange = speak(random.Random(5), "up", 60), "the quick brown fox jumps over it"
+    texts = [known, f"{known} {strange}", "ok", None, strange]
+    judged = rows(identify_languages(documents(spark, texts), model), "doc_id", "is_foreign", "novelty")
+    assert [row[1] for row in judged] == [False] * 4 + [True] and [row[2] for row in judged[2:]] == [1, 0, 1]
