@@ -1,7 +1,8 @@
 """From raw documents to token ids for training.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever these are called. Every stage reads
+texts of any length whole, and gives no rows for no rows.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ from backpay.llm.sentence_pieces import encode_pieces
 from backpay.sources.storage import distill
 from backpay.sources.tables import named
 
-# A text in two languages still reaches this; one that resembles none of them does not.
+# A text in two languages still reaches this.
 MIN_LANGUAGE_SCORE = 0.4
 
 
@@ -38,19 +39,22 @@ def _restored(docs: DataFrame, **changed: Column) -> list[Column]:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters or are in none of the languages that their labels teach.
 
-    If no document has a label, nothing can be judged and all stay.
+    Null and empty texts have no letters. A document without a label or an id is judged like any other,
+    and so is each of several repeated rows. One that ties between two languages stays. If no document
+    has a label, nothing can be judged and all stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs
     identified = identify_languages(_shielded(docs), model)
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(_restored(docs))
+    return identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & ~F.col("is_foreign")).select(_restored(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share, and bring ``n_chars`` up to date.
 
-    A document that consists of nothing else goes; one that loses nothing is unchanged.
+    A document that consists of nothing else goes; one that loses nothing is unchanged, also if its
+    text is null or empty. Rows with the same id, or with none, count as one document and all stay.
     """
     is_intact, kept = F.col("n_dropped") == 0, F.col("kept_text")
     text = F.when(is_intact, F.col("text")).otherwise(kept)
@@ -60,21 +64,38 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of exact or near copies. Texts without words all stay."""
+    """Keep the smallest id of every group of exact or near copies.
+
+    Null texts, texts without words and rows without an id all stay. Rows that repeat the smallest id tie,
+    and all stay too.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which a twentieth of the words or more lie in benchmark passages."""
+    """Drop documents in which a twentieth of the words or more lie in benchmark passages.
+
+    Exactly a twentieth is enough. Null and empty texts stay, and each row is judged by its own text,
+    whatever its id.
+    """
     marked = mark_contamination(_shielded(docs), read_corpus(spark, sf_dir, "benchmark"))
     return marked.where(~F.col("contaminated")).select(_restored(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the piece ``ids``, their source ``offsets``, ``n_tokens``, and whether decoding is ``lossless``."""
-    encoded = encode_pieces(spread(docs), read_piece_model(), round_trip=True)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "lossless": lossless}).drop("decoded")
+    """Add the piece ``ids``, their source ``offsets``, ``n_tokens``, and whether decoding is ``lossless``.
+
+    These four replace columns of the same names, and all other columns stay. A null or empty text has no
+    tokens and is lossless. Repeated rows are each encoded.
+    """
+    encoded = encode_pieces(_shielded(docs), read_piece_model(), round_trip=True)
+    added = {
+        "ids": F.col("ids"),
+        "offsets": F.col("offsets"),
+        "n_tokens": F.size("ids").cast("long"),
+        "lossless": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    return encoded.select(*_restored(docs.drop(*added)), *(column.alias(name) for name, column in added.items()))
 
 
 STAGES = [
