@@ -30,7 +30,7 @@ def format_conversations(
     An invalid conversation is written in full all the same: after a forbidden turn the machine goes
     on in the state of that turn's role. A null role or text is empty. Turns without a number come
     last, ties go by role and then text, and repeated rows are repeated turns. Rows without a
-    ``conv_id`` form one conversation. Other columns are ignored.
+    ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
     tidy = turns.select(
         "conv_id",

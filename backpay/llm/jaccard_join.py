@@ -53,7 +53,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     A text that is null or has no words links with nothing. Rows that repeat a ``doc_id`` are versions
     of one document and share all their links. A row without an id takes no part and has no
-    component. Other columns are ignored. Set sizes and exact copies go by 64-bit shingle hashes.
+    component. Other columns are ignored, and no rows give no rows. Set sizes and exact copies go by
+    64-bit shingle hashes.
     """
     return distill(lambda: _group(*_prepare(docs, width, percent)), "groups")
 

@@ -18,7 +18,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     ``n_lines``, ``n_dropped`` and ``kept_text``, the remaining lines unchanged and in order.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
-    with the same ``doc_id``, or none, count as one document, and each gets its own result.
+    with the same ``doc_id``, or none, count as one document, and each gets its own result. The added
+    columns replace their namesakes, and no rows give no rows.
 
     Lines travel as 128-bit hashes and positions. A text is shuffled once, to meet the
     positions that it loses.

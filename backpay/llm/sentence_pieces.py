@@ -29,7 +29,7 @@ def encode_pieces(docs: DataFrame, model: bytes, round_trip: bool = False) -> Da
     the text that the ids decode to.
 
     A null text is empty and has no ids. Bytes that are not UTF-8 become U+FFFD first. Each row is
-    encoded by its text alone.
+    encoded by its whole text alone. The added columns replace their namesakes, and no rows give no rows.
     """
     shared = _share(docs.sparkSession, model)
 

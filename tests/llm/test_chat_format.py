@@ -88,3 +88,25 @@ def test_an_empty_table_and_an_ambiguous_marker(spark):
     assert format_conversations(turns(spark, [])).collect() == []
     with pytest.raises(SettingsError):
         replace(CHATML, turn_end="&end")
+
+
+def test_formatting_equals_a_plain_loop(spark):
+    rng = random.Random(7)
+    pieces = ["<|im_end|>", "<|im_start|>", "&", "&1;", "\n", "é", "ok "]
+    roles = [*CHATML.successors, "assistant", "user"]
+    values = [
+        (conv_id, turn, rng.choice(roles), rng.choice([None, "".join(rng.choices(pieces, k=4))]))
+        for conv_id in range(60)
+        for turn in range(rng.randint(1, 4))
+    ]
+    expected = []
+    for conv_id in range(60):
+        formatted, trained, allowed, valid = "", "", CHATML.opening_roles, True
+        for role, text in ((role, text or "") for owner, _, role, text in values if owner == conv_id):
+            escaped = text.replace("&", "&0;").replace("<|im_start|>", "&1;").replace("<|im_end|>", "&2;")
+            formatted += f"<|im_start|>{role}\n{escaped}<|im_end|>\n"
+            trained += text * (role == "assistant")
+            valid, allowed = valid and role in allowed, CHATML.successors[role]
+        expected.append((conv_id, formatted, trained, valid and role == "assistant"))
+    result = format_conversations(turns(spark, rng.sample(values, len(values))))
+    assert rows(result.select("conv_id", "formatted", trained_text(F.col("segments")), "valid")) == expected

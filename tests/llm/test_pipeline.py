@@ -50,3 +50,31 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, run):
 
 def test_empty_tables(spark, run):
     assert run(frame(spark, [], COLUMNS), []).collect() == []
+
+
+# For each stage, which of the odd rows below it keeps.
+KEPT = {
+    "language_id": [None, 3, 3, 4, 5, 6],
+    "line_dedup": [None, 1, 2, 3, 3, 4, 5, 6, 7],
+    "near_duplicates": [None, 1, 2, 3, 3, 5, 6, 7],
+    "decontamination": [None, 1, 2, 3, 3, 4, 5, 7],
+    "sentence_pieces": [None, 1, 2, 3, 3, 4, 5, 6, 7],
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_by_itself_on_odd_rows(spark, tmp_path, name, stage):
+    rng = random.Random(1)
+    copied, item = " ".join(prose(rng, 50)), prose(rng, 13)
+    texts = [(1, None), (2, ""), (3, copied), (3, copied), (4, copied), (None, copied)]
+    texts += [(5, " ".join(prose(rng, 100_000))), (6, " ".join(item + prose(rng, 19 * 13)))]
+    values = [(doc_id, text, "w", None, None) for doc_id, text in texts] + [(7, "совсем другой язык", None, None, 0)]
+    clashes = ("aside", "score", "is_foreign", "n_dropped", "component_id", "contaminated", "decoded")
+    docs = with_clashes(frame(spark, values, COLUMNS), *clashes)
+    frame(spark, [(1, " ".join(item))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    result = stage(spark, docs, str(tmp_path))
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert rows(result, "doc_id", "text", *clashes) == [
+        (doc_id, dict(row[:2] for row in values)[doc_id], *["mine"] * len(clashes)) for doc_id in KEPT[name]
+    ]
