@@ -40,11 +40,11 @@ def extract_pdf_tables(
     """Find the table on each page of PDF exports and turn it into ordered rows of cells.
 
     A cell has the same position on all pages of its file. Unreadable files, pages without a table
-    and content that cannot be read are reported.
+    and content that cannot be read are reported. So are files of no state, which are read all the same.
     """
     out = Outputs(spark, "extract_pdf_tables", out_dir, strict)
     files = deliveries(read_raw_files(spark, data_dir, files_dir)).where(F.col("file_format") == "pdf")
-    decoded = decode_pdfs(files.dropna(subset="state_name"))
+    decoded = decode_pdfs(files)
     out.report("files", file_problems(decoded).union(misplaced_files(files)))
     return decoded_rows(decoded)
 

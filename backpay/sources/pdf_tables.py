@@ -21,8 +21,9 @@ PAGE_WITHOUT_TABLE = "page without a table"
 _PAGE = ("file_id", "state_name", "sheet_no")
 _FRAGMENTS = "sheet_no int, x0 double, x1 double, y double, size double, text string"
 
-# Gaps, in font sizes, that separate words, phrases, lines, and blocks of lines.
-_WORD_GAP, _PHRASE_GAP, _LINE_GAP, _BLOCK_GAP = 0.15, 0.9, 0.4, 2.2
+# In font sizes: the least gaps between words and between phrases, and the greatest drops of the baseline
+# within a line and within a block of lines.
+_WORD_GAP, _PHRASE_GAP, _LINE_GAP, _BLOCK_GAP = 0.15, 1, 0.4, 2
 
 
 def decode_pdfs(files: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def decode_pdfs(files: DataFrame) -> DataFrame:
 def find_tables(fragments: DataFrame) -> DataFrame:
     """Arrange positioned text into rows of cells, leaving out titles and footers that stand apart.
 
-    A column is a run of overlapping phrases from lines that have several. Empty cells are null.
+    A column is a run of phrases that overlap, directly or through others, on any pages. Empty cells are null.
     """
     placed = _in_columns(_within_table(_in_lines(fragments.repartition("file_id"))))
     piece = F.struct("x0", "column", "text", (F.col("gap") >= _WORD_GAP).alias("after_space"))
@@ -66,24 +67,25 @@ def _runs(starts_run: Column, order: WindowSpec) -> Column:
     return F.count_if(starts_run).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
 
+def _in_font_sizes(distance: Column) -> Column:
+    """Rounded, so that a distance of exactly one or two sizes does not depend on floating-point noise."""
+    return F.round(F.try_divide(distance, "size"), 6)
+
+
 def _in_lines(fragments: DataFrame) -> DataFrame:
     """Add each fragment's line and block, the gap to its left, and whether its line has several
     phrases."""
     downward = Window.partitionBy(*_PAGE).orderBy(F.desc("y"), "x0")
-    drop = F.try_divide(F.lag("y").over(downward) - F.col("y"), "size")
+    drop = _in_font_sizes(F.lag("y").over(downward) - F.col("y"))
     line = Window.partitionBy(*_PAGE, "line")
     return (
         fragments.withColumns(
             {"line": _runs(drop > _LINE_GAP, downward), "block": _runs(drop > _BLOCK_GAP, downward)}
         )
+        .withColumn("previous_start", F.lag("x0").over(line.orderBy("x0", "x1")))
         .withColumn("previous_end", F.lag("x1").over(line.orderBy("x0", "x1")))
-        .withColumn("gap", F.try_divide(F.col("x0") - F.col("previous_end"), "size"))
-        .withColumns(
-            {
-                "is_tabular": F.count_if(F.col("gap") > _PHRASE_GAP).over(line) > 0,
-                "line_start": F.min("x0").over(line),
-            }
-        )
+        .withColumn("gap", _in_font_sizes(F.col("x0") - F.col("previous_end")))
+        .withColumn("is_tabular", F.count_if(F.col("gap") >= _PHRASE_GAP).over(line) > 0)
     )
 
 
@@ -96,16 +98,14 @@ def _within_table(fragments: DataFrame) -> DataFrame:
 
 
 def _in_columns(fragments: DataFrame) -> DataFrame:
-    """Sweep a file from the left, starting a column wherever no phrase of any page covers the ground."""
-    is_tabular = F.col("is_tabular")
-    start = (
-        F.when(~is_tabular, F.col("line_start"))
-        .when(F.col("gap") <= _PHRASE_GAP, F.col("previous_end"))
-        .otherwise(F.col("x0"))
-    )
-    rightward = Window.partitionBy("file_id").orderBy("start", is_tabular.desc(), "sheet_no", "line", "x0")
-    reach = F.max(F.when(is_tabular, F.col("x1"))).over(rightward.rowsBetween(Window.unboundedPreceding, -1))
-    column = _runs(is_tabular & (F.col("start") > reach), rightward)
+    """Sweep a file from the left, starting a column wherever no phrase of any page covers the ground.
+
+    A fragment that continues a phrase is stretched back over the one before it, which ties the two together.
+    """
+    start = F.when(F.col("gap") < _PHRASE_GAP, F.col("previous_start")).otherwise(F.col("x0"))
+    rightward = Window.partitionBy("file_id").orderBy("start", "x0", "sheet_no", "line")
+    reach = F.max("x1").over(rightward.rowsBetween(Window.unboundedPreceding, -1))
+    column = _runs(F.col("start") >= reach, rightward)
     return fragments.withColumn("start", start).withColumn("column", column)
 
 

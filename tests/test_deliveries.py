@@ -84,6 +84,30 @@ def test_pdf_tables_are_found_from_text_positions(spark, tmp_path):
     ]
 
 
+def test_the_gaps_that_part_phrases_and_end_a_table(spark, tmp_path):
+    # Letters are 6 wide in a font of size 10.
+    listing = page(
+        (40, 741, b"Far title"),
+        (40, 720, b"Near"),
+        (40, 700, b"A"), (100, 700, b"B"), (116, 700, b"C"), (200, 700, b"D"), (230, 700, b"E"),
+        (200, 686, b"Bridge"),
+        (300, 672, b"Alone"),
+    )
+    result = deliveries.extract_pdf_tables(spark, raw_files(tmp_path, {"utah/a.pdf": pdf(listing)}))
+    assert [cells for _, cells in rows(result, "row_no", "cells")] == [
+        ["Near", None, None, None, None],
+        ["A", "B", "C", "D E", None],
+        [None, None, None, "Bridge", None],
+        [None, None, None, None, "Alone"],
+    ]
+
+
+def test_a_pdf_in_no_known_folder_is_read_and_reported(spark, tmp_path):
+    result = deliveries.extract_pdf_tables(spark, raw_files(tmp_path, {"misc/a.pdf": pdf(AMOUNTS)}), str(tmp_path))
+    assert rows(result, "state_name", "row_no") == [(None, 0)]
+    assert problems(tmp_path / "extract_pdf_tables") == [("misc/a.pdf", "no state")]
+
+
 def test_a_strict_run_stops_on_a_skipped_page(spark, tmp_path):
     with pytest.raises(DataQualityError, match="page without a table: 2"):
         deliveries.stack_export_files(
