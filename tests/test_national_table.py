@@ -156,6 +156,6 @@ def test_a_strict_run_with_a_failed_check_publishes_nothing(spark, tmp_path):
     for job in (national_table.stage_state_outputs, national_table.merge_state_outputs):
         with pytest.raises(DataQualityError, match="date_paid"):
             job(spark, tables, str(tmp_path), strict=True)
-        counted = csv_records(tmp_path / job.__name__ / "problems/failed_checks")
-        assert [tuple(r.values()) for r in counted] == [("type", "date_paid", "1", "2"), ("domain", "state_name", "1", "2")]
+        counted = [tuple(r.values()) for r in csv_records(tmp_path / job.__name__ / "problems/failed_checks")]
+        assert counted == [("type", "date_paid", "1", "2"), ("domain", "state_name", "1", "2")]
     assert not (tmp_path / "merge_state_outputs/national").exists()

@@ -79,7 +79,8 @@ def test_a_stopped_update_is_finished_and_a_state_can_lose_its_report(spark, tmp
         {"state_name": "Utah", "written_at": NEW, "amount_paid": "50", "case_uuid": "shared"},
         {"written_at": NEW, "case_status": "unheard of"},
     )
-    thresholds = [{"state_name": s, "felony_theft_threshold": "25"} for s in ("Ohio", "Iowa", "Nowhere", "Utah", "Texas")]
+    states = ("Ohio", "Iowa", "Nowhere", "Utah", "Texas")
+    thresholds = [{"state_name": state, "felony_theft_threshold": "25"} for state in states]
     tables = write_tables(
         tmp_path / "in",
         violations=stored,
