@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from backpay.errors import SettingsError
 from backpay.llm.batches import Ragged, map_slices
 from backpay.llm.bit_planes import BitPlanes, by_depth, pack_rows
-from backpay.sources.storage import distill, materialize
+from backpay.sources.storage import materialize
 
 # The most components of all centroids together, which bounds what the driver holds and sends out.
 _MAX_COMPONENTS = 1 << 22
@@ -54,18 +54,14 @@ def cluster_vectors(
     """
     if min(k, width, scale) < 1 or rounds < 0 or k * width > _MAX_COMPONENTS:
         raise SettingsError(f"clustering needs positive settings, and at most {_MAX_COMPONENTS} for k * width")
-    centroids: list[list[int]] = []
-
-    def assign() -> DataFrame:
-        packed = materialize(_pack(embeddings, width, scale), "planes")
-        centroids[:] = _seeds(packed, k, width, seed)
-        for _ in range(rounds):
-            before, centroids[:] = list(centroids), _Round(list(centroids), width).move(packed)
-            if centroids == before:
-                break
-        return _Round(list(centroids), width).assign(packed)
-
-    return Clustering(centroids, _with_inertia(distill(assign, "members")))
+    packed = materialize(_pack(embeddings, width, scale), "planes")
+    centroids = _seeds(packed, k, width, seed)
+    for _ in range(rounds):
+        before, centroids = centroids, _Round(centroids, width).move(packed)
+        if centroids == before:
+            break
+    members = materialize(_Round(centroids, width).assign(packed), "members")
+    return Clustering(centroids, _with_inertia(members))
 
 
 def _pack(embeddings: DataFrame, width: int, scale: int) -> DataFrame:

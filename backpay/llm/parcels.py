@@ -41,7 +41,10 @@ def group_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
 
 
 class Tiles:
-    """Rows with a ``text``, dealt by a hash of the ``key`` columns into tiles of about ``TILE_BYTES``."""
+    """Rows with a ``text``, dealt by a hash of the ``key`` columns into tiles of about ``TILE_BYTES``.
+
+    Copies of a text under different ids are spread like any other rows. Rows with equal keys share a tile.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
