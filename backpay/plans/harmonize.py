@@ -78,7 +78,7 @@ def merge_states(out: Outputs, transformed: Transformed) -> None:
     merge are read. Ids start with their state, so these cannot clash with the others.
     """
     merged = StateStore(Outputs(out.spark, "merged", out.folder))
-    changed = merged.outdated(transformed.store.finished())
+    changed = merged.due(transformed.store.finished())
     checked, valid = transformed.store.read("checked", changed), transformed.violations(changed)
     reports = [
         partial(out.report, "rejected_rows", rejected(checked).hint("rebalance", "state_name"), states=changed),

@@ -81,6 +81,12 @@ def _rebuild(stages: Stages, origin: Origin, data_dir: str, cutoff: datetime) ->
     def analyze(out: Outputs) -> None:
         analyze_states(out, stages.store("enrichment"), ledger(), origin.table("coded_claims"), origin.thresholds(out))
 
+    def derive() -> None:
+        stages.run("enrichment", enrich, transformed.store.finished())
+        reports = partial(stages.run, "reports", report, ledger_stamp, ["enrichment", "lookups"])
+        analysis = partial(stages.run, "analysis", analyze, origin.stamp(*ANALYSIS_TABLES), ["enrichment"])
+        run_together(stages.spark, [reports, analysis])
+
     transformed, ledger_stamp, _ = run_together(
         stages.spark,
         [
@@ -89,15 +95,8 @@ def _rebuild(stages: Stages, origin: Origin, data_dir: str, cutoff: datetime) ->
             lambda: stages.run("lookups", look_up, origin.stamp("state_rents", "state_facts")),
         ],
     )
-    stages.run("merge", partial(merge_states, transformed=transformed), transformed.stamp)
-    stages.run("enrichment", enrich, transformed.store.finished())
-    run_together(
-        stages.spark,
-        [
-            lambda: stages.run("reports", report, ledger_stamp, ["enrichment", "lookups"]),
-            lambda: stages.run("analysis", analyze, origin.stamp(*ANALYSIS_TABLES), ["enrichment"]),
-        ],
-    )
+    merge = partial(stages.run, "merge", partial(merge_states, transformed=transformed), transformed.stamp)
+    stages.root.publish_after([merge], [derive])
     return _summary(stages)
 
 

@@ -1,6 +1,6 @@
 """Updating the stored analysis when some states send new files."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -19,7 +19,7 @@ from backpay.schema import CANONICAL_COLUMNS
 from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDERS, in_folders, state_folder
 from backpay.sources.outputs import Outputs
-from backpay.sources.state_store import Stamps, StateStore, content_digests
+from backpay.sources.state_store import Stamps, content_digests
 from backpay.sources.storage import Marker, fingerprint
 from backpay.sources.tables import read_table, tables_fingerprint
 
@@ -90,7 +90,7 @@ class _Results:
         stages, spark, data_dir = self._stages, self._stages.spark, self._data_dir
         ledger = Ledger(load_ledger(spark, data_dir), self._stamps["amount_ledger"])
 
-        def violations_of(folders: Iterable[str]) -> DataFrame:
+        def violations_of(folders: Collection[str]) -> DataFrame:
             as_stored = self._violations.where(in_folders(set(folders) - set(changed)))
             return as_stored.unionByName(update.where(in_folders(folders)))
 
@@ -108,7 +108,7 @@ class _Results:
 
 
 def _summary(stages: Stages, changed: Stamps) -> DataFrame:
-    analyzed: StateStore = stages.store("analysis")
+    analyzed = stages.store("analysis")
     counts = count_cases(stages.store("enrichment"), analyzed).withColumn("changed", holds(in_folders(changed)))
     states = counts.join(analyzed.read("spreads").select("state_name", *_AMOUNTS), "state_name", "left")
     nation = analyzed.out.read("nation").select(*_AMOUNTS)

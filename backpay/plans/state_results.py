@@ -8,7 +8,7 @@ means and spreads are pooled, and sketches are merged. Only the six national qua
 again, for one narrow pass that counts around the sketches' brackets.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -37,7 +37,7 @@ class Ledger(NamedTuple):
     rows: DataFrame
     stamp: str
 
-    def rows_of(self, states: Stamps) -> DataFrame:
+    def rows_of(self, states: Collection[str]) -> DataFrame:
         """All rows if Texas is among the states, and none otherwise."""
         return self.rows if _LEDGER_FOLDER in states else self.rows.limit(0)
 
@@ -45,7 +45,7 @@ class Ledger(NamedTuple):
 def enrich_states(
     out: Outputs,
     stamps: Stamps,
-    violations_of: Callable[[Iterable[str]], DataFrame],
+    violations_of: Callable[[Collection[str]], DataFrame],
     first_rows: Callable[[DataFrame], DataFrame],
 ) -> StateStore:
     """Store the ``enriched`` rows, the ``cases`` and the ``sizes`` of every state whose stamp has changed.
@@ -54,7 +54,7 @@ def enrich_states(
     rows to cases. Unknown statuses are reported, and a strict run that meets any replaces nothing.
     """
     store = StateStore(out)
-    changed = store.outdated(stamps)
+    changed = store.due(stamps)
     violations = violations_of(changed)
     unknown_status = F.when(has_unknown_status(), F.col("case_status")).alias("case_status")
     sizes = violations.groupBy("state_name", unknown_status).count()
@@ -77,7 +77,7 @@ def analyze_states(
     """Store the ``tally`` and the ``spreads`` of the states whose cases, ledger or felony threshold have
     changed, and write all national tables anew."""
     store = StateStore(out)
-    changed = store.outdated(_stamps(enriched, ledger, felony.first_listed(thresholds)))
+    changed = store.due(_stamps(enriched, ledger, felony.first_listed(thresholds)))
 
     def make() -> dict[str, DataFrame]:
         cases, amounts = enriched.read("cases", changed), ledger.rows_of(changed)
@@ -92,13 +92,13 @@ def analyze_states(
 
 def report_states(out: Outputs, enriched: StateStore, ledger: Ledger, characteristics: DataFrame) -> StateStore:
     """Store the ``figures`` and write the reports of the states whose cases, ledger or lookups have changed."""
-    store, stamps = StateStore(out), _stamps(enriched, ledger, characteristics)
-    changed = store.outdated(stamps)
+    store = StateStore(out)
+    changed = store.due(_stamps(enriched, ledger, characteristics))
 
     def make() -> dict[str, DataFrame]:
         figures = report_figures(enriched.read("cases", changed), ledger.rows_of(changed), characteristics)
         figures = materialize(figures, "figures")
-        write_reports(out, figures, None if changed == stamps else changed)
+        write_reports(out, figures, changed)
         return {"figures": _spread_states(figures)}
 
     store.replace(changed, make)

@@ -16,11 +16,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backpay.errors import SettingsError
 from backpay.functions.conditions import holds
 from backpay.operators import joins
 from backpay.operators.ordered import keep_first
 from backpay.session import run_together
-from backpay.sources.storage import full_path, materialize, read_text, write_text
+from backpay.sources.storage import exists, full_path, is_folder, is_vacant, materialize, read_text, write_text
 
 ROWS_PER_BUCKET = 2_000_000
 # Spark's own limit.
@@ -32,17 +33,18 @@ _LAYOUT, _BUCKETED, _OVERFLOW = "_buckets.json", "stored=in_buckets", "stored=as
 def write_bucketed(df: DataFrame, path: str, key: str, order: str, mode: str = "errorifexists") -> None:
     """Store a table in buckets of ``key``, each one file sorted by ``key`` and the integer ``order``.
 
-    As in Spark, an existing table is refused by default.
+    As in Spark, an existing table is refused by default. Only one that was written here can be overwritten.
     """
     spark = df.sparkSession
+    if not is_vacant(spark, path) and not (mode == "overwrite" and exists(spark, f"{path}/{_LAYOUT}")):
+        raise SettingsError(f"{path} already exists")
+    write_text(spark, f"{path}/{_LAYOUT}", "")
     sizes = df.groupBy(key).agg(F.when(F.count("*") > joins.HOT_ROWS, F.min(order)).alias("_first"))
     hot, n_rows = run_together(spark, [lambda: materialize(sizes.dropna(), "hot-keys"), df.count])
     n_buckets = max(math.ceil(n_rows / ROWS_PER_BUCKET), spark.sparkContext.defaultParallelism)
     n_buckets = min(n_buckets, _MAX_BUCKETS)
     marked, overflows = joins.join_stored(df, hot, [key]), holds(F.col(order) > F.col("_first"))
 
-    if mode == "overwrite":
-        write_text(spark, f"{path}/{_LAYOUT}", "")
     marked.where(overflows).select(df.columns).write.mode(mode).parquet(f"{path}/{_OVERFLOW}")
     # Partitions and buckets go by the same hash, so each task writes one bucket.
     writer = marked.where(~overflows).select(df.columns).repartition(n_buckets, key).write.mode(mode)
@@ -58,7 +60,7 @@ def read_first_rows(spark: SparkSession, path: str, key: str, order: str) -> Dat
 
     None unless ``write_bucketed`` has stored the table at the path by these very columns.
     """
-    layout = json.loads(read_text(spark, f"{path}/{_LAYOUT}") or "{}")
+    layout = json.loads(is_folder(spark, path) and read_text(spark, f"{path}/{_LAYOUT}") or "{}")
     if (layout.get("key"), layout.get("order")) != (key, order):
         return None
     location = full_path(spark, f"{path}/{_BUCKETED}").replace("\\", "\\\\").replace("'", "\\'")

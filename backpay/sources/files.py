@@ -43,7 +43,7 @@ BUFFERED_ROWS = 10_000
 # A task decodes files of about this size in all.
 TASK_BYTES = 32 << 20
 # A plain CSV file of a folder is read in splits if it is larger than this.
-SPLIT_BYTES = 8 << 20
+SPLIT_BYTES = 32 << 20
 # The names that Spark's own readers pass over or cannot open.
 _UNFIT_NAME = r"(?:\A|/)[._][^/]*\z|:"
 
@@ -212,16 +212,22 @@ def _decode_in_splits(files: DataFrame, uris: list[str], as_sheet: bool) -> Data
     else:
         positions = F.sequence(F.lit(0), F.col("width") - 1)
         cells = F.transform(positions, lambda position: blank_to_null(F.get("cells", position)))
-    heads = records if as_sheet else records.where(F.col("row_no") == 0)
-    widths = heads.groupBy("file_key").agg(F.max(F.size("cells")).alias("width"))
-    named = materialize(named.join(widths, "file_key", "left"), "csv-files")
 
-    readable = named.dropna(subset="width").select("file_key", "file_id", "state_name", "width")
+    def with_width_of(some: DataFrame) -> DataFrame:
+        widths = some.groupBy("file_key").agg(F.max(F.size("cells")).alias("width"))
+        return materialize(named.join(widths, "file_key", "left"), "csv-files")
+
+    # Of a sheet it only matters whether it has any row, which its first lines nearly always tell.
+    measured = with_width_of(records.where(F.col("row_no") < (BUFFERED_ROWS if as_sheet else 1)))
+    if as_sheet and not measured.where(F.isnull("width") & F.isnull("fault")).isEmpty():
+        measured = with_width_of(records)
+
+    readable = measured.dropna(subset="width").select("file_key", "file_id", "state_name", "width")
     rows = join_stored(records, readable, ["file_key"]).select(
         "file_id", "state_name", F.lit(0).alias("sheet_no"), "row_no", cells.alias("shaped")
     )
     problem = F.coalesce(F.concat(F.lit(f"{UNREADABLE}: Error: "), "fault"), F.lit("no table"))
-    problems = named.where(F.isnull("width")).select("file_id", "state_name", "file_name", problem.alias("problem"))
+    problems = measured.where(F.isnull("width")).withColumn("problem", problem).select(FILE_PROBLEMS.names)
     return rows.withColumnRenamed("shaped", "cells").unionByName(problems, allowMissingColumns=True)
 
 

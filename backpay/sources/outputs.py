@@ -105,8 +105,10 @@ class Outputs:
 
     def _by_state(self, name: str, df: DataFrame, states: Collection[str] | None, write: Callable) -> None:
         """Spark replaces only the folders that it has rows for. So a state that has none is written apart."""
-        if states is None or not exists(self.spark, self.path(name)):
+        if states is None or set(states) >= set(STATE_FOLDERS):
             write(df, name, "static")
+        elif not exists(self.spark, self.path(name)):
+            write(df, name, "dynamic")
         elif states:
             written = Observation()
             write(df.observe(written, F.collect_set(STATE_FOLDER).alias("folders")), name, "dynamic")
@@ -134,7 +136,7 @@ class Outputs:
         self.publish_after([partial(self.report, name, found) for name, found in problems.items()], writes)
 
     def publish_after(self, reports: Sequence[Callable[[], object]], writes: Sequence[Callable[[], object]]) -> None:
-        """Like ``publish``, for calls of ``report`` that have settings of their own."""
+        """Like ``publish``, for any steps that report problems."""
         if self.strict:
             run_together(self.spark, reports)
             run_together(self.spark, writes)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backpay.errors import SettingsError
 from backpay.session import run_together
-from backpay.sources.csv_tables import STATE_FOLDER, state_slug
+from backpay.sources.csv_tables import STATE_FOLDER, STATE_FOLDERS, state_slug
 from backpay.sources.outputs import Outputs
 from backpay.sources.storage import fingerprint, read_text, write_text
 
@@ -51,8 +52,19 @@ class StateStore:
         finished = self.finished()
         return {state: stamp for state, stamp in stamps.items() if finished.get(state_slug(state)) != stamp}
 
-    def replace(self, stamps: Stamps, make: Callable[[], Mapping[str, DataFrame | None]]) -> None:
-        """Store the tables that ``make`` returns as all rows of the stamped states, if there are any such."""
+    def due(self, stamps: Stamps) -> dict[str, str | None]:
+        """Like ``outdated`` for the stamps of all that the store is to hold, by folder.
+
+        If nothing can be kept, every folder is named, so that the tables are written anew as a whole.
+        """
+        changed = {state_slug(state): stamp for state, stamp in self.outdated(stamps).items()}
+        return dict.fromkeys(STATE_FOLDERS) | changed if len(changed) == len(stamps) else changed
+
+    def replace(self, stamps: Mapping[str, str | None], make: Callable[[], Mapping[str, DataFrame | None]]) -> None:
+        """Store the tables that ``make`` returns as all rows of the named states, if there are any such.
+
+        Different states may be replaced side by side.
+        """
         if not (by_folder := {state_slug(state): stamp for state, stamp in stamps.items()}):
             return
         self._record(dict.fromkeys(by_folder), {})
@@ -67,6 +79,8 @@ class StateStore:
 
     def read(self, name: str, states: Iterable[str] | None = None) -> DataFrame:
         """A table's rows of all finished states, or of some. No other state's folder is opened."""
+        if name not in self._declared and name not in self._manifest["schemas"]:
+            raise SettingsError(f"no {name} have been stored in {self.out.folder}")
         folders = self.finished().keys() & (self.finished() if states is None else map(state_slug, states))
         columns = self._declared.get(name) or StructType.fromJson(self._manifest["schemas"][name])
         stored = self.out.read(name, StructType(list(columns)).add(STATE_FOLDER, "string"))

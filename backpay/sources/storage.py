@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    fs, location = _locate(spark, path)
+    return fs.isDirectory(location)
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether there is nothing at the path, or only an empty folder."""
     fs, location = _locate(spark, path)

@@ -1,8 +1,8 @@
 """The national table stored in buckets by case."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
+from backpay.errors import SettingsError
 from backpay.operators import joins
 from backpay.plans import enrichment, national, reports
 from backpay.sources.buckets import read_first_rows, write_bucketed
@@ -49,5 +49,5 @@ def test_a_huge_case_leaves_one_row_in_its_bucket(spark, tmp_path, monkeypatch):
     assert rows(everything, "id", "n") == rows(table)
     assert rows(everything.where("id = 'huge' AND stored = 'in_buckets'"), "n") == [(1,)]
     assert read_first_rows(spark, path, "n", "n") is None
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(SettingsError, match="already exists"):
         write_bucketed(table, path, "id", "n")
