@@ -50,4 +50,6 @@ class Familiarity:
         """Each text's share of new trigrams, and whether that passes the limit by two standard errors."""
         found = letter_trigrams(texts)
         n_novel = found.where(self._is_novel.take(found.values)).sizes
-        return n_novel / np.maximum(found.sizes, 1), n_novel > self.limit * found.sizes + np.sqrt(found.sizes)
+        # Every letter is in three trigrams, so these vary three times as much as independent ones.
+        by_chance = np.sqrt(3 * found.sizes)
+        return n_novel / np.maximum(found.sizes, 1), n_novel > self.limit * found.sizes + by_chance
