@@ -29,7 +29,7 @@ from backpay.llm.context_mixing import (
 )
 from backpay.llm.fragments import cut_fragments, describe_fragment, hash_fragments
 from backpay.llm.tallies import Units, count_units, sum_values
-from backpay.llm.word_guesses import guess_words, price_guesses
+from backpay.llm.word_guesses import count_situations, guess_words, learn_prices, price_guesses
 from backpay.operators.joins import join_stored
 from backpay.sources.storage import distill, materialize
 
@@ -108,8 +108,8 @@ def _savings(guessed: DataFrame, fragments: DataFrame) -> DataFrame:
         numbers, distinct = pd.factorize(spared.flatten().to_numpy())
         return Units(distinct, Ragged(numbers, spared.offsets.to_numpy() - spared.offsets[0].as_py()))
 
-    priced = price_guesses(guessed).withColumnRenamed("spared", "text")
-    summed = sum_values(priced, listed, fragments.select("unit", "seen", "bits"))
+    spared = sum_values(guessed.withColumnRenamed("spared", "text"), listed, fragments.select("unit", "seen", "bits"))
+    summed = price_guesses(spared, learn_prices(count_situations(guessed)))
     saved = F.max(F.col("bits") - F.col("guess_bits")).alias("saved_bits")
     return materialize(summed.groupBy("row_key").agg(saved, F.max("n_guessed").alias("n_guessed")), "savings")
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from backpay.llm.batches import Ragged, byte_texts, run_offsets, text_bytes
 
-TILE_BYTES = 3 << 20
 FAN_OUT = 4_096
 _MIN_TILE_BYTES = 256 << 10
 _BYTES_PER_ROW = 64
@@ -41,15 +40,15 @@ def group_evenly(df: DataFrame, number: str, n_groups: int) -> GroupedData:
 
 
 class Tiles:
-    """Rows with a ``text``, dealt by a hash of the ``key`` columns into tiles of about ``TILE_BYTES``.
+    """Rows with a ``text``, dealt by a hash of the ``key`` columns into tiles of about ``tile_bytes``.
 
     Copies of a text under different ids are spread like any other rows. Rows with equal keys share a tile.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
+    def __init__(self, rows: DataFrame, key: Sequence[str], tile_bytes: int):
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
         for_idle_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TILE_BYTES)
-        self.count = max(1, math.ceil(size / TILE_BYTES), for_idle_cores)
+        self.count = max(1, math.ceil(size / tile_bytes), for_idle_cores)
         self._rows, self._tile = rows, F.pmod(F.xxhash64(*key), self.count).cast("int")
 
     def grouped(self) -> GroupedData:

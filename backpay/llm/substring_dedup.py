@@ -41,6 +41,7 @@ from backpay.llm.parcels import Post, Records, Tiles, addresses_of
 from backpay.llm.words import hash_each, join_words, phrases, run_starts, spaced_words
 from backpay.sources.tables import named
 
+TILE_BYTES = 3 << 20
 _TILES_PER_BUCKET = 2
 # An anchor with more hits than this is too common to have them all extended in one place.
 COMMON_HITS = 4_096
@@ -77,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, keep_spacing: bo
     inner = ["text" if name == "text" else f"c{number}" for number, name in enumerate(kept)]
     rows = docs.select(*map(named, kept)).toDF(*inner)
 
-    tiles = Tiles(rows, [inner[kept.index("doc_id")], "text"])
+    tiles = Tiles(rows, [inner[kept.index("doc_id")], "text"], TILE_BYTES)
     post = Post(math.ceil(tiles.count / _TILES_PER_BUCKET), _PROBE)
     search = _Search(window, post, COMMON_HITS, keep_spacing)
 

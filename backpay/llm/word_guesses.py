@@ -40,7 +40,8 @@ from backpay.llm.words import hash_each, join_words, split_words
 
 # Two words with more different followers than this get no guess, which also bounds what a tile posts.
 MAX_FOLLOWERS = 8
-_TILES_PER_BUCKET = 2
+TILE_BYTES = 3 << 19
+_TILES_PER_BUCKET = 4
 _CHECK_BITS = 16
 _IS_OPEN = -1
 _QUESTION = {"bucket": np.int32, "key": np.uint32, "check": np.uint16, "count": np.int32, "tile": np.int32}
@@ -64,7 +65,7 @@ def guess_words(rows: DataFrame) -> DataFrame:
     The guess for a word that is ``trained`` on is made without that one occurrence. It counts as right if
     16 bits of the words' hashes agree.
     """
-    tiles = Tiles(rows.select("row_key", "trained", "text"), ["row_key"])
+    tiles = Tiles(rows.select("row_key", "trained", "text"), ["row_key"], TILE_BYTES)
     there, back = Post(math.ceil(tiles.count / _TILES_PER_BUCKET), _QUESTION), Post(tiles.count, _ANSWER)
     guesser = _Guesser(there, back, MAX_FOLLOWERS)
     questions = tiles.grouped().applyInArrow(lambda key, texts: guesser.ask(key[0].as_py(), texts), there.columns)
@@ -195,8 +196,8 @@ def situations(outcomes: pa.Array) -> Ragged:
     return Ragged(cells, guesses.offsets)
 
 
-def price_guesses(guessed: DataFrame) -> DataFrame:
-    """Learn from the outcomes of the training rows, and replace each row's by ``guess_bits`` and ``n_guessed``."""
+def count_situations(guessed: DataFrame) -> np.ndarray:
+    """How often each of the ``SITUATIONS`` came about in the rows that are ``trained`` on."""
 
     def tally(batches):
         counts = np.zeros(math.prod(SITUATIONS), np.int64)
@@ -209,7 +210,11 @@ def price_guesses(guessed: DataFrame) -> DataFrame:
     cells, amounts = partial.groupBy("cell").agg(F.sum("n")).toArrow().columns
     counts = np.zeros(math.prod(SITUATIONS))
     counts[cells.to_numpy()] = amounts.to_numpy()
-    prices = learn_prices(counts.reshape(SITUATIONS)).ravel()
+    return counts.reshape(SITUATIONS)
+
+
+def price_guesses(guessed: DataFrame, prices: np.ndarray) -> DataFrame:
+    """Replace each row's ``outcomes`` by the ``guess_bits`` that they cost and the ``n_guessed`` words."""
 
     def add_up(outcomes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cells = situations(outcomes)

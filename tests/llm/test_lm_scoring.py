@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from backpay.llm import lm_scoring, parcels, tallies, word_guesses
 from backpay.llm.batches import scramble
-from backpay.llm.context_mixing import SHORT_SLOTS, Mixer, byte_events, gather_evidence, short_counters
+from backpay.llm.context_mixing import SHORT_SLOTS, Mixer, byte_events, gather_evidence, long_contexts, short_counters
 from backpay.llm.fragments import cut_fragments
 from backpay.llm.lm_scoring import score_documents
 from tests.llm.support import documents, prose, with_clashes
@@ -63,7 +63,7 @@ def test_the_fragments_of_a_text_hold_exactly_its_events(texts):
 def test_the_probabilities_of_all_next_bytes_add_up_to_one():
     events, counts, short = counted(sentences(30))
     mixer = Mixer()
-    mixer.learn(events, counts, gather_evidence(events, counts, short, unseen=True))
+    mixer.learn(long_contexts(events), counts, gather_evidence(events, counts, short, unseen=True))
     for history in (b"\0\0\0 cla", b" employ", b"\0\0\0\0xyz"):
         asked = np.frombuffer(b"".join(history + bytes([byte]) for byte in range(256)), np.int64)
         new = np.setdiff1d(asked, events)
@@ -76,7 +76,7 @@ def test_learning_shortens_the_code_and_survives_merging():
     events, counts, short = counted(sentences(200))
     evidence = gather_evidence(events, counts, short, unseen=True)
     learner, merged = Mixer(), Mixer()
-    learner.learn(events, counts, evidence)
+    learner.learn(long_contexts(events), counts, evidence)
     merged.adopt(2 * learner.summary())
     before, learned, after_merging = (mixer.bits(evidence) @ counts for mixer in (Mixer(), learner, merged))
     # No model that sees one word at a time can do better than this on the words and on the ends.
@@ -85,13 +85,14 @@ def test_learning_shortens_the_code_and_survives_merging():
 
 
 def test_scores_near_the_true_entropy_and_tells_junk_from_prose(spark):
-    texts = [*sentences(300), *sentences(1, 200_000), "zq$x kk9# vv~p " * 10]
+    texts = [*sentences(300), *sentences(1, 200_000), "zq$x kk9# vv~p", "zq$x kk9# vv~p " * 10]
     scored = score_documents(documents(spark, texts), F.col("doc_id") < 300)
-    long_text, junk = scored.where("held_out").orderBy("doc_id").collect()
+    long_text, junk, repeated_junk = scored.where("held_out").orderBy("doc_id").collect()
     entropy = 200_000 * math.log10(len(WORDS))
     assert entropy < -long_text.score < 1.1 * entropy
     assert long_text.n_bytes == len(texts[300]) + 1
     assert junk.bits_per_byte > 5 * long_text.bits_per_byte
+    assert junk.bits_per_byte > repeated_junk.bits_per_byte > long_text.bits_per_byte
 
 
 def test_odd_rows_agree_with_a_plain_unigram_model_however_the_work_is_split(spark, monkeypatch):
@@ -180,7 +181,7 @@ def plain_guesses(texts: list[list[bytes]], trained: list[bool]) -> list[list[tu
 
 def test_scores_equal_a_plain_model_however_the_work_is_shared(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "EVENTS_PER_SHARD", 300)
-    monkeypatch.setattr(parcels, "TILE_BYTES", 2_000)
+    monkeypatch.setattr(word_guesses, "TILE_BYTES", 2_000)
     monkeypatch.setattr(parcels, "FAN_OUT", 3)
     mixers, adopt = [], Mixer.adopt
     monkeypatch.setattr(Mixer, "adopt", lambda mixer, summed: mixers.append(mixer) or adopt(mixer, summed))
