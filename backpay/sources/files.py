@@ -207,7 +207,8 @@ def _decode_in_splits(files: DataFrame, uris: list[str], as_sheet: bool) -> Data
     )
     if as_sheet:
         last_filled = F.array_max(F.transform("cells", lambda cell, n: F.when(cell != "", n + 1)))
-        records = records.withColumn("cells", F.slice("cells", 1, last_filled)).dropna(subset="cells")
+        # A filter would be pushed below the cutting of the fields, and repeat it.
+        records = records.withColumn("cells", F.explode(F.array_compact(F.array(F.slice("cells", 1, last_filled)))))
         cells = F.transform("cells", lambda cell: F.nullif(cell, F.lit("")))
     else:
         positions = F.sequence(F.lit(0), F.col("width") - 1)
