@@ -17,7 +17,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from backpay.llm.batches import (
     scramble,
     text_bytes,
 )
-from backpay.llm.context_mixing import Evidence, Mixer
+from backpay.llm.context_mixing import Evidence, Mixer, trailing_bytes
 from backpay.llm.fragments import hash_fragments
 from backpay.llm.parcels import Post, Records, Tiles, addresses_of
 from backpay.llm.words import hash_each, join_words, split_words
@@ -74,43 +73,75 @@ def guess_words(rows: DataFrame) -> DataFrame:
     return tiles.grouped().cogroup(answers).applyInArrow(lambda texts, got: guesser.conclude(texts, got), columns)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Up to 16 bytes it takes two reads from memory, and no dictionary."""
+    data = text_bytes(words)
+    sizes = data.sizes
+    held = np.minimum(sizes, 8)
+    head, tail = (trailing_bytes(data.values, end - 1, held) for end in (data.offsets[:-1] + held, data.offsets[1:]))
+    hashes = scramble(head) ^ (tail.byteswap().view(np.uint64) * ODD_FACTOR + sizes.view(np.uint64)) * ODD_FACTOR
+    longer = np.flatnonzero(sizes > 16)
+    hashes[longer] = hash_each(words.take(longer))
+    return hashes
+
+
+def _sort(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Integers from 0 in stable order, the place that each came from, and the offsets of the runs of equal ones.
+
+    Sorting a number together with its place, where both fit 64 bits, is several times faster than hashing it.
+    """
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift < 64:
+        packed = np.sort(values << shift | np.arange(len(values)))
+        in_order, places = packed >> shift, packed & (1 << shift) - 1
+    else:
+        places = np.argsort(values, kind="stable")
+        in_order = values[places]
+    return in_order, places, run_offsets(in_order)
+
+
 class _Tile:
     """The words of a tile with their contexts, and the distinct questions that it has for the buckets."""
 
     def __init__(self, rows: pa.Table, n_buckets: int, max_followers: int):
         self.rows = rows.sort_by("row_key")
         self.words = split_words(self.rows["text"].combine_chunks())
-        hashes, places = hash_each(self.words.values), ranges(0, self.words.sizes)
+        hashes, places = hash_words(self.words.values), ranges(0, self.words.sizes)
         contexts = scramble(np.roll(hashes, 1) * (places > 0) * ODD_FACTOR + np.roll(hashes, 2) * (places > 1))
-        self.context_of_word, addresses = pd.factorize(addresses_of(contexts, n_buckets))
+        addresses, self._by_context, self._contexts = _sort(addresses_of(contexts, n_buckets))
         # A guess includes what ends the word, so the last word of a text differs from the same word elsewhere.
-        self.tokens = np.where(np.roll(places, -1) == 0, scramble(hashes), hashes)
+        self._tokens, self._places, lasts = hashes, places, self.words.offsets[1:][self.words.sizes > 0] - 1
+        self._tokens[lasts] = scramble(hashes[lasts])
 
         trained = np.repeat(self.rows["trained"].to_numpy(), self.words.sizes)
-        checks = self.tokens.astype(np.uint16).astype(np.int64)
-        self.entry_of_word, entries = pd.factorize((self.context_of_word << _CHECK_BITS | checks) << 1 | trained)
-        context, counts = entries >> _CHECK_BITS + 1, np.bincount(self.entry_of_word) * (entries & 1)
+        followers = ((self._tokens >> np.uint64(64 - _CHECK_BITS)).astype(np.int32) << 1 | trained)[self._by_context]
+        entries, order, runs = _sort(Ragged(addresses, self._contexts).owners << _CHECK_BITS + 1 | followers)
+        self._by_entry, self._occurrences, entries = self._by_context[order], np.diff(runs), entries[runs[:-1]]
+        context = entries >> _CHECK_BITS + 1
         is_open = (np.bincount(context, entries & 1) > max_followers)[context]
-        # Entries are numbered as they appear, so each context's first one raises the highest context seen.
-        asked = np.flatnonzero(~is_open | (np.diff(np.maximum.accumulate(context), prepend=-1) > 0))
-        buckets = (addresses[context[asked]] >> 32).astype(np.min_scalar_type(n_buckets))
-        self.n_entries, self.asked = len(entries), asked[np.argsort(buckets, kind="stable")]
-        address = addresses[context[self.asked]]
+        self._asked = np.flatnonzero(~is_open | (np.diff(context, prepend=-1) > 0))
+        address = addresses[runs[self._asked]]
         self.questions = {
             "bucket": address >> 32,
             "key": address.astype(np.uint32),
-            "check": (entries[self.asked] >> 1).astype(np.uint16),
-            "count": np.where(is_open, _IS_OPEN, counts)[self.asked],
+            "check": (entries[self._asked] >> 1).astype(np.uint16),
+            "count": np.where(is_open, _IS_OPEN, self._occurrences * (entries & 1))[self._asked],
         }
 
+    def trained_outcomes(self, answers: np.ndarray) -> np.ndarray:
+        """For each word, the answer to its question."""
+        of_entry, outcomes = np.zeros(len(self._occurrences), np.uint8), np.empty(len(self._tokens), np.uint8)
+        of_entry[self._asked] = answers
+        outcomes[self._by_entry] = np.repeat(of_entry, self._occurrences)
+        return outcomes
+
     def own_outcomes(self) -> np.ndarray:
         """For each word, how the follower of its context's last occurrence in the same text fares."""
-        in_order = np.sort(self.context_of_word << 32 | np.arange(len(self.tokens)))
-        places, owners = in_order & 0xFFFFFFFF, self.words.owners
-        follows = (np.diff(in_order >> 32) == 0) & (np.diff(owners[places]) == 0)
-        before, now = places[:-1][follows], places[1:][follows]
-        outcomes = np.zeros(len(self.tokens), np.uint8)
-        outcomes[now] = 2 * _OWN + (self.tokens[before] == self.tokens[now])
+        later = np.delete(np.arange(len(self._tokens)), self._contexts[:-1])
+        before, now = self._by_context[later - 1], self._by_context[later]
+        in_same_text = now - before <= self._places[now]
+        outcomes = np.zeros(len(self._tokens), np.uint8)
+        outcomes[now] = in_same_text * (2 * _OWN + (self._tokens[before] == self._tokens[now]))
         return outcomes
 
     def fragments_of(self, chosen: np.ndarray) -> Ragged:
@@ -136,11 +167,11 @@ class _Guesser:
         return self.there.send(questions | {"tile": np.full(len(questions["key"]), number)}, number)
 
     def answer(self, bucket: int, questions: Records) -> pa.Table:
-        context, _ = pd.factorize(questions["key"])
-        counts, outcomes = questions["count"], np.zeros(len(context), np.uint8)
+        _, by_context, contexts = _sort(questions["key"].astype(np.int64))
+        counts, context = questions["count"][by_context], Ragged(by_context, contexts).owners
         recurs = (np.bincount(context, np.maximum(counts, 1)) > 1) & (np.bincount(context, counts == _IS_OPEN) == 0)
-        some = np.flatnonzero(recurs[context])
-        outcomes[some] = self._judge(context[some], questions["check"][some].astype(np.int64), counts[some])
+        some, outcomes = np.flatnonzero(recurs[context]), np.zeros(len(context), np.uint8)
+        outcomes[by_context[some]] = self._judge(context[some], questions["check"][by_context[some]], counts[some])
         order = np.argsort(questions["tile"].astype(np.min_scalar_type(self.back.n_buckets)), kind="stable")
         answers = {"bucket": questions["tile"][order], "outcome": outcomes[order]}
         return self.back.send(answers | {"origin": np.full(len(order), bucket)}, bucket)
@@ -167,10 +198,8 @@ class _Guesser:
 
     def conclude(self, rows: pa.Table, arrived: pa.Table) -> pa.Table:
         tile, answers = _Tile(rows, self.there.n_buckets, self.max_followers), self.back.unwrap(arrived)
-        of_entry = np.zeros(tile.n_entries, np.uint8)
-        of_entry[tile.asked] = answers["outcome"][np.argsort(answers["origin"], kind="stable")]
-        own = tile.own_outcomes()
-        trained = of_entry[tile.entry_of_word] * (own & 1 == 0)
+        own, as_asked = tile.own_outcomes(), np.argsort(answers["origin"], kind="stable")
+        trained = tile.trained_outcomes(answers["outcome"][as_asked]) * (own & 1 == 0)
         both = np.column_stack([own, trained]).ravel()
         outcomes = byte_texts(Ragged(both, 2 * tile.words.offsets).where(both > 0), pa.large_binary())
         spared = tile.fragments_of((own | trained) & 1 > 0)

@@ -9,7 +9,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -152,9 +151,9 @@ def plain_guesses(texts: list[list[bytes]], trained: list[bool]) -> list[list[tu
     """For each guess in each text: the word that it is about, and its situation."""
 
     def steps(words: list[bytes]) -> list[tuple]:
-        hashes = [xxhash.xxh3_64_intdigest(word) for word in words]
+        hashes = word_guesses.hash_words(pa.array(words, pa.binary())).tolist()
         hashes[-1:] = scramble(np.array(hashes[-1:], np.uint64)).tolist()
-        return [(tuple(words[max(n - 2, 0) : n]), token % 65_536) for n, token in enumerate(hashes)]
+        return [(tuple(words[max(n - 2, 0) : n]), token >> 48) for n, token in enumerate(hashes)]
 
     followers, found = defaultdict(Counter), []
     for context, word in (step for words, is_trained in zip(texts, trained) if is_trained for step in steps(words)):
@@ -202,6 +201,12 @@ def test_scores_equal_a_plain_model_however_the_work_is_shared(spark, monkeypatc
         assert (score, n_guessed) == (pytest.approx(-math.log10(2) * bits, rel=1e-5), len(right))
 
 
+def test_words_that_differ_in_any_byte_get_different_checks():
+    for size in range(1, 20):
+        words = ["a" * size, "a" * (size + 1), *("a" * n + "b" + "a" * (size - n - 1) for n in range(size))]
+        assert len(set(word_guesses.hash_words(pa.array(words)) >> 48)) == len(words)
+
+
 def test_word_order_copies_and_repeats_within_a_text_count(spark):
     rng = random.Random(4)
     learned, swapped = "walking north talking south ", "walking south talking north "
