@@ -90,8 +90,7 @@ def read_numbered(spark: SparkSession, path: str, columns: Sequence[str] | None
     file of any size is read by many tasks, also if it has line breaks inside quotes. Every file must
     have the same header, which is ``columns`` if given, and be UTF-8 with all its quotes closed.
     """
-    records, found = read_records(spark, [path])
-    headers = records.where(F.col("row_no") == 0).select("file_key", F.col("cells").alias("header"))
+    records, found, headers = read_records(spark, [path])
     files = materialize(found.join(headers, "file_key", "left"), "csv-files")
     if damaged := files.dropna(subset="problem").first():
         raise DataQualityError(f"{damaged.file_uri} is unreadable: {damaged.problem}")

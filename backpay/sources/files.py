@@ -197,7 +197,7 @@ def decode_files(files: DataFrame, how: Decoding | Mapping[str | None, Decoding]
 
 def _decode_in_splits(files: DataFrame, uris: list[str], as_sheet: bool) -> DataFrame:
     """What ``csv_sheet`` or ``csv_rows`` would make of the files. Spark's reader needs their paths."""
-    records, found = read_records(files.sparkSession, [exactly(uri) for uri in uris], as_sheet)
+    records, found, headers = read_records(files.sparkSession, [exactly(uri) for uri in uris], as_sheet)
     named = files.join(found, "file_uri", "left").select(
         "file_key",
         "file_id",
@@ -219,7 +219,8 @@ def _decode_in_splits(files: DataFrame, uris: list[str], as_sheet: bool) -> Data
         return materialize(named.join(widths, "file_key", "left"), "csv-files")
 
     # Of a sheet it only matters whether it has any row, which its first lines nearly always tell.
-    measured = with_width_of(records.where(F.col("row_no") < (BUFFERED_ROWS if as_sheet else 1)))
+    first_rows = records.where(F.col("row_no") < BUFFERED_ROWS)
+    measured = with_width_of(first_rows if as_sheet else headers.withColumnRenamed("header", "cells"))
     if as_sheet and not measured.where(F.isnull("width") & F.isnull("fault")).isEmpty():
         measured = with_width_of(records)
 

@@ -11,11 +11,10 @@ CASES = ("if_outside", "if_inside")
 
 _COURSE = {"continues": "boolean", "goes_on": "boolean", "n_before": "bigint", "n_finished": "bigint"}
 _COURSE_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _COURSE.items())}>"
-_GIVEN = ("file_key", "split_start", "line")
+_GIVEN = {"file_key": "bigint", "split_start": "bigint", "line": "string", "line_bytes": "int"}
+_COLUMNS = {**_GIVEN, "line_no": "bigint", **dict.fromkeys(CASES, _COURSE_TYPE)}
 
-LINES = ", ".join(
-    ["file_key bigint, split_start bigint, line string, line_no bigint", *(f"{c} {_COURSE_TYPE}" for c in CASES)]
-)
+LINES = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 
 
 def follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +41,7 @@ def follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         by_case = zip(continues, goes_on, n_before, n_finished)
         courses = (pa.StructArray.from_arrays(course, list(_COURSE)) for course in by_case)
         columns = [*(lines[name] for name in _GIVEN), first + numbers, *courses]
-        yield pa.record_batch(columns, [*_GIVEN, "line_no", *CASES])
+        yield pa.record_batch(columns, list(_COLUMNS))
         inside, finished, first = goes_on[:, -1:], n_finished[:, -1:], first + len(lines)
 
 

@@ -40,10 +40,12 @@ class CsvRecords(NamedTuple):
         records: ``file_key``, ``row_no`` and the ``cells`` as they are written, for readable files.
         files: ``file_key``, ``file_uri``, ``written_at``, ``n_records`` and the ``problem``, if any,
             for every file that is not empty.
+        headers: ``file_key`` and the cells of record 0 as ``header``, read from the starts of the splits alone.
     """
 
     records: DataFrame
     files: DataFrame
+    headers: DataFrame
 
 
 def exactly(path: str) -> str:
@@ -72,6 +74,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], number_empty_lines:
         file_key,
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
+        F.octet_length(line).alias("line_bytes"),
         holds(has_quotes & line.rlike(_LEAVES_QUOTE_OPEN)).alias("opens"),
         holds(~has_quotes | F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN)).alias("stays_open"),
         (F.lit(number_empty_lines) | ~F.col("value").isin("", "\r")).alias("counts"),
@@ -79,7 +82,13 @@ def read_records(spark: SparkSession, paths: Sequence[str], number_empty_lines:
     lines = materialize(classified.mapInArrow(follow_quotes, quote_scan.LINES), "csv-lines")
     splits = materialize(_scan_splits(lines, listed), "csv-splits")
     files = splits.groupBy("file_key", "file_uri", "written_at", "problem")
-    return CsvRecords(_records(lines, splits), files.agg(F.sum("n_records").alias("n_records")))
+    placed = _place_lines(lines, splits)
+    first_records = _records(placed.where(F.col("may_lead_split") & (F.col("row_no") == 0)))
+    return CsvRecords(
+        _records(placed),
+        files.agg(F.sum("n_records").alias("n_records")),
+        first_records.select("file_key", F.col("cells").alias("header")),
+    )
 
 
 def _scan_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
@@ -90,8 +99,8 @@ def _scan_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """
     summaries = lines.groupBy(*_SPLIT).agg(
         F.max("line_no").alias("last_line"),
-        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
-        F.bool_or(F.isnull("line")).alias("is_garbled"),
+        F.sum(F.col("line_bytes") + 1).alias("n_bytes"),
+        F.bool_or(F.isnull("line_bytes")).alias("is_garbled"),
         *(F.max_by(f"{case}.goes_on", "line_no").alias(f"open_{case}") for case in quote_scan.CASES),
         *(F.max(f"{case}.n_finished").alias(f"n_{case}") for case in quote_scan.CASES),
     )
@@ -128,17 +137,26 @@ def _as_entered(column: str) -> Column:
     return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
-def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of readable files, each with the ``row_no`` of its record and whether it ``is_part`` of several.
+
+    ``may_lead_split`` holds for all lines of a split's first record. Unlike ``row_no`` it needs no join,
+    so a filter on it reaches the Parquet scan.
+    """
     entries = splits.where(F.isnull("problem")).select(*_SPLIT, "starts_inside", "first_row", "unended_line")
     line, goes_on = F.col("line"), _as_entered("{}.goes_on")
     ends_in_crlf = line.endswith("\r") & ~goes_on & ~F.equal_null("line_no", "unended_line")
-    placed = join_stored(lines, entries, _SPLIT).dropna(subset="first_row").select(
+    return join_stored(lines, entries, _SPLIT).dropna(subset="first_row").select(
         *_SPLIT,
         "line_no",
         (F.col("first_row") + _as_entered("{}.n_before")).alias("row_no"),
         (goes_on | _as_entered("{}.continues")).alias("is_part"),
+        ((F.col("if_outside.n_before") == 0) | (F.col("if_inside.n_before") == 0)).alias("may_lead_split"),
         F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
     )
+
+
+def _records(placed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "text")))["text"]
     joined = placed.where("is_part").groupBy("file_key", "row_no").agg(F.array_join(parts, "\n").alias("text"))
     whole = placed.where(~F.col("is_part") & (F.col("text") != "")).select(joined.columns)

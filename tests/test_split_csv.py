@@ -82,6 +82,18 @@ def test_one_file_is_read_by_many_tasks_and_whole_lines_are_not_shuffled(spark,
     assert plan_of(found.records).count("Exchange hashpartitioning") == 1
 
 
+def test_a_header_is_found_across_splits_by_a_filter_in_the_scan(spark, tmp_path, monkeypatch, capsys):
+    heading = 'a "long"\n,heading\n' * 5
+    header = 'id,"{}"\r\n'.format(heading.replace('"', '""'))
+    folder = write_folder(tmp_path, {"late.csv": b"\n" * 40 + header.encode() + b'1,"x\ny"\n' * 10})
+    read_in_splits_of(16, monkeypatch)
+    found = read_records(spark, [folder])
+    assert rows(found.headers, "header") == [(["id", heading],)]
+    assert rows(found.files, "n_records") == [(11,)]
+    found.headers.explain("formatted")
+    assert capsys.readouterr().out.count("Or(EqualTo(if_outside.n_before,0),EqualTo(if_inside.n_before,0))") == 2
+
+
 @pytest.mark.parametrize("data", [UNCLOSED, b'"', b'a\n"b""', b'a,"\n'])
 def test_the_end_of_a_file_inside_quotes_is_an_error(data):
     with pytest.raises(csv.Error, match="inside quotes"):
