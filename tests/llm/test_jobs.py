@@ -22,7 +22,7 @@ from tests.support import assert_matches_sql, assert_same_rows, database, rows
 
 STATED = [
     "line_dedup", "benchmark_contamination", "near_duplicate_groups", "url_verdicts", "nearest_vectors",
-    "repeated_passages",
+    "importance_sample", "embedding_clusters", "repeated_passages",
 ]
 
 
