@@ -4,7 +4,8 @@
 2. The screen keeps the documents that share enough segment subsets with anybody.
 3. These are dealt into blocks of bounded size, likely partners together.
 4. Each block's subsets and one-token deletions go into one distributed index. Every document picks
-   its cheapest probes, and visits the other blocks that these lead to.
+   its cheapest probes, and visits the other blocks that these lead to. Where visits are many, a
+   sketch goes ahead, and the text follows only if that leaves room for a partner.
 5. A task joins a block with itself and its visitors, and verifies the candidates on their words.
 
 To form groups, a task returns only a spanning forest, and a family too large for a block is first
@@ -25,18 +26,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backpay.errors import SettingsError
-from backpay.llm.batches import Ragged, annotate, run_offsets
+from backpay.llm.batches import Ragged, annotate, run_offsets, text_bytes
 from backpay.llm.jaccard_screen import screen
-from backpay.llm.pigeonhole import Matcher, Segments, SignatureIndex
+from backpay.llm.pigeonhole import Matcher, Segments, SignatureIndex, Sketches
 from backpay.llm.words import hashed_shingle_sets, numbered_shingle_sets
 from backpay.operators.components import connected_components
-from backpay.operators.joins import join_stored
+from backpay.operators.joins import HotKeys, join_stored
 from backpay.sources.storage import distill, materialize
 
 BLOCK_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
 # This part of a block is given to the members that all pieces of a large family have in common.
 _COMMON_PART = 8
+# One in so many blocks is searched for common signatures, which are those that several of these hold.
+SAMPLING_STRIDE = 1_000
+_COMMON_IN_SAMPLE = 4
 # Blocks with the same side are the pieces of one party; every other block is a side of its own.
 _BLOCK = ["side", "piece"]
 _LISTS = ["subsets", "deletions"]
@@ -79,7 +83,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> Similari
 
     def find_pairs() -> DataFrame:
         blocks = _deal_blocks(_suspects(docs, membership, join).withColumn("party", F.lit(None).cast("long")))
-        tiles = _with_visitors(blocks, _visits(blocks, join))
+        tiles = _with_visitors(blocks, _promising_visits(blocks, join))
         return _per_tile(tiles, join.pairs, f"{_LINK}, intersection bigint, union bigint").distinct()
 
     return Similarities(distill(find_pairs, "pairs"), membership)
@@ -105,6 +109,10 @@ class _Join:
         sets = hashed_shingle_sets(texts, self.width)
         return sets.sizes, [xxhash.xxh3_128_digest(sets.row(number)) for number in range(len(texts))]
 
+    def sketch(self, texts: pa.Array) -> tuple:
+        sizes, bits = Sketches.of(hashed_shingle_sets(texts, self.width))
+        return sizes, [row.tobytes() for row in bits]
+
     def _index(self, block: pa.Table) -> SignatureIndex:
         sets = hashed_shingle_sets(block["text"].combine_chunks(), self.width)
         return SignatureIndex(Segments(sets, self.percent))
@@ -131,6 +139,14 @@ class _Join:
         columns = [*place, index.signatures[number], is_deletion == 1, doc_ids]
         return pa.table(columns, ["home", "home_piece", "signature", "is_deletion", "doc_ids"])
 
+    def admit(self, tile: pa.Table) -> pa.Table:
+        """The visitors in a tile of sketches that may have a partner among its hosts."""
+        bits = text_bytes(tile["sketch"].combine_chunks()).values.view(np.uint64).reshape(len(tile), -1)
+        sketches, is_host = Sketches(tile["n_shingles"].to_numpy(), bits), tile["indexed"].to_numpy()
+        hosts, visitors = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+        may_link = np.array([len(sketches.near(visitor, hosts, self.percent)) for visitor in visitors], bool)
+        return tile.select([*_BLOCK, "doc_id"]).take(visitors[may_link])
+
     def links(self, tile: pa.Table) -> pa.Table:
         """A link from each document to one member of the group that it forms in this tile.
 
@@ -165,7 +181,7 @@ def _group(docs: DataFrame, join: _Join) -> DataFrame:
     first_links = _per_tile(_pieces_of_large_families(suspects), join.links, _LINK)
     parties = connected_components(first_links).toDF("doc_id", "party")
     blocks = _deal_blocks(join_stored(suspects, parties, ["doc_id"]))
-    links = _per_tile(_with_visitors(blocks, _visits(blocks, join)), join.links, _LINK)
+    links = _per_tile(_with_visitors(blocks, _promising_visits(blocks, join)), join.links, _LINK)
 
     labels = _smallest_members(links.union(parties).union(membership.select("doc_id", "original")))
     return join_stored(membership, labels, ["doc_id"]).select(
@@ -244,26 +260,43 @@ def _deal_blocks(suspects: DataFrame) -> DataFrame:
     return materialize(dealt, "blocks")
 
 
-def _shared_entries(blocks: DataFrame, join: _Join) -> DataFrame:
-    """Store the index entries whose signature several sides hold. It has one entry per block at most."""
-    entries = blocks.select(*_BLOCK, "text").groupBy(*_BLOCK).applyInArrow(
+def _entries(blocks: DataFrame, join: _Join) -> DataFrame:
+    return blocks.select(*_BLOCK, "text").groupBy(*_BLOCK).applyInArrow(
         lambda key, block: join.entries(key, block),
         "side bigint, piece bigint, signature bigint, subsets boolean, deletions boolean",
     )
-    holders = Window.partitionBy("signature")
-    totals = {f"all_{name}": F.count_if(name).over(holders) for name in _LISTS}
-    is_shared = F.min("side").over(holders) < F.max("side").over(holders)
-    counted = entries.withColumns({**totals, "is_shared": is_shared})
-    return materialize(counted.where(F.col("is_shared") & (F.col("all_subsets") > 0)), "index")
+
+
+def _common_signatures(blocks: DataFrame, join: _Join) -> DataFrame:
+    """Store the signatures that thousands of blocks seem to hold. This only decides which ones are salted."""
+    sample = blocks.where(F.pmod(F.xxhash64(*_BLOCK), SAMPLING_STRIDE) == 0)
+    frequent = _entries(sample, join).groupBy("signature").count().where(F.col("count") >= _COMMON_IN_SAMPLE)
+    return materialize(frequent.select("signature", F.lit(True).alias("is_common")), "common")
+
+
+def _shared_entries(blocks: DataFrame, join: _Join) -> DataFrame:
+    """Store the index entries whose signature is common or held by several sides, one per block at most."""
+    entries = join_stored(_entries(blocks, join), _common_signatures(blocks, join), ["signature"])
+    holders = Window.partitionBy("signature", F.when(F.col("is_common"), F.xxhash64(*_BLOCK)))
+    is_shared = (F.min("side").over(holders) < F.max("side").over(holders)) & F.bool_or("subsets").over(holders)
+    kept = entries.withColumn("is_kept", F.col("is_common") | is_shared).where("is_kept")
+    return materialize(kept.select(*_BLOCK, "signature", *_LISTS), "index")
+
+
+def _lengths_elsewhere(index: DataFrame) -> DataFrame:
+    """What a probe costs is visits, so a list counts the blocks of other sides that are in it."""
+    counted = index
+    for scope, keys in (("all", ["signature"]), ("own", ["signature", "side"])):
+        counts = index.groupBy(*keys).agg(*(F.count_if(name).alias(f"{scope}_{name}") for name in _LISTS))
+        counted = HotKeys(keys, index).join(counted, counts)
+    lengths = ((F.col(f"all_{name}") - F.col(f"own_{name}")).alias(name) for name in _LISTS)
+    return counted.select(*_BLOCK, "signature", *lengths)
 
 
 def _visits(blocks: DataFrame, join: _Join) -> DataFrame:
-    """Store which document has to visit which block of another side."""
+    """Store which document's probes lead to which block of another side."""
     index = _shared_entries(blocks, join)
-    # What a probe costs is visits, so a list counts the blocks of other sides that are in it.
-    own_side = Window.partitionBy("signature", "side")
-    lengths = ((F.col(f"all_{name}") - F.count_if(name).over(own_side)).alias(name) for name in _LISTS)
-    elsewhere = index.select(*_BLOCK, "signature", *lengths)
+    elsewhere = _lengths_elsewhere(index)
     texts = blocks.select(*_BLOCK, "doc_id", "text")
     with_lengths = texts.groupBy(*_BLOCK).cogroup(elsewhere.groupBy(*_BLOCK))
     columns = "home bigint, home_piece bigint, signature bigint, is_deletion boolean, doc_ids array<bigint>"
@@ -272,7 +305,8 @@ def _visits(blocks: DataFrame, join: _Join) -> DataFrame:
 
     probed_list = ["home", "signature", "is_deletion"]
     is_listed = F.when(F.col("is_deletion"), F.col("deletions")).otherwise(F.col("subsets"))
-    routes = probes.select(*probed_list).distinct().join(index, "signature")
+    probed = probes.select(*probed_list).distinct()
+    routes = HotKeys(["signature"], probed, index).join(probed, index)
     routes = routes.where((F.col("side") != F.col("home")) & is_listed)
     # Many lists lead from one block to the same other one, and their probers go there only once.
     travellers = F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("doc_ids")
@@ -280,6 +314,18 @@ def _visits(blocks: DataFrame, join: _Join) -> DataFrame:
     return materialize(trips.select(*_BLOCK, F.explode("doc_ids").alias("doc_id")), "visits")
 
 
+def _promising_visits(blocks: DataFrame, join: _Join) -> DataFrame:
+    """The visits that sketches do not rule out. With no more visits than texts, sending these is cheaper."""
+    visits = _visits(blocks, join)
+    if visits.count() <= blocks.count():
+        return visits
+    sketched = annotate(blocks, F.col("text"), lambda: join.sketch, "n_shingles bigint, sketch binary", ["text"])
+    sketches = materialize(sketched.withColumn("bytes", F.octet_length("sketch")), "sketches")
+    tiles = _with_visitors(sketches, visits).groupBy("tile")
+    admitted = tiles.applyInArrow(lambda tile: join.admit(tile), "side bigint, piece bigint, doc_id bigint")
+    return materialize(admitted.distinct(), "admitted")
+
+
 def _with_visitors(blocks: DataFrame, visits: DataFrame) -> DataFrame:
     """One tile for each block and its visitors, who come in several shifts if they are many."""
     visitors = visits.join(blocks.drop(*_BLOCK), "doc_id")

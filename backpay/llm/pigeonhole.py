@@ -10,6 +10,7 @@ similarity joins" (VLDB 2015).
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -119,6 +120,31 @@ class SignatureIndex:
         return segments.set_no[segments.placement[probing]], np.concatenate(lists)
 
 
+class Sketches(NamedTuple):
+    """The ``sizes`` of sets, and for each a row of ``bits`` of which every token flips one.
+
+    Two sets differ in at least as many tokens as their rows differ in bits.
+    """
+
+    sizes: np.ndarray
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, sets: Ragged) -> "Sketches":
+        """The sketches of sets of 64-bit token hashes."""
+        bits = np.zeros(len(sets.sizes) * _SKETCH_WORDS, np.uint64)
+        word, bit = np.divmod(sets.values % np.uint64(64 * _SKETCH_WORDS), np.uint64(64))
+        np.bitwise_xor.at(bits, sets.owners * _SKETCH_WORDS + word.view(np.int64), np.uint64(1) << bit)
+        return cls(sets.sizes, bits.reshape(-1, _SKETCH_WORDS))
+
+    def near(self, prober: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of the other sets that are not larger than the prober, and may be similar to it."""
+        size = self.sizes[prober]
+        others = others[(self.sizes[others] <= size) & (100 * self.sizes[others] >= percent * size)]
+        distance = np.bitwise_count(self.bits[others] ^ self.bits[prober]).sum(axis=1, dtype=np.int64)
+        return others[distance <= max_distance(size, self.sizes[others], percent)]
+
+
 class Matcher:
     """Matches the ``probing`` sets of token numbers with the ``indexed`` ones that are not larger."""
 
@@ -157,16 +183,13 @@ class Matcher:
         postings, (probers, lists) = index.postings(), index.probes()
         order = np.flatnonzero(self.probing[probers])
         order = order[np.argsort(probers[order])]
-        sizes, sketches = self._sizes, _parity_sketches(hashed)
+        sketches = Sketches.of(hashed)
         for start, end in pairwise(run_offsets(probers[order])):
             prober, probed = probers[order[start]], lists[order[start:end]]
-            is_met = np.zeros(len(sizes), bool)
+            is_met = np.zeros(len(self._sizes), bool)
             is_met[postings.values[ranges(postings.offsets[probed], index.lengths[probed])]] = True
             is_met[prober] = False
-            others = np.flatnonzero(is_met & self.indexed & (sizes <= sizes[prober]))
-            distance = np.bitwise_count(sketches[others] ^ sketches[prober]).sum(axis=1, dtype=np.int64)
-            distance = np.maximum(distance, sizes[prober] - sizes[others])
-            yield prober, others[distance <= max_distance(sizes[prober], sizes[others], self.percent)]
+            yield prober, sketches.near(prober, np.flatnonzero(is_met & self.indexed), self.percent)
 
     def _verify(self, prober: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the others that are similar enough, with their intersections and unions."""
@@ -178,11 +201,3 @@ class Matcher:
         union = len(own) + sizes - common
         is_similar = 100 * common >= self.percent * union
         return others[is_similar], common[is_similar], union[is_similar]
-
-
-def _parity_sketches(sets: Ragged) -> np.ndarray:
-    """Bits that each token flips; two sets differ in at least as many tokens as their sketches in bits."""
-    sketches = np.zeros(len(sets.sizes) * _SKETCH_WORDS, np.uint64)
-    word, bit = np.divmod(sets.values % np.uint64(64 * _SKETCH_WORDS), np.uint64(64))
-    np.bitwise_xor.at(sketches, sets.owners * _SKETCH_WORDS + word.view(np.int64), np.uint64(1) << bit)
-    return sketches.reshape(-1, _SKETCH_WORDS)

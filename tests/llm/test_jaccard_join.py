@@ -13,8 +13,9 @@ from backpay.llm import batches, jaccard_join, jaccard_screen
 from backpay.llm.batches import Ragged, offsets_of, scramble
 from backpay.llm.jaccard_join import drop_near_duplicates, group_similar, join_similar
 from backpay.llm.jaccard_screen import screen
-from backpay.llm.pigeonhole import Segments, SignatureIndex
+from backpay.llm.pigeonhole import Segments, SignatureIndex, Sketches
 from backpay.llm.words import hashed_shingle_sets, numbered_shingle_sets
+from backpay.operators import joins
 from tests.llm.support import documents, edited, prose, with_clashes
 from tests.support import rows
 
@@ -50,6 +51,19 @@ def families(rng: random.Random, n_families: int, sizes: tuple[int, ...]) -> lis
     return rng.sample(texts, len(texts))
 
 
+def count_rows_of(step: str, monkeypatch) -> list[int]:
+    """A list that gets the number of rows that each call of a step of the join returns."""
+    counts, run = [], getattr(jaccard_join, step)
+
+    def counted(*arguments):
+        result = run(*arguments)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(jaccard_join, step, counted)
+    return counts
+
+
 @pytest.mark.parametrize("make_sets", [hashed_shingle_sets, numbered_shingle_sets])
 def test_shingle_sets(make_sets):
     texts = [None, "", " \n", "One", "one  TWO", "É é", "a\xa0b\x1cc", "a b c d e", "a b c d e a b c d e f"]
@@ -66,6 +80,8 @@ def test_the_chosen_probes_meet_every_partner(percent):
     met = {(prober, other) for prober, probed in zip(*index.probes()) for other in postings.row(probed)}
     links = all_links(sets, percent)
     assert links and all((larger, smaller) in met for smaller, larger in links)
+    sketches = Sketches.of(tokens)
+    assert all(len(sketches.near(larger, np.array([smaller]), percent)) for smaller, larger in links)
 
 
 def test_probes_avoid_what_everybody_shares():
@@ -152,19 +168,26 @@ class TestInSmallBlocks:
 
     def test_a_huge_group_of_near_copies_is_linked_without_visits(self, spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 60_000)
-        rng, visits, plan_visits = random.Random(4), [], jaccard_join._visits
-
-        def counted_visits(*arguments):
-            planned = plan_visits(*arguments)
-            visits.append(planned.count())
-            return planned
-
-        monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
+        rng, visits = random.Random(4), count_rows_of("_visits", monkeypatch)
         words = prose(rng, 150)
         texts = [" ".join(edited(rng, words, 1) + [f"v{number}"]) for number in range(1_500)]
         assert set(rows(group_similar(documents(spark, texts)), "component_id")) == {(0,)}
         assert visits == [0]
 
+    def test_near_misses_salt_their_signatures_and_send_few_texts(self, spark, monkeypatch):
+        monkeypatch.setattr(jaccard_join, "SAMPLING_STRIDE", 2)
+        monkeypatch.setattr(joins, "HOT_ROWS", 12)
+        common, planned, made = (
+            count_rows_of(step, monkeypatch) for step in ("_common_signatures", "_visits", "_promising_visits")
+        )
+        rng = random.Random(9)
+        template = prose(rng, 150)
+        texts = [" ".join(template + prose(rng, 12 if number < 8 else 30)) for number in range(240)]
+        expected = brute_force(texts)
+        assert rows(group_similar(documents(spark, texts))) == expected
+        assert len({component for *_, component in expected}) == 240 - 7
+        assert common[0] > 0 and 0 < made[0] < planned[0] / 20
+
 
 def test_the_votes_of_the_screen_do_not_grow_with_the_buckets(spark):
     rng = random.Random(8)
