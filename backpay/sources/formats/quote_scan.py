@@ -5,47 +5,82 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The two assumptions about where the split starts.
 CASES = ("if_outside", "if_inside")
 
-_COURSE = {"continues": "boolean", "goes_on": "boolean", "n_before": "bigint", "n_finished": "bigint"}
+_COURSE = {
+    "continues": "boolean",
+    "goes_on": "boolean",
+    "is_one_record": "boolean",
+    "n_before": "bigint",
+    "n_finished": "bigint",
+}
 _COURSE_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _COURSE.items())}>"
-_GIVEN = {"file_key": "bigint", "split_start": "bigint", "line": "string", "line_bytes": "int"}
-_COLUMNS = {**_GIVEN, "line_no": "bigint", **dict.fromkeys(CASES, _COURSE_TYPE)}
+_PLACE = {"file_key": "bigint", "split_start": "bigint"}
+_COLUMNS = {**_PLACE, "line_no": "bigint", "text": "binary", **dict.fromkeys(CASES, _COURSE_TYPE)}
 
-LINES = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+BLOCKS = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 
+_QUOTED = '(?:[^"]|"")*'
+_PLAIN = '(?:[^",][^,]*)?'
+_UP_TO_OPEN_QUOTE = f'(?:(?:"{_QUOTED}")?{_PLAIN},)*"{_QUOTED}'
+# The lines that end inside quotes after starting outside, and after starting inside.
+_OPENS = f"^{_UP_TO_OPEN_QUOTE}$"
+_STAYS_OPEN = f'^{_QUOTED}(?:"{_PLAIN},{_UP_TO_OPEN_QUOTE})?$'
 
-def follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines of each split, which come in order, and tell their course under both ``CASES``.
 
-    A line ``opens`` if it ends inside quotes after starting outside, ``stays_open`` if it does so after
-    starting inside, and ``counts`` unless it is an empty line that takes no number. Its course says
-    whether it ``continues`` a record, whether that ``goes_on``, and how many records of the split
-    end before it and up to it.
+def pack_lines(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, number_empty_lines: bool
+) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each split, which come in order, into blocks, with their course under both ``CASES``.
+
+    Under either case, a block ``is_one_record`` or a part of one, or else each of its lines is a record. Its
+    course also says whether it ``continues`` a record, whether that ``goes_on``, and how many records of
+    the split end before it and up to its end. A block passes ``block_bytes`` by at most its last line.
     """
     split = None
-    for lines in (run for batch in batches for run in _by_split(batch)):
-        if split != (split := (lines["file_key"][0], lines["split_start"][0])):
+    for run in (run for batch in batches for run in _by_split(batch)):
+        if split != (split := (run["file_key"][0], run["split_start"][0])):
             inside, finished, first = np.array([[False], [True]]), np.zeros((2, 1), np.int64), 0
-        opens, stays_open, counts = (np.asarray(lines[name]) for name in ("opens", "stays_open", "counts"))
-        numbers = np.arange(len(lines))
-        flipped = np.logical_xor.accumulate(opens & ~stays_open)
-        settled_at = np.maximum.accumulate(np.where(opens == stays_open, numbers, -1))
-        goes_on = np.where(settled_at >= 0, (opens ^ flipped)[settled_at], inside) ^ flipped
+        lines = run["line"]
+        sizes = np.asarray(pc.binary_length(lines), np.int64)
+        goes_on = _ends_inside(lines, inside)
         continues = np.hstack([inside, goes_on[:, :-1]])
+        counts = number_empty_lines | (sizes > np.asarray(pc.ends_with(lines, "\r")))
         n_finished = finished + np.cumsum(counts & ~goes_on, axis=1)
         n_before = np.hstack([finished, n_finished[:, :-1]])
 
-        by_case = zip(continues, goes_on, n_before, n_finished)
-        courses = (pa.StructArray.from_arrays(course, list(_COURSE)) for course in by_case)
-        columns = [*(lines[name] for name in _GIVEN), first + numbers, *courses]
+        is_part, offsets = continues | goes_on, np.cumsum(sizes + 1) - sizes - 1
+        cuts = _changes(*np.where(is_part, n_before, -1), offsets // block_bytes)
+        starts, ends = cuts[:-1], cuts[1:] - 1
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), pa.scalar(b"\n", lines.type))
+        by_case = continues[:, starts], goes_on[:, ends], is_part[:, starts], n_before[:, starts], n_finished[:, ends]
+        courses = (pa.StructArray.from_arrays(course, list(_COURSE)) for course in zip(*by_case))
+        columns = [*(run[name].take(starts) for name in _PLACE), first + starts, texts, *courses]
         yield pa.record_batch(columns, list(_COLUMNS))
-        inside, finished, first = goes_on[:, -1:], n_finished[:, -1:], first + len(lines)
+        inside, finished, first = goes_on[:, -1:], n_finished[:, -1:], first + len(run)
+
+
+def _ends_inside(lines: pa.Array, starts_inside: np.ndarray) -> np.ndarray:
+    """For each starting state, which lines end inside quotes. A line settles the state, keeps it or flips it."""
+    opens, stays_open = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    has_quotes = np.asarray(pc.match_substring(lines, '"'))
+    with_quotes = lines.filter(has_quotes)
+    opens[has_quotes] = np.asarray(pc.match_substring_regex(with_quotes, _OPENS))
+    stays_open[has_quotes] = np.asarray(pc.match_substring_regex(with_quotes, _STAYS_OPEN))
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    settled_at = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+    return np.where(settled_at >= 0, (opens ^ flipped)[settled_at], starts_inside) ^ flipped
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """The offsets of the runs in which all keys stay the same."""
+    differs = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.concatenate([[0], np.flatnonzero(differs) + 1, [len(keys[0])]])
 
 
 def _by_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    files, starts = batch["file_key"].to_numpy(), batch["split_start"].to_numpy()
-    changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
-    return (batch[start:end] for start, end in pairwise([0, *changes, len(batch)]) if start < end)
+    cuts = _changes(*(batch[name].to_numpy() for name in _PLACE))
+    return (batch[start:end] for start, end in pairwise(cuts) if start < end)

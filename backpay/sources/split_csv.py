@@ -1,9 +1,9 @@
 """Reading one large CSV file with many tasks, although its fields may hold line breaks.
 
 A task that starts in the middle of a file cannot tell whether it is inside quotes. So it follows the
-quotes of its split under both assumptions. A prefix scan over one summary per split then shows which
-assumption holds, and how many records come before. Only the lines of records that take several lines
-are shuffled, to be put together.
+quotes of its split under both assumptions, and stores its lines in blocks of a few kilobytes. A prefix
+scan over one summary per split then shows which assumption holds, and how many records come before.
+Only the records that reach over several blocks are shuffled, to be put together.
 
 The dialect is that of ``formats.delimited``: a quote opens a field only as its first character, and
 whatever follows the closing quote is added to the field. Fields are cut by regular expressions, as
@@ -12,6 +12,7 @@ whatever follows the closing quote is added to the field. Fields are cut by regu
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 from backpay.functions.conditions import first_match, holds
 from backpay.operators.joins import join_stored
 from backpay.sources.formats import quote_scan
-from backpay.sources.formats.quote_scan import follow_quotes
+from backpay.sources.formats.quote_scan import pack_lines
 from backpay.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(quote_scan)
 
+# Spark reads 4,096 stored rows at once, which must not weigh on a task's memory.
+BLOCK_BYTES = 4 << 10
+
 _QUOTED = r'(?:[^"]++|"")*+'
-_LEAVES_QUOTE_OPEN = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
-_FIELD = rf'(?:"({_QUOTED})")?([^,]*+),'
+_FIELD = rf'(?:"{_QUOTED}")?[^,]*+'
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED})"(.*)'
 
 _SPLIT = ["file_key", "split_start"]
 
@@ -68,39 +72,42 @@ def read_records(spark: SparkSession, paths: Sequence[str], number_empty_lines:
         F.col("length").alias("file_size"),
         F.col("modificationTime").cast("timestamp_ntz").alias("written_at"),
     )
-    line = F.try_validate_utf8("value")
-    has_quotes = line.contains('"')
-    classified = reader.text(list(paths), lineSep="\n").select(
-        file_key,
-        F.col("_metadata.file_block_start").alias("split_start"),
-        line.alias("line"),
-        F.octet_length(line).alias("line_bytes"),
-        holds(has_quotes & line.rlike(_LEAVES_QUOTE_OPEN)).alias("opens"),
-        holds(~has_quotes | F.concat(F.lit('"'), line).rlike(_LEAVES_QUOTE_OPEN)).alias("stays_open"),
-        (F.lit(number_empty_lines) | ~F.col("value").isin("", "\r")).alias("counts"),
+    lines = reader.text(list(paths), lineSep="\n").select(
+        file_key, F.col("_metadata.file_block_start").alias("split_start"), F.col("value").cast("binary").alias("line")
     )
-    lines = materialize(classified.mapInArrow(follow_quotes, quote_scan.LINES), "csv-lines")
-    splits = materialize(_scan_splits(lines, listed), "csv-splits")
+    blocks = _store_blocks(lines, number_empty_lines)
+    splits = materialize(_scan_splits(blocks, listed), "csv-splits")
     files = splits.groupBy("file_key", "file_uri", "written_at", "problem")
-    placed = _place_lines(lines, splits)
-    first_records = _records(placed.where(F.col("may_lead_split") & (F.col("row_no") == 0)))
+    placed = _place_blocks(blocks, splits)
+    first_records = _records(placed.where(F.col("may_lead_split") & (F.col("row_no") == 0)), number_empty_lines)
     return CsvRecords(
-        _records(placed),
+        _records(placed, number_empty_lines),
         files.agg(F.sum("n_records").alias("n_records")),
-        first_records.select("file_key", F.col("cells").alias("header")),
+        first_records.where(F.col("row_no") == 0).select("file_key", F.col("cells").alias("header")),
     )
 
 
-def _scan_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
+def _store_blocks(lines: DataFrame, number_empty_lines: bool) -> DataFrame:
+    """Store the blocks, with all that the scan has to know of a ``text``, which is null unless it is UTF-8."""
+    pack = partial(pack_lines, block_bytes=BLOCK_BYTES, number_empty_lines=number_empty_lines)
+    text = F.col("text")
+    blocks = lines.mapInArrow(pack, quote_scan.BLOCKS).withColumn("text", F.try_validate_utf8(text.cast("string")))
+    skips_last_cr = F.lit(not number_empty_lines) & ((text == "\r") | text.endswith("\n\r"))
+    measured = blocks.withColumns({"n_bytes": F.octet_length(text) + 1, "skips_last_cr": skips_last_cr})
+    return materialize(measured, "csv-lines")
+
+
+def _scan_splits(blocks: DataFrame, listed: DataFrame) -> DataFrame:
     """For each split, whether it ``starts_inside`` quotes, its ``first_row``, and its file's ``problem``.
 
     A split either settles the state whatever it was, or keeps it, or flips it. So the state after
     it is that after the last split that settles it, flipped once for every flip since.
     """
-    summaries = lines.groupBy(*_SPLIT).agg(
-        F.max("line_no").alias("last_line"),
-        F.sum(F.col("line_bytes") + 1).alias("n_bytes"),
-        F.bool_or(F.isnull("line_bytes")).alias("is_garbled"),
+    summaries = blocks.groupBy(*_SPLIT).agg(
+        F.max("line_no").alias("last_block"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.bool_or(F.isnull("n_bytes")).alias("is_garbled"),
+        F.max_by("skips_last_cr", "line_no").alias("skips_last_cr"),
         *(F.max_by(f"{case}.goes_on", "line_no").alias(f"open_{case}") for case in quote_scan.CASES),
         *(F.max(f"{case}.n_finished").alias(f"n_{case}") for case in quote_scan.CASES),
     )
@@ -114,17 +121,19 @@ def _scan_splits(lines: DataFrame, listed: DataFrame) -> DataFrame:
     ]
     # Every line was counted with a line feed, and a byte-order mark of three bytes not at all.
     lacks_line_feed = (F.sum("n_bytes").over(file) - F.col("file_size")).isin(1, 1 - 3)
-    is_last = F.col("split_start") == F.max("split_start").over(file)
+    is_unended = lacks_line_feed & (F.col("split_start") == F.max("split_start").over(file))
+    # A carriage return that ends the file on a line of its own is a record, though it looked like an empty line.
+    missed = holds(is_unended & F.col("skips_last_cr")).cast("long")
     return (
         summaries.join(listed, "file_key")
         .withColumn("flipped", F.count_if(opens & ~stays_open).over(in_order) % 2 == 1)
         .withColumn("ends_inside", holds(settled) != flipped)
         .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(in_order))
-        .withColumn("n_records", _as_entered("n_{}"))
+        .withColumn("n_records", _as_entered("n_{}") + missed)
         .withColumns(
             {
                 "first_row": F.sum("n_records").over(in_order) - F.col("n_records"),
-                "unended_line": F.when(is_last & lacks_line_feed, F.col("last_line")),
+                "unended_block": F.when(is_unended, F.col("last_block")),
                 "problem": first_match(problems),
             }
         )
@@ -137,34 +146,46 @@ def _as_entered(column: str) -> Column:
     return F.when(F.col("starts_inside"), inside).otherwise(outside)
 
 
-def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """The lines of readable files, each with the ``row_no`` of its record and whether it ``is_part`` of several.
+def _place_blocks(blocks: DataFrame, splits: DataFrame) -> DataFrame:
+    """The blocks of readable files, with the ``row_no`` of their first record and whether they hold only a part.
 
-    ``may_lead_split`` holds for all lines of a split's first record. Unlike ``row_no`` it needs no join,
+    ``may_lead_split`` holds for all blocks of a split's first record. Unlike ``row_no`` it needs no join,
     so a filter on it reaches the Parquet scan.
     """
-    entries = splits.where(F.isnull("problem")).select(*_SPLIT, "starts_inside", "first_row", "unended_line")
-    line, goes_on = F.col("line"), _as_entered("{}.goes_on")
-    ends_in_crlf = line.endswith("\r") & ~goes_on & ~F.equal_null("line_no", "unended_line")
-    return join_stored(lines, entries, _SPLIT).dropna(subset="first_row").select(
+    entries = splits.where(F.isnull("problem")).select(*_SPLIT, "starts_inside", "first_row", "unended_block")
+    text, goes_on = F.col("text"), _as_entered("{}.goes_on")
+    ends_in_crlf = text.endswith("\r") & ~goes_on & ~F.equal_null("line_no", "unended_block")
+    return join_stored(blocks, entries, _SPLIT).dropna(subset="first_row").select(
         *_SPLIT,
         "line_no",
         (F.col("first_row") + _as_entered("{}.n_before")).alias("row_no"),
         (goes_on | _as_entered("{}.continues")).alias("is_part"),
+        _as_entered("{}.is_one_record").alias("is_one_record"),
         ((F.col("if_outside.n_before") == 0) | (F.col("if_inside.n_before") == 0)).alias("may_lead_split"),
-        F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
+        F.when(ends_in_crlf, F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
     )
 
 
-def _records(placed: DataFrame) -> DataFrame:
+def _records(placed: DataFrame, number_empty_lines: bool) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "text")))["text"]
     joined = placed.where("is_part").groupBy("file_key", "row_no").agg(F.array_join(parts, "\n").alias("text"))
-    whole = placed.where(~F.col("is_part") & (F.col("text") != "")).select(joined.columns)
+    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = lines if number_empty_lines else F.array_remove(lines, "")
+    in_block = F.posexplode(F.when(F.col("is_one_record"), F.array("text")).otherwise(numbered))
+    whole = (
+        placed.where(~F.col("is_part"))
+        .select("file_key", "row_no", in_block.alias("place", "text"))
+        .where(F.col("text") != "")
+        .select("file_key", (F.col("row_no") + F.col("place")).alias("row_no"), "text")
+    )
     return whole.union(joined).select("file_key", "row_no", _fields(F.col("text")).alias("cells"))
 
 
 def _fields(record: Column) -> Column:
-    ended = F.concat(record, F.lit(","))
-    quoted, plain = (F.regexp_extract_all(ended, F.lit(_FIELD), group) for group in (1, 2))
-    unquoted = F.zip_with(quoted, plain, lambda a, b: F.concat(F.replace(a, F.lit('""'), F.lit('"')), b))
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    def unquote(field: Column) -> Column:
+        quoted, rest = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(record, ","))

@@ -2,14 +2,17 @@
 
 import csv
 import gzip
+import io
 import random
 
+import pyarrow as pa
 import pytest
 
 from backpay.errors import DataQualityError, SettingsError
 from backpay.plans import deliveries, exports
 from backpay.sources.csv_tables import read_numbered
 from backpay.sources.formats.delimited import csv_sheet
+from backpay.sources.formats.quote_scan import pack_lines
 from backpay.sources.split_csv import read_records
 from backpay.sources.storage import materialize
 from tests.sample_files import write_folder
@@ -82,6 +85,35 @@ def test_one_file_is_read_by_many_tasks_and_whole_lines_are_not_shuffled(spark,
     assert plan_of(found.records).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("block_bytes, number_empty_lines", [(1, True), (60, False), (60, True)])
+def test_records_do_not_depend_on_the_blocks(spark, tmp_path, monkeypatch, block_bytes, number_empty_lines):
+    rng = random.Random(block_bytes)
+    cells = ["", "plain", "é", "a,b", '"', "\n", "x\r\n\r\ny", '"\n",']
+    records = [rng.choices(cells, [5, 20, 5, 2, 1, 1, 1, 1], k=rng.randrange(4)) for _ in range(600)]
+    text = io.StringIO(newline="")
+    csv.writer(text).writerows(records)
+    monkeypatch.setattr("backpay.sources.split_csv.BLOCK_BYTES", block_bytes)
+    read_in_splits_of(900, monkeypatch)
+    found = read_records(spark, [write_folder(tmp_path, {"a.csv": text.getvalue().encode()})], number_empty_lines)
+    numbered = enumerate(records if number_empty_lines else filter(None, records))
+    assert rows(found.records, "row_no", "cells") == [(row_no, record) for row_no, record in numbered if record]
+
+
+def test_plain_lines_share_a_block_and_a_record_of_several_lines_has_its_own():
+    lines = [b'1,"a,b"', b"2,c", b"3,d", b'4,"e', b"", b'f"', b"5,g"]
+    batch = pa.record_batch({"file_key": [1] * len(lines), "split_start": [0] * len(lines), "line": lines})
+    (blocks,) = pack_lines([batch], 4_096, number_empty_lines=False)
+    assert blocks["text"].to_pylist() == [b'1,"a,b"', b"2,c\n3,d", b'4,"e\n\nf"', b"5,g"]
+    courses = blocks["if_outside"].to_pylist()
+    assert [(c["n_before"], c["is_one_record"]) for c in courses] == [(0, False), (1, False), (3, True), (4, False)]
+    assert not any(course["continues"] or course["goes_on"] for course in courses)
+
+
+def test_a_lone_carriage_return_at_the_end_of_a_file_has_a_row_id_of_its_own(spark, tmp_path):
+    folder = write_folder(tmp_path, {"1.csv": b"a\n1\n\r", "2.csv": b"a\n2\n\r\n", "3.csv": b"a\n3"})
+    assert rows(read_numbered(spark, folder), "row_id", "a") == [(0, "1"), (1, "\r"), (2, "2"), (3, "3")]
+
+
 def test_a_header_is_found_across_splits_by_a_filter_in_the_scan(spark, tmp_path, monkeypatch, capsys):
     heading = 'a "long"\n,heading\n' * 5
     header = 'id,"{}"\r\n'.format(heading.replace('"', '""'))
