@@ -11,7 +11,7 @@ import pytest
 from backpay.errors import DataQualityError, SettingsError
 from backpay.plans import deliveries, exports
 from backpay.sources.csv_tables import read_numbered
-from backpay.sources.formats.delimited import csv_sheet
+from backpay.sources.formats.delimited import csv_rows, csv_sheet
 from backpay.sources.formats.quote_scan import pack_lines
 from backpay.sources.split_csv import read_records
 from backpay.sources.storage import materialize
@@ -109,6 +109,28 @@ def test_plain_lines_share_a_block_and_a_record_of_several_lines_has_its_own():
     assert not any(course["continues"] or course["goes_on"] for course in courses)
 
 
+def test_the_scan_counts_records_and_open_quotes_as_a_reader_of_the_whole_file_does():
+    rng = random.Random(7)
+    texts = [noise(rng, rng.randrange(1, 30)) + b"\n" for _ in range(1_000)]
+    lines = pa.Table.from_pylist(
+        [
+            {"file_key": key, "split_start": 0, "line": line}
+            for key, text in enumerate(texts)
+            for line in text.split(b"\n")[:-1]
+        ]
+    )
+    blocks = pa.Table.from_batches(pack_lines(lines.to_batches(50), 16, number_empty_lines=False))
+    last_blocks = {block["file_key"]: block for block in blocks.to_pylist()}
+    for key, text in enumerate(texts):
+        for case, lead in (("if_outside", b""), ("if_inside", b'"x')):
+            course = last_blocks[key][case]
+            if course["goes_on"]:
+                with pytest.raises(csv.Error, match="inside quotes"):
+                    list(csv_rows(lead + text, ()))
+            else:
+                assert course["n_finished"] == len(list(csv_rows(lead + text, ())))
+
+
 def test_a_lone_carriage_return_at_the_end_of_a_file_has_a_row_id_of_its_own(spark, tmp_path):
     folder = write_folder(tmp_path, {"1.csv": b"a\n1\n\r", "2.csv": b"a\n2\n\r\n", "3.csv": b"a\n3"})
     assert rows(read_numbered(spark, folder), "row_id", "a") == [(0, "1"), (1, "\r"), (2, "2"), (3, "3")]
