@@ -169,7 +169,8 @@ def _place_blocks(blocks: DataFrame, splits: DataFrame) -> DataFrame:
 def _records(placed: DataFrame, number_empty_lines: bool) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "text")))["text"]
     joined = placed.where("is_part").groupBy("file_key", "row_no").agg(F.array_join(parts, "\n").alias("text"))
-    lines = F.split(F.replace("text", F.lit("\r\n"), F.lit("\n")), "\n")
+    # Splitting at a single character needs no regular expression.
+    lines = F.when(F.col("text").contains("\r"), F.split("text", "\r?\n")).otherwise(F.split("text", "\n"))
     numbered = lines if number_empty_lines else F.array_remove(lines, "")
     in_block = F.posexplode(F.when(F.col("is_one_record"), F.array("text")).otherwise(numbered))
     whole = (
