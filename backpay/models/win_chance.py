@@ -3,12 +3,17 @@
 Each feature of a case (size of the claim, kind of violation, year, words of the employer's name)
 shifts the log-odds of a win by its weight of evidence. Cases are split into folds, and each is
 scored with the counts of the other folds only.
+
+Words are looked up once per distinct name, for all folds together. A case thus stays one row and is
+shuffled once, to meet its name, however many words that has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from backpay.operators.joins import Lookup, join_stored
+from backpay.operators.joins import HotKeys, Lookup
 from backpay.schema import REASON, WON
 from backpay.sources.storage import materialize
 
@@ -20,72 +25,101 @@ _SMOOTHING = 40
 _UNITS = 1e6
 
 _UNINFORMATIVE_REASONS = ("source_all_decided", "unknown_status")
+_FACTS = ("claim", "category", "year")
 
 
-def _features() -> Column:
+def _describe(cases: DataFrame) -> DataFrame:
+    """Each case with its facts, which are never null, its fold, and the distinct words of its ``name``."""
     size = F.rint(F.log2(F.greatest("amount_claimed", F.lit(1.0))) * 2)
-    facts = {
-        "claim": F.when(F.isnotnull("amount_claimed"), size),
-        "category": F.col("violation_category"),
-        "year": F.year("date_opened"),
-    }
-    tagged = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in facts.items())
+    values = (F.when(F.isnotnull("amount_claimed"), size), F.col("violation_category"), F.year("date_opened"))
+    facts = (F.concat_ws("", F.lit(f"{fact}="), value).alias(fact) for fact, value in zip(_FACTS, values))
     name = F.lower(F.coalesce("employer_name", F.lit("")))
-    return F.array_union(F.array(*tagged), F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0))
+    # Folds follow the features, so a case entered twice cannot help to predict its own copy.
+    fold = F.pmod(F.xxhash64(*_FACTS, "words"), F.lit(FOLDS)).cast("int")
+    return (
+        cases.select("case_uuid", "state_name", F.col(WON).alias("won"), *facts, words.alias("words"))
+        .withColumns({"fold": fold, "name": F.array_join("words", " ")})
+        .drop("words")
+    )
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_remove(F.split("name", " "), "")).alias("word")
 
 
 def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def _counts_of_other_folds(rows: DataFrame, by: list[str]) -> DataFrame:
-    """For each group and fold, the labeled cases and the wins outside that fold."""
-    fold, won = F.col("fold"), F.col("won")
-    outside = (
-        F.struct(
-            F.lit(k).alias("fold"),
-            F.count_if(fold != k).alias("n"),
-            F.count_if((fold != k) & won).alias("wins"),
-        )
-        for k in range(FOLDS)
+def _counts_outside(fold: int) -> tuple[Column, Column]:
+    """Aggregates over labeled cases: how many lie outside a fold, and how many of those were won."""
+    is_outside = F.col("fold") != fold
+    return F.count_if(is_outside), F.count_if(is_outside & F.col("won"))
+
+
+def _of_own_fold(by_fold: Column) -> Column:
+    return F.coalesce(F.get(by_fold, "fold"), F.lit(0))
+
+
+def _priors(labeled: DataFrame) -> list[Column]:
+    """For each fold, the overall win rate in the other folds."""
+    rates = ((wins + 1) / (n + 2) for n, wins in map(_counts_outside, range(FOLDS)))
+    return [F.lit(rate) for rate in labeled.agg(*rates).first()]
+
+
+def _weights(labeled: DataFrame, feature: str, priors: Sequence[Column]) -> DataFrame:
+    """One row per value of a feature that gives any evidence, with its ``weights`` by fold."""
+
+    def weight(fold: int) -> Column:
+        (n, wins), prior = _counts_outside(fold), priors[fold]
+        evidence = _log_odds((wins + _SMOOTHING * prior) / (n + _SMOOTHING)) - _log_odds(prior)
+        return F.when(n > 1, F.floor(evidence * _UNITS)).otherwise(0).cast("int")
+
+    weights = labeled.groupBy(feature).agg(F.array(*map(weight, range(FOLDS))).alias("weights"))
+    return weights.where(F.col("weights") != F.lit([0] * FOLDS))
+
+
+def _name_weights(described: DataFrame, word_weights: DataFrame) -> DataFrame:
+    """One row per name that has a word with evidence, with its ``weights`` by fold."""
+    # A number stands in for the name, or a long one would be copied once for each of its words.
+    numbered = described.select("name").distinct().withColumn("name_no", F.monotonically_increasing_id())
+    names = materialize(numbered, "names")
+    mentions = names.select("name_no", _each_word())
+
+    def weight(fold: int) -> Column:
+        # The words of one name tell much the same, so only the strongest for and against count.
+        of_word, nothing = F.col("weights")[fold], F.lit(0)
+        return F.greatest(F.max(of_word), nothing) + F.least(F.min(of_word), nothing)
+
+    return (
+        HotKeys(["word"], mentions)
+        .join(mentions, word_weights)
+        .dropna(subset="weights")
+        .groupBy("name_no")
+        .agg(F.array(*map(weight, range(FOLDS))).alias("weights"))
+        .join(names, "name_no")
+        .drop("name_no")
     )
-    counts = rows.dropna(subset="won").groupBy(*by).agg(F.array(*outside).alias("folds"))
-    return counts.select(*by, F.inline("folds"))
 
 
 def predict(cases: DataFrame) -> DataFrame:
     """A ``win_probability`` for each case that was decided on its merits or could not be decided."""
-    described = cases.where(~F.col(REASON).isin(*_UNINFORMATIVE_REASONS)).select(
-        "case_uuid", "state_name", F.col(WON).alias("won"), _features().alias("features")
-    )
-    # Folds follow the features, so a case entered twice cannot help to predict its own copy.
-    fold = F.pmod(F.xxhash64("features"), F.lit(FOLDS)).cast("int")
-    described = materialize(described, "case-features").withColumn("fold", fold)
-    mentions = described.withColumn("feature", F.explode("features")).drop("features")
-
-    wins, n, prior = F.col("wins"), F.col("n"), F.col("prior")
-    overall = _counts_of_other_folds(described, [])
-    priors = Lookup(overall.select("fold", ((wins + 1) / (n + 2)).alias("prior")), ["fold"])
-    evidence = _log_odds((wins + _SMOOTHING * prior) / (n + _SMOOTHING)) - _log_odds(prior)
-    weights = (
-        priors.attach_to(_counts_of_other_folds(mentions, ["feature"]))
-        .where(n > 1)
-        .select("feature", "fold", F.floor(evidence * _UNITS).alias("weight"))
-    )
-    # The words of one name tell much the same, so only the strongest for and against count.
-    is_fact, weight, nothing = F.col("feature").contains("="), F.col("weight"), F.lit(0)
-    of_facts = F.coalesce(F.sum(F.when(is_fact, weight)), nothing)
-    of_words = F.when(~is_fact, weight)
-    shift = of_facts + F.greatest(F.max(of_words), nothing) + F.least(F.min(of_words), nothing)
-    scores = (
-        join_stored(mentions, materialize(weights, "weights"), ["feature", "fold"])
-        .groupBy("case_uuid", "state_name", "won", "fold")
-        .agg((shift / _UNITS).alias("shift"))
-    )
-    probability = 1 / (1 + F.exp(-_log_odds(prior) - F.col("shift")))
-    return priors.attach_to(scores).select(
-        "case_uuid", "state_name", "won", probability.alias("win_probability")
-    )
+    informative = cases.where(~F.col(REASON).isin(*_UNINFORMATIVE_REASONS))
+    described = materialize(_describe(informative), "case-features")
+    labeled = described.dropna(subset="won")
+    priors = _priors(labeled)
+
+    shift = F.col("shift") + _of_own_fold(F.col("weights"))
+    scored = described.withColumn("shift", F.lit(0).cast("bigint"))
+    for fact in _FACTS:
+        weights = Lookup(_weights(labeled, fact, priors), [fact])
+        scored = weights.attach_to(scored).withColumn("shift", shift).drop(fact, "weights")
+
+    word_weights = _weights(labeled.select("fold", "won", _each_word()), "word", priors)
+    scored = HotKeys(["name"], described).join(scored, _name_weights(described, word_weights))
+    probability = 1 / (1 + F.exp(-_log_odds(_of_own_fold(F.array(*priors))) - shift / _UNITS))
+    return scored.select("case_uuid", "state_name", "won", probability.alias("win_probability"))
 
 
 def held_out_quality(predictions: DataFrame) -> DataFrame:
