@@ -80,11 +80,14 @@ def measures(cases: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def describe_states(measured: DataFrame) -> DataFrame:
-    """One row per state with the spread of its ``measures``, and all that the nation's takes from it."""
+def describe_states(measured: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per state with the spread of its ``measures``, and all that the nation's takes from it.
+
+    The measures of ``stored`` cases are not copied first.
+    """
     exactly = {name: f for name, f in describe(_EXACT_DAYS, _EXACT_DAYS).items() if not isinstance(f, Quantile)}
     figures = {"has_amount_rows": F.bool_or("for_money"), **_of_amounts(), **_of_days(), **exactly}
-    return summarize(measured, ["state_name"], figures | sketches_of(OWED, _EXACT_DAYS))
+    return summarize(measured, ["state_name"], figures | sketches_of(OWED, _EXACT_DAYS), stored=stored)
 
 
 def describe_nation(measured: DataFrame, states: DataFrame) -> DataFrame:

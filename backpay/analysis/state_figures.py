@@ -68,7 +68,7 @@ def _histograms() -> Section:
     )
 
 
-def _compute(cases: DataFrame, ledger: DataFrame, *sections: Section) -> DataFrame:
+def _compute(cases: DataFrame, ledger: DataFrame, *sections: Section, stored: bool = False) -> DataFrame:
     """One row per state with a case.
 
     Figures are computed for a state's won cases, its other cases and its ledger rows alike, and the
@@ -93,7 +93,7 @@ def _compute(cases: DataFrame, ledger: DataFrame, *sections: Section) -> DataFra
     in_ledger, is_won = F.col("in_ledger"), F.col(WON)
     holds_amounts = in_ledger == (F.col("state_name") == texas.STATE)
     return (
-        summarize(rows.select(*part, *columns), part, of_cases | of_amounts)
+        summarize(rows.select(*part, *columns), part, of_cases | of_amounts, stored=stored)
         .groupBy("state_name")
         .agg(
             F.max_by(F.struct(*of_cases), F.when(~in_ledger, is_won)).alias("of_cases"),
@@ -105,9 +105,12 @@ def _compute(cases: DataFrame, ledger: DataFrame, *sections: Section) -> DataFra
     )
 
 
-def all_figures(cases: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every figure that a report can show, also for the states that lack amounts."""
-    return _compute(cases, ledger, _availability(), _totals(), _payments(), _histograms())
+def all_figures(cases: DataFrame, ledger: DataFrame, stored: bool = False) -> DataFrame:
+    """Every figure that a report can show, also for the states that lack amounts.
+
+    Cases that are ``stored`` are not copied first.
+    """
+    return _compute(cases, ledger, _availability(), _totals(), _payments(), _histograms(), stored=stored)
 
 
 def availability(cases: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -90,13 +90,18 @@ def is_documented_win(always_won: Sequence[str] = ALWAYS_WON) -> Column:
     return holds(_outcome(_status_rules(always_won), awarded))
 
 
-def decide_outcome(violations: DataFrame, always_won: Sequence[str] = ALWAYS_WON) -> DataFrame:
+def decide_outcome(
+    violations: DataFrame, always_won: Sequence[str] = ALWAYS_WON, awards: DataFrame | None = None
+) -> DataFrame:
     """Add the outcome (true, false or null) and the rule that gave it.
 
-    A bare claim is a loss in a state that reports awards, and undecided in one that never does.
+    A bare claim is a loss in a state that reports awards, and undecided in one that never does. Finding
+    that out takes a pass over the rows, unless ``awards`` tells for groups of them their ``state_name``
+    and whether any ``has_award``.
     """
     rows = without_nans(violations)
-    states = rows.groupBy("state_name").agg(F.bool_or(has_award()).alias("_reports_awards"))
+    awards = rows.select("state_name", has_award().alias("has_award")) if awards is None else awards
+    states = awards.groupBy("state_name").agg(F.bool_or("has_award").alias("_reports_awards"))
     rules = [
         *_status_rules(always_won),
         *_amount_rules(),
@@ -111,9 +116,9 @@ def _with_measures(rows: DataFrame) -> DataFrame:
     return rows.withColumns({OWED: amount_owed(*AMOUNT_COLUMNS), DURATION: case_duration()})
 
 
-def enrich(violations: DataFrame, always_won: Sequence[str] = ALWAYS_WON) -> DataFrame:
-    """Add the outcome, its reason, the money owed and the duration."""
-    return _with_measures(decide_outcome(violations, always_won))
+def enrich(violations: DataFrame, always_won: Sequence[str] = ALWAYS_WON, awards: DataFrame | None = None) -> DataFrame:
+    """Add the outcome, its reason, the money owed and the duration. ``awards`` is as in ``decide_outcome``."""
+    return _with_measures(decide_outcome(violations, always_won, awards))
 
 
 def mark_wins(violations: DataFrame, always_won: Sequence[str] = ALWAYS_WON) -> DataFrame:

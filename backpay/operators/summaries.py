@@ -29,11 +29,14 @@ def describe(column: str, suffix: str) -> Figures:
     return {f"{name}_{suffix}": figure for name, figure in figures.items()}
 
 
-def summarize(df: DataFrame, by: Sequence[str], figures: Figures, sketches: DataFrame | None = None) -> DataFrame:
+def summarize(
+    df: DataFrame, by: Sequence[str], figures: Figures, sketches: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
     """Like ``groupBy(by).agg(figures)``, where a figure may also be an exact ``Quantile``.
 
     Quantiles take one pass for sketches and one more, for which ``df`` is stored: give it only the columns
-    needed. With stored ``sketches`` of the groups or of their parts, only the second pass is made.
+    needed. If it only selects from tables that are ``stored`` already, both passes read those and no copy
+    is made. With stored ``sketches`` of the groups or of their parts, only the second pass is made.
     """
     wanted = {name: q for name, q in figures.items() if isinstance(q, Quantile)}
     aggregates = {name: figure for name, figure in figures.items() if name not in wanted}
@@ -44,7 +47,7 @@ def summarize(df: DataFrame, by: Sequence[str], figures: Figures, sketches: Data
     if not wanted:
         return aggregate(df, aggregates)
 
-    values = materialize(df, "values") if sketches is None else df
+    values = materialize(df, "values") if sketches is None and not stored else df
     if sketches is None and not has_at_most(values, quantiles.RANKED_ROWS):
         sketched = sketches_of(*(q.column for q in wanted.values()))
         totals = sketches = materialize(aggregate(values, aggregates | sketched), "sketches")

@@ -22,10 +22,13 @@ from backpay.sources.storage import materialize
 UNREPORTED_STATES = ("Colorado", "West Virginia")
 
 
-def report_figures(cases: DataFrame, ledger: DataFrame, characteristics: DataFrame) -> DataFrame:
-    """One row per state with every figure that its report can show, and whether it ``has_report``."""
+def report_figures(cases: DataFrame, ledger: DataFrame, characteristics: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per state with every figure that its report can show, and whether it ``has_report``.
+
+    Cases that are ``stored`` are not copied first.
+    """
     has_report = F.col("has_amounts") & ~F.col("state_name").isin(*UNREPORTED_STATES)
-    figures = add_living_costs(state_figures.all_figures(cases, ledger), characteristics)
+    figures = add_living_costs(state_figures.all_figures(cases, ledger, stored), characteristics)
     return figures.withColumn("has_report", has_report)
 
 

@@ -19,10 +19,11 @@ import backpay
 from backpay.agencies import texas
 from backpay.analysis import distributions, felony
 from backpay.analysis.tally import tally_cases
-from backpay.operators.enrich import enrich, has_unknown_status
+from backpay.operators.enrich import enrich, has_award, has_unknown_status, without_nans
+from backpay.operators.joins import Lookup
 from backpay.plans.national import write_analysis
 from backpay.plans.reports import report_figures, write_reports, write_skipped_states
-from backpay.schema import EMPLOYER_COLUMNS, WON
+from backpay.schema import EMPLOYER_COLUMNS, REASON, WON
 from backpay.sources.csv_tables import state_folder, state_slug
 from backpay.sources.outputs import Outputs
 from backpay.sources.state_store import Stamps, StateStore, content_digests
@@ -56,11 +57,11 @@ def enrich_states(
     store = StateStore(out)
     changed = store.due(stamps)
     violations = violations_of(changed)
-    unknown_status = F.when(has_unknown_status(), F.col("case_status")).alias("case_status")
-    sizes = violations.groupBy("state_name", unknown_status).count()
+    counts = _count_rows(violations)
+    sizes = counts.drop("has_award")
 
     def make() -> dict[str, DataFrame]:
-        enriched = enrich(violations)
+        enriched = enrich(violations, awards=counts)
         cases = first_rows(enriched.drop(*EMPLOYER_COLUMNS))
         return {"enriched": enriched, "cases": cases, "sizes": _spread_states(sizes)}
 
@@ -81,12 +82,16 @@ def analyze_states(
 
     def make() -> dict[str, DataFrame]:
         cases, amounts = enriched.read("cases", changed), ledger.rows_of(changed)
-        spreads = distributions.describe_states(distributions.measures(cases, amounts))
+        spreads = distributions.describe_states(distributions.measures(cases, amounts), stored=True)
         return {"tally": _spread_states(tally_cases(cases, amounts, thresholds)), "spreads": _spread_states(spreads)}
 
+    def read_tally() -> DataFrame:
+        """Read once, as each table that follows from it would open every state's file."""
+        return Lookup(store.read("tally"), ["state_name", "in_ledger", WON, REASON]).table
+
     store.replace(changed, make)
     measures = distributions.measures(enriched.read("cases"), ledger.rows)
-    write_analysis(out, partial(store.read, "tally"), partial(store.read, "spreads"), measures, coded_claims)
+    write_analysis(out, read_tally, partial(store.read, "spreads"), measures, coded_claims)
     return store
 
 
@@ -96,8 +101,8 @@ def report_states(out: Outputs, enriched: StateStore, ledger: Ledger, characteri
     changed = store.due(_stamps(enriched, ledger, characteristics))
 
     def make() -> dict[str, DataFrame]:
-        figures = report_figures(enriched.read("cases", changed), ledger.rows_of(changed), characteristics)
-        figures = materialize(figures, "figures")
+        cases, amounts = enriched.read("cases", changed), ledger.rows_of(changed)
+        figures = materialize(report_figures(cases, amounts, characteristics, stored=True), "figures")
         write_reports(out, figures, changed)
         return {"figures": _spread_states(figures)}
 
@@ -120,6 +125,15 @@ def count_cases(enriched: StateStore, analyzed: StateStore) -> DataFrame:
     )
 
 
+def _count_rows(violations: DataFrame) -> DataFrame:
+    """From one pass, the ``count`` of rows by state and unknown status, and whether any ``has_award``."""
+    unknown_status = F.when(has_unknown_status(), F.col("case_status")).alias("case_status")
+    groups = without_nans(violations).groupBy("state_name", unknown_status)
+    counts = groups.agg(F.count("*").alias("count"), F.bool_or(has_award()).alias("has_award"))
+    # There are a few rows per state, so what follows from them needs no shuffle.
+    return materialize(counts, "row-counts").coalesce(1)
+
+
 def _stamps(enriched: StateStore, ledger: Ledger, lookup: DataFrame) -> dict[str, str]:
     """For each state, a digest of its cases, of its rows in a lookup and, for Texas, of the ledger."""
     cases, looked_up = enriched.finished(), content_digests(lookup, state_folder())

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -144,6 +145,18 @@ def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
     found += context.statusTracker().getJobIdsForGroup(group)
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and an accumulator of how many have been read."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     """When each data file under a folder was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
