refresh_national_analysis: pick the update out of the state files once

Symptom: Every step that used the changed states' rows derived them again from all incoming rows.
Evidence: The event log shows five actions that each scanned the typed state files twice and repeated both joins, 1,668,270 rows read for an update of 35,820 rows.
Fix: The update is stored once as a scratch table, from which the digests, counts, enriched rows and cases are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1067 -> 922 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.78 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3473 -> 2884 s, shuffle 11.98 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 26.34 -> 17.73 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 985 -> 948 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.76 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,7 +20,7 @@ from backpay.session import run_together
 from backpay.sources.csv_tables import STATE_FOLDERS, in_folders, state_folder
 from backpay.sources.outputs import Outputs
 from backpay.sources.state_store import Stamps, content_digests
-from backpay.sources.storage import Marker, fingerprint
+from backpay.sources.storage import Marker, fingerprint, materialize
 from backpay.sources.tables import read_table, tables_fingerprint
 
 _COUNTS = ("violation_rows", "cases", "won_cases")
@@ -52,6 +52,8 @@ def refresh_national_analysis(
         checked, problems = check_state_rows(intake, data_dir, files_dir)
         intake.publish(problems)
         update = rows_of_changed_states(checked, last_build).select("row_id", *CANONICAL_COLUMNS)
+        # Stored, or every pass over the update would pick it out of all the state files again.
+        update = materialize(update, "update")
         digests = content_digests(update, state_folder())
         return update, {folder: fingerprint(backpay.__version__, digest) for folder, digest in digests.items()}
 

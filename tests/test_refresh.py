@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from backpay.errors import DataQualityError
-from backpay.plans import state_results
+from backpay.plans import refresh, state_results
+from backpay.plans.national_table import rows_of_changed_states
 from backpay.plans.refresh import refresh_national_analysis, stored_cases
 from backpay.plans.reports import write_state_reports
 from backpay.sources.csv_tables import read_csv, state_slug
 from backpay.sources.outputs import Outputs
 from backpay.sources.state_store import StateStore
 from backpay.statements import has_statement, statement
-from tests.support import assert_matches_sql, database, file_times, frame, rows, violations, write_tables
+from tests.support import assert_matches_sql, counted, database, file_times, frame, rows, violations, write_tables
 
 NEW, NEVER = datetime(2022, 12, 2), datetime(2099, 1, 1)
 
@@ -106,6 +107,32 @@ def test_a_stopped_update_is_finished_and_a_state_can_lose_its_report(spark, tmp
     assert set(reports(tmp_path)) == {"ohio.md", "utah.md", "nowhere.md"}
 
 
+def test_the_update_is_picked_out_of_the_state_files_once(spark, tmp_path, monkeypatch):
+    incoming = violations(
+        {"written_at": NEW, "amount_paid": "50", "violation_uuid": "twice"},
+        {"written_at": NEW, "amount_paid": "999", "violation_uuid": "twice"},
+        {"written_at": None, "amount_paid": "30"},
+        {"written_at": NEW, "state_name": None},
+        {"written_at": None, "amount_paid": "999", "state_name": "Iowa"},
+    )
+    stored = violations({"amount_paid": 10.0}, {"amount_paid": 20.0, "state_name": "Iowa"})
+    reads = []
+
+    def pick(*arguments):
+        update, n_read = counted(rows_of_changed_states(*arguments))
+        reads.append(n_read)
+        return update
+
+    monkeypatch.setattr(refresh, "rows_of_changed_states", pick)
+    summary = refresh_national_analysis(spark, write_tables(tmp_path, violations=stored, state_outputs=incoming))
+    assert rows(summary, "state_name", "changed", "violation_rows", "total_amount") == [
+        ("Iowa", False, 1, 20.0),
+        ("Ohio", True, 2, 80.0),
+        ("total", True, 3, 100.0),
+    ]
+    assert [n_read.value for n_read in reads] == [2]
+
+
 def test_a_store_survives_a_stop_and_a_torn_manifest(spark, tmp_path):
     def store() -> StateStore:
         return StateStore(Outputs(spark, "store", str(tmp_path)))
