benchmark_contamination: do less work for each word of the corpus

Symptom: Marking benchmark passages took 566 CPU seconds a GB, with almost no shuffle.
Evidence: The two stages that split texts took 282 of 285 JVM CPU seconds; the word pattern tried four character ranges in turn, and 13 words were hashed at every position.
Fix: The separators are listed singly, which Java matches with one table lookup, and at most four opening words are hashed per position; whole windows are hashed and verified as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 724 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5771 -> 1594 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 74 -> 32 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 340 -> 251 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,12 +10,15 @@ from backpay.llm.corpus import ascii_lower, pack_rows, unpack_rows, without_posi
 from backpay.operators.joins import join_stored
 from backpay.sources.storage import materialize
 
-# Every ASCII character but letters and digits parts words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character but letters and digits parts words. They are listed one by one, as Java looks such
+# a list up in one table, but tries ranges in turn, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 
 HASHES_PER_BROADCAST = 2_000_000
 STRETCH_WORDS = 512
+# The most words hashed at every position: enough to rule out most, and the rest get their whole window hashed.
+OPENING_WORDS = 4
 
 
 def mark_contamination(
@@ -123,13 +126,14 @@ def _stretches(rows: DataFrame, overlap: int) -> DataFrame:
 
 
 def _matching_windows(stretches: DataFrame, passages: DataFrame, shortest: int) -> DataFrame:
-    """A window's opening words tell which widths to try, so each position is hashed about once."""
-    opening, whole = F.xxhash64(F.slice("words", 1, shortest)), F.xxhash64("words")
+    """A window's opening words tell which widths to try, so at most positions only those few are hashed."""
+    n_opening = min(shortest, OPENING_WORDS)
+    opening, whole = F.xxhash64(F.slice("words", 1, n_opening)), F.xxhash64("words")
     openings = passages.select(opening.alias("opening"), F.size("words").alias("width")).distinct()
     last_offset = F.least(F.size("words") - shortest, F.lit(STRETCH_WORDS - 1))
     return (
         stretches.withColumn("offset", F.explode(_from_zero_to(last_offset)))
-        .withColumn("opening", F.xxhash64(_window_words(shortest)))
+        .withColumn("opening", F.xxhash64(_window_words(n_opening)))
         .join(F.broadcast(openings), "opening")
         .withColumn("words", _window_words(F.col("width")))
         .join(F.broadcast(passages.select(whole.alias("whole"))), whole == F.col("whole"), "left_semi")

@@ -64,6 +64,36 @@ def test_empty_tables(spark):
     assert mark_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
 
 
+def test_exactly_the_ascii_characters_but_letters_and_digits_part_words(spark):
+    characters = [*map(chr, range(256)), "\u2003", "\U0001f600"]
+    docs = materialize(documents(spark, [f"a{character}b" for character in characters]), "documents")
+    marked = mark_contamination(docs, benchmark(spark, [(1, "a b")])).select("doc_id", "n_words", "n_hit")
+    parting = [character.isascii() and not character.isalnum() for character in characters]
+    assert rows(marked) == [(n, 2, 2) if parts else (n, 1, 0) for n, parts in enumerate(parting)]
+    (character_class,) = set(re.findall(r"\[\^[^]]*]", plan_of(marked)))
+    assert "-" not in character_class
+
+
+def test_a_short_opening_is_hashed_everywhere_but_is_no_hit_by_itself(spark, monkeypatch):
+    plans = {}
+
+    def note_plan(df, label):
+        plans[label] = plan_of(df)
+        return materialize(df, label)
+
+    monkeypatch.setattr(decontamination, "materialize", note_plan)
+    items = [(1, "a b c d e f"), (2, "a b c d e g h"), (3, "a b c d x y")]
+    texts = [(1, "a b c d"), (1, "a b c d e g"), (2, "z a b c d e g h"), (None, "a b c d a b c d x y"), (3, None)]
+    assert rows(mark_contamination(documents(spark, texts), benchmark(spark, items)), *RESULT) == [
+        (None, 10, 6, ["3"], True),
+        (1, 4, 0, [], False),
+        (1, 6, 0, [], False),
+        (2, 8, 7, ["2"], True),
+        (3, 0, 0, [], False),
+    ]
+    assert re.search(r"xxhash64\(slice\(words#\d+, \(offset#\d+ \+ 1\), 4\)", plans["windows"])
+
+
 class TestWithALargeBenchmark:
     def test_long_texts_agree_with_brute_force(self, spark, tiny_limits, monkeypatch):
         monkeypatch.setattr(decontamination, "HASHES_PER_BROADCAST", 20)
